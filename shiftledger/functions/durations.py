@@ -16,12 +16,12 @@ from shiftledger.functions.clock import as_column, at_time, date_of, timestamp_l
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
+MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """Microseconds from `start` to `end`; negative if `end` is earlier."""
-    seconds = (as_column(end) - as_column(start)).cast("decimal(18,6)")
-    return (seconds * MICROS_PER_SECOND).cast("long")
+    return F.call_function("div", as_column(end) - as_column(start), F.lit(timedelta.resolution))
 
 
 def micros_to_hours(micros: Column | str) -> Column:
@@ -46,8 +46,17 @@ def hour_of_day(moment: Column | str) -> Column:
 
 def period_no(moment: Column | str, length: timedelta) -> Column:
     """The number of the period that holds the moment, when all time is cut into periods of `length`."""
-    elapsed = as_column(moment) - timestamp_literal(datetime.min)
-    return F.call_function("div", elapsed, F.lit(length))
+    return F.call_function("div", as_column(moment) - timestamp_literal(datetime.min), F.lit(length))
+
+
+def to_ticks(moment: Column | str) -> Column:
+    """Microseconds since the calendar began. Arithmetic on these is far cheaper than on timestamps."""
+    return period_no(moment, timedelta.resolution)
+
+
+def from_ticks(ticks: Column | str) -> Column:
+    """The inverse of `to_ticks`."""
+    return timestamp_literal(datetime.min) + F.lit(timedelta.resolution) * as_column(ticks)
 
 
 def sum_micros(micros: Column | str) -> Column:

@@ -17,7 +17,7 @@ from shiftledger.functions.durations import hours_between
 from shiftledger.functions.kinds import is_open, is_pending
 from shiftledger.operators.ledger import EMPLOYEE_DAY, LEDGER_KEY, in_date_range
 from shiftledger.policy import INVALID_REMARK
-from shiftledger.scaling.joins import look_up
+from shiftledger.scaling.joins import look_up, matching, not_matching
 from shiftledger.scaling.ordered import Measure, group_max, max_before, ordered_scan, position, previous
 from shiftledger.scaling.scratch import materialize
 
@@ -106,11 +106,10 @@ def fill_pending_hours(ledger: DataFrame) -> DataFrame:
 
 def fill_pending_hours_day_by_day(ledger: DataFrame) -> DataFrame:
     """`fill_pending_hours` in date order: a row filled on its first date gives no OUT on a later one."""
-    pending = ledger.where(is_pending())
-    events = ledger_events(pending)
-    filled = _filled_before_their_out(events, pending)
-    later_outs = look_up(events.where(_is_later_out()), filled, _START, "left_anti")
-    return _fill_from(ledger, events.where(~_is_later_out()).unionByName(later_outs))
+    events = materialize(ledger_events(ledger.where(is_pending())).drop("ledger_id"))
+    events = events.withColumn("later_out", F.col("work_date") > date_of("check_in"))
+    lapsed = _filled_before_their_out(events).withColumn("later_out", F.lit(True))
+    return _fill_from(ledger, not_matching(events, lapsed, [*_START, "later_out"]))
 
 
 def recompute_range_hours(ledger: DataFrame, start: date, end: date) -> DataFrame:
@@ -137,10 +136,6 @@ def _repeats_direction() -> Column:
     return F.col("was_in") == F.col("is_in")
 
 
-def _is_later_out() -> Column:
-    return F.col("work_date") > date_of("check_in")
-
-
 def _hour_writes(steps: DataFrame) -> DataFrame:
     hours = F.when(_closes_pair(), hours_between("time_before", "log_time"))
     return steps.select(*EMPLOYEE_DAY, "event_no", F.col("time_before").alias("check_in"), hours.alias("hours"))
@@ -151,28 +146,26 @@ def _fill_from(ledger: DataFrame, events: DataFrame) -> DataFrame:
     return apply_ledger_updates(ledger, adjacent_pair_hours(steps), flag_invalid_days(steps))
 
 
-def _filled_before_their_out(events: DataFrame, pending: DataFrame) -> DataFrame:
+def _filled_before_their_out(events: DataFrame) -> DataFrame:
     """The check-ins of rows that end on a later date, yet get hours on their first from another's OUT.
 
     A check-in gets hours if any OUT between it and the day's next IN takes place, and an OUT from an
     earlier date takes place only if its own row got none. Only these few dependencies are iterated,
     for all employees at once; they point back in time, so each pass settles another link of a chain.
     """
-    overnight = pending.where(date_of("check_out") > date_of("check_in"))
-    overnight_starts = overnight.select("employee_id", F.col("check_in").alias("closes")).distinct()
+    overnight = events.where("later_out").withColumnRenamed("check_in", "closes")
     scanned = _scan_days(events, closes=max_before(F.when(F.col("is_in"), F.col("log_time"))))
-    closing = look_up(scanned.where(~F.col("is_in")), overnight_starts, ["employee_id", "closes"], "left_semi")
+    closing = matching(scanned.where(~F.col("is_in")), overnight, ["employee_id", "closes"])
     # `check_in` names the row that must stay unfilled for the OUT to take place; null if it always does.
-    outs = materialize(
-        closing.select("employee_id", "closes", F.when(_is_later_out(), F.col("check_in")).alias("check_in")).distinct()
-    )
+    depends_on = F.when(F.col("later_out"), F.col("check_in")).alias("check_in")
+    outs = materialize(closing.select("employee_id", "closes", depends_on).distinct())
 
     def closed_by(taking_place: DataFrame) -> DataFrame:
-        return taking_place.select("employee_id", F.col("closes").alias("check_in")).distinct()
+        return taking_place.select("employee_id", F.col("closes").alias("check_in"))
 
     # Successive passes contain one another in turn, so an unchanged count means an unchanged set.
     taking_place, count, count_before = outs, outs.count(), 0
     while count != count_before:
-        taking_place = materialize(look_up(outs, closed_by(taking_place), _START, "left_anti"))
+        taking_place = materialize(not_matching(outs, closed_by(taking_place), _START))
         count, count_before = taking_place.count(), count
     return closed_by(taking_place)

@@ -13,7 +13,7 @@ from shiftledger.functions.durations import sum_hours
 from shiftledger.operators.holidays import posted_holiday_dates
 from shiftledger.operators.ledger import LEDGER_KEY, daily_attendance_summary, in_date_range, new_rows
 from shiftledger.policy import DEFAULT_POLICY, LEAVE_FACILITY, LEAVE_REMARK, Policy
-from shiftledger.scaling.joins import look_up
+from shiftledger.scaling.joins import look_up, matching
 from shiftledger.scaling.scratch import materialize
 
 REFUSED = "refuse"
@@ -201,8 +201,10 @@ def _as_bookings(timed: DataFrame, hours: float) -> DataFrame:
 
 
 def _half_days_with_work(leave_days: DataFrame, ledger: DataFrame) -> DataFrame:
-    halves = with_employee(leave_days).where("half_day").select("leave_id", *_LEAVE_DAY, "description")
-    work = daily_attendance_summary(ledger).select("employee_id", F.col("work_date").alias("leave_date"), *_WORK)
+    """Half days are few: once stored, their true size lets Spark filter the ledger by them as it scans."""
+    halves = materialize(with_employee(leave_days).where("half_day").select("leave_id", *_LEAVE_DAY, "description"))
+    same_days = matching(ledger.withColumn("leave_date", date_of("check_in")), halves, _LEAVE_DAY)
+    work = daily_attendance_summary(same_days).select("employee_id", F.col("work_date").alias("leave_date"), *_WORK)
     return look_up(halves, work, _LEAVE_DAY)
 
 

@@ -73,38 +73,42 @@ def purge_remarked_rows(ledger: DataFrame) -> Purge:
     return Purge(ledger.where(is_blank("remarks")), ledger.where(~is_blank("remarks")))
 
 
-def new_rows(ledger: DataFrame, rows: DataFrame, priority: str | None = None, null_safe: bool = False) -> DataFrame:
-    """The rows whose key the ledger does not hold yet.
+def new_rows(ledger: DataFrame, rows: DataFrame, priority: str | None = None) -> DataFrame:
+    """The rows whose key the ledger does not hold yet, where a null check-out equals another.
 
-    Of rows with equal keys the one with the lowest `priority` stays; omit it if their keys are
-    distinct. As under a unique index, open rows never conflict, unless `null_safe`.
+    Of rows with equal keys the one with the lowest `priority` stays. Ledger keys and rows meet in
+    a single aggregation, which also folds any mass of copies before the shuffle.
     """
-    keyed = F.lit(True) if null_safe else ~is_open()
-    contenders = rows.where(keyed)
-    if priority is not None:
-        rest = [name for name in rows.columns if name not in (*LEDGER_KEY, priority)]
-        firsts = contenders.groupBy(*LEDGER_KEY).agg(F.min(F.struct(priority, *rest)).alias("first"))
-        contenders = firsts.select(*LEDGER_KEY, "first.*")
-    taken = ledger.where(keyed).select(*LEDGER_KEY).distinct()
-    if null_safe:
-        return look_up(contenders, taken, LEDGER_KEY, "left_anti").select(*rows.columns)
-    return rows.where(is_open()).unionByName(contenders.join(taken, LEDGER_KEY, "left_anti"))
+    rest = sorted((name for name in rows.columns if name not in LEDGER_KEY), key=lambda name: name != priority)
+    offers = rows.select(*LEDGER_KEY, F.struct(*rest).alias("offer"))
+    keys = (
+        offers.unionByName(ledger.select(*LEDGER_KEY), allowMissingColumns=True)
+        .groupBy(*LEDGER_KEY)
+        .agg(F.min("offer").alias("winner"), F.bool_or(F.col("offer").isNull()).alias("taken"))
+    )
+    return keys.where(~F.col("taken")).select(*LEDGER_KEY, "winner.*").select(*rows.columns)
+
+
+def insertable_rows(ledger: DataFrame, rows: DataFrame, priority: str | None = None) -> DataFrame:
+    """`new_rows` as a unique index sees them: open rows never conflict."""
+    return rows.where(is_open()).unionByName(new_rows(ledger.where(~is_open()), rows.where(~is_open()), priority))
 
 
 def insert_ignore(ledger: DataFrame, rows: DataFrame, priority: str | None = None) -> DataFrame:
-    """The ledger with `new_rows` added: an existing row wins every conflict."""
-    return ledger.unionByName(LEDGER.conform(new_rows(ledger, rows, priority)))
+    """The ledger with the `insertable_rows` added: an existing row wins every conflict."""
+    return ledger.unionByName(LEDGER.conform(insertable_rows(ledger, rows, priority)))
 
 
 def append_sessions(ledger: DataFrame, sessions: DataFrame, null_safe: bool = False) -> Append:
     """Add employees' sessions to the ledger. A bad session is rejected alone, and the load goes on.
 
     The reason is `missing_key` without an employee, and `duplicate` if the ledger or a session
-    from an earlier punch has the same key.
+    from an earlier punch has the same key. Open sessions are never duplicates, unless `null_safe`.
     """
     sessions = materialize(sessions)
     has_employee = F.col("employee_id").isNotNull()
-    accepted = materialize(new_rows(ledger, sessions.where(has_employee), "punch_id", null_safe))
+    admit = new_rows if null_safe else insertable_rows
+    accepted = materialize(admit(ledger, sessions.where(has_employee), "punch_id"))
     rejects = (
         sessions.select("punch_id", "employee_id")
         .exceptAll(accepted.select("punch_id", "employee_id"))

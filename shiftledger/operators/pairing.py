@@ -107,10 +107,14 @@ def local_sessions(day_punches: DataFrame, source: Source) -> DataFrame:
     return by_group_size(day_punches, PERSON_DAY, pair)
 
 
+def sessions_with_hours(day_punches: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The database system's sessions of any whole person-days of `staged_day_punches`."""
+    return session_hours(sessions_to_utc(local_sessions(day_punches, DATABASE_SOURCE), policy))
+
+
 def staged_sessions(punches: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The database system's sessions, in UTC and with their hours."""
-    sessions = local_sessions(staged_day_punches(punches, policy), DATABASE_SOURCE)
-    return session_hours(sessions_to_utc(sessions, policy))
+    return sessions_with_hours(staged_day_punches(punches, policy), policy)
 
 
 def file_sessions(punches: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

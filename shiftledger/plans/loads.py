@@ -148,7 +148,7 @@ def reload_staged_punches_safely(tables: Transaction, facility: str, policy: Pol
     delete_purged(tables, purge)
     id_map = map_ids_from_directory(tables.read(DEVICE_USERS), tables.read(EMPLOYEES))
     candidates = resolve_employees(staged_sessions(punches, policy), id_map)
-    tables.append(LEDGER, new_rows(purge.kept, candidates, "punch_id", null_safe=True))
+    tables.append(LEDGER, new_rows(purge.kept, candidates, "punch_id"))
 
 
 def _visible_to(source: Source, rows: DataFrame, isolate_sources: bool) -> DataFrame:

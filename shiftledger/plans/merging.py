@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftledger.operators.pairing import PERSON_DAY, staged_day_punches, staged_sessions
-from shiftledger.operators.revision import session_changes, sessions_of_days, touched_days
+from shiftledger.operators.pairing import PERSON_DAY, sessions_with_hours, staged_day_punches, staged_sessions
+from shiftledger.operators.revision import session_changes
 from shiftledger.plans.job import job
 from shiftledger.policy import DEFAULT_POLICY, Policy
-from shiftledger.scaling.joins import look_up
+from shiftledger.scaling.joins import matching, not_matching
 from shiftledger.scaling.scratch import materialize
 from shiftledger.sources.tables import Table
 from shiftledger.sources.warehouse import Transaction
@@ -34,11 +34,13 @@ def merge_rows(
 
     Only the partitions that `outdated` falls in are rewritten, so `rows` must lie in these.
     """
+    if not tables.has_files(table):
+        tables.append(table, rows)
+        return
     outdated = rows if outdated is None else outdated
     partitions = table.partitions_of(outdated)
-    if partitions:
-        kept = look_up(tables.read(table, partitions), outdated.select(*keys), keys, "left_anti")
-        tables.replace(table, kept.unionByName(table.conform(rows)), partitions)
+    kept = not_matching(tables.read(table, partitions), outdated, keys)
+    tables.replace(table, kept.unionByName(table.conform(rows)), partitions)
 
 
 @job
@@ -53,12 +55,14 @@ def merge_new_punches(
 ) -> DataFrame:
     """Bring the sessions table up to date with `punches`, of which `arrived` are new. Reports the changes.
 
-    The touched days are compared with what is stored, so the same batch again changes nothing.
+    Pairing never looks beyond a person's day, so only the days that received a punch are paired
+    again. They are compared with what is stored, so the same batch a second time changes nothing.
     """
-    days = materialize(touched_days(staged_day_punches(arrived, policy)))
+    days = materialize(staged_day_punches(arrived, policy).select(*PERSON_DAY).distinct())
     dates = SESSIONS.partitions_of(days)
-    stored = look_up(tables.read(SESSIONS, dates), days, PERSON_DAY, "left_semi")
-    fresh = sessions_of_days(staged_day_punches(punches, policy).where(SESSIONS.in_partitions(dates)), days, policy)
+    stored = matching(tables.read(SESSIONS, dates), days, PERSON_DAY)
+    on_those_dates = staged_day_punches(punches, policy).where(SESSIONS.in_partitions(dates))
+    fresh = sessions_with_hours(matching(on_those_dates, days, PERSON_DAY), policy)
 
     changes = tables.replace(SESSION_CHANGES, session_changes(stored, fresh))
     merge_rows(tables, SESSIONS, changes.where(F.col("change_type") != "delete"), ["punch_id"], outdated=changes)

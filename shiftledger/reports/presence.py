@@ -3,13 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftledger.functions.clock import date_of, floor_time, month_of, to_local
-from shiftledger.functions.durations import hours_to_micros, micros_between, micros_to_hours, or_zero, sum_micros
+from shiftledger.functions.clock import date_of, month_of, to_local
+from shiftledger.functions.durations import (
+    MICROS_PER_DAY,
+    MICROS_PER_HOUR,
+    from_ticks,
+    hours_to_micros,
+    micros_between,
+    micros_to_hours,
+    or_zero,
+    sum_micros,
+    to_ticks,
+)
 from shiftledger.functions.kinds import has_length, is_work_row
 from shiftledger.policy import DEFAULT_POLICY, Policy
 from shiftledger.reports.timesheets import LOCAL_DAY, with_local_date
@@ -60,38 +69,45 @@ def facility_hours_rollup(ledger: DataFrame, policy: Policy = DEFAULT_POLICY) ->
 
 def facility_peak_occupancy(ledger: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The most employees at each facility at once on each local date, and the first moment with so many."""
-    stays = _cut_every(site_stays(ledger, policy), timedelta(days=1))
-    moves = F.explode(F.create_map(F.lit(1), "check_in", F.lit(-1), "check_out")).alias("change", "moment")
-    day = ["facility", "local_date"]
+    day = ["facility", "period_start"]
+    moves = F.posexplode(F.array("check_out", "check_in")).alias("arrives", "moment")
     changes = materialize(
-        stays.select("facility", date_of("period_start").alias("local_date"), moves)
+        _cut_every(_site_stays(ledger, policy), MICROS_PER_DAY)
+        .select(*day, moves)
         .groupBy(*day, "moment")
-        .agg(F.sum("change").alias("change"))
+        .agg(F.sum(2 * F.col("arrives") - 1).alias("change"))
     )
     levels = ordered_scan(changes, day, ["moment"], present=running_sum(F.col("change")))
     peaks = levels.groupBy(*day).agg(F.min(F.struct((-F.col("present")).alias("depth"), "moment")).alias("peak"))
-    return peaks.select(*day, (-F.col("peak.depth")).alias("peak_employees"), F.col("peak.moment").alias("peak_time"))
+    return peaks.select(
+        "facility",
+        date_of(from_ticks("period_start")).alias("local_date"),
+        (-F.col("peak.depth")).alias("peak_employees"),
+        from_ticks("peak.moment").alias("peak_time"),
+    )
 
 
 def facility_hourly_staffing(ledger: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Employees and employee-hours at each facility in each local clock hour."""
+    # Counting only the piece with which an employee first shows in an hour spares a distinct count.
+    first_in_hour = or_zero("covered_until") <= F.col("period_start")
+    hours = micros_to_hours(sum_micros(F.col("check_out") - F.col("check_in")))
     return (
-        _cut_every(site_stays(ledger, policy), timedelta(hours=1))
-        .groupBy("facility", "employee_id", F.col("period_start").alias("hour_start"))
-        .agg(F.sum(micros_between("check_in", "check_out")).alias("micros"))
-        .groupBy("facility", "hour_start")
-        .agg(F.count("*").alias("employee_count"), micros_to_hours(sum_micros("micros")).alias("employee_hours"))
+        _cut_every(_site_stays(ledger, policy), MICROS_PER_HOUR)
+        .groupBy("facility", "period_start")
+        .agg(F.count_if(first_in_hour).alias("employee_count"), hours.alias("employee_hours"))
+        .select("facility", from_ticks("period_start").alias("hour_start"), "employee_count", "employee_hours")
     )
 
 
-def site_stays(ledger: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Each employee's time at each facility, in local time, as intervals that do not overlap."""
+def _site_stays(ledger: DataFrame, policy: Policy) -> DataFrame:
+    """Each employee's time at each facility, in local ticks, as intervals that do not overlap."""
     visitor = ["facility", "employee_id"]
     rows = ledger.where(is_work_row() & has_length() & F.col("facility").isNotNull()).select(
-        *visitor, *(to_local(end, policy).alias(end) for end in ("check_in", "check_out"))
+        *visitor, *(to_ticks(to_local(end, policy)).alias(end) for end in ("check_in", "check_out"))
     )
     trimmed = _with_covered_until(rows, visitor).withColumn("check_in", F.greatest("check_in", "covered_until"))
-    return trimmed.where(has_length()).drop("covered_until")
+    return trimmed.where(has_length())
 
 
 def _with_covered_until(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -99,13 +115,12 @@ def _with_covered_until(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return ordered_scan(rows, keys, ["check_in", "check_out"], covered_until=max_before(F.col("check_out")))
 
 
-def _cut_every(stays: DataFrame, step: timedelta) -> DataFrame:
-    """Cut the intervals at each multiple of `step`, naming every piece's `period_start`."""
-    last_instant = F.col("check_out") - F.lit(timedelta.resolution)
-    starts = F.sequence(floor_time("check_in", step), last_instant, F.lit(step))
+def _cut_every(stays: DataFrame, step: int) -> DataFrame:
+    """Cut the intervals at each multiple of `step` ticks, naming every piece's `period_start`."""
+    starts = F.sequence(F.col("check_in") - F.col("check_in") % step, F.col("check_out") - 1, F.lit(step))
     return stays.withColumn("period_start", F.explode(starts)).withColumns(
         {
             "check_in": F.greatest("check_in", "period_start"),
-            "check_out": F.least("check_out", F.col("period_start") + F.lit(step)),
+            "check_out": F.least("check_out", F.col("period_start") + step),
         }
     )

@@ -18,3 +18,13 @@ def look_up(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     renamed = {key: f"_summary_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(summary.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in `others`. A hot key may be on either side."""
+    return look_up(rows, others.select(*keys).distinct(), keys, "left_semi")
+
+
+def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys do not occur in `others`. A hot key may be on either side."""
+    return look_up(rows, others.select(*keys).distinct(), keys, "left_anti")

@@ -24,7 +24,7 @@ class Table:
             that can be read and replaced alone. It takes few values: sources, months or dates.
         gather: Whether to shuffle by partition before writing, where each task would otherwise
             leave a small file in a great many folders.
-        file_format, options: How a warehouse writes and reads the files.
+        file_format, write_options, read_options: How a warehouse writes and reads the files.
     """
 
     name: str
@@ -32,7 +32,8 @@ class Table:
     partition: str | None = None
     gather: bool = False
     file_format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
+    write_options: Mapping[str, str] = field(default_factory=dict)
+    read_options: Mapping[str, str] = field(default_factory=dict)
 
     @cached_property
     def schema(self) -> StructType:

@@ -61,21 +61,28 @@ class Snapshot:
         """The table's rows, or those of the named partitions. A table never written is empty."""
         layout = self._layouts.get(table.name, _Layout())
         labels = layout.folders if partitions is None else sorted(set(partitions))
-        rows = self._load(table, [folder for label in labels for folder in layout.folders.get(label, [])])
+        written = [folder for label in labels for folder in layout.folders.get(label, [])]
         if layout.attached is None:
-            return rows
-        attached = self._load(table, [layout.attached])
+            return self._load(table, written)
+        rows = self._load(table, [layout.attached])
         if layout.superseded:
-            attached = attached.where(~table.in_partitions(layout.superseded))
+            rows = rows.where(~table.in_partitions(layout.superseded))
         if partitions is not None:
-            attached = attached.where(table.in_partitions(partitions))
-        return attached.unionByName(rows)
+            rows = rows.where(table.in_partitions(partitions))
+        return rows.unionByName(self._load(table, written)) if written else rows
+
+    def read_alongside(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that the given rows fall in."""
+        return self.read(table, table.partitions_of(rows) if self.has_files(table) else [])
+
+    def has_files(self, table: Table) -> bool:
+        """Whether anything is stored for the table."""
+        return self._layouts.get(table.name, _Layout()) != _Layout()
 
     def _load(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
             return table.conform(self.spark.range(0)).limit(0)
-        reader = self.spark.read.format(table.file_format).options(**table.options)
-        return reader.schema(table.ddl).load(folders).select(*table.schema.names)
+        return self.spark.read.load(folders, table.file_format, table.ddl, **table.read_options)
 
 
 class Transaction(Snapshot):
@@ -99,6 +106,8 @@ class Transaction(Snapshot):
         With `partitions`, only those are replaced, each by the rows that fall in it, even by none.
         """
         if partitions is not None:
+            if not partitions:
+                return self._load(table, [])
             rows = table.conform(rows).where(table.in_partitions(partitions))
         written = self._write(table, rows)
 
@@ -116,12 +125,12 @@ class Transaction(Snapshot):
         folder = f"{self.root}/{table.name}/{self.version + 1:08d}-{uuid.uuid4().hex}"
         rows = table.conform(rows)
         if table.partition is None:
-            rows.write.save(folder, table.file_format, **table.options)
+            rows.write.save(folder, table.file_format, **table.write_options)
             return {_WHOLE_TABLE: folder}
         rows = rows.withColumn(_PARTITION_COLUMN, F.expr(table.partition))
         if table.gather:
             rows = rows.hint("rebalance", _PARTITION_COLUMN)
-        rows.write.save(folder, table.file_format, partitionBy=_PARTITION_COLUMN, **table.options)
+        rows.write.save(folder, table.file_format, partitionBy=_PARTITION_COLUMN, **table.write_options)
         prefix = f"{_PARTITION_COLUMN}="
         names = [name for name in files.list_names(self.spark, folder) if name.startswith(prefix)]
         return {name.removeprefix(prefix): f"{folder}/{name}" for name in names}

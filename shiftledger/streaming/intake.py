@@ -9,6 +9,7 @@ from shiftledger.functions.kinds import has_person_and_time
 from shiftledger.operators.exports import check_export_lines, export_punches, faulty_lines
 from shiftledger.plans.loads import EXPORT_QUARANTINE
 from shiftledger.scaling.joins import look_up
+from shiftledger.scaling.scratch import materialize
 from shiftledger.sources.tables import Table
 from shiftledger.sources.warehouse import Transaction, Warehouse
 from shiftledger.streaming.sink import into_warehouse
@@ -29,7 +30,8 @@ READER_EVENTS = Table(
 def export_intake(lines: DataFrame, warehouse: Warehouse, time_format: str | None = None) -> DataStreamWriter:
     """Append good export lines to `EXPORT_INTAKE` and faulty ones to quarantine, refusing no whole file."""
 
-    def apply(tables: Transaction, checked: DataFrame) -> None:
+    def apply(tables: Transaction, batch: DataFrame) -> None:
+        checked = materialize(batch)
         tables.append(EXPORT_INTAKE, export_punches(checked))
         tables.append(EXPORT_QUARANTINE, faulty_lines(checked))
 
@@ -44,7 +46,7 @@ def dedup_punches(punches: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     event = READER_EVENTS.schema.names
 
     def apply(tables: Transaction, events: DataFrame) -> None:
-        stored = tables.read(READER_EVENTS, READER_EVENTS.partitions_of(events))
+        stored = tables.read_alongside(READER_EVENTS, events)
         tables.append(READER_EVENTS, look_up(events.distinct(), stored, event, "left_anti"))
 
     return into_warehouse(punches.where(has_person_and_time()).select(*event), warehouse, "dedup_punches", apply)

@@ -48,22 +48,17 @@ def punches_during_leave(
     both = timed.dropna(subset=[*badge, "log_date_time"]).unionByName(approved.dropna(), allowMissingColumns=True)
 
     def apply(tables: Transaction, batch: DataFrame) -> None:
-        new_leaves = _SEEN_LEAVES.conform(batch.where(F.col("leave_id").isNotNull()))
+        new_leaves = tables.append(_SEEN_LEAVES, batch.where(F.col("leave_id").isNotNull()))
         new_leave_dates = _by_date(new_leaves, list(tables.folders(_SEEN_PUNCHES)))
-        earlier_punches = tables.read(_SEEN_PUNCHES, _SEEN_PUNCHES.partitions_of(new_leave_dates))
+        earlier_punches = tables.read_alongside(_SEEN_PUNCHES, new_leave_dates)
 
         utc_time = to_utc("log_date_time", policy)
-        arrived = batch.where(F.col("punch_id").isNotNull()).select(*timed.columns)
-        arrived = arrived.withColumns({"utc_time": utc_time, "utc_date": date_of(utc_time)})
-        new_punches = arrived.join(owners, badge)
-        all_leave_dates = _by_date(
-            tables.read(_SEEN_LEAVES).unionByName(new_leaves), _SEEN_PUNCHES.partitions_of(arrived)
-        )
+        owned = batch.select(*timed.columns).join(owners, badge)
+        new_punches = tables.append(_SEEN_PUNCHES, owned.withColumns({"utc_time": utc_time, "utc_date": date_of(utc_time)}))
+        all_leave_dates = _by_date(tables.read(_SEEN_LEAVES), _SEEN_PUNCHES.partitions_of(new_punches))
 
         matches = _matches(new_punches, all_leave_dates).unionByName(_matches(earlier_punches, new_leave_dates))
         tables.append(PUNCHES_DURING_LEAVE, matches)
-        tables.append(_SEEN_PUNCHES, new_punches)
-        tables.append(_SEEN_LEAVES, new_leaves)
 
     return into_warehouse(both, warehouse, PUNCHES_DURING_LEAVE.name, apply)
 

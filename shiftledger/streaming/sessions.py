@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from shiftledger.operators.identity import resolve_employees
-from shiftledger.operators.pairing import PERSON_DAY, staged_day_punches
-from shiftledger.operators.revision import sessions_of_days, touched_days
+from shiftledger.operators.pairing import PERSON_DAY, sessions_with_hours, staged_day_punches
 from shiftledger.plans.merging import SESSIONS, merge_rows
 from shiftledger.policy import DEFAULT_POLICY, Policy
-from shiftledger.scaling.scratch import materialize
+from shiftledger.scaling.joins import matching
 from shiftledger.sources.tables import Table
 from shiftledger.sources.warehouse import Transaction, Warehouse
 from shiftledger.streaming.sink import into_warehouse
@@ -35,11 +34,10 @@ def employee_sessions(
     One late punch can renumber its whole day, so the sessions of each touched day are exchanged.
     """
 
-    def apply(tables: Transaction, arrived: DataFrame) -> None:
-        days = materialize(touched_days(arrived))
-        earlier = tables.read(_DAY_PUNCHES, _DAY_PUNCHES.partitions_of(days))
-        sessions = sessions_of_days(earlier.unionByName(arrived), days, policy)
-        merge_rows(tables, EMPLOYEE_SESSIONS, resolve_employees(sessions, id_map), PERSON_DAY, outdated=days)
-        tables.append(_DAY_PUNCHES, arrived)
+    def apply(tables: Transaction, batch: DataFrame) -> None:
+        earlier = tables.read_alongside(_DAY_PUNCHES, batch)
+        arrived = tables.append(_DAY_PUNCHES, batch)
+        sessions = sessions_with_hours(matching(earlier, arrived, PERSON_DAY).unionByName(arrived), policy)
+        merge_rows(tables, EMPLOYEE_SESSIONS, resolve_employees(sessions, id_map), PERSON_DAY, outdated=arrived)
 
     return into_warehouse(staged_day_punches(punches, policy), warehouse, "employee_sessions", apply)

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from shiftledger.scaling.scratch import materialize, scratch_scope
+from shiftledger.scaling.scratch import scratch_scope
 from shiftledger.sources.warehouse import Transaction, Warehouse
 
 
@@ -21,15 +21,14 @@ def into_warehouse(
     """
 
     def commit(batch: DataFrame, batch_no: int) -> None:
-        with scratch_scope(warehouse.spark):
-            # Stored first: a stateful batch must run once and in full, even when it is not applied. Read
-            # back by the warehouse's session, since a stream's own may have adaptive execution turned off.
-            rows = materialize(batch, warehouse.spark)
-            with warehouse.transaction() as tables:
-                applied = tables.marks.setdefault("streams", {})
-                if batch_no > applied.get(name, -1):
-                    apply(tables, rows)
-                    applied[name] = batch_no
+        with scratch_scope(warehouse.spark), warehouse.transaction() as tables:
+            applied = tables.marks.setdefault("streams", {})
+            if batch_no > applied.get(name, -1):
+                apply(tables, batch)
+                applied[name] = batch_no
+            else:
+                # Spark's own state advances only if the batch is computed.
+                batch.write.format("noop").mode("append").save()
 
     checkpoint = f"{warehouse.root}/_streams/{name}"
     return stream.writeStream.outputMode("update").foreachBatch(commit).option("checkpointLocation", checkpoint)

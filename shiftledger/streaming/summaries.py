@@ -13,6 +13,7 @@ from shiftledger.functions.durations import hours_to_micros, micros_to_hours
 from shiftledger.functions.kinds import is_entry, is_exit, is_passage
 from shiftledger.operators.ledger import EMPLOYEE_DAY
 from shiftledger.plans.merging import merge_rows
+from shiftledger.scaling.scratch import materialize
 from shiftledger.sources.tables import Table
 from shiftledger.sources.warehouse import Transaction, Warehouse
 from shiftledger.streaming.sink import into_warehouse
@@ -90,4 +91,9 @@ def daily_summary(ledger_rows: DataFrame, warehouse: Warehouse) -> DataStreamWri
 
 
 def _upserted(changed: DataFrame, warehouse: Warehouse, table: Table, keys: list[str]) -> DataStreamWriter:
-    return into_warehouse(changed, warehouse, table.name, lambda tables, rows: merge_rows(tables, table, rows, keys))
+    def apply(tables: Transaction, batch: DataFrame) -> None:
+        # Stored, so that the state is updated once; read back outside the stateful stream's session,
+        # which has adaptive execution turned off.
+        merge_rows(tables, table, materialize(batch, warehouse.spark), keys)
+
+    return into_warehouse(changed, warehouse, table.name, apply)
