@@ -14,6 +14,7 @@ from shiftledger.functions.kinds import is_flagged, is_from, is_open, is_pending
 from shiftledger.functions.text import is_blank
 from shiftledger.policy import Source
 from shiftledger.scaling.joins import look_up
+from shiftledger.scaling.ordered import ordered_scan, position
 from shiftledger.scaling.scratch import materialize
 from shiftledger.sources.tables import LEDGER
 
@@ -117,6 +118,15 @@ def append_sessions(ledger: DataFrame, sessions: DataFrame, null_safe: bool = Fa
     return Append(ledger.unionByName(LEDGER.conform(accepted)), accepted, rejects)
 
 
+def number_new_rows(ledger: DataFrame, after_id: int) -> DataFrame:
+    """Give the rows that jobs added the ids that follow `after_id`, in order of check-in."""
+    unnumbered = ledger.where(F.col("id").isNull())
+    numbered = ordered_scan(unnumbered, ["id"], ["check_in", "employee_id", "check_out"], place=position())
+    return ledger.where(F.col("id").isNotNull()).unionByName(
+        numbered.withColumn("id", F.col("place") + after_id).drop("place")
+    )
+
+
 def purge_redundant_open_rows(ledger: DataFrame) -> Purge:
     """Split off open rows that share their check-in with a closed row or with an older open one.
 

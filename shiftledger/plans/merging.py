@@ -62,7 +62,7 @@ def merge_new_punches(
     dates = SESSIONS.partitions_of(days)
     stored = matching(tables.read(SESSIONS, dates), days, PERSON_DAY)
     on_those_dates = staged_day_punches(punches, policy).where(SESSIONS.in_partitions(dates))
-    fresh = sessions_with_hours(matching(on_those_dates, days, PERSON_DAY), policy)
+    fresh = sessions_with_hours(materialize(matching(on_those_dates, days, PERSON_DAY)), policy)
 
     changes = tables.replace(SESSION_CHANGES, session_changes(stored, fresh))
     merge_rows(tables, SESSIONS, changes.where(F.col("change_type") != "delete"), ["punch_id"], outdated=changes)

@@ -62,6 +62,24 @@ def suggest_invalid_day_repairs(
     )
 
 
+def apply_repairs(ledger: DataFrame, repairs: DataFrame) -> DataFrame:
+    """The ledger with the repairs made. A retimed row loses its hours, until the next recalculation."""
+    edits = repairs.select(F.col("ledger_id").alias("id"), "action", "new_check_in", "new_check_out")
+    untouched = F.col("action").isNull()
+    return (
+        ledger.join(edits, "id", "left")
+        .where(untouched | (F.col("action") == "retime"))
+        .withColumns(
+            {
+                "check_in": F.when(untouched, F.col("check_in")).otherwise(F.col("new_check_in")),
+                "check_out": F.when(untouched, F.col("check_out")).otherwise(F.col("new_check_out")),
+                "worked_hours": F.when(untouched, F.col("worked_hours")),
+            }
+        )
+        .select(*ledger.columns)
+    )
+
+
 def _stretch_days(ledger: DataFrame) -> DataFrame:
     """Each date with an event in a stretch that needs repair, and the nearest `invalid_date` there."""
     invalid = flag_invalid_days(event_steps(ledger_events(ledger))).select(

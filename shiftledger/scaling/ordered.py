@@ -24,9 +24,10 @@ DEFAULT_GROUP_ROWS = 100_000
 
 # These bound all that is broadcast here. Beyond them groups stay whole, or slices grow longer.
 MAX_SLICED_GROUPS = 50_000
-MAX_CUTS = 200_000
+MAX_CUTS = 125_000
 
 _SAMPLES_PER_FULL_GROUP = 64
+_SAMPLES_PER_SLICE = 8
 _SAMPLE_SEED = 7
 
 Order = Sequence[Column | str]
@@ -176,14 +177,19 @@ def _oversized_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return F.broadcast(rows.sparkSession.createDataFrame(found, largest.schema).drop("count"))
 
 
+def _sampled_cuts(rows: DataFrame, keys: Sequence[str], sort_key: Column) -> DataFrame:
+    """`_cuts` for each group that needs any: sort keys, in order, that part it into even slices."""
+    step = _SAMPLES_PER_SLICE
+    rows_per_slice = max(step, _group_rows(rows) / 2, 1.25 * rows.count() / MAX_CUTS)
+    sampled = rows.select(*keys, sort_key.alias("_sample")).sample(step / rows_per_slice, _SAMPLE_SEED)
+    cuts = F.filter(F.sort_array(F.collect_list("_sample")), lambda _, index: index % step == step - 1)
+    return sampled.limit(MAX_CUTS * step).groupBy(*keys).agg(cuts.alias("_cuts")).where(F.size("_cuts") > 0)
+
+
 def _number_slices(rows: DataFrame, keys: Sequence[str], sort_key: Column) -> DataFrame:
-    """Add `_slice`: how many sampled cuts of its group a row has passed; null in an uncut group."""
-    rows_per_slice = max(1, _group_rows(rows) / 2, 2 * rows.count() / MAX_CUTS)
-    sampled = rows.select(*keys, sort_key.alias("_cut")).sample(1.0 / rows_per_slice, _SAMPLE_SEED)
+    """Add `_slice`: how many cuts of its group a row has passed; null in an uncut group."""
     # Stored, because the rows and the summaries must see the very same cuts.
-    cuts = materialize(
-        sampled.limit(MAX_CUTS).groupBy(*keys).agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
-    )
+    cuts = materialize(_sampled_cuts(rows, keys, sort_key))
     most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
 
     searched = look_up(rows, F.broadcast(cuts), keys).withColumns(

@@ -123,17 +123,13 @@ class Transaction(Snapshot):
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
         """Write the rows under a new folder, and return the folder of each partition that got any."""
         folder = f"{self.root}/{table.name}/{self.version + 1:08d}-{uuid.uuid4().hex}"
-        rows = table.conform(rows)
-        if table.partition is None:
-            rows.write.save(folder, table.file_format, **table.write_options)
-            return {_WHOLE_TABLE: folder}
-        rows = rows.withColumn(_PARTITION_COLUMN, F.expr(table.partition))
+        rows, split_by = table.conform(rows), None
+        if table.partition is not None:
+            rows, split_by = rows.withColumn(_PARTITION_COLUMN, F.expr(table.partition)), _PARTITION_COLUMN
         if table.gather:
             rows = rows.hint("rebalance", _PARTITION_COLUMN)
-        rows.write.save(folder, table.file_format, partitionBy=_PARTITION_COLUMN, **table.write_options)
-        prefix = f"{_PARTITION_COLUMN}="
-        names = [name for name in files.list_names(self.spark, folder) if name.startswith(prefix)]
-        return {name.removeprefix(prefix): f"{folder}/{name}" for name in names}
+        rows.write.save(folder, table.file_format, partitionBy=split_by, **table.write_options)
+        return _partition_folders(self.spark, table, folder)
 
     def manifest(self) -> str:
         """The JSON text that describes the tables and marks as they now stand."""
@@ -177,6 +173,16 @@ class Warehouse:
                 if files.exists(self.spark, folder.path(table)):
                     changes.attach(table, folder.path(table))
 
+    def unused_folders(self, table: Table) -> list[str]:
+        """The table's folders that the latest version does not use: superseded, or left by a stopped job.
+
+        The warehouse never deletes. Remove these while no job runs and no earlier version is read.
+        """
+        parent = f"{self.root}/{table.name}"
+        names = files.list_names(self.spark, parent) if files.exists(self.spark, parent) else []
+        written = {path for name in names for path in _partition_folders(self.spark, table, f"{parent}/{name}").values()}
+        return sorted(written.difference(*self.snapshot().folders(table).values()))
+
     def _latest_version(self) -> int:
         """Versions have no gaps, so doubling and halving the step finds the last without a listing."""
         version, step = 0, 1
@@ -188,5 +194,14 @@ class Warehouse:
         return version
 
 
+def _partition_folders(spark: SparkSession, table: Table, folder: str) -> dict[str, str]:
+    """The folder of each partition that one write produced."""
+    if table.partition is None:
+        return {_WHOLE_TABLE: folder}
+    prefix = f"{_PARTITION_COLUMN}="
+    names = [name for name in files.list_names(spark, folder) if name.startswith(prefix)]
+    return {name.removeprefix(prefix): f"{folder}/{name}" for name in names}
+
+
 def _manifest_file(root: str, version: int) -> str:
     return f"{root}/_manifests/{version:08d}.json"
