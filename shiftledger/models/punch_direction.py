@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.functions.clock import at_time, date_of
+from shiftledger.functions.durations import or_zero
 from shiftledger.functions.kinds import has_person_and_time, is_entry, is_exit, is_from_known_source
 from shiftledger.scaling.joins import look_up
 from shiftledger.scaling.ordered import following, ordered_scan, previous
@@ -36,14 +37,14 @@ def infer_punch_direction(punches: DataFrame, learn_before: date) -> DataFrame:
         .groupBy(*_SITUATION)
         .agg(F.count_if("actual_in").alias("entries"), F.count("*").alias("examples"))
     )
-    alike = Window.partitionBy(*_NEIGHBOURS)
-    coarse = (F.sum("entries").over(alike) + 1) / (F.sum("examples").over(alike) + 2)
-    share = (F.col("entries") + _PRIOR_WEIGHT * coarse) / (F.col("examples") + _PRIOR_WEIGHT)
-    has_both = counts.agg(F.sum("entries").between(1, F.sum("examples") - 1)).scalar()
-    learned = counts.select(*_SITUATION, share.alias("share")).where(has_both)
-    return look_up(rows.where(~F.col("is_training")), F.broadcast(learned), _SITUATION).select(
-        "punch_id", "actual_in", F.coalesce("share", F.lit(0.5)).alias("in_probability")
-    )
+    counts = counts.where(counts.agg(F.sum("entries").between(1, F.sum("examples") - 1)).scalar())
+    priors = counts.groupBy(*_NEIGHBOURS).agg(((F.sum("entries") + 1) / (F.sum("examples") + 2)).alias("prior"))
+
+    asked = rows.where(~F.col("is_training"))
+    informed = look_up(look_up(asked, F.broadcast(counts), _SITUATION), F.broadcast(priors), _NEIGHBOURS)
+    prior = F.coalesce("prior", F.lit(0.5))
+    share = (or_zero("entries") + _PRIOR_WEIGHT * prior) / (or_zero("examples") + _PRIOR_WEIGHT)
+    return informed.select("punch_id", "actual_in", share.alias("in_probability"))
 
 
 def _with_situation(punches: DataFrame, learn_before: date) -> DataFrame:

@@ -13,6 +13,7 @@ from shiftledger.functions.durations import sum_hours
 from shiftledger.operators.holidays import posted_holiday_dates
 from shiftledger.operators.ledger import LEDGER_KEY, daily_attendance_summary, in_date_range, new_rows
 from shiftledger.policy import DEFAULT_POLICY, LEAVE_FACILITY, LEAVE_REMARK, Policy
+from shiftledger.scaling.actions import side_by_side
 from shiftledger.scaling.joins import look_up, matching
 from shiftledger.scaling.scratch import materialize
 
@@ -78,8 +79,9 @@ def cap_leave_days(requests: DataFrame) -> DataFrame:
 
 def one_row_per_day(requests: DataFrame) -> DataFrame:
     """Unfold `dates` into `leave_date` and `day_no`. The request's total decides `half_day`."""
-    days = requests.select("*", F.posexplode("dates").alias("offset", "leave_date"))
-    return days.select(
+    # For an inner explode Spark would add a filter on the array, and compute it over again for that.
+    days = requests.select("*", F.posexplode_outer("dates").alias("offset", "leave_date"))
+    return days.where(F.col("leave_date").isNotNull()).select(
         "leave_id",
         "leave_date",
         "employee_id",
@@ -157,25 +159,28 @@ def leave_bookings_in_request_order(
     placed again with the bookings of that pass in view, until an employee's bookings stay the same.
     A request depends only on earlier ones, so that stable state is the one-by-one result.
     """
-    taken = materialize(_leave_sized(ledger, policy).select(*LEDGER_KEY))
-    halves = materialize(_half_days_with_work(leave_days, ledger))
-    fulls = materialize(full_day_leave(leave_days, policy))
-
-    def book(full_days: DataFrame, half_days: DataFrame) -> DataFrame:
-        placed = half_day_leave(_place_half_days(half_days, policy), policy)
-        return materialize(new_rows(taken, full_days.unionByName(placed), "leave_id"))
-
-    bookings = book(fulls, halves)
-    unsettled = _earlier_bookings(halves, bookings)
-    settled = bookings.limit(0)
-    while not (unsettled := materialize(unsettled.select("employee_id").distinct())).isEmpty():
+    inputs = side_by_side(
+        ledger.sparkSession,
+        lambda: materialize(_leave_sized(ledger, policy).select(*LEDGER_KEY)),
+        lambda: materialize(full_day_leave(leave_days, policy)),
+        lambda: materialize(_half_days_with_work(leave_days, ledger)),
+    )
+
+    def book(taken: DataFrame, fulls: DataFrame, halves: DataFrame) -> DataFrame:
+        placed = half_day_leave(_place_half_days(halves, policy), policy)
+        return materialize(new_rows(taken, fulls.unionByName(placed), "leave_id"))
+
+    def employees_of(rows: DataFrame) -> DataFrame:
+        return materialize(rows.select("employee_id").distinct())
+
+    bookings = book(*inputs)
+    settled, unsettled = bookings.limit(0), employees_of(_earlier_bookings(inputs[-1], bookings))
+    while not unsettled.isEmpty():
         settled = settled.unionByName(bookings.join(unsettled, "employee_id", "left_anti"))
-        before, their_fulls, their_halves = (
-            rows.join(unsettled, "employee_id", "left_semi") for rows in (bookings, fulls, halves)
-        )
-        bookings = book(their_fulls, _add_to_work(their_halves, _earlier_bookings(their_halves, before)))
+        before, taken, fulls, halves = (rows.join(unsettled, "employee_id", "left_semi") for rows in (bookings, *inputs))
+        bookings = book(taken, fulls, _add_to_work(halves, _earlier_bookings(halves, before)))
         versions = before.unionByName(bookings).groupBy("leave_id", *LEDGER_KEY).count()
-        unsettled = versions.where(F.col("count") == 1)
+        unsettled = employees_of(versions.where(F.col("count") == 1))
     return settled.unionByName(bookings)
 
 

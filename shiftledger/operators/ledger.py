@@ -105,8 +105,8 @@ def append_sessions(ledger: DataFrame, sessions: DataFrame, null_safe: bool = Fa
 
     The reason is `missing_key` without an employee, and `duplicate` if the ledger or a session
     from an earlier punch has the same key. Open sessions are never duplicates, unless `null_safe`.
+    The sessions are read several times, so pass a stored table.
     """
-    sessions = materialize(sessions)
     has_employee = F.col("employee_id").isNotNull()
     admit = new_rows if null_safe else insertable_rows
     accepted = materialize(admit(ledger, sessions.where(has_employee), "punch_id"))

@@ -24,6 +24,8 @@ from shiftledger.operators.staging import annotate_load_errors, replace_source_s
 from shiftledger.plans.cleanup import delete_purged
 from shiftledger.plans.job import job
 from shiftledger.policy import DATABASE_SOURCE, DEFAULT_POLICY, FILE_SOURCE, Policy, Source
+from shiftledger.scaling.actions import side_by_side
+from shiftledger.scaling.joins import not_matching
 from shiftledger.scaling.scratch import materialize
 from shiftledger.sources.export_files import read_export_files
 from shiftledger.sources.tables import DEVICE_USERS, EMPLOYEES, ID_MAP, LEDGER, STAGING, Table, TableReader
@@ -64,17 +66,16 @@ def stage_file_punches(tables: Transaction, upload: Upload, time_format: str | N
 def quarantine_export_lines(tables: Transaction, upload: Upload, time_format: str | None = None) -> DataFrame:
     """Set faulty lines aside, in place of any from an earlier upload of the same file. Reports them all."""
     lines = _lines_of(tables, upload)
-    others = tables.read(EXPORT_QUARANTINE).join(lines.select("file_name").distinct(), "file_name", "left_anti")
+    others = not_matching(tables.read(EXPORT_QUARANTINE), lines, ["file_name"])
     return tables.replace(EXPORT_QUARANTINE, others.unionByName(faulty_lines(check_export_lines(lines, time_format))))
 
 
 @job
 def refresh_id_map(tables: Transaction) -> DataFrame:
     """Rebuild both reader systems' rows of the identity map. Reports what came, went or stayed."""
-    old, employees = tables.read(ID_MAP), tables.read(EMPLOYEES)
-    from_punches = map_ids_from_punches(tables.read(STAGING), employees)
-    from_directory = map_ids_from_directory(tables.read(DEVICE_USERS), employees)
-    tables.replace(ID_MAP, from_punches.unionByName(from_directory), [FILE_SOURCE.name, DATABASE_SOURCE.name])
+    old = tables.read(ID_MAP)
+    rebuilt = map_ids_from_punches(tables.read(STAGING), tables.read(EMPLOYEES)).unionByName(_directory_map(tables))
+    tables.replace(ID_MAP, rebuilt, [FILE_SOURCE.name, DATABASE_SOURCE.name])
     return compare_id_maps(old, tables.read(ID_MAP))
 
 
@@ -97,16 +98,18 @@ def load_file_punches(
     if uploaded is None:
         return report
     uploaded = materialize(uploaded)
-    staging = replace_source_slice(tables.read(STAGING), uploaded, source)
-    staging = _visible_to(source, staging, isolate_sources)
-    tables.replace(ID_MAP, map_ids_from_punches(staging, tables.read(EMPLOYEES)), [source.name])
-
-    punch_date = date_of("log_date_time")
-    sessions = file_sessions(staging.where(punch_date.isin(distinct_dates(uploaded.select(punch_date)))), policy)
-    candidates = resolve_employees(sessions, _visible_to(source, tables.read(ID_MAP), isolate_sources))
-    outcome = append_sessions(tables.read(LEDGER), candidates, null_safe)
-    tables.append(LEDGER, outcome.accepted)
-    tables.replace(STAGING, annotate_load_errors(uploaded, outcome.rejects, source), [source.name])
+    staging = _visible_to(source, replace_source_slice(tables.read(STAGING), uploaded, source), isolate_sources)
+
+    def pair() -> DataFrame:
+        punch_date = date_of("log_date_time")
+        return file_sessions(staging.where(punch_date.isin(distinct_dates(uploaded.select(punch_date)))), policy)
+
+    sessions, _ = side_by_side(
+        tables.spark,
+        pair,
+        lambda: tables.replace(ID_MAP, map_ids_from_punches(staging, tables.read(EMPLOYEES)), [source.name]),
+    )
+    _load_sessions(tables, source, uploaded, sessions, isolate_sources, null_safe)
     return report
 
 
@@ -126,15 +129,13 @@ def load_staged_punches(
     """
     source = DATABASE_SOURCE
     staging = tables.read(STAGING)
-    tables.replace(ID_MAP, map_ids_from_directory(tables.read(DEVICE_USERS), tables.read(EMPLOYEES)), [source.name])
-    purge = purge_latest_month(tables.read(LEDGER), staging, source, facility, year_aware)
-    delete_purged(tables, purge)
-
-    sessions = staged_sessions(_visible_to(source, staging, isolate_sources), policy)
-    candidates = resolve_employees(sessions, _visible_to(source, tables.read(ID_MAP), isolate_sources))
-    outcome = append_sessions(purge.kept, candidates, null_safe)
-    tables.append(LEDGER, outcome.accepted)
-    tables.replace(STAGING, annotate_load_errors(staging, outcome.rejects, source), [source.name])
+    sessions, *_ = side_by_side(
+        tables.spark,
+        lambda: staged_sessions(_visible_to(source, staging, isolate_sources), policy),
+        lambda: tables.replace(ID_MAP, _directory_map(tables), [source.name]),
+        lambda: delete_purged(tables, purge_latest_month(tables.read(LEDGER), staging, source, facility, year_aware)),
+    )
+    _load_sessions(tables, source, tables.read(STAGING, [source.name]), sessions, isolate_sources, null_safe)
 
 
 @job
@@ -144,11 +145,29 @@ def reload_staged_punches_safely(tables: Transaction, facility: str, policy: Pol
     It purges only the latest year and month, ignores the other system, and repeats no open session.
     """
     punches = scan_punches(tables, DATABASE_SOURCE)
-    purge = purge_latest_month(tables.read(LEDGER), punches, DATABASE_SOURCE, facility, year_aware=True)
-    delete_purged(tables, purge)
-    id_map = map_ids_from_directory(tables.read(DEVICE_USERS), tables.read(EMPLOYEES))
-    candidates = resolve_employees(staged_sessions(punches, policy), id_map)
-    tables.append(LEDGER, new_rows(purge.kept, candidates, "punch_id"))
+    candidates, _ = side_by_side(
+        tables.spark,
+        lambda: materialize(resolve_employees(staged_sessions(punches, policy), _directory_map(tables))),
+        lambda: delete_purged(tables, purge_latest_month(tables.read(LEDGER), punches, DATABASE_SOURCE, facility)),
+    )
+    tables.append(LEDGER, new_rows(tables.read_alongside(LEDGER, candidates), candidates, "punch_id"))
+
+
+def _load_sessions(
+    tables: Transaction, source: Source, punches: DataFrame, sessions: DataFrame, isolate_sources: bool, null_safe: bool
+) -> None:
+    """Append the sessions that the ledger accepts, and stage the source's punches with the errors."""
+    candidates = materialize(resolve_employees(sessions, _visible_to(source, tables.read(ID_MAP), isolate_sources)))
+    outcome = append_sessions(tables.read_alongside(LEDGER, candidates), candidates, null_safe)
+    side_by_side(
+        tables.spark,
+        lambda: tables.append(LEDGER, outcome.accepted),
+        lambda: tables.replace(STAGING, annotate_load_errors(punches, outcome.rejects, source), [source.name]),
+    )
+
+
+def _directory_map(tables: Transaction) -> DataFrame:
+    return map_ids_from_directory(tables.read(DEVICE_USERS), tables.read(EMPLOYEES))
 
 
 def _visible_to(source: Source, rows: DataFrame, isolate_sources: bool) -> DataFrame:
@@ -163,12 +182,12 @@ def _accept_upload(tables: Transaction, upload: Upload, time_format: str | None)
     """Store the report on each file. Return it with the new staging rows, or None if no file is accepted."""
     checked = materialize(check_export_lines(_lines_of(tables, upload), time_format).drop("line_text", "device_name"))
     files = materialize(validate_exports(checked))
-    report = tables.replace(UPLOAD_REPORT, files)
-
-    accepted, refused = files.agg(F.count_if("accepted"), F.count_if(~F.col("accepted"))).first()
+    report, (accepted, refused), highest_id = side_by_side(
+        tables.spark,
+        lambda: tables.replace(UPLOAD_REPORT, files),
+        lambda: files.agg(F.count_if("accepted"), F.count_if(~F.col("accepted"))).first(),
+        lambda: tables.read(STAGING).agg(F.max("id")).first()[0] or 0,
+    )
     if refused:
         _log.warning("%d export files were refused; see the %s table", refused, UPLOAD_REPORT.name)
-    if not accepted:
-        return report, None
-    highest_id = tables.read(STAGING).agg(F.max("id")).first()[0] or 0
-    return report, stage_punches(checked, files, highest_id)
+    return report, stage_punches(checked, files, highest_id) if accepted else None

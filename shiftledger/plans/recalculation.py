@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from shiftledger.functions.kinds import is_pending
 from shiftledger.operators import hours
@@ -14,6 +17,7 @@ from shiftledger.operators.ledger import LEDGER_KEY, in_date_range, purge_remark
 from shiftledger.plans.cleanup import LEDGER_QUARANTINE
 from shiftledger.plans.job import job
 from shiftledger.policy import DEFAULT_POLICY, Policy
+from shiftledger.scaling.actions import side_by_side
 from shiftledger.scaling.scratch import materialize
 from shiftledger.sources.tables import (
     ACCOUNTS,
@@ -37,6 +41,14 @@ LEAVE_POSTING = Table(
 )
 
 
+class RebuiltCredits(NamedTuple):
+    """A ledger with fresh holiday and leave rows, and the rows that were added to and removed from it."""
+
+    ledger: DataFrame
+    added: DataFrame
+    removed: DataFrame
+
+
 @job
 def post_holidays(tables: Transaction, as_of: date, account_pattern: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Add this year's holiday credits that the ledger lacks. Reports the added rows."""
@@ -82,9 +94,8 @@ def recalculate_pending(
     tables: Transaction, as_of: date, account_pattern: str, policy: Policy = DEFAULT_POLICY
 ) -> None:
     """Rebuild the year's holiday and leave rows, then fill missing hours and flag invalid days."""
-    ledger, lost = rebuild_credits(tables, as_of, account_pattern, policy)
-    tables.append(LEDGER_QUARANTINE, lost)
-    tables.replace(LEDGER, hours.fill_pending_hours_day_by_day(ledger))
+    rebuilt = rebuild_credits(tables, as_of, account_pattern, policy)
+    _store_recalculation(tables, rebuilt, hours.fill_pending_hours_day_by_day, is_pending())
 
 
 @job
@@ -98,9 +109,9 @@ def recalculate_range(
 ) -> None:
     """Rebuild the year's holiday and leave rows, then recompute every row in an inclusive date range."""
     _require_range(start, end)
-    ledger, lost = rebuild_credits(tables, as_of, account_pattern, policy)
-    tables.append(LEDGER_QUARANTINE, lost)
-    tables.replace(LEDGER, hours.recompute_range_hours(ledger, start, end))
+    rebuilt = rebuild_credits(tables, as_of, account_pattern, policy)
+    compute_hours = partial(hours.recompute_range_hours, start=start, end=end)
+    _store_recalculation(tables, rebuilt, compute_hours, in_date_range("check_in", start, end))
 
 
 def holiday_credits(
@@ -113,11 +124,10 @@ def holiday_credits(
 
 def rebuild_credits(
     tables: TableReader, as_of: date, account_pattern: str, policy: Policy = DEFAULT_POLICY
-) -> tuple[DataFrame, DataFrame]:
-    """The ledger without its remarked rows but with fresh credits, and the removed rows not rebuilt.
+) -> RebuiltCredits:
+    """Remove all remarked rows from the ledger, then add this year's holidays, then its leave.
 
     The order matters: leave skips the holidays just added, and sees hours as they stood before.
-    Flagged sessions and earlier years' credits are removed too, and never come back.
     """
     kept, removed = purge_remarked_rows(tables.read(LEDGER))
     credits = holiday_credits(tables, as_of, account_pattern, policy)
@@ -126,7 +136,25 @@ def rebuild_credits(
 
     days = leave_working_days(tables.read(LEAVES), tables.read(LEAVE_TYPES), holidays, as_of, policy)
     leave = LEDGER.conform(materialize(leave_bookings(days, ledger, policy)))
-    return ledger.unionByName(leave), removed.join(holidays.unionByName(leave), [*LEDGER_KEY, "facility"], "left_anti")
+    return RebuiltCredits(ledger.unionByName(leave), holidays.unionByName(leave), removed)
+
+
+def _store_recalculation(
+    tables: Transaction, rebuilt: RebuiltCredits, compute_hours: Callable[[DataFrame], DataFrame], in_scope: Column
+) -> None:
+    """Rewrite the months that gain or lose rows or have rows `in_scope`.
+
+    Flagged sessions and earlier years' credits are removed and never rebuilt; they go to quarantine.
+    """
+    touched = rebuilt.ledger.where(in_scope).unionByName(rebuilt.added).unionByName(rebuilt.removed)
+    lost = rebuilt.removed.join(rebuilt.added, [*LEDGER_KEY, "facility"], "left_anti")
+    recalculated, months, _ = side_by_side(
+        tables.spark,
+        lambda: compute_hours(rebuilt.ledger),
+        lambda: LEDGER.partitions_of(touched),
+        lambda: tables.append(LEDGER_QUARANTINE, lost),
+    )
+    tables.replace(LEDGER, recalculated, months)
 
 
 def _require_range(start: date | None, end: date | None) -> None:

@@ -83,7 +83,7 @@ def recalculate_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def recalculation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How `recalculate_range` would change each employee's monthly rows and hours."""
     tables = TableFolder(spark, data_dir)
-    credited, _ = recalculation.rebuild_credits(tables, AS_OF, ACCOUNT_PATTERN)
+    credited = recalculation.rebuild_credits(tables, AS_OF, ACCOUNT_PATTERN).ledger
     return monthly_change(tables.read(LEDGER), hours.recompute_range_hours(credited, *DATE_RANGE))
 
 

@@ -30,13 +30,16 @@ def _purged(rule: str) -> str:
     return f"SELECT * FROM ledger WHERE NOT ({rule})"
 
 
-SESSION_VERDICTS = f"SELECT punch_id, employee_id, outcome FROM ({_judged(STAGED_SESSIONS)})"
+def _annotated(sessions: str, own_punches: str) -> str:
+    return f"""
+    SELECT p.* REPLACE (CASE WHEN {own_punches} THEN reason ELSE errors_desc END AS errors_desc)
+    FROM punches p LEFT JOIN (
+        SELECT punch_id, min(outcome) AS reason FROM ({_judged(sessions)}) WHERE outcome <> 'accepted' GROUP BY punch_id
+    ) ON punch_id = id"""
 
-ANNOTATED_PUNCHES = f"""
-SELECT p.* REPLACE (CASE WHEN data_source = 'MSSQL' THEN reason ELSE errors_desc END AS errors_desc)
-FROM punches p LEFT JOIN (
-    SELECT punch_id, min(outcome) AS reason FROM ({SESSION_VERDICTS}) WHERE outcome <> 'accepted' GROUP BY punch_id
-) ON punch_id = id"""
+
+SESSION_VERDICTS = f"SELECT punch_id, employee_id, outcome FROM ({_judged(STAGED_SESSIONS)})"
+ANNOTATED_PUNCHES = _annotated(STAGED_SESSIONS, "data_source = 'MSSQL'")
 
 _MAP_AFTER_UPLOAD = over(
     f"""
@@ -66,7 +69,11 @@ LEDGER_AFTER_SAFE_RELOAD = over(
     ledger=_purged(PURGED_BY_YEAR_MONTH),
 )
 
+_AFTER_FILE_LOAD = {
+    "punches": over(_annotated(FILE_SESSIONS, "file_name IS NOT NULL"), **_AFTER_UPLOAD),
+    "id_map": _MAP_AFTER_UPLOAD,
+    "ledger": LEDGER_AFTER_FILE_LOAD,
+}
 LEDGER_AFTER_NIGHTLY_RUN = over(
-    LEDGER_AFTER_PENDING_RECALCULATION,
-    ledger=over(LEDGER_AFTER_STAGED_LOAD, ledger=LEDGER_AFTER_FILE_LOAD, **_AFTER_UPLOAD),
+    LEDGER_AFTER_PENDING_RECALCULATION, ledger=over(LEDGER_AFTER_STAGED_LOAD, **_AFTER_FILE_LOAD)
 )

@@ -9,7 +9,7 @@ from shiftledger.functions.clock import date_of
 from shiftledger.functions.text import normalise_code
 from shiftledger.operators.identity import active_codes, identity_links
 from shiftledger.scaling.components import component_roots
-from shiftledger.scaling.joins import look_up
+from shiftledger.scaling.joins import look_up, not_matching
 from shiftledger.scaling.scratch import materialize
 
 
@@ -26,7 +26,7 @@ def unmapped_persons(punches: DataFrame, id_map: DataFrame) -> DataFrame:
             F.max("log_date_time").alias("last_punch"),
         )
     )
-    return activity.join(identity_links(id_map), "person_id", "left_anti")
+    return not_matching(activity, id_map.where(F.col("employee_id").isNotNull()), ["person_id"])
 
 
 def identity_conflicts(id_map: DataFrame, punches: DataFrame) -> DataFrame:
@@ -70,12 +70,8 @@ def suggest_code_matches(device_users: DataFrame, employees: DataFrame) -> DataF
     """For each directory code that matches nobody, the active employees whose code is one edit away."""
     staff = active_codes(employees).where(F.col("code") != "")
     entries = device_users.select(F.col("emp_seq_id").alias("person_id"), normalise_code("emp_name").alias("code"))
-    unmatched = materialize(
-        entries.where(F.col("person_id").isNotNull() & (F.col("code") != ""))
-        .distinct()
-        .join(staff, "code", "left_anti")
-        .withColumnRenamed("code", "typed_code")
-    )
+    entries = entries.where(F.col("person_id").isNotNull() & (F.col("code") != "")).distinct()
+    unmatched = materialize(not_matching(entries, staff, ["code"]).withColumnRenamed("code", "typed_code"))
     suggestions = materialize(_one_edit_apart(unmatched.select("typed_code"), staff.select("code")).join(staff, "code"))
     counts = suggestions.groupBy("typed_code").agg(F.count("*").alias("candidates"))
     return unmatched.join(look_up(suggestions, counts, ["typed_code"]), "typed_code").select(

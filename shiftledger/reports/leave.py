@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftledger.functions.clock import month_of
-from shiftledger.functions.durations import or_zero
 from shiftledger.operators.leave import is_standing, starts_in_year, with_employee
 from shiftledger.policy import DEFAULT_POLICY, Policy
 

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from shiftledger.functions.clock import date_of, timestamp_literal
 from shiftledger.functions.durations import period_no
 from shiftledger.functions.kinds import is_entry, is_passage
+from shiftledger.scaling.actions import side_by_side
 from shiftledger.scaling.joins import look_up
 from shiftledger.scaling.scratch import materialize
 from shiftledger.sources.tables import Table
@@ -26,8 +27,8 @@ CHECKOUT_ALERTS = Table(
     gather=True,
 )
 # Unanswered entries whose deadline has not passed yet: never more than one waiting period's worth.
-_WAITING = Table("checkout_alerts_waiting", CHECKOUT_ALERTS.ddl)
-_EXITS = Table(
+WAITING_ENTRIES = Table("checkout_alerts_waiting", CHECKOUT_ALERTS.ddl)
+SEEN_EXITS = Table(
     "checkout_alerts_exits",
     "person_id bigint, data_source string, log_date_time timestamp_ntz",
     partition="CAST(log_date_time AS DATE)",
@@ -69,17 +70,20 @@ def missing_checkouts(
         entry_dates = _widened([*latest_by_date, clock_before.date()], before=reach)
         entries = (
             tables.read(CHECKOUT_ALERTS, entry_dates)
-            .unionByName(tables.read(_WAITING))
+            .unionByName(tables.read(WAITING_ENTRIES))
             .unionByName(batch.where("is_in").drop("is_in"))
         )
-        new_exits = _EXITS.conform(batch.where(~F.col("is_in")))
-        exits = tables.read(_EXITS, _widened(list(latest_by_date), after=reach)).unionByName(new_exits)
+        new_exits = SEEN_EXITS.conform(batch.where(~F.col("is_in")))
+        exits = tables.read(SEEN_EXITS, _widened(list(latest_by_date), after=reach)).unionByName(new_exits)
         unanswered = materialize(unanswered_entries(entries, exits, wait))
 
         overdue = F.col("deadline") < timestamp_literal(clock)
-        tables.replace(CHECKOUT_ALERTS, unanswered.where(overdue), entry_dates)
-        tables.replace(_WAITING, unanswered.where(~overdue))
-        tables.append(_EXITS, new_exits)
+        side_by_side(
+            tables.spark,
+            lambda: tables.replace(CHECKOUT_ALERTS, unanswered.where(overdue), entry_dates),
+            lambda: tables.replace(WAITING_ENTRIES, unanswered.where(~overdue)),
+            lambda: tables.append(SEEN_EXITS, new_exits),
+        )
         tables.marks[_CLOCK_MARK] = str(clock)
 
     return into_warehouse(passages, warehouse, CHECKOUT_ALERTS.name, apply)

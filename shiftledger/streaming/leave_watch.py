@@ -17,14 +17,14 @@ PUNCHES_DURING_LEAVE = Table(
     "punches_during_leave",
     "punch_id bigint, leave_id bigint, employee_id bigint, log_date_time timestamp_ntz, facility string",
 )
-_SEEN_PUNCHES = Table(
+SEEN_PUNCHES = Table(
     "punches_during_leave_punches",
     "punch_id bigint, employee_id bigint, log_date_time timestamp_ntz, facility string, utc_time timestamp_ntz, "
     "utc_date date",
     partition="utc_date",
     gather=True,
 )
-_SEEN_LEAVES = Table(
+SEEN_LEAVES = Table(
     "punches_during_leave_requests",
     "leave_id bigint, employee_id bigint, date_from timestamp_ntz, date_to timestamp_ntz",
     partition="trunc(CAST(date_to AS DATE), 'year')",
@@ -48,14 +48,14 @@ def punches_during_leave(
     both = timed.dropna(subset=[*badge, "log_date_time"]).unionByName(approved.dropna(), allowMissingColumns=True)
 
     def apply(tables: Transaction, batch: DataFrame) -> None:
-        new_leaves = tables.append(_SEEN_LEAVES, batch.where(F.col("leave_id").isNotNull()))
-        new_leave_dates = _by_date(new_leaves, list(tables.folders(_SEEN_PUNCHES)))
-        earlier_punches = tables.read_alongside(_SEEN_PUNCHES, new_leave_dates)
+        new_leaves = tables.append(SEEN_LEAVES, batch.where(F.col("leave_id").isNotNull()))
+        new_leave_dates = _by_date(new_leaves, list(tables.folders(SEEN_PUNCHES)))
+        earlier_punches = tables.read_alongside(SEEN_PUNCHES, new_leave_dates)
 
         utc_time = to_utc("log_date_time", policy)
         owned = batch.select(*timed.columns).join(owners, badge)
-        new_punches = tables.append(_SEEN_PUNCHES, owned.withColumns({"utc_time": utc_time, "utc_date": date_of(utc_time)}))
-        all_leave_dates = _by_date(tables.read(_SEEN_LEAVES), _SEEN_PUNCHES.partitions_of(new_punches))
+        new_punches = tables.append(SEEN_PUNCHES, owned.withColumns({"utc_time": utc_time, "utc_date": date_of(utc_time)}))
+        all_leave_dates = _by_date(tables.read(SEEN_LEAVES), SEEN_PUNCHES.partitions_of(new_punches))
 
         matches = _matches(new_punches, all_leave_dates).unionByName(_matches(earlier_punches, new_leave_dates))
         tables.append(PUNCHES_DURING_LEAVE, matches)

@@ -17,7 +17,7 @@ from shiftledger.streaming.sink import into_warehouse
 EMPLOYEE_SESSIONS = Table(
     "employee_sessions", f"{SESSIONS.ddl}, employee_id bigint", partition="punch_date", gather=True
 )
-_DAY_PUNCHES = Table(
+PAIRED_PUNCHES = Table(
     "employee_sessions_punches",
     "id bigint, person_id bigint, punch_date date, log_date_time timestamp_ntz, direction string, "
     "data_source string, facility string",
@@ -35,8 +35,8 @@ def employee_sessions(
     """
 
     def apply(tables: Transaction, batch: DataFrame) -> None:
-        earlier = tables.read_alongside(_DAY_PUNCHES, batch)
-        arrived = tables.append(_DAY_PUNCHES, batch)
+        earlier = tables.read_alongside(PAIRED_PUNCHES, batch)
+        arrived = tables.append(PAIRED_PUNCHES, batch)
         sessions = sessions_with_hours(matching(earlier, arrived, PERSON_DAY).unionByName(arrived), policy)
         merge_rows(tables, EMPLOYEE_SESSIONS, resolve_employees(sessions, id_map), PERSON_DAY, outdated=arrived)
 

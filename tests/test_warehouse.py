@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameReader
 
+from shiftledger.plans.cleanup import compact_table
 from shiftledger.sources.database import Database
 from shiftledger.sources.tables import ACCOUNTS, DEVICE_USERS, ID_MAP, PUNCHES
 from shiftledger.sources.warehouse import ConcurrentChangeError
@@ -43,6 +44,17 @@ def test_replacing_a_partition_spares_the_others_even_with_no_rows(spark, wareho
     assert len(warehouse.unused_folders(ID_MAP)) == (0 if attached else 2)
 
 
+@pytest.mark.parametrize(("table", "given"), [(ID_MAP, MAPPINGS), (ACCOUNTS, [("a",)])])
+def test_compaction_leaves_the_same_rows_in_one_folder_for_each_partition(spark, warehouse, table, given):
+    with warehouse.transaction() as tables:
+        tables.append(table, frame(spark, table, given))
+        tables.append(table, frame(spark, table, given[:1]))
+    before = rows(warehouse.read(table))
+    compact_table(warehouse, table).result()
+    assert rows(warehouse.read(table)) == before
+    assert {len(folders) for folders in warehouse.snapshot().folders(table).values()} == {1}
+
+
 def test_earlier_versions_stay_readable(warehouse):
     for version in range(1, 21):
         with warehouse.transaction() as tables:
