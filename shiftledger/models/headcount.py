@@ -39,7 +39,8 @@ def forecast_facility_headcount(
     )
     # A facility's series has one entry for each date, so it can be filled and learned from in one place.
     series = counts.groupBy("facility").agg(
-        F.map_from_entries(F.collect_list(F.struct(day, "headcount"))).alias("headcounts"), F.min(day).alias("first_date")
+        F.map_from_entries(F.collect_list(F.struct(day, "headcount"))).alias("headcounts"),
+        F.min(day).alias("first_date"),
     )
     calendar = (
         series.where(F.col("first_date") <= F.lit(learn_until))

@@ -177,7 +177,8 @@ def leave_bookings_in_request_order(
     settled, unsettled = bookings.limit(0), employees_of(_earlier_bookings(inputs[-1], bookings))
     while not unsettled.isEmpty():
         settled = settled.unionByName(bookings.join(unsettled, "employee_id", "left_anti"))
-        before, taken, fulls, halves = (rows.join(unsettled, "employee_id", "left_semi") for rows in (bookings, *inputs))
+        before = bookings.join(unsettled, "employee_id", "left_semi")
+        taken, fulls, halves = (rows.join(unsettled, "employee_id", "left_semi") for rows in inputs)
         bookings = book(taken, fulls, _add_to_work(halves, _earlier_bookings(halves, before)))
         versions = before.unionByName(bookings).groupBy("leave_id", *LEDGER_KEY).count()
         unsettled = employees_of(versions.where(F.col("count") == 1))

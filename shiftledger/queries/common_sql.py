@@ -5,7 +5,6 @@ LOCAL_DATE = f"(check_in + {OFFSET})::DATE"
 LOCAL_MONTH = f"date_trunc('month', check_in + {OFFSET})::DATE"
 MICROS = "round(worked_hours * 3.6e9)::BIGINT"
 IS_WORK_ROW = "coalesce(facility, '') NOT IN ('LEAVE', 'PUBLIC_HOLIDAY')"
-LEDGER_COLUMNS = "id, employee_id, check_in, check_out, worked_hours, remarks, description, facility"
 DOOR_SIDE = """
 CASE WHEN data_source = 'MSSQL' AND direction = 'in' OR data_source = 'MSACCESS' AND direction = 'main door In'
      THEN 'IN'

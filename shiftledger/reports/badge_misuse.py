@@ -54,9 +54,8 @@ def buddy_punch_pairs(
     are put off, and then checked only against the partners found on other dates. The result is exact.
     """
     is_swipe = (F.col("verdict") == "punch") & F.col("direction").isin(FILE_SOURCE.in_label, FILE_SOURCE.out_label)
-    swipes = materialize(
-        checked_lines.where(is_swipe).select("person_id", "device_name", "direction", "log_date_time").dropna().distinct()
-    ).withColumns(
+    fields = checked_lines.where(is_swipe).select("person_id", "device_name", "direction", "log_date_time")
+    swipes = materialize(fields.dropna().distinct()).withColumns(
         {"day": date_of("log_date_time"), "period": period_no("log_date_time", max(within, timedelta(seconds=1)))}
     )
     targets = swipes.withColumnsRenamed({"person_id": "person_b", "log_date_time": "time_b"})

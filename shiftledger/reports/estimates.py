@@ -44,14 +44,18 @@ def approx_distinct_persons(sketches: DataFrame) -> DataFrame:
     return (
         sketches.select(F.inline(F.array(*periods)), "punch_count", "badges")
         .groupBy("grain", "facility", "period_start")
-        .agg(F.sum("punch_count").alias("punch_count"), F.hll_sketch_estimate(F.hll_union_agg("badges")).alias("persons"))
+        .agg(
+            F.sum("punch_count").alias("punch_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("badges")).alias("persons"),
+        )
     )
 
 
 def approx_session_quantiles(ledger: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The median and the 90th and 99th percentile of session length, by facility and local month."""
     stratum = ["facility", "month_start"]
-    quantiles = F.percentile_approx(hours_between("check_in", "check_out"), list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    length = hours_between("check_in", "check_out")
+    quantiles = F.percentile_approx(length, list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
         ledger.where(is_work_row() & has_length())
         .withColumn("month_start", month_of(to_local("check_in", policy)))
@@ -78,8 +82,6 @@ def approx_busiest_badges(punches: DataFrame, share: float = 0.01) -> DataFrame:
     facilities = parts.groupBy("facility").agg(
         F.sum("punches").alias("facility_punches"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")
     )
-    return (
-        facilities.select("facility", "facility_punches", F.inline(F.expr(f"approx_top_k_estimate(sketch, {listed})")))
-        .where(F.col("count") >= F.col("facility_punches") * share * 0.75)
-        .select("facility", F.col("item").alias("person_id"), F.col("count").alias("estimated_punches"), "facility_punches")
-    )
+    busiest = F.inline(F.expr(f"approx_top_k_estimate(sketch, {listed})")).alias("person_id", "estimated_punches")
+    badges = facilities.select("facility", busiest, "facility_punches")
+    return badges.where(F.col("estimated_punches") >= F.col("facility_punches") * share * 0.75)

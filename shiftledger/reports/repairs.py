@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftledger.functions.clock import date_of, to_utc
+from shiftledger.functions.durations import or_zero
 from shiftledger.functions.kinds import has_length, is_complete_session, is_entry, is_open, is_passage
 from shiftledger.operators.hours import event_steps, flag_invalid_days, ledger_events
 from shiftledger.operators.identity import identity_links, resolve_employees
@@ -98,21 +99,26 @@ def _stretch_days(ledger: DataFrame) -> DataFrame:
         "stretch_start", F.max("opens").over(by_date)
     )
     stretch = Window.partitionBy(*_STRETCH)
-    nearest = F.coalesce(F.min("invalid_date").over(stretch.orderBy(F.desc("work_date"))), F.max("invalid_date").over(stretch))
+    next_invalid = F.min("invalid_date").over(stretch.orderBy(F.desc("work_date")))
+    nearest = F.coalesce(next_invalid, F.max("invalid_date").over(stretch))
     return stretches.select(*EMPLOYEE_DAY, "stretch_start", nearest.alias("invalid_date")).dropna()
 
 
 def _with_support(ledger: DataFrame, days: DataFrame, passages: DataFrame) -> DataFrame:
     """The stretches' rows, numbered, with `support`: 1 for a punched check-in, 1 for a punched check-out."""
+    entries = passages.where("is_in").selectExpr("employee_id", "moment AS check_in", "1 AS came")
+    exits = passages.where("NOT is_in").selectExpr("employee_id", "moment AS check_out", "1 AS went")
     rows = look_up(ledger.withColumn("work_date", date_of("check_in")), days, EMPLOYEE_DAY, "inner")
-    for end, side in (("check_in", F.col("is_in")), ("check_out", ~F.col("is_in"))):
-        punched = passages.where(side).select("employee_id", F.col("moment").alias(end), F.lit(1).alias(f"{end}_punched"))
-        rows = look_up(rows, punched, ["employee_id", end])
-    support = F.coalesce("check_in_punched", F.lit(0)) + F.coalesce(
-        F.when(is_complete_session(), F.col("check_out_punched")), F.lit(0)
+    rows = look_up(look_up(rows, entries, ["employee_id", "check_in"]), exits, ["employee_id", "check_out"])
+    return rows.select(
+        F.monotonically_increasing_id().alias("row_no"),
+        "id",
+        *LEDGER_KEY,
+        "work_date",
+        "stretch_start",
+        "invalid_date",
+        (or_zero("came") + or_zero(F.when(is_complete_session(), F.col("went")))).alias("support"),
     )
-    row_no = F.monotonically_increasing_id().alias("row_no")
-    return rows.select(row_no, "id", *LEDGER_KEY, "work_date", "stretch_start", "invalid_date", support.alias("support"))
 
 
 def _repaired_rows(timeline: DataFrame, scan: Scan) -> DataFrame:
@@ -126,12 +132,14 @@ def _is_row() -> Column:
 
 def _best_first() -> list[Column | str]:
     """Time order. At one moment come exits, and then rows from the best to the worst."""
-    return ["check_in", _is_row(), -F.col("support"), ~has_length(), F.col("check_in") - F.col("check_out"), "id", "row_no"]
+    longest_first = F.col("check_in") - F.col("check_out")
+    return ["check_in", _is_row(), -F.col("support"), ~has_length(), longest_first, "id", "row_no"]
 
 
 def _yield_to_punched_rows(timeline: DataFrame, scan: Scan) -> DataFrame:
     fully_punched = F.col("support") == 2
-    covered = scan(timeline, _STRETCH, _best_first(), covered_until=max_before(F.when(fully_punched, F.col("check_out"))))
+    punched_end = F.when(fully_punched, F.col("check_out"))
+    covered = scan(timeline, _STRETCH, _best_first(), covered_until=max_before(punched_end))
     starts_inside = _is_row() & F.coalesce(F.col("check_in") < F.col("covered_until"), F.lit(False))
     outlasts = ~is_open() & (F.col("check_out") > F.col("covered_until"))
     start = F.when(starts_inside & ~fully_punched, F.col("covered_until")).otherwise(F.col("check_in"))

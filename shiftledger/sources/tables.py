@@ -50,6 +50,10 @@ class Table:
             )
         )
 
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """No rows, in a form that lets the optimizer drop the joins and unions around them."""
+        return spark.createDataFrame([], self.schema).limit(0)
+
     def in_partitions(self, labels: Sequence[str]) -> Column:
         """Whether a row lies in one of the named partitions."""
         return F.expr(self.partition).isin(list(labels))

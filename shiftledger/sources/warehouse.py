@@ -81,7 +81,7 @@ class Snapshot:
 
     def _load(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
-            return table.conform(self.spark.range(0)).limit(0)
+            return table.empty(self.spark)
         return self.spark.read.load(folders, table.file_format, table.ddl, **table.read_options)
 
 
@@ -107,7 +107,7 @@ class Transaction(Snapshot):
         """
         if partitions is not None:
             if not partitions:
-                return self._load(table, [])
+                return table.empty(self.spark)
             rows = table.conform(rows).where(table.in_partitions(partitions))
         written = self._write(table, rows)
 
@@ -180,7 +180,8 @@ class Warehouse:
         """
         parent = f"{self.root}/{table.name}"
         names = files.list_names(self.spark, parent) if files.exists(self.spark, parent) else []
-        written = {path for name in names for path in _partition_folders(self.spark, table, f"{parent}/{name}").values()}
+        writes = [_partition_folders(self.spark, table, f"{parent}/{name}") for name in names]
+        written = {folder for write in writes for folder in write.values()}
         return sorted(written.difference(*self.snapshot().folders(table).values()))
 
     def _latest_version(self) -> int:

@@ -52,9 +52,8 @@ def punches_during_leave(
         new_leave_dates = _by_date(new_leaves, list(tables.folders(SEEN_PUNCHES)))
         earlier_punches = tables.read_alongside(SEEN_PUNCHES, new_leave_dates)
 
-        utc_time = to_utc("log_date_time", policy)
-        owned = batch.select(*timed.columns).join(owners, badge)
-        new_punches = tables.append(SEEN_PUNCHES, owned.withColumns({"utc_time": utc_time, "utc_date": date_of(utc_time)}))
+        owned = batch.select(*timed.columns).join(owners, badge).withColumn("utc_time", to_utc("log_date_time", policy))
+        new_punches = tables.append(SEEN_PUNCHES, owned.withColumn("utc_date", date_of("utc_time")))
         all_leave_dates = _by_date(tables.read(SEEN_LEAVES), SEEN_PUNCHES.partitions_of(new_punches))
 
         matches = _matches(new_punches, all_leave_dates).unionByName(_matches(earlier_punches, new_leave_dates))

@@ -53,6 +53,12 @@ def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> st
     return write_tables(tmp_path_factory.mktemp("odd"), odd_tables(seed=1))
 
 
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def either_dir(request: pytest.FixtureRequest) -> str:
+    """The supplied tables, and then the odd ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
     """An empty warehouse."""

@@ -24,13 +24,13 @@ def test_putting_off_crowded_moments_loses_no_buddies(spark, odd_dir, crowd):
     assert_same_table(buddy_punch_pairs(checked, crowd=crowd).toArrow(), expected)
 
 
-def test_sample_takes_25_unchanged_rows_from_each_stratum(spark, data_dir):
+def test_sample_takes_25_unchanged_rows_from_each_stratum(spark, either_dir):
     population = sql_rows(
         f"""SELECT id, facility, {LOCAL_MONTH} AS month, employee_id, check_in, check_out,
                    count(*) OVER (PARTITION BY facility, month) FROM ledger WHERE {IS_WORK_ROW}""",
-        data_dir,
+        either_dir,
     )
-    drawn = rows(audits.audit_sample_sessions(spark, data_dir))
+    drawn = rows(audits.audit_sample_sessions(spark, either_dir))
     assert len(set(drawn)) == len(drawn) and set(drawn) <= set(population)
     assert Counter(row[1:3] for row in drawn) == {row[1:3]: min(25, row[-1]) for row in population}
 
@@ -45,7 +45,9 @@ def test_sample_is_even_and_depends_on_the_seed_alone(spark):
     assert all(160 < times_drawn[place] < 240 for place in range(10))
 
 
-@pytest.mark.parametrize(("session", "tables"), [("spark", "data_dir"), ("spark", "odd_dir"), ("slicing_spark", "odd_dir")])
+@pytest.mark.parametrize(
+    ("session", "tables"), [("spark", "data_dir"), ("spark", "odd_dir"), ("slicing_spark", "odd_dir")]
+)
 def test_repairs_leave_no_invalid_day(request, tmp_path, session, tables):
     spark, folder = request.getfixturevalue(session), request.getfixturevalue(tables)
     repairs = materialize(audits.suggest_invalid_day_repairs(spark, folder))
@@ -66,12 +68,12 @@ def test_repairs_follow_the_punches(spark):
         4: [("09:00", "12:00"), ("11:00", "15:00")],
         5: [("04:30", "07:00"), ("09:00", None)],
     }
-    ledger = [(10 * who + n, who, at(start), at(end)) for who, day in days.items() for n, (start, end) in enumerate(day)]
+    ledger = [(10 * who + n, who, *map(at, ends)) for who, day in days.items() for n, ends in enumerate(day)]
     passages = [("04:00", "in"), ("08:00", "out"), ("09:00", "in"), ("12:00", "out")]
-    punches = [(n, at(time), 7, None, way, "MSSQL") for n, (time, way) in enumerate(passages)]
+    punches = frame(spark, PUNCHES, [(n, at(time), 7, None, way, "MSSQL") for n, (time, way) in enumerate(passages)])
     id_map = frame(spark, ID_MAP, [(7, who) for who in days])
 
-    repairs = suggest_invalid_day_repairs(frame(spark, LEDGER, ledger), frame(spark, PUNCHES, punches), id_map, Policy("+00:00"))
+    repairs = suggest_invalid_day_repairs(frame(spark, LEDGER, ledger), punches, id_map, Policy("+00:00"))
     assert rows(repairs, "ledger_id", "action", "new_check_in", "new_check_out", "evidence") == [
         (11, "delete", None, None, None),
         (12, "delete", None, None, None),

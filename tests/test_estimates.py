@@ -12,17 +12,17 @@ from shiftledger.models.session_length import predict_missing_checkouts
 from shiftledger.models.unusual_days import score_unusual_days
 from shiftledger.models.work_patterns import cluster_work_patterns
 from shiftledger.plans import publishing
-from shiftledger.queries import estimates
+from shiftledger.queries import estimates, timesheets_sql
 from shiftledger.queries.common_sql import DOOR_SIDE, IS_WORK_ROW, LOCAL_DATE, LOCAL_MONTH, OFFSET, hours
 from shiftledger.reports.estimates import approx_busiest_badges
 from shiftledger.sources.tables import HOLIDAY_LINES, LEDGER, PUNCHES, TableFolder
-from tests.support import at, frame, rows, sql_rows, write_tables
+from tests.support import at, frame, rows, run_sql, sql_rows, write_tables
 
 LENGTH = hours("check_in", "check_out")
 IS_COMPLETE = f"{IS_WORK_ROW} AND {LENGTH} > 0 AND {LENGTH} <= 24"
 
 
-def test_distinct_persons_are_close_and_punch_counts_exact(spark, data_dir):
+def test_distinct_persons_are_close_and_punch_counts_exact(spark, either_dir):
     grains = [
         "'facility_day', facility, log_date_time::DATE",
         "'facility_month', facility, date_trunc('month', log_date_time)::DATE",
@@ -33,16 +33,16 @@ def test_distinct_persons_are_close_and_punch_counts_exact(spark, data_dir):
             WHERE person_id IS NOT NULL AND log_date_time IS NOT NULL AND facility IS NOT NULL GROUP BY ALL"""
         for grain in grains
     )
-    exact = {row[:4]: row[4] for row in sql_rows(statement, data_dir)}
-    estimated = {row[:4]: row[4] for row in rows(estimates.approx_distinct_persons(spark, data_dir))}
+    exact = {row[:4]: row[4] for row in sql_rows(statement, either_dir)}
+    estimated = {row[:4]: row[4] for row in rows(estimates.approx_distinct_persons(spark, either_dir))}
     assert estimated == pytest.approx(exact, rel=0.03, abs=1)
 
 
-def test_quantiles_lie_within_half_a_percent_of_their_rank(spark, data_dir):
+def test_quantiles_lie_within_half_a_percent_of_their_rank(spark, either_dir):
     statement = f"""SELECT facility, {LOCAL_MONTH}, list_sort(list({LENGTH})) FROM ledger
                     WHERE {IS_WORK_ROW} AND check_out > check_in GROUP BY ALL"""
-    strata = {row[:2]: row[2] for row in sql_rows(statement, data_dir)}
-    estimated = rows(estimates.approx_session_quantiles(spark, data_dir))
+    strata = {row[:2]: row[2] for row in sql_rows(statement, either_dir)}
+    estimated = rows(estimates.approx_session_quantiles(spark, either_dir))
     assert {row[:2]: row[2] for row in estimated} == {stratum: len(lengths) for stratum, lengths in strata.items()}
     for facility, month, count, *quantiles in estimated:
         lengths = strata[facility, month]
@@ -59,11 +59,11 @@ def test_busiest_badges_stand_out_among_far_more_than_the_sketch_tracks(spark):
     assert set(rows(busiest, "facility_punches")) == {(200_000,)}
 
 
-def test_busiest_badges_of_the_supplied_tables(spark, data_dir):
+def test_busiest_badges_agree_with_exact_counts(spark, either_dir):
     statement = """SELECT facility, person_id, (sum(count(*)) OVER (PARTITION BY facility))::BIGINT, count(*)
                    FROM punches WHERE facility IS NOT NULL AND person_id IS NOT NULL GROUP BY facility, person_id"""
-    exact = {row[:3]: row[3] for row in sql_rows(statement, data_dir)}
-    listed = rows(estimates.approx_busiest_badges(spark, data_dir))
+    exact = {row[:3]: row[3] for row in sql_rows(statement, either_dir)}
+    listed = rows(estimates.approx_busiest_badges(spark, either_dir))
     estimated = {(facility, person, total): count for facility, person, count, total in listed}
     assert {badge for badge, count in exact.items() if count >= 0.01 * badge[2]} <= set(estimated)
     for badge, count in estimated.items():
@@ -79,7 +79,8 @@ def test_predicted_hours_beat_the_training_median(spark, data_dir):
     ((median,),) = sql_rows(f"SELECT median({LENGTH}) FROM ledger WHERE {IS_COMPLETE} AND NOT ({wanted})", data_dir)
     scored = predicted.toPandas()
     assert scored.predicted_hours.between(0, 24, inclusive="right").all()
-    assert (scored.predicted_hours - scored.actual_hours).abs().mean() < 0.5 * (median - scored.actual_hours).abs().mean()
+    error, median_error = ((guess - scored.actual_hours).abs().mean() for guess in (scored.predicted_hours, median))
+    assert error < 0.5 * median_error
 
 
 def test_held_out_check_outs_do_not_leak_into_predictions(spark, odd_dir):
@@ -191,6 +192,29 @@ def test_days_unlike_the_employees_own_rank_first(spark):
     ]
 
 
+def test_unusual_day_scores_equal_those_worked_out_one_employee_at_a_time(spark, odd_dir):
+    statement = f"""
+        SELECT * FROM ({timesheets_sql.PRESENCE_AND_BREAKS}) JOIN (
+            SELECT employee_id, {LOCAL_DATE} AS local_date,
+                   epoch((min(check_in) + {OFFSET})::TIME) / 3600 AS start_hour,
+                   first(facility ORDER BY facility IS NULL, check_out - check_in DESC, facility DESC) AS site
+            FROM ledger WHERE {IS_WORK_ROW} AND check_out > check_in GROUP BY ALL
+        ) USING (employee_id, local_date) QUALIFY count(*) OVER (PARTITION BY employee_id) >= 5"""
+    expected = {}
+    for employee, days in run_sql(statement, odd_dir).to_pandas().groupby("employee_id"):
+        site_days = days.site.map(days.site.value_counts())
+        squares = (site_days.max() / site_days - 1).fillna(0)
+        for habit in ("start_hour", "presence_hours", "break_hours"):
+            lower, median, upper = days[habit].quantile([0.25, 0.5, 0.75])
+            distance = (days[habit] - median + 12) % 24 - 12 if habit == "start_hour" else days[habit] - median
+            squares += (distance / max((upper - lower) / 1.349, 0.5)) ** 2
+        expected |= {(employee, day): square**0.5 for day, square in zip(days.local_date, squares, strict=True)}
+
+    ranked = rows(estimates.score_unusual_days(spark, odd_dir), "score_rank", "score", "employee_id", "local_date")
+    assert {row[2:]: row[1] for row in ranked} == pytest.approx(expected)
+    assert [row[1] for row in ranked] == sorted((row[1] for row in ranked), reverse=True)
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -55,7 +55,7 @@ def computed(spark):
         for n, (start, end, *stored) in enumerate(case)
     ]
     ledger = frame(spark, LEDGER, given)
-    return {mode: rows(compute(ledger), "employee_id", "id", "worked_hours", "remarks") for mode, compute in MODES.items()}
+    return {mode: rows(fill(ledger), "employee_id", "id", "worked_hours", "remarks") for mode, fill in MODES.items()}
 
 
 @pytest.mark.parametrize("mode", MODES)

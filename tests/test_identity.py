@@ -23,7 +23,8 @@ def test_codes_match_without_case_and_spaces(spark):
 
 def test_facilities_tell_unlabelled_from_unmapped(spark):
     employees = frame(spark, EMPLOYEES, [(1,), (2,), (3,), (4,)])
-    id_map = frame(spark, ID_MAP, [(7, 1, "MSSQL"), (8, 1, "MSACCESS"), (None, 2, "MSSQL"), (9, 3, None), (9, 5, "MSSQL")])
+    mappings = [(7, 1, "MSSQL"), (8, 1, "MSACCESS"), (None, 2, "MSSQL"), (9, 3, None), (9, 5, "MSSQL")]
+    id_map = frame(spark, ID_MAP, mappings)
     listed = employee_facilities(employees, id_map, {FILE_SOURCE: "North", DATABASE_SOURCE: "South"})
     assert rows(listed, "employee_id", "facilities") == [(1, "North,South"), (2, "South"), (3, ""), (4, None)]
 
@@ -40,7 +41,8 @@ def test_suggestions_are_all_codes_one_edit_away(spark):
         frame(spark, DEVICE_USERS, list(enumerate(texts))),
         frame(spark, EMPLOYEES, [(n, code, True) for n, code in enumerate(codes)]),
     )
-    assert rows(suggested, "typed_code", "emp_id") == sorted((a, b) for a in typed for b in codes if one_edit_apart(a, b))
+    expected = sorted((a, b) for a in typed for b in codes if one_edit_apart(a, b))
+    assert rows(suggested, "typed_code", "emp_id") == expected
 
 
 def test_clusters_span_long_chains_and_crowded_badges(spark):

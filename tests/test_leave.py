@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from shiftledger import Policy
+from shiftledger import DEFAULT_POLICY, Policy
 from shiftledger.operators import leave
 from shiftledger.operators.holidays import holiday_attendance
 from shiftledger.sources import tables
@@ -29,7 +29,8 @@ CASES = {
     "a day and a half books two": ([{**THREE_DATES, "number_of_days": 1.5}], [], _full("01-10", "01-11")),
     "negative days count": ([{**THREE_DATES, "number_of_days": -2}], [], _full("01-10", "01-11")),
     "an endless request is capped": ([{"date_to": at("9999-12-31 00:00")}], [], _full("01-10")),
-    "dates are local": ([{"date_from": at("19:00"), "date_to": at("19:00"), "leave_state": "draft"}], [], _full("01-11")),
+    "dates are local": ([{"date_from": at("19:00"), "date_to": at("19:00")}], [], _full("01-11")),
+    "a draft counts": ([{"leave_state": "draft"}], [], _full("01-10")),
     "half day without work": ([HALF], [], [("04:30", "08:30", 4)]),
     "half day after work": ([HALF], [("05:00", "09:00", 4)], [("09:00", "13:00", 4)]),
     "half day before work": ([HALF], [("09:00", "13:00", 4)], [("05:00", "09:00", 4)]),
@@ -55,7 +56,7 @@ CASES = {
 }
 
 
-def _book(spark, cases, post=leave.leave_bookings, policy=Policy()):
+def _book(spark, cases, post=leave.leave_bookings, policy=DEFAULT_POLICY):
     plain = {"date_from": at("04:30"), "date_to": at("13:30"), "number_of_days": 1, "holiday_status_id": 1}
     requests, work = [], [(0, -1, at("01-09 04:30"), at("01-09 12:30"), 8, "public holidays")]
     for employee, (asked, worked, *_) in enumerate(cases):
@@ -93,7 +94,9 @@ def test_in_request_order_each_half_day_sees_the_earlier_bookings(spark):
 
 
 def test_the_policy_sets_weekend_office_day_and_credit(spark):
-    policy = Policy("+04:00", office_start=timedelta(hours=8), office_end=timedelta(hours=15), day_hours=7, weekend=(4, 5))
+    policy = Policy(
+        zone="+04:00", office_start=timedelta(hours=8), office_end=timedelta(hours=15), day_hours=7, weekend=(4, 5)
+    )
     request = {"date_from": at("01-12 04:00"), "date_to": at("01-14 11:00")}
     assert _book(spark, [([request], [])], policy=policy) == [(0, at("01-14 04:00"), at("01-14 11:00"), 7)]
 
@@ -101,10 +104,12 @@ def test_the_policy_sets_weekend_office_day_and_credit(spark):
 @pytest.mark.parametrize(("accounts", "posted"), [(["HEAD Office", "headland office"], 1), (["office head", None], 0)])
 def test_holidays_need_an_eligible_employee_and_a_matching_account(spark, accounts, posted):
     holiday = date(2024, 1, 26)
+    employees = [(1, "a", True, 1), (2, "b", False, 1), (3, "c", True, 2), (4, "d", True, None)]
+    lines = [(1, date(2023, 1, 26)), (2, holiday, "b"), (2, holiday, "Z"), (2, holiday, None)]
     credits = holiday_attendance(
-        frame(spark, tables.EMPLOYEES, [(1, "a", True, 1), (2, "b", False, 1), (3, "c", True, 2), (4, "d", True, None)]),
+        frame(spark, tables.EMPLOYEES, employees),
         frame(spark, tables.STAFF_RESOURCES, [(1, True), (2, False)]),
-        frame(spark, tables.HOLIDAY_LINES, [(1, date(2023, 1, 26)), (2, holiday, "b"), (2, holiday, "Z"), (2, holiday)]),
+        frame(spark, tables.HOLIDAY_LINES, lines),
         frame(spark, tables.HOLIDAY_YEARS, [(1, 2023), (2, 2024)]),
         frame(spark, tables.ACCOUNTS, [(name,) for name in accounts]),
         "%head%office%",

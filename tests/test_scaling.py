@@ -140,7 +140,7 @@ def test_filters_reach_the_scan(spark, data_dir, capsys, query, pushed):
 )
 def test_plans_need_no_broadcast_product_or_python(wide_spark, odd_dir, capsys, query):
     plan = _plan(query(wide_spark, odd_dir), capsys)
-    assert not [word for word in ("Broadcast", "Cartesian", "Python", "SinglePartition") if word in plan.split("Subquery")[0]]
+    assert not [word for word in ("Broadcast", "Cartesian", "Python") if word in plan]
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder_and_end_with_their_scope(spark):

@@ -92,7 +92,8 @@ def test_database_tables_with_ids_are_read_in_ranges(spark, monkeypatch):
 
     assert database.read(PUNCHES).dtypes == frame(spark, PUNCHES).dtypes
     ranges = {"partitionColumn": "id", "lowerBound": 5, "upperBound": 900, "numPartitions": 4}
-    assert requests[-1].items() >= {"dbtable": "door_log", "user": "reader", "preferTimestampNTZ": "true", **ranges}.items()
+    expected = {"dbtable": "door_log", "user": "reader", "preferTimestampNTZ": "true", **ranges}
+    assert requests[-1].items() >= expected.items()
     assert rows(database.read(PUNCHES), "id") == [(5,)]
     database.read(DEVICE_USERS)
     assert requests[-1]["dbtable"] == "device_users" and "partitionColumn" not in requests[-1]
