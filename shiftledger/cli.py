@@ -35,7 +35,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _attach(warehouse: Warehouse, data_dir: str) -> JobStatus:
-    """Start from the tables that a folder holds as NAME.parquet, without copying them."""
+    """Take the input tables that a folder holds as NAME.parquet, without copying them."""
     warehouse.attach_folder(data_dir)
     return JobStatus("attach", SUCCEEDED)
 
@@ -115,7 +115,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("warehouse", help="root folder of the warehouse, shared by all executors")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (command, options) in _COMMANDS.items():
-        summary = command.__doc__.split(".")[0].replace("\n", " ")
+        summary = command.__doc__.splitlines()[0].split(". ")[0].rstrip(".")
         subparser = commands.add_parser(name, help=summary, description=summary)
         subparser.set_defaults(command=command)
         for option in options.split():

@@ -97,14 +97,16 @@ def sessions_to_utc(sessions: DataFrame, policy: Policy = DEFAULT_POLICY) -> Dat
     return sessions.withColumns({end: to_utc(end, policy) for end in ("check_in", "check_out")})
 
 
-def local_sessions(day_punches: DataFrame, source: Source) -> DataFrame:
-    """All pairing steps in a row. Ordinary person-days need one shuffle for the whole chain."""
+def numbered_survivors(day_punches: DataFrame, scan: Scan, source: Source) -> DataFrame:
+    """The steps before `pair_punches`, in the form that `by_group_size` takes."""
+    return number_punches(drop_leading_out(collapse_repeated_punches(day_punches, scan), source), source, scan)
 
-    def pair(part: DataFrame, scan: Scan) -> DataFrame:
-        survivors = drop_leading_out(collapse_repeated_punches(part, scan), source)
-        return pair_punches(number_punches(survivors, source, scan))
 
-    return by_group_size(day_punches, PERSON_DAY, pair)
+def local_sessions(day_punches: DataFrame, source: Source) -> DataFrame:
+    """All pairing steps in a row. Ordinary person-days need one shuffle for the whole chain."""
+    return by_group_size(
+        day_punches, PERSON_DAY, lambda part, scan: pair_punches(numbered_survivors(part, scan, source))
+    )
 
 
 def sessions_with_hours(day_punches: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from shiftledger.plans import merging
 from shiftledger.policy import DATABASE_SOURCE
 from shiftledger.queries.context import read, trial_warehouse
 from shiftledger.queries.identity import map_ids_from_directory
+from shiftledger.scaling.ordered import by_group_size
 from shiftledger.sources.tables import PUNCHES, TableFolder
 
 # The first punch timed from this moment on, and all that arrived after it, count as new.
@@ -46,7 +48,7 @@ def filter_clean_punches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collapse_repeated_punches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last punch of each run of equal directions, as the staged load sees them."""
-    return pairing.collapse_repeated_punches(pairing.staged_day_punches(read(spark, data_dir, PUNCHES)))
+    return by_group_size(_day_punches(spark, data_dir), pairing.PERSON_DAY, pairing.collapse_repeated_punches)
 
 
 def drop_leading_out(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,13 +58,13 @@ def drop_leading_out(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def number_punches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The database system's surviving INs and OUTs, with the numbers by which they pair."""
-    return pairing.number_punches(drop_leading_out(spark, data_dir), DATABASE_SOURCE)
+    number = partial(pairing.numbered_survivors, source=DATABASE_SOURCE)
+    return by_group_size(_day_punches(spark, data_dir), pairing.PERSON_DAY, number)
 
 
 def pair_punches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The database system's sessions, still in local time."""
-    day_punches = pairing.staged_day_punches(read(spark, data_dir, PUNCHES))
-    return pairing.local_sessions(day_punches, DATABASE_SOURCE).select(*_SESSION)
+    return pairing.local_sessions(_day_punches(spark, data_dir), DATABASE_SOURCE).select(*_SESSION)
 
 
 def session_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,3 +107,7 @@ def merge_new_punches(spark: SparkSession, data_dir: str) -> DataFrame:
     merging.store_sessions(warehouse, punches.where(~is_new)).result()
     changes = merging.merge_new_punches(warehouse, punches, punches.where(is_new)).result()
     return changes.select("change_type", *_SESSION_WITH_HOURS)
+
+
+def _day_punches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pairing.staged_day_punches(read(spark, data_dir, PUNCHES))

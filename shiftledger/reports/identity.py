@@ -85,8 +85,9 @@ def _one_edit_apart(typed: DataFrame, codes: DataFrame) -> DataFrame:
     Two texts are one edit apart exactly if they agree before and after a gap of at most one
     character. So whatever meets in the join is a result, hash collisions aside.
     """
+    longest_code = codes.agg(F.max(F.length("code"))).scalar()
     return (
-        _gap_keys(typed.distinct(), "typed_code")
+        _gap_keys(typed.where(F.length("typed_code") <= longest_code + 1).distinct(), "typed_code")
         .join(_gap_keys(codes.distinct(), "code"), "gap_key")
         .select("typed_code", "code")
         .distinct()

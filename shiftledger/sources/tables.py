@@ -22,6 +22,7 @@ class Table:
         ddl: The columns, as a DDL string.
         partition: SQL expression, never null, by which a warehouse splits the table into folders
             that can be read and replaced alone. It takes few values: sources, months or dates.
+        required: Whether jobs must fail, rather than see no rows, if a warehouse lacks the table.
         gather: Whether to shuffle by partition before writing, where each task would otherwise
             leave a small file in a great many folders.
         file_format, write_options, read_options: How a warehouse writes and reads the files.
@@ -30,6 +31,7 @@ class Table:
     name: str
     ddl: str
     partition: str | None = None
+    required: bool = False
     gather: bool = False
     file_format: str = "parquet"
     write_options: Mapping[str, str] = field(default_factory=dict)
@@ -92,17 +94,18 @@ LEAVES = Table(
     "leaves",
     "id bigint, private_name string, date_from timestamp_ntz, date_to timestamp_ntz, "
     "employee_id bigint, number_of_days double, holiday_status_id bigint, leave_state string",
+    required=True,
 )
-EMPLOYEES = Table("employees", "id bigint, emp_id string, active boolean, resource_id bigint")
-STAFF_RESOURCES = Table("staff_resources", "id bigint, active boolean")
-DEVICE_USERS = Table("device_users", "emp_seq_id bigint, emp_name string")
+EMPLOYEES = Table("employees", "id bigint, emp_id string, active boolean, resource_id bigint", required=True)
+STAFF_RESOURCES = Table("staff_resources", "id bigint, active boolean", required=True)
+DEVICE_USERS = Table("device_users", "emp_seq_id bigint, emp_name string", required=True)
 ID_MAP = Table(
     "id_map", "person_id bigint, employee_id bigint, data_source string, emp_code string", partition=_BY_SOURCE
 )
-LEAVE_TYPES = Table("leave_types", "id bigint, type_name string")
-HOLIDAY_YEARS = Table("holiday_years", "id bigint, holiday_year int")
-HOLIDAY_LINES = Table("holiday_lines", "year_id bigint, holiday_date date, holiday_name string")
-ACCOUNTS = Table("accounts", "account_name string")
+LEAVE_TYPES = Table("leave_types", "id bigint, type_name string", required=True)
+HOLIDAY_YEARS = Table("holiday_years", "id bigint, holiday_year int", required=True)
+HOLIDAY_LINES = Table("holiday_lines", "year_id bigint, holiday_date date, holiday_name string", required=True)
+ACCOUNTS = Table("accounts", "account_name string", required=True)
 
 INPUT_TABLES = (
     PUNCHES,

@@ -36,7 +36,7 @@ class _Layout:
     Attributes:
         attached: Existing Parquet data that is read in place.
         superseded: Partitions of the attached data that have since been replaced.
-        folders: The folders written for each partition.
+        folders: The folders written for each partition, relative to the warehouse's root.
     """
 
     attached: str | None = None
@@ -55,16 +55,19 @@ class Snapshot:
 
     def folders(self, table: Table) -> dict[str, list[str]]:
         """The folders written for each partition of the table, for readers outside Spark."""
-        return self._layouts.get(table.name, _Layout()).folders
+        written = self._layouts.get(table.name, _Layout()).folders
+        return {label: [f"{self.root}/{folder}" for folder in folders] for label, folders in written.items()}
 
     def read(self, table: Table, partitions: Sequence[str] | None = None) -> DataFrame:
         """The table's rows, or those of the named partitions. A table never written is empty."""
+        if table.required and table.name not in self._layouts:
+            raise LookupError(f"the warehouse at {self.root} has no {table.name} table")
         layout = self._layouts.get(table.name, _Layout())
         labels = layout.folders if partitions is None else sorted(set(partitions))
         written = [folder for label in labels for folder in layout.folders.get(label, [])]
         if layout.attached is None:
             return self._load(table, written)
-        rows = self._load(table, [layout.attached])
+        rows = self.spark.read.schema(table.ddl).parquet(layout.attached)
         if layout.superseded:
             rows = rows.where(~table.in_partitions(layout.superseded))
         if partitions is not None:
@@ -82,15 +85,18 @@ class Snapshot:
     def _load(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
             return table.empty(self.spark)
-        return self.spark.read.load(folders, table.file_format, table.ddl, **table.read_options)
+        paths = [f"{self.root}/{folder}" for folder in folders]
+        return self.spark.read.load(paths, table.file_format, table.ddl, **table.read_options)
 
 
 class Transaction(Snapshot):
     """A snapshot being changed. It reads its own changes; others see them once it is published."""
 
     def attach(self, table: Table, path: str) -> None:
-        """Make existing Parquet data the table's content, without copying or ever changing it."""
-        self._layouts[table.name] = _Layout(attached=path)
+        """Make existing Parquet data the table's content, unless jobs have changed the table."""
+        layout = self._layouts.get(table.name)
+        if layout is None or (layout.attached and layout == _Layout(layout.attached)):
+            self._layouts[table.name] = _Layout(files.qualified(self.spark, path))
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to the table, and return them as stored."""
@@ -122,14 +128,14 @@ class Transaction(Snapshot):
 
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
         """Write the rows under a new folder, and return the folder of each partition that got any."""
-        folder = f"{self.root}/{table.name}/{self.version + 1:08d}-{uuid.uuid4().hex}"
+        folder = f"{table.name}/{self.version + 1:08d}-{uuid.uuid4().hex}"
         rows, split_by = table.conform(rows), None
         if table.partition is not None:
             rows, split_by = rows.withColumn(_PARTITION_COLUMN, F.expr(table.partition)), _PARTITION_COLUMN
         if table.gather:
             rows = rows.hint("rebalance", _PARTITION_COLUMN)
-        rows.write.save(folder, table.file_format, partitionBy=split_by, **table.write_options)
-        return _partition_folders(self.spark, table, folder)
+        rows.write.save(f"{self.root}/{folder}", table.file_format, partitionBy=split_by, **table.write_options)
+        return _partition_folders(self.spark, self.root, table, folder)
 
     def manifest(self) -> str:
         """The JSON text that describes the tables and marks as they now stand."""
@@ -166,12 +172,17 @@ class Warehouse:
                 raise ConcurrentChangeError(f"another job changed {self.root} meanwhile") from taken
 
     def attach_folder(self, data_dir: str) -> None:
-        """Start from the input tables that a folder holds as `NAME.parquet`, read in place."""
+        """Take the input tables that a folder holds as `NAME.parquet`. They are read in place, never changed.
+
+        Tables that jobs have changed stay as they are, so a newer copy of HR's tables can be attached.
+        """
         folder = TableFolder(self.spark, data_dir)
+        present = [table for table in INPUT_TABLES if files.exists(self.spark, folder.path(table))]
+        if not present:
+            raise FileNotFoundError(f"{data_dir} holds none of the input tables")
         with self.transaction() as changes:
-            for table in INPUT_TABLES:
-                if files.exists(self.spark, folder.path(table)):
-                    changes.attach(table, folder.path(table))
+            for table in present:
+                changes.attach(table, folder.path(table))
 
     def unused_folders(self, table: Table) -> list[str]:
         """The table's folders that the latest version does not use: superseded, or left by a stopped job.
@@ -180,8 +191,8 @@ class Warehouse:
         """
         parent = f"{self.root}/{table.name}"
         names = files.list_names(self.spark, parent) if files.exists(self.spark, parent) else []
-        writes = [_partition_folders(self.spark, table, f"{parent}/{name}") for name in names]
-        written = {folder for write in writes for folder in write.values()}
+        writes = [_partition_folders(self.spark, self.root, table, f"{table.name}/{name}") for name in names]
+        written = {f"{self.root}/{folder}" for write in writes for folder in write.values()}
         return sorted(written.difference(*self.snapshot().folders(table).values()))
 
     def _latest_version(self) -> int:
@@ -195,12 +206,12 @@ class Warehouse:
         return version
 
 
-def _partition_folders(spark: SparkSession, table: Table, folder: str) -> dict[str, str]:
+def _partition_folders(spark: SparkSession, root: str, table: Table, folder: str) -> dict[str, str]:
     """The folder of each partition that one write produced."""
     if table.partition is None:
         return {_WHOLE_TABLE: folder}
     prefix = f"{_PARTITION_COLUMN}="
-    names = [name for name in files.list_names(spark, folder) if name.startswith(prefix)]
+    names = [name for name in files.list_names(spark, f"{root}/{folder}") if name.startswith(prefix)]
     return {name.removeprefix(prefix): f"{folder}/{name}" for name in names}
 
 

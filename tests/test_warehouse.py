@@ -6,15 +6,17 @@ import pytest
 from pyspark.sql import DataFrameReader
 
 from shiftledger.plans.cleanup import compact_table
+from shiftledger.plans.loads import load_staged_punches
 from shiftledger.sources.database import Database
 from shiftledger.sources.tables import ACCOUNTS, DEVICE_USERS, ID_MAP, PUNCHES
 from shiftledger.sources.warehouse import ConcurrentChangeError
-from tests.support import frame, rows, stock
+from tests.support import frame, rows, stock, write_tables
 
 MAPPINGS = [(1, 1, "MSSQL"), (2, 2, "MSACCESS"), (3, 3, "mssql"), (4, 4, None)]
 
 
 def test_changes_show_only_once_the_transaction_ends(spark, warehouse):
+    stock(warehouse)
     with warehouse.transaction() as tables:
         tables.append(ACCOUNTS, frame(spark, ACCOUNTS, [("a",)]))
         tables.append(ID_MAP, frame(spark, ID_MAP, MAPPINGS))
@@ -55,6 +57,21 @@ def test_compaction_leaves_the_same_rows_in_one_folder_for_each_partition(spark,
     assert {len(folders) for folders in warehouse.snapshot().folders(table).values()} == {1}
 
 
+def test_attaching_again_renews_only_the_tables_that_no_job_changed(spark, warehouse, tmp_path):
+    stock(warehouse, accounts=[("old",)], id_map=MAPPINGS)
+    with warehouse.transaction() as tables:
+        tables.append(ID_MAP, frame(spark, ID_MAP, MAPPINGS))
+    warehouse.attach_folder(write_tables(tmp_path, {"accounts": [("new",)]}))
+    assert (rows(warehouse.read(ACCOUNTS)), warehouse.read(ID_MAP).count()) == ([("new",)], 8)
+
+
+def test_missing_inputs_are_errors_and_not_empty_tables(warehouse, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        warehouse.attach_folder(str(tmp_path))
+    with pytest.raises(LookupError, match="no device_users table"):
+        load_staged_punches(warehouse, "Site B").result()
+
+
 def test_earlier_versions_stay_readable(warehouse):
     for version in range(1, 21):
         with warehouse.transaction() as tables:
