@@ -18,17 +18,16 @@ from shiftledger.functions.kinds import is_open, is_pending
 from shiftledger.operators.ledger import EMPLOYEE_DAY, LEDGER_KEY, in_date_range
 from shiftledger.policy import INVALID_REMARK
 from shiftledger.scaling.joins import look_up, matching, not_matching
-from shiftledger.scaling.ordered import Measure, group_max, max_before, ordered_scan, position, previous
+from shiftledger.scaling.ordered import Scan, by_group_size, following, group_max, max_before, ordered_scan, position
 from shiftledger.scaling.scratch import materialize
 
 _START = ["employee_id", "check_in"]
 
 
 def ledger_events(ledger: DataFrame) -> DataFrame:
-    """The rows' events, with `log_time`, `is_in` and the event's own `work_date`. One scan gives both."""
-    ends = F.posexplode(F.array("check_in", "check_out")).alias("end", "log_time")
+    """Each row once for each of its events, with `log_time`, `is_in` and the event's own `work_date`."""
     return (
-        ledger.select(F.col("id").alias("ledger_id"), *LEDGER_KEY, ends)
+        ledger.select("*", F.posexplode(F.array("check_in", "check_out")).alias("end", "log_time"))
         .where(F.col("log_time").isNotNull())
         .withColumns({"is_in": F.col("end") == 0, "work_date": date_of("log_time")})
         .drop("end")
@@ -43,22 +42,23 @@ def events_in_range(ledger: DataFrame, start: date, end: date) -> DataFrame:
 
 def attendance_events(events: DataFrame) -> DataFrame:
     """The events of the days that have an IN, numbered in the order that hours are computed in."""
-    numbered = _scan_days(events, "ledger_id", event_no=position(), day_has_in=group_max(F.col("is_in")))
+    numbered = ordered_scan(
+        events, EMPLOYEE_DAY, [*_event_order(), "id"], event_no=position(), day_has_in=group_max(F.col("is_in"))
+    )
     return numbered.where("day_has_in").select(
         "employee_id",
         F.col("work_date").alias("event_date"),
         "event_no",
         "log_time",
         F.when(F.col("is_in"), "IN").otherwise("OUT").alias("direction"),
-        "ledger_id",
+        F.col("id").alias("ledger_id"),
     )
 
 
-def event_steps(events: DataFrame) -> DataFrame:
-    """Each event with its `event_no`, and `was_in` and `time_before` of the event before it that day."""
-    return _scan_days(
-        events, event_no=position(), was_in=previous(F.col("is_in")), time_before=previous(F.col("log_time"))
-    )
+def event_steps(events: DataFrame, scan: Scan = ordered_scan) -> DataFrame:
+    """Each event with its `event_no`, and `next_is_in` and `next_time` of the event after it that day."""
+    next_is_in, next_time = following(F.col("is_in")), following(F.col("log_time"))
+    return scan(events, EMPLOYEE_DAY, _event_order(), event_no=position(), next_is_in=next_is_in, next_time=next_time)
 
 
 def flag_invalid_days(steps: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def flag_invalid_days(steps: DataFrame) -> DataFrame:
     days = steps.groupBy(*EMPLOYEE_DAY).agg(
         F.count_if(repeated & is_in).alias("repeated_ins"),
         F.count_if(repeated & ~is_in).alias("repeated_outs"),
-        F.min(F.when(repeated, F.col("log_time"))).alias("first_fault"),
+        F.min(F.when(repeated, F.col("next_time"))).alias("first_fault"),
         F.bool_or(is_in).alias("has_in"),
     )
     return days.where(F.col("has_in") & F.col("first_fault").isNotNull()).drop("has_in")
@@ -106,7 +106,7 @@ def fill_pending_hours(ledger: DataFrame) -> DataFrame:
 
 def fill_pending_hours_day_by_day(ledger: DataFrame) -> DataFrame:
     """`fill_pending_hours` in date order: a row filled on its first date gives no OUT on a later one."""
-    events = materialize(ledger_events(ledger.where(is_pending())).drop("ledger_id"))
+    events = materialize(ledger_events(ledger.where(is_pending()).select(*LEDGER_KEY)))
     events = events.withColumn("later_out", F.col("work_date") > date_of("check_in"))
     lapsed = _filled_before_their_out(events).withColumn("later_out", F.lit(True))
     return _fill_from(ledger, not_matching(events, lapsed, [*_START, "later_out"]))
@@ -114,31 +114,50 @@ def fill_pending_hours_day_by_day(ledger: DataFrame) -> DataFrame:
 
 def recompute_range_hours(ledger: DataFrame, start: date, end: date) -> DataFrame:
     """Compute the hours of all rows from `start` to `end` afresh, voiding them at repeated directions."""
-    steps = event_steps(events_in_range(ledger, start, end))
-    writes = _hour_writes(steps.where(_closes_pair() | _repeats_direction()))
-    inside = in_date_range("check_in", start, end)
-    return apply_ledger_updates(ledger.where(inside), writes, flag_invalid_days(steps)).unionByName(
-        ledger.where(~inside)
-    )
+    updated = by_group_size(events_in_range(ledger, start, end), EMPLOYEE_DAY, _update_in_passing)
+    return updated.select(*ledger.columns).unionByName(ledger.where(~in_date_range("check_in", start, end)))
 
 
-def _scan_days(events: DataFrame, *tie_breakers: str, **measures: Measure) -> DataFrame:
+def _event_order() -> list[Column | str]:
     """At equal times the older row goes first, so rows that touch or have no length stay valid."""
-    order = ["log_time", "check_in", is_open(), "check_out", ~F.col("is_in"), *tie_breakers]
-    return ordered_scan(events, EMPLOYEE_DAY, order, **measures)
+    return ["log_time", "check_in", is_open(), "check_out", ~F.col("is_in")]
 
 
 def _closes_pair() -> Column:
-    return F.col("was_in") & ~F.col("is_in")
+    return F.col("is_in") & ~F.col("next_is_in")
 
 
 def _repeats_direction() -> Column:
-    return F.col("was_in") == F.col("is_in")
+    return F.col("is_in") == F.col("next_is_in")
+
+
+def _written_hours() -> Column:
+    return F.when(_closes_pair(), hours_between("log_time", "next_time")).alias("hours")
 
 
 def _hour_writes(steps: DataFrame) -> DataFrame:
-    hours = F.when(_closes_pair(), hours_between("time_before", "log_time"))
-    return steps.select(*EMPLOYEE_DAY, "event_no", F.col("time_before").alias("check_in"), hours.alias("hours"))
+    return steps.select(*EMPLOYEE_DAY, "event_no", F.col("log_time").alias("check_in"), _written_hours())
+
+
+def _update_in_passing(events: DataFrame, scan: Scan) -> DataFrame:
+    """`apply_ledger_updates` with pair and void writes, for days all of whose rows give events.
+
+    Each row then already lies with its day, on its IN event, and no join has to bring it there again.
+    """
+    writes = _closes_pair() | _repeats_direction()
+    write = F.when(writes, F.struct("log_time", "event_no", _written_hours()))
+    days = scan(
+        event_steps(events, scan).withColumn("write", write),
+        EMPLOYEE_DAY,
+        # A moment's last write comes first, so that all rows of that moment see it.
+        ["log_time", F.col("write").isNull(), -F.col("event_no")],
+        write_before=max_before(F.col("write")),
+        invalid=group_max(_repeats_direction()),
+    )
+    last = F.greatest("write", "write_before")
+    hours = F.when(last["log_time"] == F.col("check_in"), last["hours"]).otherwise(F.col("worked_hours"))
+    remarks = F.when(F.col("invalid"), INVALID_REMARK).otherwise(F.col("remarks"))
+    return days.where("is_in").withColumns({"worked_hours": hours, "remarks": remarks})
 
 
 def _fill_from(ledger: DataFrame, events: DataFrame) -> DataFrame:
@@ -154,7 +173,8 @@ def _filled_before_their_out(events: DataFrame) -> DataFrame:
     for all employees at once; they point back in time, so each pass settles another link of a chain.
     """
     overnight = events.where("later_out").withColumnRenamed("check_in", "closes")
-    scanned = _scan_days(events, closes=max_before(F.when(F.col("is_in"), F.col("log_time"))))
+    latest_in = max_before(F.when(F.col("is_in"), F.col("log_time")))
+    scanned = ordered_scan(events, EMPLOYEE_DAY, _event_order(), closes=latest_in)
     closing = matching(scanned.where(~F.col("is_in")), overnight, ["employee_id", "closes"])
     # `check_in` names the row that must stay unfilled for the OUT to take place; null if it always does.
     depends_on = F.when(F.col("later_out"), F.col("check_in")).alias("check_in")

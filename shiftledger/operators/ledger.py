@@ -90,14 +90,10 @@ def new_rows(ledger: DataFrame, rows: DataFrame, priority: str | None = None) ->
     return keys.where(~F.col("taken")).select(*LEDGER_KEY, "winner.*").select(*rows.columns)
 
 
-def insertable_rows(ledger: DataFrame, rows: DataFrame, priority: str | None = None) -> DataFrame:
-    """`new_rows` as a unique index sees them: open rows never conflict."""
-    return rows.where(is_open()).unionByName(new_rows(ledger.where(~is_open()), rows.where(~is_open()), priority))
-
-
 def insert_ignore(ledger: DataFrame, rows: DataFrame, priority: str | None = None) -> DataFrame:
-    """The ledger with the `insertable_rows` added: an existing row wins every conflict."""
-    return ledger.unionByName(LEDGER.conform(insertable_rows(ledger, rows, priority)))
+    """The ledger with the rows added as under a unique index: an existing row wins, and open rows never conflict."""
+    added = rows.where(is_open()).unionByName(new_rows(ledger, rows.where(~is_open()), priority))
+    return ledger.unionByName(LEDGER.conform(added))
 
 
 def append_sessions(ledger: DataFrame, sessions: DataFrame, null_safe: bool = False) -> Append:
@@ -105,16 +101,17 @@ def append_sessions(ledger: DataFrame, sessions: DataFrame, null_safe: bool = Fa
 
     The reason is `missing_key` without an employee, and `duplicate` if the ledger or a session
     from an earlier punch has the same key. Open sessions are never duplicates, unless `null_safe`.
-    The sessions are read several times, so pass a stored table.
+    The sessions are read twice, so pass a stored table.
     """
-    has_employee = F.col("employee_id").isNotNull()
-    admit = new_rows if null_safe else insertable_rows
-    accepted = materialize(admit(ledger, sessions.where(has_employee), "punch_id"))
-    rejects = (
-        sessions.select("punch_id", "employee_id")
-        .exceptAll(accepted.select("punch_id", "employee_id"))
-        .withColumn("reason", F.when(has_employee, "duplicate").otherwise("missing_key"))
-    )
+    # Ledger rows have no punch, so they come first among the claims to a key.
+    claims = sessions.unionByName(ledger.select(*LEDGER_KEY), allowMissingColumns=True)
+    ranked = ordered_scan(claims, LEDGER_KEY, ["punch_id"], claim_no=position()).where(F.col("punch_id").isNotNull())
+    is_duplicate = (F.col("claim_no") > 1) & (~is_open() | null_safe)
+    reason = F.when(F.col("employee_id").isNull(), "missing_key").when(is_duplicate, "duplicate")
+
+    judged = materialize(ranked.withColumn("reason", reason).drop("claim_no"))
+    accepted = judged.where(F.col("reason").isNull()).drop("reason")
+    rejects = judged.where(F.col("reason").isNotNull()).select("punch_id", "employee_id", "reason")
     return Append(ledger.unionByName(LEDGER.conform(accepted)), accepted, rejects)
 
 

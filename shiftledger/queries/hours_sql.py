@@ -49,7 +49,8 @@ def _faults(events: str) -> str:
 
 def _pair_writes(events: str) -> str:
     return f"""
-    SELECT employee_id, work_date, event_no, time_before AS check_in, {hours('time_before', 'log_time')} AS hours
+    SELECT employee_id, work_date, event_no - 1 AS event_no, time_before AS check_in,
+           {hours('time_before', 'log_time')} AS hours
     FROM ({_steps(events)}) WHERE direction_before = 'IN' AND direction = 'OUT'"""
 
 
@@ -75,7 +76,7 @@ INVALID_PENDING_DAYS = _faults(_PENDING_EVENTS)
 PAIR_HOURS = _pair_writes(_RANGE_EVENTS)
 
 VOIDED_HOURS = f"""
-SELECT employee_id, work_date, event_no, time_before AS check_in, NULL::DOUBLE AS hours
+SELECT employee_id, work_date, event_no - 1 AS event_no, time_before AS check_in, NULL::DOUBLE AS hours
 FROM ({_steps(_RANGE_EVENTS)}) WHERE direction = direction_before"""
 
 LEDGER_WITH_PENDING_HOURS = _updated(_PENDING_EVENTS, _pair_writes(_PENDING_EVENTS))
