@@ -16,7 +16,7 @@ from shiftledger.functions.kinds import has_person_and_time, is_from
 from shiftledger.functions.text import is_blank
 from shiftledger.operators.staging import clear_load_errors
 from shiftledger.policy import DATABASE_SOURCE, DEFAULT_POLICY, FILE_SOURCE, Policy, Source
-from shiftledger.scaling.ordered import Scan, by_group_size, following, ordered_scan, position, running_sum
+from shiftledger.scaling.ordered import Scan, by_group_size, following, group_min, ordered_scan, running_sum
 
 PERSON_DAY = ["person_id", "punch_date"]
 
@@ -58,7 +58,7 @@ def staged_day_punches(punches: DataFrame, policy: Policy = DEFAULT_POLICY) -> D
 
 
 def collapse_repeated_punches(day_punches: DataFrame, scan: Scan = ordered_scan) -> DataFrame:
-    """Keep the last to arrive of each run of equal directions, with its `time_rank` among all punches.
+    """Keep the last to arrive of each run of equal directions, and say whether it `opens_day`.
 
     Directions compare as raw text and across sources, so any other punch in between splits a run.
     """
@@ -149,15 +149,19 @@ def _is_door_punch(source: Source) -> Column:
 
 
 def _is_leading_out(source: Source) -> Column:
-    return (F.col("time_rank") == 1) & F.col("direction").eqNullSafe(source.out_label)
+    return F.col("opens_day") & F.col("direction").eqNullSafe(source.out_label)
 
 
 def _mark_repeats(day_punches: DataFrame, scan: Scan) -> DataFrame:
-    """Add `repeated`, judged in arrival order, and `time_rank`; late punches make the orders differ."""
+    """Add `repeated`, judged by arrival, and `opens_day`, judged by time; late punches make these differ."""
     direction = F.coalesce("direction", F.lit(""))
-    arrived = scan(day_punches, PERSON_DAY, _ARRIVAL_ORDER, next_direction=following(direction))
-    marked = arrived.withColumn("repeated", direction == F.coalesce("next_direction", F.lit("")))
-    return scan(marked.drop("next_direction"), PERSON_DAY, _TIME_ORDER, time_rank=position())
+    earliest = group_min(F.struct(*_TIME_ORDER))
+    arrived = scan(day_punches, PERSON_DAY, _ARRIVAL_ORDER, next_direction=following(direction), earliest=earliest)
+    return arrived.select(
+        *day_punches.columns,
+        (direction == F.coalesce("next_direction", F.lit(""))).alias("repeated"),
+        (F.col("id") == F.col("earliest.id")).alias("opens_day"),
+    )
 
 
 def _match_numbers(numbered: DataFrame) -> DataFrame:

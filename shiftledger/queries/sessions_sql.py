@@ -17,20 +17,20 @@ FROM punches WHERE data_source IN ('MSSQL', 'MSACCESS') GROUP BY ALL"""
 def _collapsed(taking_part: str) -> str:
     return f"""
     SELECT id, person_id, log_date_time::DATE AS punch_date, log_date_time, direction, data_source, facility,
-           count(*) OVER (PARTITION BY person_id, punch_date ORDER BY log_date_time, id) AS time_rank
+           count(*) OVER (PARTITION BY person_id, punch_date ORDER BY log_date_time, id) = 1 AS opens_day
     FROM ({PUNCHES_IN_HOURS}) WHERE person_id IS NOT NULL AND ({taking_part})
     QUALIFY nullif(direction, '') IS DISTINCT FROM
             lead(nullif(direction, '')) OVER (PARTITION BY person_id, punch_date ORDER BY id)"""
 
 
 def _survivors(collapsed: str, out_label: str) -> str:
-    return f"SELECT * FROM ({collapsed}) WHERE time_rank > 1 OR direction IS DISTINCT FROM '{out_label}'"
+    return f"SELECT * FROM ({collapsed}) WHERE NOT opens_day OR direction IS DISTINCT FROM '{out_label}'"
 
 
 def _numbered(survivors: str, source: str, in_label: str, out_label: str) -> str:
     return f"""
     SELECT *, direction = '{in_label}' AS is_in,
-           count(*) OVER (PARTITION BY person_id, punch_date, direction ORDER BY time_rank) AS session_no
+           count(*) OVER (PARTITION BY person_id, punch_date, direction ORDER BY log_date_time, id) AS session_no
     FROM ({survivors}) WHERE data_source = '{source}' AND direction IN ('{in_label}', '{out_label}')"""
 
 

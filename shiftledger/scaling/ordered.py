@@ -19,8 +19,10 @@ from shiftledger.functions.clock import as_column
 from shiftledger.scaling.joins import look_up
 from shiftledger.scaling.scratch import materialize
 
+# Unless this is set, a group is oversized if it alone outweighs an average shuffle partition.
 GROUP_ROWS_SETTING = "spark.shiftledger.maxGroupRows"
-DEFAULT_GROUP_ROWS = 100_000
+# A task sorts this many rows in no time, so by default no smaller group is worth slicing.
+SMALL_GROUP_ROWS = 100_000
 
 # These bound all that is broadcast here. Beyond them groups stay whole, or slices grow longer.
 MAX_SLICED_GROUPS = 50_000
@@ -61,9 +63,8 @@ def _up_to(aggregate: Callable[[Column], Column], end: int) -> Callable[[Column,
     return lambda value, window: aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, end))
 
 
-def _greatest(value: Column, end: int) -> Measure:
-    running = _up_to(F.max, end)
-    return Measure(value, running, lambda column, _: F.max(column), running, F.greatest)
+def _extreme(value: Column, aggregate: Callable[[Column], Column], combine: Callable[..., Column], end: int) -> Measure:
+    return Measure(value, _up_to(aggregate, end), lambda column, _: aggregate(column), _up_to(aggregate, end), combine)
 
 
 def previous(value: Column) -> Measure:
@@ -78,12 +79,17 @@ def following(value: Column) -> Measure:
 
 def max_before(value: Column) -> Measure:
     """The greatest value on the rows before, or null if they have none."""
-    return _greatest(value, -1)
+    return _extreme(value, F.max, F.greatest, -1)
 
 
 def group_max(value: Column) -> Measure:
     """The greatest value in the whole group."""
-    return _greatest(value, Window.unboundedFollowing)
+    return _extreme(value, F.max, F.greatest, Window.unboundedFollowing)
+
+
+def group_min(value: Column) -> Measure:
+    """The least value in the whole group."""
+    return _extreme(value, F.min, F.least, Window.unboundedFollowing)
 
 
 def running_sum(value: Column) -> Measure:
@@ -161,26 +167,33 @@ def _sliced_scan_with_ties(rows: DataFrame, keys: Sequence[str], order: Order, *
     return sliced_scan(numbered, keys, [*order, "_serial"], **measures).drop("_serial")
 
 
-def _group_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
+def _configured_limit(rows: DataFrame) -> int | None:
+    setting = rows.sparkSession.conf.get(GROUP_ROWS_SETTING, None)
+    return None if setting is None else int(setting)
 
 
 def _oversized_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys whose sampled size is above the limit, ready to broadcast, or None if there are none."""
-    limit = _group_rows(rows)
-    fraction = min(1.0, _SAMPLES_PER_FULL_GROUP / limit)
-    sizes = rows.select(*keys).sample(fraction, _SAMPLE_SEED).groupBy(*keys).count()
-    largest = sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).limit(MAX_SLICED_GROUPS)
-    found = largest.toArrow()
-    if not found.num_rows:
-        return None
-    return F.broadcast(rows.sparkSession.createDataFrame(found, largest.schema).drop("count"))
+    """The keys of the groups that a sample shows to be oversized, ready to broadcast; None if there are none."""
+    spark, limit = rows.sparkSession, _configured_limit(rows)
+    fraction = min(1.0, _SAMPLES_PER_FULL_GROUP / (limit or SMALL_GROUP_ROWS))
+    sizes = (
+        rows.select(*keys)
+        .sample(fraction, _SAMPLE_SEED)
+        .groupingSets([keys, []], *keys)
+        .agg((F.count("*") / fraction).alias("_rows"), (F.grouping_id() > 0).alias("_is_total"))
+        .where(F.col("_rows") > (limit or SMALL_GROUP_ROWS))
+    )
+    largest = sizes.orderBy(F.desc("_is_total"), F.desc("_rows")).limit(1 + MAX_SLICED_GROUPS).toArrow()
+    total, *group_sizes = largest["_rows"].to_pylist() or [0]
+    limit = limit or total / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    oversized = largest.slice(1, sum(size > limit for size in group_sizes))
+    return F.broadcast(spark.createDataFrame(oversized, sizes.schema).select(*keys)) if oversized.num_rows else None
 
 
 def _sampled_cuts(rows: DataFrame, keys: Sequence[str], sort_key: Column) -> DataFrame:
     """`_cuts` for each group that needs any: sort keys, in order, that part it into even slices."""
     step = _SAMPLES_PER_SLICE
-    rows_per_slice = max(step, _group_rows(rows) / 2, 1.25 * rows.count() / MAX_CUTS)
+    rows_per_slice = max(step, (_configured_limit(rows) or SMALL_GROUP_ROWS) / 2, 1.25 * rows.count() / MAX_CUTS)
     sampled = rows.select(*keys, sort_key.alias("_sample")).sample(step / rows_per_slice, _SAMPLE_SEED)
     cuts = F.filter(F.sort_array(F.collect_list("_sample")), lambda _, index: index % step == step - 1)
     return sampled.limit(MAX_CUTS * step).groupBy(*keys).agg(cuts.alias("_cuts")).where(F.size("_cuts") > 0)

@@ -29,6 +29,7 @@ def _measures():
         "place": ordered.position(),
         "highest_before": ordered.max_before(value),
         "highest": ordered.group_max(value),
+        "lowest": ordered.group_min(number),
     }
 
 
@@ -40,7 +41,8 @@ def _scanned_by_hand(given):
         numbers, values = [row[0] for row in group], [row[3] for row in group]
         for i, row in enumerate(group):
             highest = [max((v for v in part if v is not None), default=None) for part in (values[:i], values)]
-            yield (*row, [None, *numbers][i], [*numbers, None][i + 1], sum(numbers[: i + 1]), i + 1, *highest)
+            neighbours = [None, *numbers][i], [*numbers, None][i + 1]
+            yield (*row, *neighbours, sum(numbers[: i + 1]), i + 1, *highest, min(numbers))
 
 
 @pytest.mark.parametrize(
@@ -100,6 +102,15 @@ def test_no_task_scans_a_hot_group_even_if_all_its_rows_tie(wide_spark):
     assert scanned.where("key = 0").agg(F.count_distinct("place"), F.max("place")).first() == (30_000, 30_000)
 
 
+@pytest.mark.parametrize(("one_in", "sliced"), [(3, True), (30, False)])
+def test_by_default_a_group_is_sliced_if_it_outweighs_a_shuffle_partition(wide_spark, one_in, sliced):
+    wide_spark.conf.unset(ordered.GROUP_ROWS_SETTING)
+    table = wide_spark.range(6_000_000, numPartitions=4).selectExpr(f"IF(id % {one_in} = 0, NULL, id) AS key")
+    scans = []
+    ordered.by_group_size(table, ["key"], lambda part, scan: scans.append(scan) or part)
+    assert (scans != [ordered.whole_scan]) == sliced
+
+
 def test_no_task_joins_a_whole_hot_key_to_its_summary(wide_spark):
     facts = _half_in_one_key(wide_spark)
     joined = look_up(facts, facts.groupBy("key").count(), ["key"])
