@@ -85,6 +85,7 @@ def void_repeated_hours(steps: DataFrame) -> DataFrame:
 
 def apply_ledger_updates(ledger: DataFrame, hour_writes: DataFrame, invalid_days: DataFrame) -> DataFrame:
     """Set hours by check-in, where the last write wins even if it is null, and flag the invalid days."""
+    # The date follows from the check-in. Naming it lets the grouping reuse the events' partitioning.
     last_writes = hour_writes.groupBy("work_date", *_START).agg(
         F.max_by("hours", "event_no").alias("new_hours"), F.lit(True).alias("written")
     )

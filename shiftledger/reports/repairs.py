@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.clock import date_of, to_utc
 from shiftledger.functions.durations import or_zero
-from shiftledger.functions.kinds import has_length, is_complete_session, is_entry, is_open, is_passage
+from shiftledger.functions.kinds import has_length, is_complete_session, is_entry, is_flagged, is_open, is_passage
 from shiftledger.operators.hours import event_steps, flag_invalid_days, ledger_events
 from shiftledger.operators.identity import identity_links, resolve_employees
 from shiftledger.operators.ledger import EMPLOYEE_DAY, LEDGER_KEY
@@ -64,17 +64,23 @@ def suggest_invalid_day_repairs(
 
 
 def apply_repairs(ledger: DataFrame, repairs: DataFrame) -> DataFrame:
-    """The ledger with the repairs made. A retimed row loses its hours, until the next recalculation."""
+    """The ledger with the repairs made. A retimed row loses its hours, until the next recalculation.
+
+    The repaired days lose their flag too, or that recalculation would remove their rows.
+    """
     edits = repairs.select(F.col("ledger_id").alias("id"), "action", "new_check_in", "new_check_out")
+    repaired_days = repairs.select(*EMPLOYEE_DAY, F.lit(True).alias("repaired")).distinct()
+    dated = look_up(ledger.withColumn("work_date", date_of("check_in")), repaired_days, EMPLOYEE_DAY)
     untouched = F.col("action").isNull()
     return (
-        ledger.join(edits, "id", "left")
+        dated.join(edits, "id", "left")
         .where(untouched | (F.col("action") == "retime"))
         .withColumns(
             {
                 "check_in": F.when(untouched, F.col("check_in")).otherwise(F.col("new_check_in")),
                 "check_out": F.when(untouched, F.col("check_out")).otherwise(F.col("new_check_out")),
                 "worked_hours": F.when(untouched, F.col("worked_hours")),
+                "remarks": F.when(F.col("repaired").isNull() | ~is_flagged(), F.col("remarks")),
             }
         )
         .select(*ledger.columns)

@@ -31,8 +31,11 @@ MAX_CUTS = 125_000
 _SAMPLES_PER_FULL_GROUP = 64
 _SAMPLES_PER_SLICE = 8
 _SAMPLE_SEED = 7
+# Planning time doubles with each step of an unrolled search, so the steps between two joins stay few.
+_BITS_PER_LEVEL = 6
 
 Order = Sequence[Column | str]
+# A function with the signature of `ordered_scan`.
 Scan = Callable[..., DataFrame]
 
 
@@ -113,9 +116,7 @@ def ordered_scan(rows: DataFrame, keys: Sequence[str], order: Order, **measures:
     return by_group_size(rows, keys, lambda part, scan: scan(part, keys, order, **measures))
 
 
-def by_group_size(
-    rows: DataFrame, keys: Sequence[str], work: Callable[[DataFrame, Scan], DataFrame]
-) -> DataFrame:
+def by_group_size(rows: DataFrame, keys: Sequence[str], work: Callable[[DataFrame, Scan], DataFrame]) -> DataFrame:
     """Run `work(part, scan)` on the ordinary and on the oversized groups, and unite the results.
 
     For a chain of scans over the same keys: these are sampled once, and the ordinary groups pass
@@ -200,17 +201,37 @@ def _sampled_cuts(rows: DataFrame, keys: Sequence[str], sort_key: Column) -> Dat
 
 
 def _number_slices(rows: DataFrame, keys: Sequence[str], sort_key: Column) -> DataFrame:
-    """Add `_slice`: how many cuts of its group a row has passed; null in an uncut group."""
+    """Add `_slice`: how many cuts of its group a row has passed; null in an uncut group.
+
+    The cuts are searched as a tree of at most three levels, with one broadcast join for each.
+    """
     # Stored, because the rows and the summaries must see the very same cuts.
     cuts = materialize(_sampled_cuts(rows, keys, sort_key))
-    most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
+    most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0] or 1
 
-    searched = look_up(rows, F.broadcast(cuts), keys).withColumns(
-        {"_sort_key": sort_key, "_slice": F.when(F.col("_cuts").isNotNull(), 0)}
-    )
-    # A binary search, unrolled so that it is compiled with the rest of the stage.
-    for bit in reversed(range(most_cuts.bit_length())):
-        further = F.col("_slice") + 2**bit
-        passed = F.get("_cuts", further - 1) <= F.col("_sort_key")
-        searched = searched.withColumn("_slice", F.when(passed, further).otherwise(F.col("_slice")))
-    return searched.drop("_cuts", "_sort_key")
+    searched = rows.withColumns({"_sort_key": sort_key, "_slice": F.lit(0)})
+    for bits_below in reversed(range(0, most_cuts.bit_length(), _BITS_PER_LEVEL)):
+        level = F.broadcast(_tree_level(cuts, keys, 2**bits_below))
+        searched = _descend(look_up(searched, level, [*keys, "_slice"]), 2**bits_below)
+    return searched.drop("_sort_key")
+
+
+def _descend(rows: DataFrame, stride: int) -> DataFrame:
+    """Advance `_slice` by `stride` for each passed cut of the `_node`: a binary search, unrolled to be compiled."""
+    passed = F.col("_passed")
+    rows = rows.withColumn("_passed", F.when(F.col("_node").isNotNull(), 0))
+    for bit in reversed(range(_BITS_PER_LEVEL)):
+        reaches = F.get("_node", passed + (2**bit - 1)) <= F.col("_sort_key")
+        rows = rows.withColumn("_passed", passed + F.when(reaches, 2**bit).otherwise(0))
+    return rows.withColumn("_slice", F.col("_slice") + passed * stride).drop("_node", "_passed")
+
+
+def _tree_level(cuts: DataFrame, keys: Sequence[str], stride: int) -> DataFrame:
+    """For each `_slice` that the level above leads to, a `_node` with every `stride`-th of the next cuts."""
+    span = stride * 2**_BITS_PER_LEVEL
+
+    def node(start: Column) -> Column:
+        places = F.sequence(start + stride - 1, start + span - 2, F.lit(stride))
+        return F.struct(start.alias("_slice"), F.transform(places, lambda place: F.get("_cuts", place)).alias("_node"))
+
+    return cuts.select(*keys, F.inline(F.transform(F.sequence(F.lit(0), F.size("_cuts"), F.lit(span)), node)))

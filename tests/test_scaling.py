@@ -69,6 +69,12 @@ def test_scans_are_exact_however_groups_are_cut(request, monkeypatch, session, s
     assert rows(scan(table, ["key"], ["rank", "number"], **_measures())) == sorted(_scanned_by_hand(given))
 
 
+def test_a_group_can_be_cut_into_many_thousands_of_slices(slicing_spark):
+    table = slicing_spark.range(100_000).withColumn("key", F.col("id") < 0)
+    numbered = ordered.sliced_scan(table, ["key"], [-F.col("id")], place=ordered.position())
+    assert numbered.where("place = 100000 - id").count() == 100_000
+
+
 @pytest.fixture
 def wide_spark(spark):
     """A session that broadcasts nothing unasked and treats small partitions as large ones."""
