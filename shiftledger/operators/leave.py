@@ -17,6 +17,7 @@ from shiftledger.scaling.actions import side_by_side
 from shiftledger.scaling.joins import look_up, matching
 from shiftledger.scaling.scratch import materialize
 
+# The two values of `leave_state` that matter; the others are stages of approval, or a cancellation.
 REFUSED = "refuse"
 APPROVED = "validate"
 

@@ -41,9 +41,5 @@ def annotate_load_errors(punches: DataFrame, rejects: DataFrame, source: Source)
     A punch rejected for several reasons shows the first in alphabetical order.
     """
     reasons = rejects.groupBy(F.col("punch_id").alias("id")).agg(F.min("reason").alias("reason"))
-    return (
-        clear_load_errors(punches, source)
-        .join(reasons, "id", "left")
-        .withColumn("errors_desc", F.coalesce("reason", "errors_desc"))
-        .select(*punches.columns)
-    )
+    error = F.when(is_from(source), F.col("reason")).otherwise(F.col("errors_desc"))
+    return punches.join(reasons, "id", "left").withColumn("errors_desc", error).select(*punches.columns)

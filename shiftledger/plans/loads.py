@@ -28,7 +28,16 @@ from shiftledger.scaling.actions import side_by_side
 from shiftledger.scaling.joins import not_matching
 from shiftledger.scaling.scratch import materialize
 from shiftledger.sources.export_files import read_export_files
-from shiftledger.sources.tables import DEVICE_USERS, EMPLOYEES, ID_MAP, LEDGER, STAGING, Table, TableReader
+from shiftledger.sources.tables import (
+    DEVICE_USERS,
+    EMPLOYEES,
+    ID_MAP,
+    LEDGER,
+    STAGING,
+    Table,
+    TableReader,
+    source_partition,
+)
 from shiftledger.sources.warehouse import Transaction
 
 UPLOAD_REPORT = Table(
@@ -50,7 +59,9 @@ _log = logging.getLogger(__name__)
 def fetch_staged_punches(tables: Transaction, origin: TableReader, source: Source = DATABASE_SOURCE) -> DataFrame:
     """Copy a reader system's punches and user directory over the previous fetch. Reports the punches."""
     tables.replace(DEVICE_USERS, origin.read(DEVICE_USERS))
-    return tables.replace(STAGING, scan_punches(origin, source), [source.name])
+    fetched, partition = STAGING.conform(scan_punches(origin, source)), [source_partition(source)]
+    tables.replace(STAGING, replace_source_slice(tables.read(STAGING, partition), fetched, source), partition)
+    return scan_punches(tables, source)
 
 
 @job
@@ -88,10 +99,11 @@ def load_file_punches(
     isolate_sources: bool = False,
     null_safe: bool = False,
 ) -> DataFrame:
-    """Stage the accepted files, rebuild their identity map and append their sessions to the ledger.
+    """Validate and stage CSV exports, rebuild their identity map and append their sessions to the ledger.
 
-    Reports on each file; a faulty one loads nothing. `isolate_sources` keeps the other system's
-    punches and map rows out of it, and `null_safe` keeps a reload from repeating open sessions.
+    `upload` maps each export's path to its facility, or holds the exports' lines. Reports on each
+    file; a faulty one loads nothing. `isolate_sources` keeps the other system's punches and map
+    rows out of it, and `null_safe` keeps a reload from repeating open sessions.
     """
     source = FILE_SOURCE
     report, uploaded = _accept_upload(tables, upload, time_format)

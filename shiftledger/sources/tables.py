@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shiftledger.policy import DATABASE_SOURCE, FILE_SOURCE
+from shiftledger.policy import SOURCES, Source
 
 
 @dataclass(frozen=True)
@@ -73,7 +73,14 @@ class TableReader(Protocol):
         """The table's rows, with its declared schema."""
 
 
-_BY_SOURCE = f"IF(data_source IN ('{FILE_SOURCE.name}', '{DATABASE_SOURCE.name}'), data_source, 'other')"
+def source_partition(source: Source) -> str:
+    """The partition of staging, and of the identity map, that holds a source's rows."""
+    return source.name if source.name in _OWN_PARTITIONS else _SHARED_PARTITION
+
+
+_OWN_PARTITIONS = tuple(source.name for source in SOURCES)
+_SHARED_PARTITION = "other"
+_BY_SOURCE = f"IF(data_source IN {_OWN_PARTITIONS}, data_source, '{_SHARED_PARTITION}')"
 
 PUNCHES = Table(
     "punches",

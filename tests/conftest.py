@@ -21,6 +21,7 @@ def spark() -> Iterator[SparkSession]:
         "shiftledger-tests",
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
