@@ -32,8 +32,9 @@ _STRETCH = ["employee_id", "stretch_start"]
 def suggest_invalid_day_repairs(
     ledger: DataFrame, punches: DataFrame, id_map: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """One row for each ledger row to `delete` or `retime`, with the invalid `work_date` it is for.
+    """For each invalid `work_date`, the ledger rows to `delete` or `retime`.
 
+    The edit of a row that starts on one invalid day and ends on another is listed for both.
     `evidence` says whether a new check-out is a `punch`, or a time follows from a `neighbour` row.
     """
     days = materialize(_stretch_days(ledger))
@@ -50,9 +51,13 @@ def suggest_invalid_day_repairs(
 
     deleted = F.col("new_check_in").isNull()
     same = (F.col("new_check_in") == F.col("check_in")) & F.col("new_check_out").eqNullSafe(F.col("check_out"))
-    return outcome.where(deleted | ~same).select(
+    invalid_ends = days.where(F.col("work_date") == F.col("invalid_date")).selectExpr(
+        "employee_id", "work_date AS end_date", "work_date AS invalid_end"
+    )
+    edited = outcome.where(deleted | ~same).withColumn("end_date", date_of("check_out"))
+    return look_up(edited, invalid_ends, ["employee_id", "end_date"]).select(
         "employee_id",
-        F.col("invalid_date").alias("work_date"),
+        F.explode(F.array_distinct(F.array_compact(F.array("invalid_date", "invalid_end")))).alias("work_date"),
         F.col("id").alias("ledger_id"),
         F.when(deleted, "delete").otherwise("retime").alias("action"),
         "check_in",
@@ -68,7 +73,7 @@ def apply_repairs(ledger: DataFrame, repairs: DataFrame) -> DataFrame:
 
     The repaired days lose their flag too, or that recalculation would remove their rows.
     """
-    edits = repairs.select(F.col("ledger_id").alias("id"), "action", "new_check_in", "new_check_out")
+    edits = repairs.select(F.col("ledger_id").alias("id"), "action", "new_check_in", "new_check_out").distinct()
     repaired_days = repairs.select(*EMPLOYEE_DAY, F.lit(True).alias("repaired")).distinct()
     dated = look_up(ledger.withColumn("work_date", date_of("check_in")), repaired_days, EMPLOYEE_DAY)
     untouched = F.col("action").isNull()

@@ -52,8 +52,8 @@ def test_repairs_leave_no_invalid_day(request, tmp_path, session, tables):
     spark, folder = request.getfixturevalue(session), request.getfixturevalue(tables)
     repairs = materialize(audits.suggest_invalid_day_repairs(spark, folder))
     invalid = {row[:2] for row in sql_rows(hours_sql.INVALID_DAYS, folder)}
-    assert set() < set(rows(repairs, "employee_id", "work_date")) <= invalid
-    assert repairs.count() == repairs.select("ledger_id").distinct().count()
+    assert set(rows(repairs, "employee_id", "work_date")) == invalid != set()
+    assert repairs.drop("work_date").distinct().count() == repairs.select("ledger_id").distinct().count()
 
     repaired = apply_repairs(TableFolder(spark, folder).read(LEDGER), repairs)
     assert sql_rows(hours_sql.INVALID_DAYS, write_tables(tmp_path, {"ledger": rows(repaired)})) == []
