@@ -18,6 +18,7 @@ from shiftledger.plans.cleanup import LEDGER_QUARANTINE
 from shiftledger.plans.job import job
 from shiftledger.policy import DEFAULT_POLICY, Policy
 from shiftledger.scaling.actions import side_by_side
+from shiftledger.scaling.joins import counted
 from shiftledger.scaling.scratch import materialize
 from shiftledger.sources.tables import (
     ACCOUNTS,
@@ -147,7 +148,7 @@ def _store_recalculation(
     Flagged sessions and earlier years' credits are removed and never rebuilt; they go to quarantine.
     """
     touched = rebuilt.ledger.where(in_scope).unionByName(rebuilt.added).unionByName(rebuilt.removed)
-    lost = rebuilt.removed.join(rebuilt.added, [*LEDGER_KEY, "facility"], "left_anti")
+    lost = rebuilt.removed.join(counted(rebuilt.added), [*LEDGER_KEY, "facility"], "left_anti")
     recalculated, months, _ = side_by_side(
         tables.spark,
         lambda: compute_hours(rebuilt.ledger),

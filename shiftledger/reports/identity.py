@@ -9,7 +9,7 @@ from shiftledger.functions.clock import date_of
 from shiftledger.functions.text import normalise_code
 from shiftledger.operators.identity import active_codes, identity_links
 from shiftledger.scaling.components import component_roots
-from shiftledger.scaling.joins import look_up, not_matching
+from shiftledger.scaling.joins import counted, look_up, not_matching
 from shiftledger.scaling.scratch import materialize
 
 
@@ -87,7 +87,7 @@ def _one_edit_apart(typed: DataFrame, codes: DataFrame) -> DataFrame:
     """
     longest_code = codes.agg(F.max(F.length("code"))).scalar()
     return (
-        _gap_keys(typed.where(F.length("typed_code") <= longest_code + 1).distinct(), "typed_code")
+        counted(_gap_keys(typed.where(F.length("typed_code") <= longest_code + 1).distinct(), "typed_code"))
         .join(_gap_keys(codes.distinct(), "code"), "gap_key")
         .select("typed_code", "code")
         .distinct()

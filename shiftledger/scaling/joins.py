@@ -1,4 +1,4 @@
-"""Joining many rows to one summary row per key."""
+"""Joins that stay spread over many tasks, and broadcast only what is small."""
 
 from __future__ import annotations
 
@@ -7,6 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 500_000
+
+
+def counted(rows: DataFrame) -> DataFrame:
+    """The rows, marked to be broadcast if a count shows them to be few, and to be shuffled otherwise.
+
+    For join inputs that Spark would take for far smaller than they are. It goes by file size, which
+    knows nothing of an explode, and little of rows that compress extremely well.
+    """
+    return rows.hint("broadcast" if rows.count() <= MAX_BROADCAST_ROWS else "merge")
+
 
 def look_up(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join on equally named keys, with null as a key value like any other.

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from shiftledger.functions.clock import date_of, to_utc
 from shiftledger.operators.leave import APPROVED
 from shiftledger.policy import DEFAULT_POLICY, Policy
+from shiftledger.scaling.joins import counted
 from shiftledger.sources.tables import Table
 from shiftledger.sources.warehouse import Transaction, Warehouse
 from shiftledger.streaming.sink import into_warehouse
@@ -75,4 +76,4 @@ def _by_date(leaves: DataFrame, punch_dates: list[str]) -> DataFrame:
 
 def _matches(punches: DataFrame, leave_dates: DataFrame) -> DataFrame:
     during = (F.col("utc_time") >= F.col("date_from")) & (F.col("utc_time") < F.col("date_to"))
-    return PUNCHES_DURING_LEAVE.conform(punches.join(leave_dates, ["employee_id", "utc_date"]).where(during))
+    return PUNCHES_DURING_LEAVE.conform(punches.join(counted(leave_dates), ["employee_id", "utc_date"]).where(during))

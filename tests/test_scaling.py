@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.queries import audits, hours, leave, sessions, timesheets
 from shiftledger.scaling import ordered
-from shiftledger.scaling.joins import look_up
+from shiftledger.scaling.joins import counted, look_up
 from shiftledger.scaling.scratch import CHECKPOINT_SETTING, materialize, scratch_scope
 from tests.support import frame, rows
 
@@ -123,6 +123,12 @@ def test_no_task_joins_a_whole_hot_key_to_its_summary(wide_spark):
     assert _largest_task(joined, F.col("id") + F.col("count")) < 10_000
 
 
+@pytest.mark.parametrize(("copies", "join"), [(2, "BroadcastHashJoin"), (1000, "SortMergeJoin")])
+def test_exploded_rows_are_broadcast_only_if_they_are_few(spark, capsys, copies, join):
+    exploded = spark.range(1000).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
+    assert join in _plan(spark.range(10**9).join(counted(exploded), "id"), capsys)
+
+
 def test_pairing_takes_one_scan_and_one_shuffle(spark, data_dir, capsys):
     plan = _plan(sessions.staged_sessions(spark, data_dir), capsys)
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
