@@ -13,11 +13,25 @@ from shiftledger.plans.nightly import nightly_attendance_run
 from shiftledger.policy import DATABASE_SOURCE, DEFAULT_POLICY, FILE_SOURCE, Policy
 from shiftledger.session import build_session
 from shiftledger.sources.database import Database
-from shiftledger.sources.tables import TableFolder
+from shiftledger.sources.tables import INPUT_TABLES, TableFolder
 from shiftledger.sources.warehouse import Warehouse
 
 Command = Callable[..., JobStatus | list[JobStatus]]
 
+_TABLES = {
+    table.name: table
+    for table in (
+        *INPUT_TABLES,
+        loads.UPLOAD_REPORT,
+        loads.EXPORT_QUARANTINE,
+        recalculation.LEAVE_POSTING,
+        cleanup.LEDGER_QUARANTINE,
+        cleanup.REMOVED_OPEN_ROWS,
+        publishing.ATTENDANCE_REPORT,
+        publishing.PAYROLL_TIMESHEETS,
+    )
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run the command that the arguments name, and print each job's status."""
@@ -51,8 +65,24 @@ def _publish_report(warehouse: Warehouse, file_site: str, database_site: str) ->
     return publishing.publish_attendance_report(warehouse, {FILE_SOURCE: file_site, DATABASE_SOURCE: database_site})
 
 
+def _show(warehouse: Warehouse, table: str, where: str, rows: int) -> list[JobStatus]:
+    """Print some rows of a table, such as the refused files in upload_report."""
+    warehouse.read(_TABLES[table]).where(where).show(rows, truncate=False)
+    return []
+
+
+def _list_folders(warehouse: Warehouse, table: str) -> list[JobStatus]:
+    """Print each partition's current folders, such as each month's in payroll_timesheets."""
+    for partition, folders in sorted(warehouse.snapshot().folders(_TABLES[table]).items()):
+        print(partition, *folders, sep="\t")
+    return []
+
+
 # Each option is passed on under the name of the job's own parameter.
 _OPTIONS = {
+    "table": {"choices": _TABLES, "metavar": "table", "help": ", ".join(_TABLES)},
+    "--where": {"default": "true", "help": "SQL condition on the rows"},
+    "--rows": {"type": int, "default": 20, "help": "how many rows to print"},
     "--data-dir": {"required": True, "help": "folder that holds the tables as NAME.parquet"},
     "--origin": {"required": True, "help": "a JDBC URL, or a folder that holds the tables as NAME.parquet"},
     "--upload": {
@@ -107,6 +137,8 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "number-rows": (cleanup.number_new_rows, ""),
     "publish-report": (_publish_report, "--file-site --database-site"),
     "export-timesheets": (publishing.export_timesheets, "--months --zone"),
+    "show": (_show, "table --where --rows"),
+    "folders": (_list_folders, "table"),
 }
 
 
