@@ -21,6 +21,9 @@ from shiftledger.scaling.joins import look_up, matching, not_matching
 from shiftledger.scaling.ordered import Scan, by_group_size, following, group_max, max_before, ordered_scan, position
 from shiftledger.scaling.scratch import materialize
 
+# Up to this many dependencies between one employee's dates are settled in a single array.
+MAX_FOLDED_OUTS = 1_000
+
 _START = ["employee_id", "check_in"]
 
 
@@ -170,8 +173,8 @@ def _filled_before_their_out(events: DataFrame) -> DataFrame:
     """The check-ins of rows that end on a later date, yet get hours on their first from another's OUT.
 
     A check-in gets hours if any OUT between it and the day's next IN takes place, and an OUT from an
-    earlier date takes place only if its own row got none. Only these few dependencies are iterated,
-    for all employees at once; they point back in time, so each pass settles another link of a chain.
+    earlier date takes place only if its own row got none. These few dependencies are all that ties
+    the dates together, so they alone are settled in order.
     """
     overnight = events.where("later_out").withColumnRenamed("check_in", "closes")
     latest_in = max_before(F.when(F.col("is_in"), F.col("log_time")))
@@ -181,6 +184,28 @@ def _filled_before_their_out(events: DataFrame) -> DataFrame:
     depends_on = F.when(F.col("later_out"), F.col("check_in")).alias("check_in")
     outs = materialize(closing.select("employee_id", "closes", depends_on).distinct())
 
+    crowded = outs.groupBy("employee_id").count().where(F.col("count") > MAX_FOLDED_OUTS)
+    if crowded.isEmpty():
+        return materialize(_settle_by_folding(outs))
+    few, many = not_matching(outs, crowded, ["employee_id"]), matching(outs, crowded, ["employee_id"])
+    return materialize(_settle_by_folding(few).unionByName(_settle_by_passes(materialize(many))))
+
+
+def _settle_by_folding(outs: DataFrame) -> DataFrame:
+    """The check-ins that get hours, by walking each employee's OUTs from the earliest check-in on."""
+
+    def take_turn(filled: Column, out: Column) -> Column:
+        lapsed = F.array_contains(filled, out["check_in"])
+        return F.when(lapsed, filled).otherwise(F.array_append(filled, out["closes"]))
+
+    in_order = F.sort_array(F.collect_list(F.struct("closes", "check_in")))
+    filled = F.aggregate(in_order, F.array().cast("array<timestamp_ntz>"), take_turn)
+    return outs.groupBy("employee_id").agg(F.explode(filled).alias("check_in"))
+
+
+def _settle_by_passes(outs: DataFrame) -> DataFrame:
+    """The same by joins, for any number of OUTs. Each pass settles one more link of every chain."""
+
     def closed_by(taking_place: DataFrame) -> DataFrame:
         return taking_place.select("employee_id", F.col("closes").alias("check_in"))
 

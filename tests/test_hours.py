@@ -5,8 +5,9 @@ from datetime import date, timedelta
 import pytest
 
 from shiftledger.operators import hours
-from shiftledger.sources.tables import LEDGER
-from tests.support import at, frame, rows
+from shiftledger.queries.hours_sql import LEDGER_WITH_DAY_BY_DAY_HOURS
+from shiftledger.sources.tables import LEDGER, TableFolder
+from tests.support import assert_same_table, at, frame, rows, run_sql
 
 MODES = {
     "snapshot": hours.fill_pending_hours,
@@ -66,8 +67,16 @@ def test_rows_get_their_hours_and_flags(name, mode, computed):
     assert [row[2:] for row in computed[mode] if row[0] == employee] == exceptions.get(mode, usual)
 
 
-def test_a_chain_of_overlong_rows_alternates_day_by_day(spark):
-    starts = [at("06:00") + timedelta(days=n) for n in range(14)]
-    ledger = frame(spark, LEDGER, [(n, 1, start, start + timedelta(hours=25)) for n, start in enumerate(starts)])
-    filled = rows(hours.fill_pending_hours_day_by_day(ledger), "id", "worked_hours")
-    assert [worked for _, worked in filled] == [None, 1] * 7
+@pytest.mark.parametrize(("folded_outs", "chain_days"), [(hours.MAX_FOLDED_OUTS, [14, 400]), (5, [4, 14])])
+def test_a_chain_of_overlong_rows_alternates_day_by_day(spark, monkeypatch, folded_outs, chain_days):
+    monkeypatch.setattr(hours, "MAX_FOLDED_OUTS", folded_outs)
+    starts = [(who, at("06:00") + timedelta(days=n)) for who, days in enumerate(chain_days) for n in range(days)]
+    given = [(n, who, start, start + timedelta(hours=25)) for n, (who, start) in enumerate(starts)]
+    filled = rows(hours.fill_pending_hours_day_by_day(frame(spark, LEDGER, given)), "id", "worked_hours")
+    assert [worked for _, worked in filled] == [None, 1] * (sum(chain_days) // 2)
+
+
+def test_settling_every_employee_by_passes_gives_the_same_ledger(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(hours, "MAX_FOLDED_OUTS", 0)
+    filled = hours.fill_pending_hours_day_by_day(TableFolder(spark, odd_dir).read(LEDGER))
+    assert_same_table(filled.toArrow(), run_sql(LEDGER_WITH_DAY_BY_DAY_HOURS, odd_dir))
