@@ -35,6 +35,7 @@ class Recognizer:
         context: Lower-case words that make this kind likelier.
         confirms: Whether a match is valid; without it, all are.
         certain: Whether a confirmed match is reported whatever its score.
+        trigger: A simple pattern that every find holds. Texts with no recognizer's trigger are not searched.
     """
 
     kind: str
@@ -43,6 +44,7 @@ class Recognizer:
     context: tuple[str, ...]
     confirms: Callable[[Column], Column] | None = None
     certain: bool = False
+    trigger: str = "[0-9@]"
 
 
 def passes_luhn(number: Column) -> Column:
@@ -136,7 +138,9 @@ def find_personal_data(
     """
     text = F.coalesce("text", F.lit(""))
     found = F.concat(*(_spans_of(text, recognizer, min_score) for recognizer in recognizers))
-    return docs.withColumn("spans", _without_inner_spans(found, [each.kind for each in recognizers if each.certain]))
+    spans = _without_inner_spans(found, [each.kind for each in recognizers if each.certain])
+    triggered = text.rlike("|".join(dict.fromkeys(each.trigger for each in recognizers)))
+    return docs.withColumn("spans", F.when(triggered, spans).otherwise(F.array().cast(_SPANS)))
 
 
 def masked_text(text: Column, spans: Column) -> Column:
@@ -155,11 +159,14 @@ def masked_text(text: Column, spans: Column) -> Column:
         tail = _excerpt(blocks, F.element_at(covered, -1), F.length(text))
         return F.concat_ws("", F.transform(spans, lead_and_mark), tail)
 
-    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}+"), 0)
-    parts = F.struct(blocks.alias("blocks"), _covered_before(spans).alias("covered"))
+    parts = F.struct(_blocks(text).alias("blocks"), _covered_before(spans).alias("covered"))
     return F.when(F.size(spans) > 0, let(parts, rebuild)).otherwise(text)
 
 
+def _blocks(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}+"), 0)
+
+
 def _excerpt(blocks: Column, start: Column, end: Column) -> Column:
     """Part of a text that is cut into blocks. `substring` would walk the whole text up to `start` each time."""
     first, last = (start / _BLOCK_CHARS).cast("int"), (end / _BLOCK_CHARS).cast("int")
@@ -174,23 +181,23 @@ def _covered_before(spans: Column) -> Column:
 def _spans_of(text: Column, recognizer: Recognizer, min_score: float) -> Column:
     """One recognizer's finds. No function tells where matches lie, so their lengths and the gaps' are summed."""
 
-    def judge(matches: Column, gaps: Column, ends: Column) -> Column:
+    def judge(matches: Column, places: Column) -> Column:
         def span(match: Column, i: Column) -> Column:
-            before, after = F.right(gaps[i], F.lit(CONTEXT_CHARS)), F.left(gaps[i + 1], F.lit(CONTEXT_CHARS))
-            score = _score(recognizer, F.concat_ws(" ", before, after))
-            record = F.struct(F.lit(recognizer.kind), ends[i] - F.length(match), ends[i], score)
+            blocks, end = places["blocks"], places["ends"][i]
+            start = end - F.length(match)
+            before = _excerpt(blocks, F.greatest(start - CONTEXT_CHARS, F.lit(0)), start)
+            score = _score(recognizer, F.concat_ws(" ", before, _excerpt(blocks, end, end + CONTEXT_CHARS)))
+            record = F.struct(F.lit(recognizer.kind), start, end, score)
             return F.when(recognizer.confirms(match), record) if recognizer.confirms else record
 
         needed = 0.0 if recognizer.certain else min_score
         return F.filter(F.transform(matches, span).cast(_SPANS), lambda found: found["score"] >= needed)
 
-    def place(matches: Column, gaps: Column) -> Column:
-        strides = F.transform(matches, lambda match, i: F.length(gaps[i]) + F.length(match))
-        return let(running(strides, operator.add), lambda ends: judge(matches, gaps, ends))
-
     def if_any(matches: Column) -> Column:
-        placed = let(F.split(text, recognizer.pattern), lambda gaps: place(matches, gaps))
-        return F.when(F.size(matches) > 0, placed).otherwise(F.array().cast(_SPANS))
+        strides = F.zip_with(F.split(text, recognizer.pattern), matches, lambda gap, hit: F.length(gap) + F.length(hit))
+        places = F.struct(running(strides, operator.add).alias("ends"), _blocks(text).alias("blocks"))
+        judged = let(places, lambda known: judge(matches, known))
+        return F.when(F.size(matches) > 0, judged).otherwise(F.array().cast(_SPANS))
 
     return let(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), if_any)
 
