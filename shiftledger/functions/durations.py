@@ -1,14 +1,15 @@
 """Lengths of time and their exact totals.
 
 Totals are added up in whole microseconds and divided once. A floating-point sum would depend on
-the order of the rows, and could tip a day over a threshold such as eight hours.
+the order of the rows, and could tip a day over a threshold such as eight hours. Only stored hours
+too vast for any decimal, which a hand edit can leave, are summed apart as floating-point numbers.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from shiftledger.functions.clock import as_column, at_time, date_of, timestamp_literal
@@ -18,6 +19,12 @@ MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
+# The type of `tally` and its sums.
+TALLY = "struct<micros: decimal(38,0), vast_hours: double>"
+# Below so many hours the microseconds fit a long, and a decimal with room for ten billion summands.
+_LONG_HOURS = 2e9
+_DECIMAL_HOURS = 2e18
+
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """Microseconds from `start` to `end`; negative if `end` is earlier."""
@@ -29,11 +36,6 @@ def micros_to_hours(micros: Column | str) -> Column:
     return as_column(micros).cast("double") / MICROS_PER_HOUR
 
 
-def hours_to_micros(hours: Column | str) -> Column:
-    """Nearest whole microsecond, halves away from zero, without `round`'s big-decimal detour."""
-    return (as_column(hours) * MICROS_PER_HOUR + F.signum(hours) * 0.5).cast("long")
-
-
 def hours_between(start: Column | str, end: Column | str) -> Column:
     """Fractional hours from `start` to `end`."""
     return micros_to_hours(micros_between(start, end))
@@ -64,9 +66,31 @@ def sum_micros(micros: Column | str) -> Column:
     return F.sum(as_column(micros).cast("decimal(20,0)"))
 
 
+def tally(hours: Column | str) -> Column:
+    """Any stored hours in a form that can be summed: the nearest whole microseconds, or else `vast_hours`."""
+    hours = as_column(hours)
+    size, micros = F.abs(hours), hours * MICROS_PER_HOUR
+    # Halves round away from zero, without `round`'s big-decimal detour.
+    nearest = (micros + F.signum(hours) * 0.5).cast("long")
+    whole = F.when(size < _LONG_HOURS, nearest).when(size < _DECIMAL_HOURS, micros.cast("decimal(28,0)"))
+    return F.struct(whole.alias("micros"), F.when(size >= _DECIMAL_HOURS, hours).alias("vast_hours"))
+
+
+def sum_tallies(tallies: Column | str, window: WindowSpec | None = None) -> Column:
+    """Aggregate, or with a window a window function: the tally of all the hours together."""
+    sums = {part: F.sum(as_column(tallies)[part]) for part in ("micros", "vast_hours")}
+    return F.struct(*((total if window is None else total.over(window)).alias(part) for part, total in sums.items()))
+
+
+def tally_hours(total: Column | str) -> Column:
+    """The hours in a tally, null if it holds none."""
+    exact, vast = micros_to_hours(as_column(total)["micros"]), as_column(total)["vast_hours"]
+    return F.when(vast.isNull(), exact).otherwise(vast + or_zero(exact))
+
+
 def sum_hours(hours: Column | str) -> Column:
     """Aggregate: the exact total of stored hours, null if all are null."""
-    return micros_to_hours(sum_micros(hours_to_micros(hours)))
+    return tally_hours(sum_tallies(tally(hours)))
 
 
 def or_zero(total: Column | str) -> Column:

@@ -12,11 +12,13 @@ from shiftledger.functions.durations import (
     MICROS_PER_DAY,
     MICROS_PER_HOUR,
     from_ticks,
-    hours_to_micros,
     micros_between,
     micros_to_hours,
     or_zero,
     sum_micros,
+    sum_tallies,
+    tally,
+    tally_hours,
     to_ticks,
 )
 from shiftledger.functions.kinds import has_length, is_work_row
@@ -51,7 +53,7 @@ def facility_hours_rollup(ledger: DataFrame, policy: Policy = DEFAULT_POLICY) ->
     employee_months = (
         ledger.where(is_work_row())
         .groupBy("facility", month_of(to_local("check_in", policy)).alias("month_start"), "employee_id")
-        .agg(F.count("*").alias("sessions"), sum_micros(hours_to_micros("worked_hours")).alias("micros"))
+        .agg(F.count("*").alias("sessions"), sum_tallies(tally("worked_hours")).alias("worked"))
     )
     grain = (
         F.when(F.grouping("facility") == 1, "total")
@@ -62,7 +64,7 @@ def facility_hours_rollup(ledger: DataFrame, policy: Policy = DEFAULT_POLICY) ->
         grain.alias("grain"),
         F.sum("sessions").alias("session_count"),
         F.count_distinct("employee_id").alias("employee_count"),
-        or_zero(micros_to_hours(F.sum("micros"))).alias("total_hours"),
+        or_zero(tally_hours(sum_tallies("worked"))).alias("total_hours"),
     )
     return totals.select("grain", "facility", "month_start", "session_count", "employee_count", "total_hours")
 

@@ -12,12 +12,13 @@ from shiftledger.functions.clock import at_time, date_of, is_weekend, is_working
 from shiftledger.functions.durations import (
     MICROS_PER_HOUR,
     MICROS_PER_MINUTE,
-    hours_to_micros,
     micros_between,
-    micros_to_hours,
     or_zero,
     sum_hours,
     sum_micros,
+    sum_tallies,
+    tally,
+    tally_hours,
 )
 from shiftledger.functions.kinds import is_flagged, is_holiday_row, is_leave_row, is_pending, is_work_row
 from shiftledger.operators.holidays import calendar_holiday_dates, distinct_dates
@@ -72,8 +73,7 @@ def muster_roll(
     last = F.last_day(first)
     recorded = (
         with_local_date(ledger, policy)
-        # A day's margin covers any zone, and unlike the local date it can be pushed into the scan.
-        .where(date_of("check_in").between(first - 1, last + 1) & F.col("local_date").between(first, last))
+        .where(F.col("local_date").between(first, last))
         .groupBy(*LOCAL_DAY)
         .agg(
             F.bool_or(is_work_row()).alias("worked"),
@@ -159,17 +159,18 @@ def punctuality_by_month(ledger: DataFrame, policy: Policy = DEFAULT_POLICY) ->
 def weekly_overtime(ledger: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Credited hours against the hours owed in each local week that has a row, with a running balance."""
     weeks = ledger.groupBy("employee_id", week_of(to_local("check_in", policy)).alias("week_start")).agg(
-        or_zero(sum_micros(hours_to_micros("worked_hours"))).alias("credited"),
+        sum_tallies(tally(or_zero("worked_hours"))).alias("credited"),
         F.count_if(is_pending()).alias("pending_rows"),
     )
-    surplus = F.col("credited") - round(policy.week_hours * MICROS_PER_HOUR)
+    owed = round(policy.week_hours * MICROS_PER_HOUR)
+    surplus = F.col("credited").withField("micros", or_zero("credited.micros") - owed)
     so_far = Window.partitionBy("employee_id").orderBy("week_start")
     return weeks.select(
         "employee_id",
         "week_start",
-        micros_to_hours("credited").alias("credited_hours"),
-        micros_to_hours(F.greatest(surplus, F.lit(0))).alias("overtime_hours"),
-        micros_to_hours(F.sum(surplus).over(so_far)).alias("balance_hours"),
+        tally_hours("credited").alias("credited_hours"),
+        F.greatest(tally_hours(surplus), F.lit(0.0)).alias("overtime_hours"),
+        tally_hours(sum_tallies(surplus, so_far)).alias("balance_hours"),
         "pending_rows",
     )
 
@@ -179,15 +180,15 @@ def rolling_work_hours(ledger: DataFrame, policy: Policy = DEFAULT_POLICY) -> Da
     days = (
         with_local_date(ledger.where(is_work_row()), policy)
         .groupBy(*LOCAL_DAY)
-        .agg(or_zero(sum_micros(hours_to_micros("worked_hours"))).alias("micros"))
+        .agg(sum_tallies(tally(or_zero("worked_hours"))).alias("worked"))
     )
     by_date = Window.partitionBy("employee_id").orderBy(F.unix_date("local_date"))
     week, four_weeks = by_date.rangeBetween(-6, 0), by_date.rangeBetween(-27, 0)
     return days.select(
         *LOCAL_DAY,
-        micros_to_hours("micros").alias("day_hours"),
-        micros_to_hours(F.sum("micros").over(week)).alias("hours_7d"),
-        micros_to_hours(F.sum("micros").over(four_weeks)).alias("hours_28d"),
+        tally_hours("worked").alias("day_hours"),
+        tally_hours(sum_tallies("worked", week)).alias("hours_7d"),
+        tally_hours(sum_tallies("worked", four_weeks)).alias("hours_28d"),
         F.count("*").over(week).alias("days_7d"),
     )
 
