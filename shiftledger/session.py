@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A job has more stages than the default cache holds, and loops and streams meet theirs again.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Tables split by date have many small folders, which are listed sooner than a job for it would start.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Recording the Python line behind every column expression takes a third of all calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Keep streaming state off the heap: no watermark ever expires it.

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Protocol
 
@@ -22,20 +22,21 @@ class Table:
         ddl: The columns, as a DDL string.
         partition: SQL expression, never null, by which a warehouse splits the table into folders
             that can be read and replaced alone. It takes few values: sources, months or dates.
+        subpartition: A second such expression, which splits each partition further. The parts are
+            labelled `PARTITION_SUBPARTITION`, and a partition's own label stands for all of them.
         required: Whether jobs must fail, rather than see no rows, if a warehouse lacks the table.
         gather: Whether to shuffle by partition before writing, where each task would otherwise
             leave a small file in a great many folders.
-        file_format, write_options, read_options: How a warehouse writes and reads the files.
+        settle: For a table that is updated by appending, what reduces the versions of each row to one.
     """
 
     name: str
     ddl: str
     partition: str | None = None
+    subpartition: str | None = None
     required: bool = False
     gather: bool = False
-    file_format: str = "parquet"
-    write_options: Mapping[str, str] = field(default_factory=dict)
-    read_options: Mapping[str, str] = field(default_factory=dict)
+    settle: Callable[[DataFrame], DataFrame] | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -56,13 +57,24 @@ class Table:
         """No rows, in a form that lets the optimizer drop the joins and unions around them."""
         return spark.createDataFrame([], self.schema).limit(0)
 
+    def label(self) -> Column:
+        """What names the folder that a row goes to."""
+        outer = F.expr(self.partition)
+        return outer if self.subpartition is None else F.concat_ws("_", outer, F.expr(self.subpartition))
+
     def in_partitions(self, labels: Sequence[str]) -> Column:
         """Whether a row lies in one of the named partitions."""
-        return F.expr(self.partition).isin(list(labels))
+        parts = [label for label in labels if self.subpartition and "_" in label]
+        whole = F.expr(self.partition).isin([label for label in labels if label not in parts])
+        return whole | self.label().isin(parts) if parts else whole
+
+    def is_named(self, label: str, labels: Sequence[str]) -> bool:
+        """Whether the rows with a label lie in one of the named partitions."""
+        return label in labels or (self.subpartition is not None and label.partition("_")[0] in labels)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The labels of the partitions that the rows fall in."""
-        values = rows.select(F.expr(self.partition).alias("value")).distinct()
+        values = rows.select(self.label().alias("value")).distinct()
         return sorted(row[0] for row in values.select(F.col("value").cast("string")).collect())
 
 
@@ -87,6 +99,7 @@ PUNCHES = Table(
     "id bigint, log_date_time timestamp_ntz, person_id bigint, emp_code string, direction string, "
     "data_source string, facility string, errors_desc string",
     partition=_BY_SOURCE,
+    subpartition="coalesce(CAST(CAST(log_date_time AS DATE) AS STRING), 'undated')",
 )
 # The same table as the loaders keep it: an uploaded punch also names the line it came from.
 STAGING = replace(PUNCHES, ddl=f"{PUNCHES.ddl}, file_name string, line_no bigint")
@@ -97,6 +110,12 @@ LEDGER = Table(
     "worked_hours double, remarks string, description string, facility string",
     partition="trunc(CAST(check_in AS DATE), 'month')",
 )
+LEDGER_REPAIRS = Table(
+    "ledger_repairs",
+    "id bigint, ledger_id bigint, repair_action string, new_check_in timestamp_ntz, new_check_out timestamp_ntz, "
+    "accepted boolean",
+    required=True,
+)
 LEAVES = Table(
     "leaves",
     "id bigint, private_name string, date_from timestamp_ntz, date_to timestamp_ntz, "
@@ -118,6 +137,7 @@ INPUT_TABLES = (
     PUNCHES,
     EXPORT_LINES,
     LEDGER,
+    LEDGER_REPAIRS,
     LEAVES,
     EMPLOYEES,
     STAFF_RESOURCES,

@@ -10,17 +10,19 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shiftledger.sources import files
 from shiftledger.sources.tables import INPUT_TABLES, Table, TableFolder
 
+# An append that leaves a partition with more folders than this merges the newest of them.
+MAX_FOLDERS = 16
+
 _PARTITION_COLUMN = "part"
 _WHOLE_TABLE = "all"
 
@@ -55,38 +57,60 @@ class Snapshot:
 
     def folders(self, table: Table) -> dict[str, list[str]]:
         """The folders written for each partition of the table, for readers outside Spark."""
-        written = self._layouts.get(table.name, _Layout()).folders
+        written = self._layout(table).folders
         return {label: [f"{self.root}/{folder}" for folder in folders] for label, folders in written.items()}
 
     def read(self, table: Table, partitions: Sequence[str] | None = None) -> DataFrame:
         """The table's rows, or those of the named partitions. A table never written is empty."""
+        if partitions is None:
+            return self.read_pruned(table, lambda _: True)
+        rows = self.read_pruned(table, lambda label: table.is_named(label, partitions))
+        return rows.where(table.in_partitions(partitions)) if self.is_attached(table) else rows
+
+    def read_pruned(self, table: Table, is_needed: Callable[[str], bool]) -> DataFrame:
+        """The table's rows, without the folders whose label is not needed. Attached data has none to skip."""
         if table.required and table.name not in self._layouts:
             raise LookupError(f"the warehouse at {self.root} has no {table.name} table")
-        layout = self._layouts.get(table.name, _Layout())
-        labels = layout.folders if partitions is None else sorted(set(partitions))
-        written = [folder for label in labels for folder in layout.folders.get(label, [])]
+        layout = self._layout(table)
+        written = [folder for label, folders in layout.folders.items() if is_needed(label) for folder in folders]
         if layout.attached is None:
             return self._load(table, written)
         rows = self.spark.read.schema(table.ddl).parquet(layout.attached)
         if layout.superseded:
             rows = rows.where(~table.in_partitions(layout.superseded))
-        if partitions is not None:
-            rows = rows.where(table.in_partitions(partitions))
         return rows.unionByName(self._load(table, written)) if written else rows
 
+    def changed_since(self, earlier: Snapshot, table: Table) -> list[str] | None:
+        """The labels of the partitions that were written or emptied after an earlier version; None for all."""
+        now, then = self._layout(table), earlier._layout(table)
+        if now.attached != then.attached:
+            return None
+        labels = now.folders.keys() | then.folders.keys()
+        rewritten = {label for label in labels if now.folders.get(label) != then.folders.get(label)}
+        return sorted(rewritten | set(now.superseded).difference(then.superseded))
+
     def read_alongside(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that the given rows fall in."""
-        return self.read(table, table.partitions_of(rows) if self.has_files(table) else [])
+        """`read_pruned` to the partitions that the given rows fall in."""
+        labels = table.partitions_of(rows) if self._layout(table).folders else []
+        return self.read_pruned(table, labels.__contains__)
 
     def has_files(self, table: Table) -> bool:
         """Whether anything is stored for the table."""
-        return self._layouts.get(table.name, _Layout()) != _Layout()
+        return self._layout(table) != _Layout()
+
+    def is_attached(self, table: Table) -> bool:
+        """Whether some of the table is still read in place, from outside the warehouse."""
+        return self._layout(table).attached is not None
+
+    def _layout(self, table: Table) -> _Layout:
+        return self._layouts.get(table.name, _Layout())
 
     def _load(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
             return table.empty(self.spark)
         paths = [f"{self.root}/{folder}" for folder in folders]
-        return self.spark.read.load(paths, table.file_format, table.ddl, **table.read_options)
+        rows = self.spark.read.schema(table.ddl).parquet(*paths)
+        return table.conform(table.settle(rows)) if table.settle and len(folders) > 1 else rows
 
 
 class Transaction(Snapshot):
@@ -104,6 +128,7 @@ class Transaction(Snapshot):
         layout = self._layouts.setdefault(table.name, _Layout())
         for label, folder in written.items():
             layout.folders.setdefault(label, []).append(folder)
+        self._merge_newest(table, [folders for folders in layout.folders.values() if len(folders) > MAX_FOLDERS])
         return self._load(table, list(written.values()))
 
     def replace(self, table: Table, rows: DataFrame, partitions: Sequence[str] | None = None) -> DataFrame:
@@ -117,24 +142,40 @@ class Transaction(Snapshot):
             rows = table.conform(rows).where(table.in_partitions(partitions))
         written = self._write(table, rows)
 
-        layout = _Layout() if partitions is None else self._layouts.get(table.name, _Layout())
-        for label in partitions or []:
-            layout.folders.pop(label, None)
-            if layout.attached and label not in layout.superseded:
-                layout.superseded.append(label)
+        layout = _Layout() if partitions is None else self._layout(table)
+        layout.folders = {label: own for label, own in layout.folders.items() if not table.is_named(label, partitions)}
+        if layout.attached:
+            layout.superseded += [label for label in partitions if not table.is_named(label, layout.superseded)]
         layout.folders.update({label: [folder] for label, folder in written.items()})
         self._layouts[table.name] = layout
         return self._load(table, list(written.values()))
 
+    def _merge_newest(self, table: Table, crowded: list[list[str]]) -> None:
+        """Rewrite the end of each partition's list of folders as one folder.
+
+        An older folder joins only if the newer ones together are half its size, so a row is rewritten seldom.
+        """
+        merged = []
+        for folders in crowded:
+            sizes = [files.size(self.spark, f"{self.root}/{folder}") for folder in folders]
+            first = len(folders) - 2
+            while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+                first -= 1
+            merged += folders[first:]
+            del folders[first:]
+        if merged:
+            for label, folder in self._write(table, self._load(table, merged)).items():
+                self._layouts[table.name].folders[label].append(folder)
+
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
         """Write the rows under a new folder, and return the folder of each partition that got any."""
         folder = f"{table.name}/{self.version + 1:08d}-{uuid.uuid4().hex}"
         rows, split_by = table.conform(rows), None
         if table.partition is not None:
-            rows, split_by = rows.withColumn(_PARTITION_COLUMN, F.expr(table.partition)), _PARTITION_COLUMN
+            rows, split_by = rows.withColumn(_PARTITION_COLUMN, table.label()), _PARTITION_COLUMN
         if table.gather:
             rows = rows.hint("rebalance", _PARTITION_COLUMN)
-        rows.write.save(f"{self.root}/{folder}", table.file_format, partitionBy=split_by, **table.write_options)
+        rows.write.parquet(f"{self.root}/{folder}", partitionBy=split_by)
         return _partition_folders(self.spark, self.root, table, folder)
 
     def manifest(self) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shiftledger.functions.clock import date_of, floor_time
-from shiftledger.functions.durations import hours_to_micros, micros_to_hours
+from shiftledger.functions.durations import TALLY, sum_tallies, tally, tally_hours
 from shiftledger.functions.kinds import is_entry, is_exit, is_passage
 from shiftledger.operators.ledger import EMPLOYEE_DAY
 from shiftledger.plans.merging import merge_rows
@@ -18,6 +18,13 @@ from shiftledger.sources.tables import Table
 from shiftledger.sources.warehouse import Transaction, Warehouse
 from shiftledger.streaming.sink import into_warehouse
 
+
+def latest_passages(passages: DataFrame) -> DataFrame:
+    """Each badge's latest passage by its own time; the highest punch id breaks a tie."""
+    badge, passage = ["data_source", "person_id"], F.struct("log_date_time", "punch_id", "facility", "on_site")
+    return passages.groupBy(*badge).agg(F.max(passage).alias("latest")).select(*badge, "latest.*")
+
+
 DOOR_TRAFFIC = Table(
     "door_traffic",
     "facility string, window_start timestamp_ntz, ins bigint, outs bigint, other_punches bigint",
@@ -28,12 +35,12 @@ ROLL_CALL = Table(
     "roll_call",
     "data_source string, person_id bigint, punch_id bigint, log_date_time timestamp_ntz, facility string, "
     "on_site boolean",
-    partition="data_source",
+    settle=latest_passages,
 )
 DAILY_SUMMARY = Table(
     "daily_summary",
     "employee_id bigint, work_date date, row_count bigint, total_hours double, first_in timestamp_ntz, "
-    "last_out timestamp_ntz, total_micros decimal(28,0)",
+    f"last_out timestamp_ntz, tally {TALLY}",
     partition="work_date",
     gather=True,
 )
@@ -50,15 +57,26 @@ def door_traffic(punches: DataFrame, warehouse: Warehouse, step: timedelta = tim
             F.count_if(~is_entry() & ~is_exit()).alias("other_punches"),
         )
     )
-    return _upserted(counts, warehouse, DOOR_TRAFFIC, ["facility", "window_start"])
+
+    def apply(tables: Transaction, batch: DataFrame) -> None:
+        # Stored, so that the state is updated once; read back outside the stateful stream's session,
+        # which has adaptive execution turned off.
+        merge_rows(tables, DOOR_TRAFFIC, materialize(batch, warehouse.spark), ["facility", "window_start"])
+
+    return into_warehouse(counts, warehouse, DOOR_TRAFFIC.name, apply)
 
 
 def who_is_in(punches: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep `ROLL_CALL`: each badge's latest passage by its own time, so a late old punch changes nothing."""
-    badge = ["data_source", "person_id"]
-    passage = F.struct("log_date_time", F.col("id").alias("punch_id"), "facility", is_entry().alias("on_site"))
-    latest = punches.where(is_passage()).groupBy(*badge).agg(F.max(passage).alias("latest"))
-    return _upserted(latest.select(*badge, "latest.*"), warehouse, ROLL_CALL, badge)
+    """Keep `ROLL_CALL`: each badge's latest passage by its own time, so a late old punch changes nothing.
+
+    A batch writes only its own badges. Their older rows give way when the table is read or its folders merge.
+    """
+    passages = punches.where(is_passage()).withColumns({"punch_id": F.col("id"), "on_site": is_entry()})
+
+    def apply(tables: Transaction, batch: DataFrame) -> None:
+        tables.append(ROLL_CALL, latest_passages(batch))
+
+    return into_warehouse(ROLL_CALL.conform(passages), warehouse, ROLL_CALL.name, apply)
 
 
 def daily_summary(ledger_rows: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -69,7 +87,7 @@ def daily_summary(ledger_rows: DataFrame, warehouse: Warehouse) -> DataStreamWri
         F.lit(1).alias("row_count"),
         F.col("check_in").alias("first_in"),
         F.col("check_out").alias("last_out"),
-        hours_to_micros("worked_hours").alias("total_micros"),
+        tally("worked_hours").alias("tally"),
     )
 
     def apply(tables: Transaction, batch: DataFrame) -> None:
@@ -82,18 +100,9 @@ def daily_summary(ledger_rows: DataFrame, warehouse: Warehouse) -> DataStreamWri
                 F.sum("row_count").alias("row_count"),
                 F.min("first_in").alias("first_in"),
                 F.max("last_out").alias("last_out"),
-                F.sum("total_micros").alias("total_micros"),
+                sum_tallies("tally").alias("tally"),
             )
         )
-        tables.replace(DAILY_SUMMARY, totals.withColumn("total_hours", micros_to_hours("total_micros")), dates)
+        tables.replace(DAILY_SUMMARY, totals.withColumn("total_hours", tally_hours("tally")), dates)
 
     return into_warehouse(increments, warehouse, DAILY_SUMMARY.name, apply)
-
-
-def _upserted(changed: DataFrame, warehouse: Warehouse, table: Table, keys: list[str]) -> DataStreamWriter:
-    def apply(tables: Transaction, batch: DataFrame) -> None:
-        # Stored, so that the state is updated once; read back outside the stateful stream's session,
-        # which has adaptive execution turned off.
-        merge_rows(tables, table, materialize(batch, warehouse.spark), keys)
-
-    return into_warehouse(changed, warehouse, table.name, apply)

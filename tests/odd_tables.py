@@ -25,7 +25,7 @@ _HOUR = timedelta(hours=1)
 def odd_tables(seed: int) -> dict[str, list[tuple]]:
     """The rows of every input table, by table name."""
     rng = random.Random(seed)
-    return {
+    tables = {
         "punches": _punches(rng),
         "export_lines": _export_lines(rng),
         "ledger": _ledger(rng),
@@ -60,6 +60,7 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
         ],
         "accounts": [(None,), ("HEAD\nOffice",), ("headoffice",), ("",)],
     }
+    return {**tables, "ledger_repairs": _repairs(rng, tables["ledger"])}
 
 
 def _moment(rng: random.Random, dates: list[date] = DATES) -> datetime:
@@ -164,3 +165,17 @@ def _leaves(rng: random.Random) -> list[tuple]:
             )
         )
     return rows
+
+
+def _repairs(rng: random.Random, ledger: list[tuple]) -> list[tuple]:
+    rows = []
+    for number in rng.sample(range(10_000), 400):
+        target = rng.choice(ledger)
+        # Times borrowed from the same employee's rows, or shared by many repairs, make retimes conflict.
+        borrowed = rng.choice([row for row in ledger if row[1] == target[1]])[2:4]
+        shared = datetime(2024, 1, 2, 3), datetime(2024, 1, 2, 4)
+        times = rng.choice([borrowed, shared, (None, None), (None, _moment(rng)), (_moment(rng), None)])
+        action = rng.choice(["remove"] * 4 + ["retime"] * 6 + ["Remove", "retime ", None])
+        ledger_id = rng.choice([target[0]] * 15 + [-1, None])
+        rows.append((number, ledger_id, action, *times, rng.choice([True] * 5 + [False, None])))
+    return rows
