@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.functions.clock import at_time, date_of, to_utc
@@ -27,11 +27,9 @@ def holiday_attendance(
     Holidays are those in the calendars for the year of `as_of`, wherever they fall. There are none
     unless an account name matches `account_pattern`, a LIKE pattern that ignores case.
     """
-    calendars = holiday_years.where(F.col("holiday_year") == as_of.year).select(F.col("id").alias("year_id"))
     holidays = (
-        holiday_lines.where(F.col("holiday_date").isNotNull())
+        holidays_of_year(holiday_lines, holiday_years, as_of)
         .where(accounts.where(F.col("account_name").ilike(account_pattern)).exists())
-        .join(calendars, "year_id", "left_semi")
         .groupBy("holiday_date")
         .agg(F.min("holiday_name").alias("description"))
     )
@@ -40,7 +38,7 @@ def holiday_attendance(
 
     # A year's holidays are one short array, which each employee's row unfolds where it lies.
     year = holidays.agg(F.collect_list(F.struct("holiday_date", "description"))).scalar()
-    check_in = to_utc(at_time("holiday_date", policy.office_start), policy)
+    check_in = holiday_start(policy)
     return (
         eligible.select(F.col("id").alias("employee_id"), year.alias("holidays"))
         .select("employee_id", F.inline("holidays"))
@@ -56,6 +54,17 @@ def holiday_attendance(
     )
 
 
+def holidays_of_year(holiday_lines: DataFrame, holiday_years: DataFrame, as_of: date) -> DataFrame:
+    """The dated lines of the calendars for the year of `as_of`."""
+    calendars = holiday_years.where(F.col("holiday_year") == as_of.year).select(F.col("id").alias("year_id"))
+    return holiday_lines.where(F.col("holiday_date").isNotNull()).join(calendars, "year_id", "left_semi")
+
+
+def holiday_start(policy: Policy = DEFAULT_POLICY) -> Column:
+    """The check-in of the credit for a `holiday_date`."""
+    return to_utc(at_time("holiday_date", policy.office_start), policy)
+
+
 def unposted_holidays(ledger: DataFrame, credits: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The holiday credits that the ledger lacks. Only rows of a credit's length can conflict with one."""
     same_length = F.col("check_out") == F.col("check_in") + F.lit(timedelta(hours=policy.day_hours))

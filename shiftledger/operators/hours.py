@@ -8,6 +8,7 @@ in a row mean overlapping or unclosed rows, and flag the day.
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,16 @@ from shiftledger.functions.kinds import is_open, is_pending
 from shiftledger.operators.ledger import EMPLOYEE_DAY, LEDGER_KEY, in_date_range
 from shiftledger.policy import INVALID_REMARK
 from shiftledger.scaling.joins import look_up, matching, not_matching
-from shiftledger.scaling.ordered import Scan, by_group_size, following, group_max, max_before, ordered_scan, position
+from shiftledger.scaling.ordered import (
+    Measure,
+    Scan,
+    by_group_size,
+    following,
+    group_max,
+    max_before,
+    ordered_scan,
+    position,
+)
 from shiftledger.scaling.scratch import materialize
 
 # Up to this many dependencies between one employee's dates are settled in a single array.
@@ -58,10 +68,9 @@ def attendance_events(events: DataFrame) -> DataFrame:
     )
 
 
-def event_steps(events: DataFrame, scan: Scan = ordered_scan) -> DataFrame:
+def event_steps(events: DataFrame) -> DataFrame:
     """Each event with its `event_no`, and `next_is_in` and `next_time` of the event after it that day."""
-    next_is_in, next_time = following(F.col("is_in")), following(F.col("log_time"))
-    return scan(events, EMPLOYEE_DAY, _event_order(), event_no=position(), next_is_in=next_is_in, next_time=next_time)
+    return ordered_scan(events, EMPLOYEE_DAY, _event_order(), **_step_measures())
 
 
 def flag_invalid_days(steps: DataFrame) -> DataFrame:
@@ -105,20 +114,20 @@ def apply_ledger_updates(ledger: DataFrame, hour_writes: DataFrame, invalid_days
 
 def fill_pending_hours(ledger: DataFrame) -> DataFrame:
     """Compute hours from the events of the rows that lack them. Dates do not affect each other."""
-    return _fill_from(ledger, ledger_events(ledger.where(is_pending())))
+    return _fill_from(ledger, _pending_events(ledger).where(~F.col("is_in")))
 
 
 def fill_pending_hours_day_by_day(ledger: DataFrame) -> DataFrame:
     """`fill_pending_hours` in date order: a row filled on its first date gives no OUT on a later one."""
-    events = materialize(ledger_events(ledger.where(is_pending()).select(*LEDGER_KEY)))
-    events = events.withColumn("later_out", F.col("work_date") > date_of("check_in"))
-    lapsed = _filled_before_their_out(events).withColumn("later_out", F.lit(True))
-    return _fill_from(ledger, not_matching(events, lapsed, [*_START, "later_out"]))
+    events = materialize(_pending_events(ledger)).withColumn("later_out", F.col("work_date") > date_of("check_in"))
+    later_outs = not_matching(events.where("later_out"), _filled_before_their_out(events), _START)
+    return _fill_from(ledger, events.where("NOT is_in AND NOT later_out").unionByName(later_outs).drop("later_out"))
 
 
 def recompute_range_hours(ledger: DataFrame, start: date, end: date) -> DataFrame:
     """Compute the hours of all rows from `start` to `end` afresh, voiding them at repeated directions."""
-    updated = by_group_size(events_in_range(ledger, start, end), EMPLOYEE_DAY, _update_in_passing)
+    events = events_in_range(ledger, start, end).withColumn("counts", F.lit(True))
+    updated = by_group_size(events, EMPLOYEE_DAY, partial(_update_in_passing, _closes_pair() | _repeats_direction()))
     return updated.select(*ledger.columns).unionByName(ledger.where(~in_date_range("check_in", start, end)))
 
 
@@ -127,6 +136,14 @@ def _event_order() -> list[Column | str]:
     return ["log_time", "check_in", is_open(), "check_out", ~F.col("is_in")]
 
 
+def _step_measures() -> dict[str, Measure]:
+    return {"event_no": position(), "next_is_in": following(F.col("is_in")), "next_time": following(F.col("log_time"))}
+
+
+def _pending_events(ledger: DataFrame) -> DataFrame:
+    return ledger_events(ledger.where(is_pending()).select(*LEDGER_KEY))
+
+
 def _closes_pair() -> Column:
     return F.col("is_in") & ~F.col("next_is_in")
 
@@ -143,30 +160,35 @@ def _hour_writes(steps: DataFrame) -> DataFrame:
     return steps.select(*EMPLOYEE_DAY, "event_no", F.col("log_time").alias("check_in"), _written_hours())
 
 
-def _update_in_passing(events: DataFrame, scan: Scan) -> DataFrame:
-    """`apply_ledger_updates` with pair and void writes, for days all of whose rows give events.
+def _update_in_passing(writes: Column, events: DataFrame, scan: Scan) -> DataFrame:
+    """`apply_ledger_updates` without a join: every row rides on its IN event, and so already lies with its day.
 
-    Each row then already lies with its day, on its IN event, and no join has to bring it there again.
+    An event that does not `count` only carries its row. It sorts first, so it is no other event's next.
     """
-    writes = _closes_pair() | _repeats_direction()
-    write = F.when(writes, F.struct("log_time", "event_no", _written_hours()))
+    counts = F.col("counts")
+    steps = scan(events, EMPLOYEE_DAY, [counts, *_event_order()], **_step_measures())
     days = scan(
-        event_steps(events, scan).withColumn("write", write),
+        steps.withColumn("write", F.when(counts & writes, F.struct("log_time", "event_no", _written_hours()))),
         EMPLOYEE_DAY,
         # A moment's last write comes first, so that all rows of that moment see it.
         ["log_time", F.col("write").isNull(), -F.col("event_no")],
         write_before=max_before(F.col("write")),
-        invalid=group_max(_repeats_direction()),
+        has_fault=group_max(counts & _repeats_direction()),
+        has_in=group_max(counts & F.col("is_in")),
     )
     last = F.greatest("write", "write_before")
     hours = F.when(last["log_time"] == F.col("check_in"), last["hours"]).otherwise(F.col("worked_hours"))
-    remarks = F.when(F.col("invalid"), INVALID_REMARK).otherwise(F.col("remarks"))
+    remarks = F.when(F.col("has_fault") & F.col("has_in"), INVALID_REMARK).otherwise(F.col("remarks"))
     return days.where("is_in").withColumns({"worked_hours": hours, "remarks": remarks})
 
 
-def _fill_from(ledger: DataFrame, events: DataFrame) -> DataFrame:
-    steps = event_steps(events)
-    return apply_ledger_updates(ledger, adjacent_pair_hours(steps), flag_invalid_days(steps))
+def _fill_from(ledger: DataFrame, outs: DataFrame) -> DataFrame:
+    """Write the hours from the pending rows' INs to the given OUT events, on a single shuffle of the ledger."""
+    ins = ledger.withColumns(
+        {"log_time": F.col("check_in"), "is_in": F.lit(True), "work_date": date_of("check_in"), "counts": is_pending()}
+    )
+    events = ins.unionByName(outs.withColumn("counts", F.lit(True)), allowMissingColumns=True)
+    return by_group_size(events, EMPLOYEE_DAY, partial(_update_in_passing, _closes_pair())).select(*ledger.columns)
 
 
 def _filled_before_their_out(events: DataFrame) -> DataFrame:

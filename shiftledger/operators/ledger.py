@@ -13,7 +13,7 @@ from shiftledger.functions.durations import sum_hours
 from shiftledger.functions.kinds import is_flagged, is_from, is_open, is_pending
 from shiftledger.functions.text import is_blank
 from shiftledger.policy import Source
-from shiftledger.scaling.joins import look_up
+from shiftledger.scaling.joins import look_up, not_matching
 from shiftledger.scaling.ordered import ordered_scan, position
 from shiftledger.scaling.scratch import materialize
 from shiftledger.sources.tables import LEDGER
@@ -38,22 +38,38 @@ class Append(NamedTuple):
 
 
 def in_date_range(moment: str, start: date, end: date) -> Column:
-    """Whether a time falls on a date from `start` to `end`, as a range that reaches the scan."""
+    """Whether a time falls on a date from `start` to `end`. Spark skips no Parquet data by zone-free times."""
     return (F.col(moment) >= at_time(F.lit(start))) & (F.col(moment) < at_time(F.lit(end), timedelta(days=1)))
 
 
+def on_dates(moment: str, dates: list[date]) -> Column:
+    """Whether a time falls on one of the dates."""
+    return date_of(moment).isin(dates)
+
+
+def required_id() -> Column:
+    """A ledger row's id, for results that name rows. It fails on a row that has none yet."""
+    return F.coalesce("id", F.raise_error("a ledger row has no id yet: run number_new_rows first")).alias("id")
+
+
 def staged_months(punches: DataFrame, source: Source) -> list[date]:
     """The first dates of the months in which a source has punches."""
     months = punches.where(is_from(source)).select(month_of("log_date_time").alias("month")).dropna().distinct()
     return [row.month for row in months.collect()]
 
 
-def in_latest_month(months: list[date], year_aware: bool) -> Column:
-    """Whether a ledger row checks in during the latest of the months.
+def is_latest_month(label: str, months: list[date], year_aware: bool) -> bool:
+    """Whether the month of the ledger with this label is the latest of the months.
 
     Unless `year_aware`, only month numbers compare: December outranks the January after it, and
     matches the December of every year.
     """
+    names = [str(month) if year_aware else f"{month:-%m-%d}" for month in months]
+    return bool(names) and label.endswith(max(names))
+
+
+def in_latest_month(months: list[date], year_aware: bool) -> Column:
+    """Whether a ledger row checks in during a month that `is_latest_month`."""
     if not months:
         return F.lit(False)
     if year_aware:
@@ -65,7 +81,12 @@ def purge_latest_month(
     ledger: DataFrame, punches: DataFrame, source: Source, facility: str, year_aware: bool = True
 ) -> Purge:
     """Split off a facility's rows of the latest staged month, so that it can be loaded afresh."""
-    doomed = F.col("facility").eqNullSafe(facility) & in_latest_month(staged_months(punches, source), year_aware)
+    return purge_facility(ledger, facility, in_latest_month(staged_months(punches, source), year_aware))
+
+
+def purge_facility(ledger: DataFrame, facility: str, in_period: Column) -> Purge:
+    """Split off a facility's rows of a period."""
+    doomed = F.col("facility").eqNullSafe(facility) & in_period
     return Purge(ledger.where(~doomed), ledger.where(doomed))
 
 
@@ -90,10 +111,14 @@ def new_rows(ledger: DataFrame, rows: DataFrame, priority: str | None = None) ->
     return keys.where(~F.col("taken")).select(*LEDGER_KEY, "winner.*").select(*rows.columns)
 
 
+def without_conflicts(ledger: DataFrame, rows: DataFrame, priority: str | None = None) -> DataFrame:
+    """The rows that a unique index lets in: an existing row wins, and open rows never conflict."""
+    return rows.where(is_open()).unionByName(new_rows(ledger, rows.where(~is_open()), priority))
+
+
 def insert_ignore(ledger: DataFrame, rows: DataFrame, priority: str | None = None) -> DataFrame:
-    """The ledger with the rows added as under a unique index: an existing row wins, and open rows never conflict."""
-    added = rows.where(is_open()).unionByName(new_rows(ledger, rows.where(~is_open()), priority))
-    return ledger.unionByName(LEDGER.conform(added))
+    """The ledger with the rows added that are `without_conflicts`."""
+    return ledger.unionByName(LEDGER.conform(without_conflicts(ledger, rows, priority)))
 
 
 def append_sessions(ledger: DataFrame, sessions: DataFrame, null_safe: bool = False) -> Append:
@@ -115,6 +140,15 @@ def append_sessions(ledger: DataFrame, sessions: DataFrame, null_safe: bool = Fa
     return Append(ledger.unionByName(LEDGER.conform(accepted)), accepted, rejects)
 
 
+def withdraw_rows(ledger: DataFrame, rows: DataFrame) -> DataFrame:
+    """The ledger less one row for each given one: the newest with its key and facility, whatever its hours are now."""
+    session = [*LEDGER_KEY, "facility"]
+    withdrawn = rows.groupBy(*session).agg(F.count("*").alias("withdrawn"))
+    newest_first = [F.col("id").isNotNull(), F.bitwise_not("id")]
+    copies = ordered_scan(look_up(ledger, withdrawn, session, "inner"), session, newest_first, place=position())
+    return not_matching(ledger, rows, session).unionByName(copies.where("place > withdrawn").select(*ledger.columns))
+
+
 def number_new_rows(ledger: DataFrame, after_id: int) -> DataFrame:
     """Give the rows that jobs added the ids that follow `after_id`, in order of check-in."""
     unnumbered = ledger.where(F.col("id").isNull())

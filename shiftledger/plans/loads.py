@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,16 @@ from shiftledger.operators.identity import (
     map_ids_from_punches,
     resolve_employees,
 )
-from shiftledger.operators.ledger import append_sessions, new_rows, purge_latest_month
+from shiftledger.operators.ledger import (
+    Append,
+    append_sessions,
+    in_latest_month,
+    is_latest_month,
+    new_rows,
+    on_dates,
+    purge_facility,
+    staged_months,
+)
 from shiftledger.operators.pairing import file_sessions, staged_sessions
 from shiftledger.operators.staging import annotate_load_errors, replace_source_slice, scan_punches
 from shiftledger.plans.cleanup import delete_purged
@@ -38,7 +48,7 @@ from shiftledger.sources.tables import (
     TableReader,
     source_partition,
 )
-from shiftledger.sources.warehouse import Transaction
+from shiftledger.sources.warehouse import Snapshot, Transaction
 
 UPLOAD_REPORT = Table(
     "upload_report",
@@ -113,15 +123,20 @@ def load_file_punches(
     staging = _visible_to(source, replace_source_slice(tables.read(STAGING), uploaded, source), isolate_sources)
 
     def pair() -> DataFrame:
-        punch_date = date_of("log_date_time")
-        return file_sessions(staging.where(punch_date.isin(distinct_dates(uploaded.select(punch_date)))), policy)
+        others = staged_on(tables, distinct_dates(uploaded.select(date_of("log_date_time"))))
+        return file_sessions(uploaded if isolate_sources else replace_source_slice(others, uploaded, source), policy)
 
     sessions, _ = side_by_side(
         tables.spark,
         pair,
         lambda: tables.replace(ID_MAP, map_ids_from_punches(staging, tables.read(EMPLOYEES)), [source.name]),
     )
-    _load_sessions(tables, source, uploaded, sessions, isolate_sources, null_safe)
+    outcome = _judge_sessions(tables, source, sessions, isolate_sources, null_safe)
+    side_by_side(
+        tables.spark,
+        lambda: tables.append(LEDGER, outcome.accepted),
+        lambda: tables.replace(STAGING, annotate_load_errors(uploaded, outcome.rejects, source), [source.name]),
+    )
     return report
 
 
@@ -140,14 +155,19 @@ def load_staged_punches(
     purge to the latest year and month. The other options are those of `load_file_punches`.
     """
     source = DATABASE_SOURCE
-    staging = tables.read(STAGING)
+    staging = tables.read(STAGING, [source.name] if isolate_sources else None)
     sessions, *_ = side_by_side(
         tables.spark,
-        lambda: staged_sessions(_visible_to(source, staging, isolate_sources), policy),
+        lambda: staged_sessions(staging, policy),
         lambda: tables.replace(ID_MAP, _directory_map(tables), [source.name]),
-        lambda: delete_purged(tables, purge_latest_month(tables.read(LEDGER), staging, source, facility, year_aware)),
+        lambda: _purge_latest_month(tables, facility, year_aware),
+    )
+    outcome = _judge_sessions(tables, source, sessions, isolate_sources, null_safe)
+    side_by_side(
+        tables.spark,
+        lambda: tables.append(LEDGER, outcome.accepted),
+        lambda: _renew_errors(tables, source, outcome.rejects),
     )
-    _load_sessions(tables, source, tables.read(STAGING, [source.name]), sessions, isolate_sources, null_safe)
 
 
 @job
@@ -156,26 +176,49 @@ def reload_staged_punches_safely(tables: Transaction, facility: str, policy: Pol
 
     It purges only the latest year and month, ignores the other system, and repeats no open session.
     """
-    punches = scan_punches(tables, DATABASE_SOURCE)
+    punches = tables.read(STAGING, [DATABASE_SOURCE.name])
     candidates, _ = side_by_side(
         tables.spark,
         lambda: materialize(resolve_employees(staged_sessions(punches, policy), _directory_map(tables))),
-        lambda: delete_purged(tables, purge_latest_month(tables.read(LEDGER), punches, DATABASE_SOURCE, facility)),
+        lambda: _purge_latest_month(tables, facility, year_aware=True),
     )
-    tables.append(LEDGER, new_rows(tables.read_alongside(LEDGER, candidates), candidates, "punch_id"))
+    tables.append(LEDGER, new_rows(rivals_of(tables, candidates), candidates, "punch_id"))
 
 
-def _load_sessions(
-    tables: Transaction, source: Source, punches: DataFrame, sessions: DataFrame, isolate_sources: bool, null_safe: bool
-) -> None:
-    """Append the sessions that the ledger accepts, and stage the source's punches with the errors."""
+def staged_on(tables: Snapshot, dates: list[date]) -> DataFrame:
+    """All systems' staged punches of some local dates."""
+    suffixes = tuple(map(str, dates))
+    staging = tables.read_pruned(STAGING, lambda label: label.endswith(suffixes))
+    return staging.where(on_dates("log_date_time", dates))
+
+
+def rivals_of(tables: Snapshot, candidates: DataFrame) -> DataFrame:
+    """The ledger rows that check in on a candidate's date. No other can have a candidate's key."""
+    dates = distinct_dates(candidates.select(date_of("check_in")))
+    months = {str(day.replace(day=1)) for day in dates}
+    return tables.read_pruned(LEDGER, months.__contains__).where(on_dates("check_in", dates))
+
+
+def _purge_latest_month(tables: Transaction, facility: str, year_aware: bool) -> None:
+    months = staged_months(tables.read(STAGING, [DATABASE_SOURCE.name]), DATABASE_SOURCE)
+    ledger = tables.read_pruned(LEDGER, lambda month: is_latest_month(month, months, year_aware))
+    delete_purged(tables, purge_facility(ledger, facility, in_latest_month(months, year_aware)))
+
+
+def _judge_sessions(
+    tables: Snapshot, source: Source, sessions: DataFrame, isolate_sources: bool, null_safe: bool
+) -> Append:
+    """Give the sessions to their employees, and see which of them the ledger accepts."""
     candidates = materialize(resolve_employees(sessions, _visible_to(source, tables.read(ID_MAP), isolate_sources)))
-    outcome = append_sessions(tables.read_alongside(LEDGER, candidates), candidates, null_safe)
-    side_by_side(
-        tables.spark,
-        lambda: tables.append(LEDGER, outcome.accepted),
-        lambda: tables.replace(STAGING, annotate_load_errors(punches, outcome.rejects, source), [source.name]),
-    )
+    return append_sessions(rivals_of(tables, candidates), candidates, null_safe)
+
+
+def _renew_errors(tables: Transaction, source: Source, rejects: DataFrame) -> None:
+    """Write the rejects on the source's punches, rewriting only the dates on which an error comes or goes."""
+    punches = tables.read(STAGING, [source.name]).withColumn("old_error", F.col("errors_desc"))
+    changed = annotate_load_errors(punches, rejects, source).where("errors_desc IS DISTINCT FROM old_error")
+    dates = STAGING.partitions_of(changed)
+    tables.replace(STAGING, annotate_load_errors(tables.read(STAGING, dates), rejects, source), dates)
 
 
 def _directory_map(tables: Transaction) -> DataFrame:

@@ -1,20 +1,24 @@
-"""Jobs that add holiday and leave rows to the ledger and compute its hours."""
+"""Jobs that add holiday and leave rows to the ledger and compute its hours.
+
+Each works out first which months it needs, and reads only those. Postings know them from their
+arguments. Recalculations concern rows of any age, and find them in one narrow pass over the ledger.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
-from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from shiftledger.functions.kinds import is_pending
+from shiftledger.functions.text import is_blank
 from shiftledger.operators import hours
-from shiftledger.operators.holidays import holiday_attendance, unposted_holidays
+from shiftledger.operators.holidays import holiday_attendance, holiday_start, holidays_of_year, unposted_holidays
 from shiftledger.operators.leave import leave_bookings, leave_bookings_in_request_order, leave_working_days
 from shiftledger.operators.ledger import LEDGER_KEY, in_date_range, purge_remarked_rows
-from shiftledger.plans.cleanup import LEDGER_QUARANTINE
+from shiftledger.plans.cleanup import LEDGER_QUARANTINE, months_to_rewrite
 from shiftledger.plans.job import job
 from shiftledger.policy import DEFAULT_POLICY, Policy
 from shiftledger.scaling.actions import side_by_side
@@ -32,7 +36,7 @@ from shiftledger.sources.tables import (
     Table,
     TableReader,
 )
-from shiftledger.sources.warehouse import Transaction
+from shiftledger.sources.warehouse import Snapshot, Transaction
 
 # The rows that the latest leave posting added. The ledger itself has no column for the request.
 LEAVE_POSTING = Table(
@@ -42,19 +46,11 @@ LEAVE_POSTING = Table(
 )
 
 
-class RebuiltCredits(NamedTuple):
-    """A ledger with fresh holiday and leave rows, and the rows that were added to and removed from it."""
-
-    ledger: DataFrame
-    added: DataFrame
-    removed: DataFrame
-
-
 @job
 def post_holidays(tables: Transaction, as_of: date, account_pattern: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Add this year's holiday credits that the ledger lacks. Reports the added rows."""
     credits = holiday_credits(tables, as_of, account_pattern, policy)
-    return tables.append(LEDGER, unposted_holidays(tables.read(LEDGER), credits, policy)).drop("id")
+    return tables.append(LEDGER, unposted_holidays(_holiday_months(tables, as_of, policy), credits, policy)).drop("id")
 
 
 @job
@@ -65,7 +61,7 @@ def post_leave(
 
     With `in_request_order`, a half day is placed knowing the leave that earlier requests booked.
     """
-    ledger = tables.read(LEDGER)
+    ledger = _leave_months(tables, as_of)
     days = leave_working_days(tables.read(LEAVES), tables.read(LEAVE_TYPES), ledger, as_of, policy)
     book = leave_bookings_in_request_order if in_request_order else leave_bookings
     bookings = tables.replace(LEAVE_POSTING, book(days, ledger, policy))
@@ -85,9 +81,8 @@ def fill_pending_hours(tables: Transaction, day_by_day: bool = False) -> None:
 def recompute_range_hours(tables: Transaction, start: date | None, end: date | None) -> None:
     """Compute the hours of every row in an inclusive date range afresh, rewriting only its months."""
     _require_range(start, end)
-    ledger = tables.read(LEDGER)
-    months = LEDGER.partitions_of(ledger.where(in_date_range("check_in", start, end)))
-    tables.replace(LEDGER, hours.recompute_range_hours(ledger, start, end), months)
+    months, strays = _locate_range(tables, start, end, F.lit(False))
+    tables.replace(LEDGER, _range_hours(tables.read(LEDGER, months), months, strays, start, end), months)
 
 
 @job
@@ -95,8 +90,12 @@ def recalculate_pending(
     tables: Transaction, as_of: date, account_pattern: str, policy: Policy = DEFAULT_POLICY
 ) -> None:
     """Rebuild the year's holiday and leave rows, then fill missing hours and flag invalid days."""
-    rebuilt = rebuild_credits(tables, as_of, account_pattern, policy)
-    _store_recalculation(tables, rebuilt, hours.fill_pending_hours_day_by_day, is_pending())
+    credits, months = side_by_side(
+        tables.spark,
+        lambda: fresh_credits(tables, as_of, account_pattern, policy),
+        lambda: months_to_rewrite(tables, tables.read(LEDGER).where(is_pending() | ~is_blank("remarks"))),
+    )
+    _store_recalculation(tables, credits, months, lambda ledger, _: hours.fill_pending_hours_day_by_day(ledger))
 
 
 @job
@@ -110,9 +109,12 @@ def recalculate_range(
 ) -> None:
     """Rebuild the year's holiday and leave rows, then recompute every row in an inclusive date range."""
     _require_range(start, end)
-    rebuilt = rebuild_credits(tables, as_of, account_pattern, policy)
-    compute_hours = partial(hours.recompute_range_hours, start=start, end=end)
-    _store_recalculation(tables, rebuilt, compute_hours, in_date_range("check_in", start, end))
+    credits, (months, strays) = side_by_side(
+        tables.spark,
+        lambda: fresh_credits(tables, as_of, account_pattern, policy),
+        lambda: _locate_range(tables, start, end, ~is_blank("remarks")),
+    )
+    _store_recalculation(tables, credits, months, lambda ledger, read: _range_hours(ledger, read, strays, start, end))
 
 
 def holiday_credits(
@@ -123,39 +125,64 @@ def holiday_credits(
     return holiday_attendance(*inputs, account_pattern, as_of, policy)
 
 
-def rebuild_credits(
-    tables: TableReader, as_of: date, account_pattern: str, policy: Policy = DEFAULT_POLICY
-) -> RebuiltCredits:
-    """Remove all remarked rows from the ledger, then add this year's holidays, then its leave.
+def fresh_credits(tables: Snapshot, as_of: date, account_pattern: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """This year's holiday rows and then its leave rows, for a ledger that has lost all remarked rows.
 
     The order matters: leave skips the holidays just added, and sees hours as they stood before.
     """
-    kept, removed = purge_remarked_rows(tables.read(LEDGER))
+    kept = purge_remarked_rows(_holiday_months(tables, as_of, policy)).kept
     credits = holiday_credits(tables, as_of, account_pattern, policy)
     holidays = LEDGER.conform(materialize(unposted_holidays(kept, credits, policy)))
-    ledger = kept.unionByName(holidays)
 
+    ledger = purge_remarked_rows(_leave_months(tables, as_of)).kept.unionByName(holidays)
     days = leave_working_days(tables.read(LEAVES), tables.read(LEAVE_TYPES), holidays, as_of, policy)
-    leave = LEDGER.conform(materialize(leave_bookings(days, ledger, policy)))
-    return RebuiltCredits(ledger.unionByName(leave), holidays.unionByName(leave), removed)
+    return holidays.unionByName(LEDGER.conform(materialize(leave_bookings(days, ledger, policy))))
+
+
+def _holiday_months(tables: Snapshot, as_of: date, policy: Policy) -> DataFrame:
+    """The ledger's months in which the year's holidays fall."""
+    holidays = holidays_of_year(tables.read(HOLIDAY_LINES), tables.read(HOLIDAY_YEARS), as_of)
+    return tables.read_alongside(LEDGER, holidays.select(holiday_start(policy).alias("check_in")))
+
+
+def _leave_months(tables: Snapshot, as_of: date) -> DataFrame:
+    """The ledger's months that the year's leave can meet. In UTC its first day can lie in the December before."""
+    return tables.read_pruned(LEDGER, lambda month: month >= str(date(as_of.year - 1, 12, 1)))
+
+
+def _locate_range(tables: Transaction, start: date, end: date, also_changes: Column) -> tuple[list[str], DataFrame]:
+    """In one pass: the months whose rows change, and the keys of the rows from outside that end in the range."""
+    starts_inside = in_date_range("check_in", start, end)
+    marked = tables.read(LEDGER).select(
+        "id",
+        *LEDGER_KEY,
+        (starts_inside | also_changes).alias("changes"),
+        (~starts_inside & in_date_range("check_out", start, end)).alias("strays"),
+    )
+    concerned = materialize(marked.where("changes OR strays"))
+    return months_to_rewrite(tables, concerned.where("changes")), LEDGER.conform(concerned.where("strays"))
+
+
+def _range_hours(ledger: DataFrame, months: list[str], strays: DataFrame, start: date, end: date) -> DataFrame:
+    """Recompute the range in some months of the ledger. The strays of other months only give their OUT."""
+    return hours.recompute_range_hours(ledger.unionByName(strays.where(~LEDGER.in_partitions(months))), start, end)
 
 
 def _store_recalculation(
-    tables: Transaction, rebuilt: RebuiltCredits, compute_hours: Callable[[DataFrame], DataFrame], in_scope: Column
+    tables: Transaction, credits: DataFrame, months: list[str], compute: Callable[[DataFrame, list[str]], DataFrame]
 ) -> None:
-    """Rewrite the months that gain or lose rows or have rows `in_scope`.
+    """Exchange the remarked rows for the credits and `compute` hours, in these months and those of the credits.
 
     Flagged sessions and earlier years' credits are removed and never rebuilt; they go to quarantine.
     """
-    touched = rebuilt.ledger.where(in_scope).unionByName(rebuilt.added).unionByName(rebuilt.removed)
-    lost = rebuilt.removed.join(counted(rebuilt.added), [*LEDGER_KEY, "facility"], "left_anti")
-    recalculated, months, _ = side_by_side(
+    months = sorted({*months, *LEDGER.partitions_of(credits)})
+    kept, removed = purge_remarked_rows(tables.read(LEDGER, months))
+    same_credit = [*LEDGER_KEY, "facility"]
+    side_by_side(
         tables.spark,
-        lambda: compute_hours(rebuilt.ledger),
-        lambda: LEDGER.partitions_of(touched),
-        lambda: tables.append(LEDGER_QUARANTINE, lost),
+        lambda: tables.replace(LEDGER, compute(kept.unionByName(credits), months), months),
+        lambda: tables.append(LEDGER_QUARANTINE, removed.join(counted(credits), same_credit, "left_anti")),
     )
-    tables.replace(LEDGER, recalculated, months)
 
 
 def _require_range(start: date | None, end: date | None) -> None:

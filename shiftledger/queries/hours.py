@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftledger.functions.kinds import is_pending
 from shiftledger.operators import hours
+from shiftledger.operators.ledger import purge_remarked_rows
 from shiftledger.plans import recalculation
 from shiftledger.queries.context import ACCOUNT_PATTERN, AS_OF, DATE_RANGE, read, trial_warehouse
 from shiftledger.reports.timesheets import monthly_change
-from shiftledger.sources.tables import LEDGER, TableFolder
+from shiftledger.sources.tables import LEDGER
 
 
 def attendance_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,9 +83,10 @@ def recalculate_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recalculation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How `recalculate_range` would change each employee's monthly rows and hours."""
-    tables = TableFolder(spark, data_dir)
-    credited = recalculation.rebuild_credits(tables, AS_OF, ACCOUNT_PATTERN).ledger
-    return monthly_change(tables.read(LEDGER), hours.recompute_range_hours(credited, *DATE_RANGE))
+    tables = trial_warehouse(spark, data_dir).snapshot()
+    ledger = tables.read(LEDGER)
+    credited = purge_remarked_rows(ledger).kept.unionByName(recalculation.fresh_credits(tables, AS_OF, ACCOUNT_PATTERN))
+    return monthly_change(ledger, hours.recompute_range_hours(credited, *DATE_RANGE))
 
 
 def _steps_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
