@@ -9,20 +9,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.functions.clock import at_time, date_of, is_working_day, time_of_day, to_local, to_utc
-from shiftledger.functions.durations import sum_hours
+from shiftledger.functions.durations import or_zero, sum_hours
 from shiftledger.operators.holidays import posted_holiday_dates
 from shiftledger.operators.ledger import LEDGER_KEY, daily_attendance_summary, in_date_range, new_rows
 from shiftledger.policy import DEFAULT_POLICY, LEAVE_FACILITY, LEAVE_REMARK, Policy
 from shiftledger.scaling.actions import side_by_side
-from shiftledger.scaling.joins import look_up, matching
+from shiftledger.scaling.joins import look_up, matching, not_matching
 from shiftledger.scaling.scratch import materialize
 
 # The two values of `leave_state` that matter; the others are stages of approval, or a cancellation.
 REFUSED = "refuse"
 APPROVED = "validate"
 
+# Up to this many leave days and rival ledger rows of one employee are booked in a single array.
+MAX_FOLDED_ROWS = 2_000
+
 _LEAVE_DAY = ["employee_id", "leave_date"]
 _WORK = ["first_in", "last_out", "total_hours"]
+_BOOKED = (
+    "array<struct<leave_id: bigint, slot: struct<check_in: timestamp_ntz, check_out: timestamp_ntz>, "
+    "hours: double, description: string>>"
+)
 
 
 def is_standing() -> Column:
@@ -114,7 +121,7 @@ def with_employee(leave_days: DataFrame) -> DataFrame:
 
 def full_day_leave(leave_days: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """A booking over the whole office day for each full leave day, whatever was worked on it."""
-    check_in = to_utc(at_time("leave_date", policy.office_start), policy)
+    check_in = _office_start(F.col("leave_date"), policy)
     days = with_employee(leave_days).where(~F.col("half_day"))
     timed = days.withColumns({"check_in": check_in, "check_out": check_in + F.lit(_full_length(policy))})
     return _as_bookings(timed, policy.day_hours)
@@ -156,16 +163,68 @@ def leave_bookings_in_request_order(
 ) -> DataFrame:
     """The leave rows to add when each request also sees the rows booked by the requests before it.
 
-    Rather than walk each employee's requests in one task, all half days are placed at once, and
-    placed again with the bookings of that pass in view, until an employee's bookings stay the same.
-    A request depends only on earlier ones, so that stable state is the one-by-one result.
+    An ordinary employee's requests are folded in one pass. Those of an employee with a great many
+    are settled by joins, so that no task has to hold them.
     """
-    inputs = side_by_side(
+    taken, days, halves = side_by_side(
         ledger.sparkSession,
         lambda: materialize(_leave_sized(ledger, policy).select(*LEDGER_KEY)),
-        lambda: materialize(full_day_leave(leave_days, policy)),
+        lambda: materialize(with_employee(leave_days).where(~F.col("half_day"))),
         lambda: materialize(_half_days_with_work(leave_days, ledger)),
     )
+    turns = days.unionByName(halves.withColumn("half_day", F.lit(True)), allowMissingColumns=True)
+    turn = F.struct("leave_id", "leave_date", "half_day", "description", *_WORK).alias("turn")
+    slots = taken.select("employee_id", F.struct("check_in", "check_out").alias("slot"))
+    rows = turns.select("employee_id", turn).unionByName(slots, allowMissingColumns=True)
+
+    crowded = rows.groupBy("employee_id").count().where(F.col("count") > MAX_FOLDED_ROWS)
+    if crowded.isEmpty():
+        return _book_by_folding(rows, policy)
+    inputs = taken, full_day_leave(days, policy), halves
+    many = [materialize(matching(each, crowded, ["employee_id"])) for each in inputs]
+    few = not_matching(rows, crowded, ["employee_id"])
+    return _book_by_folding(few, policy).unionByName(_book_by_passes(many, policy))
+
+
+def _book_by_folding(rows: DataFrame, policy: Policy) -> DataFrame:
+    """Walk each employee's leave days, the `turn` rows, in request order. `slot` rows name the keys that are taken."""
+
+    def take_turn(booked: Column, turn: Column) -> Column:
+        seen = F.filter(booked, lambda booking: date_of(booking["slot"]["check_in"]) == turn["leave_date"])
+        total_hours = F.aggregate(seen["hours"], or_zero(turn["total_hours"]), lambda total, own: total + own)
+        work = F.struct(
+            F.least(turn["first_in"], F.array_min(seen["slot"]["check_in"])).alias("first_in"),
+            F.greatest(turn["last_out"], F.array_max(seen["slot"]["check_out"])).alias("last_out"),
+            total_hours.alias("total_hours"),
+        )
+        # As the element of an array, the work is computed once and not wherever the placement uses it.
+        placed = F.transform(F.array(work), lambda w: _half_day_slot(turn["leave_date"], w, policy)["check_in"])
+        starts = F.when(turn["half_day"], placed).otherwise(F.array(_office_start(turn["leave_date"], policy)))
+        hours = F.when(turn["half_day"], float(policy.half_day_hours)).otherwise(float(policy.day_hours))
+        length = F.when(turn["half_day"], timedelta(hours=policy.half_day_hours)).otherwise(_full_length(policy))
+        slots = F.transform(starts, lambda start: F.struct(start, start + length))
+        offers = F.transform(slots, lambda slot: F.struct(turn["leave_id"], slot, hours, turn["description"]))
+
+        def is_free(offer: Column) -> Column:
+            is_taken = F.array_contains("taken", offer["slot"]) | F.array_contains(booked["slot"], offer["slot"])
+            return offer["slot"]["check_in"].isNotNull() & ~is_taken
+
+        return F.concat(booked, F.filter(offers.cast(_BOOKED), is_free))
+
+    employees = rows.groupBy("employee_id").agg(
+        F.sort_array(F.collect_list("turn")).alias("turns"), F.collect_list("slot").alias("taken")
+    )
+    booked = employees.select("employee_id", F.inline(F.aggregate("turns", F.array().cast(_BOOKED), take_turn)))
+    return _as_bookings(booked.select("*", "slot.*"), F.col("hours"))
+
+
+def _book_by_passes(inputs: Sequence[DataFrame], policy: Policy) -> DataFrame:
+    """The same from the taken keys, the full days' bookings and the half days, for any number of them.
+
+    All half days are placed at once, and placed again with the bookings of that pass in view, until
+    an employee's bookings stay the same. A request depends only on earlier ones, so that stable state
+    is the one-by-one result.
+    """
 
     def book(taken: DataFrame, fulls: DataFrame, halves: DataFrame) -> DataFrame:
         placed = half_day_leave(_place_half_days(halves, policy), policy)
@@ -196,11 +255,11 @@ def _leave_sized(ledger: DataFrame, policy: Policy) -> DataFrame:
     return ledger.where(length.isin(F.lit(_full_length(policy)), F.lit(timedelta(hours=policy.half_day_hours))))
 
 
-def _as_bookings(timed: DataFrame, hours: float) -> DataFrame:
+def _as_bookings(timed: DataFrame, hours: Column | float) -> DataFrame:
     return timed.select(
         "leave_id",
         *LEDGER_KEY,
-        F.lit(float(hours)).alias("worked_hours"),
+        F.lit(hours).cast("double").alias("worked_hours"),
         F.lit(LEAVE_REMARK).alias("remarks"),
         "description",
         F.lit(LEAVE_FACILITY).alias("facility"),
@@ -215,23 +274,31 @@ def _half_days_with_work(leave_days: DataFrame, ledger: DataFrame) -> DataFrame:
     return look_up(halves, work, _LEAVE_DAY)
 
 
-def _place_half_days(halves: DataFrame, policy: Policy) -> DataFrame:
+def _office_start(day: Column, policy: Policy) -> Column:
+    return to_utc(at_time(day, policy.office_start), policy)
+
+
+def _half_day_slot(day: Column, work: Column, policy: Policy) -> dict[str, Column]:
+    """The `placement`, `check_in` and `check_out` of a half day, given a struct of that day's work."""
     zero, length = F.lit(timedelta(0)), F.lit(timedelta(hours=policy.half_day_hours))
-    hours = F.coalesce("total_hours", F.lit(0))
-    late = time_of_day(to_local("first_in", policy)) - F.lit(policy.office_start)
-    early = F.lit(policy.office_end) - time_of_day(to_local("last_out", policy))
+    hours = or_zero(work["total_hours"])
+    late = time_of_day(to_local(work["first_in"], policy)) - F.lit(policy.office_start)
+    early = F.lit(policy.office_end) - time_of_day(to_local(work["last_out"], policy))
     placement = (
         F.when((hours <= 0) | (hours >= policy.day_hours), "default")
         .when((late > zero) & (early > zero), F.when(late < early, "after_work").otherwise("before_work"))
         .otherwise("none")
     )
     check_in = (
-        F.when(F.col("placement") == "default", to_utc(at_time("leave_date", policy.office_start), policy))
-        .when(F.col("placement") == "after_work", F.col("last_out"))
-        .when(F.col("placement") == "before_work", F.col("first_in") - length)
+        F.when(placement == "default", _office_start(day, policy))
+        .when(placement == "after_work", work["last_out"])
+        .when(placement == "before_work", work["first_in"] - length)
     )
-    placed = halves.withColumn("placement", placement).withColumn("check_in", check_in)
-    return placed.withColumn("check_out", F.col("check_in") + length).drop(*_WORK)
+    return {"placement": placement, "check_in": check_in, "check_out": check_in + length}
+
+
+def _place_half_days(halves: DataFrame, policy: Policy) -> DataFrame:
+    return halves.withColumns(_half_day_slot(F.col("leave_date"), F.struct(*_WORK), policy)).drop(*_WORK)
 
 
 def _earlier_bookings(halves: DataFrame, bookings: DataFrame) -> DataFrame:

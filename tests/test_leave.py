@@ -80,7 +80,9 @@ def test_requests_book_their_rows(name, bookings):
     assert [row for row in bookings if row[0] // 100 == employee] == expected
 
 
-def test_in_request_order_each_half_day_sees_the_earlier_bookings(spark):
+@pytest.mark.parametrize("folded_rows", [0, 3, leave.MAX_FOLDED_ROWS])
+def test_in_request_order_each_half_day_sees_the_earlier_bookings(spark, monkeypatch, folded_rows):
+    monkeypatch.setattr(leave, "MAX_FOLDED_ROWS", folded_rows)
     next_day = {**HALF, "date_from": at("01-11 04:30"), "date_to": at("01-11 08:30")}
     stacking = ([HALF] * 4, [("05:00", "06:00", 1)])
     night_shift = ([HALF, next_day], [("16:30", "01-11 00:30", 7), ("01-11 06:00", "01-11 10:00", 4)])
