@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftledger.functions.clock import date_of
@@ -17,6 +17,7 @@ from shiftledger.scaling.scratch import materialize
 
 _MOMENT = ["device_name", "direction", "day", "period"]
 _PAIR = ["person_a", "person_b"]
+_DIARY_PAGES = 32
 
 
 def cross_site_punches(punches: DataFrame, within: timedelta = timedelta(minutes=10)) -> DataFrame:
@@ -51,7 +52,9 @@ def buddy_punch_pairs(
     Swipes meet only those of their own and the two adjoining periods of that length. A period with
     more than `crowd` swipes, as after a clock reset, would still give too many pairs. But a pair
     needs `min_days` dates, so it is also found if each person's worst `min_days - 1` crowded dates
-    are put off, and then checked only against the partners found on other dates. The result is exact.
+    are put off, and then checked only against the partners found on other dates. Crowds on
+    further dates are split over many tasks, which pass on only the pairs that can meet often enough.
+    The result is exact.
     """
     is_swipe = (F.col("verdict") == "punch") & F.col("direction").isin(FILE_SOURCE.in_label, FILE_SOURCE.out_label)
     fields = checked_lines.where(is_swipe).select("person_id", "device_name", "direction", "log_date_time")
@@ -67,7 +70,9 @@ def buddy_punch_pairs(
     if crowded.isEmpty():
         shared = _shared_dates(probes.join(targets, _MOMENT), within)
     else:
-        shared = _shared_dates_around_crowds(look_up(probes, crowded, _MOMENT), targets, within, min_days)
+        crowded = materialize(crowded).withColumn("parts", F.ceil(F.col("crowd") / max(crowd, 1)))
+        probes, targets = (look_up(side, crowded, _MOMENT) for side in (probes, targets))
+        shared = _shared_dates_around_crowds(probes, targets.drop("crowd"), within, min_days)
 
     pairs = shared.groupBy(*_PAIR).agg(F.count("*").alias("shared_days")).where(F.col("shared_days") >= min_days)
     days = swipes.groupBy("person_id").agg(F.count_distinct("day"))
@@ -84,7 +89,7 @@ def _shared_dates(meetings: DataFrame, within: timedelta) -> DataFrame:
 
 
 def _shared_dates_around_crowds(probes: DataFrame, targets: DataFrame, within: timedelta, min_days: int) -> DataFrame:
-    """All shared dates of every pair that can reach `min_days`. `probes` carry their period's `crowd`."""
+    """All shared dates of every pair that can reach `min_days`. Swipes in a crowd carry its number of `parts`."""
     person_day = ["person_a", "day"]
     worst_first = Window.partitionBy("person_a").orderBy(F.desc("cost"), "day")
     put_off_days = materialize(
@@ -96,7 +101,10 @@ def _shared_dates_around_crowds(probes: DataFrame, targets: DataFrame, within: t
     )
     marked = materialize(look_up(probes, put_off_days, person_day))
     put_off = F.col("crowd").isNotNull() & F.col("put_off_no").isNotNull()
-    found = materialize(_shared_dates(marked.where(~put_off).join(targets, _MOMENT), within))
+    in_crowd = F.col("parts").isNotNull()
+    quiet = marked.where(~in_crowd).join(targets.where(~in_crowd), _MOMENT)
+    busy = _meetings_in_crowds(marked.where(in_crowd & ~put_off), probes, targets, min_days)
+    found = materialize(_shared_dates(quiet, within).unionByName(_shared_dates(busy, within)).distinct())
 
     open_days = put_off_days.groupBy("person_a").agg(F.count("*").alias("open_days"))
     hopeful = look_up(found.groupBy(*_PAIR).count(), open_days, ["person_a"], "inner").where(
@@ -104,3 +112,37 @@ def _shared_dates_around_crowds(probes: DataFrame, targets: DataFrame, within: t
     )
     rechecked = hopeful.select(*_PAIR).join(marked.where(put_off), "person_a").join(targets, [*_MOMENT, "person_b"])
     return found.unionByName(_shared_dates(rechecked, within)).distinct()
+
+
+def _meetings_in_crowds(crowd_probes: DataFrame, probes: DataFrame, targets: DataFrame, min_days: int) -> DataFrame:
+    """Join the probes to their crowds, part by part, keeping the pairs whose diaries agree on enough dates."""
+    asking = crowd_probes.join(_diaries(probes, "a", min_days), "person_a")
+    asking = asking.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    asked = targets.where(F.col("parts").isNotNull()).join(_diaries(targets, "b", min_days), "person_b")
+    asked = asked.withColumn("part", F.pmod(F.xxhash64("person_b"), "parts"))
+
+    def common_dates(page: int) -> Column:
+        agree = F.col("moments_a")[page].bitwiseAND(F.col("moments_b")[page]) != 0
+        return F.when(agree, F.col("dates_a")[page]).otherwise(0)
+
+    # A crowd is small in bytes, so without a fixed number of tasks its parts would be merged again.
+    keys, tasks = [*_MOMENT, "part"], int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    meetings = asking.repartition(tasks, *keys).join(asked.repartition(tasks, *keys).hint("merge"), keys)
+    return meetings.where(sum(map(common_dates, range(_DIARY_PAGES))) >= min_days)
+
+
+def _diaries(swipes: DataFrame, side: str, min_days: int) -> DataFrame:
+    """A summary of fixed size for each person with enough dates.
+
+    Dates take turns on its pages, and each page has its number of dates and a bit for each of their
+    moments. Two persons can have met only on the dates of pages that share a bit.
+    """
+    person, bit = f"person_{side}", F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(*_MOMENT))
+    days = swipes.groupBy(person, "day").agg(F.bit_or(bit).alias("bits"))
+    pages = [F.pmod(F.unix_date("day"), F.lit(_DIARY_PAGES)) == page for page in range(_DIARY_PAGES)]
+    diaries = days.groupBy(person).agg(
+        F.array(*(F.bit_or(F.when(on_page, F.col("bits"))) for on_page in pages)).alias(f"moments_{side}"),
+        F.array(*map(F.count_if, pages)).alias(f"dates_{side}"),
+        F.count("*").alias("dates"),
+    )
+    return diaries.where(F.col("dates") >= min_days).drop("dates")

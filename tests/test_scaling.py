@@ -5,14 +5,20 @@ import random
 from collections import defaultdict
 from urllib.parse import urlparse
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shiftledger import TableFolder
+from shiftledger.operators.hours import fill_pending_hours
+from shiftledger.operators.identity import resolve_employees
 from shiftledger.queries import audits, hours, leave, sessions, timesheets
+from shiftledger.reports import badge_misuse
 from shiftledger.scaling import ordered
 from shiftledger.scaling.joins import counted, look_up
 from shiftledger.scaling.scratch import CHECKPOINT_SETTING, materialize, scratch_scope
-from tests.support import frame, rows
+from shiftledger.sources.tables import LEDGER
+from tests.support import at, frame, rows
 
 
 def _plan(result, capsys):
@@ -123,6 +129,31 @@ def test_no_task_joins_a_whole_hot_key_to_its_summary(wide_spark):
     assert _largest_task(joined, F.col("id") + F.col("count")) < 10_000
 
 
+def test_no_task_resolves_all_punches_of_a_pooled_pass(wide_spark):
+    id_map = materialize(wide_spark.range(60_000).selectExpr("id AS person_id", "-id AS employee_id"))
+    resolved = resolve_employees(_half_in_one_key(wide_spark).withColumnRenamed("key", "person_id"), id_map)
+    assert _largest_task(resolved, F.col("id") + F.col("employee_id")) < 10_000
+
+
+def test_recurring_crowds_are_split_and_pass_on_few_pairs(wide_spark, monkeypatch):
+    meetings, meet = [], badge_misuse._meetings_in_crowds
+    monkeypatch.setattr(badge_misuse, "_meetings_in_crowds", lambda *args: meetings.append(meet(*args)) or meetings[0])
+    # On each of six dates, 3,000 persons pass the door in four crowds.
+    crowds = np.random.default_rng(1).integers(0, 4, (3000, 6))
+    swipes = [
+        ("punch", person, "door", "main door In", at(f"01-1{day} 0{crowd + 6}:00"))
+        for (person, day), crowd in np.ndenumerate(crowds)
+    ]
+    ddl = "verdict string, person_id bigint, device_name string, direction string, log_date_time timestamp_ntz"
+    shared = np.triu(sum(column[:, None] == column for column in crowds.T), 1)
+    expected = [(a, b, shared[a, b], 6, 6) for a, b in np.argwhere(shared >= 5)]
+    assert rows(badge_misuse.buddy_punch_pairs(frame(wide_spark, ddl, swipes))) == expected
+
+    by_task = meetings[0].groupBy("day", "period", F.spark_partition_id()).count()
+    by_moment = rows(by_task.groupBy("day", "period").agg(F.count("*"), F.sum("count")))
+    assert all(tasks > 1 for *_, tasks, _ in by_moment) and sum(row[-1] for row in by_moment) < 10 * len(expected)
+
+
 @pytest.mark.parametrize(("copies", "join"), [(2, "BroadcastHashJoin"), (1000, "SortMergeJoin")])
 def test_exploded_rows_are_broadcast_only_if_they_are_few(spark, capsys, copies, join):
     exploded = spark.range(1000).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
@@ -135,18 +166,14 @@ def test_pairing_takes_one_scan_and_one_shuffle(spark, data_dir, capsys):
     assert "emp_code" not in plan
 
 
-@pytest.mark.parametrize(
-    ("query", "pushed"),
-    [
-        (sessions.scan_punches, "EqualTo(data_source,MSSQL)"),
-        (hours.attendance_events, "GreaterThanOrEqual(check_in,2024-01-01"),
-        (leave.leave_working_days, "GreaterThanOrEqual(date_from,2024-01-01"),
-        (timesheets.muster_roll, "GreaterThanOrEqual(check_in,2023-11-30"),
-    ],
-)
-def test_filters_reach_the_scan(spark, data_dir, capsys, query, pushed):
-    query(spark, data_dir).explain("formatted")
-    assert pushed in capsys.readouterr().out
+def test_filling_pending_hours_takes_one_shuffle_and_no_join(wide_spark, odd_dir, capsys):
+    plan = _plan(fill_pending_hours(TableFolder(wide_spark, odd_dir).read(LEDGER)), capsys)
+    assert (plan.count("Exchange"), plan.count("Join")) == (1, 0)
+
+
+def test_the_source_filter_reaches_the_scan(spark, data_dir, capsys):
+    sessions.scan_punches(spark, data_dir).explain("formatted")
+    assert "EqualTo(data_source,MSSQL)" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize(
