@@ -20,7 +20,7 @@ from shiftledger.functions.durations import or_zero
 from shiftledger.functions.kinds import has_length, is_complete_session, is_entry, is_flagged, is_open, is_passage
 from shiftledger.operators.hours import event_steps, flag_invalid_days, ledger_events
 from shiftledger.operators.identity import identity_links, resolve_employees
-from shiftledger.operators.ledger import EMPLOYEE_DAY, LEDGER_KEY
+from shiftledger.operators.ledger import EMPLOYEE_DAY, LEDGER_KEY, required_id
 from shiftledger.policy import DEFAULT_POLICY, Policy
 from shiftledger.scaling.joins import look_up
 from shiftledger.scaling.ordered import Scan, by_group_size, following, max_before
@@ -36,6 +36,7 @@ def suggest_invalid_day_repairs(
 
     The edit of a row that starts on one invalid day and ends on another is listed for both.
     `evidence` says whether a new check-out is a `punch`, or a time follows from a `neighbour` row.
+    Fails if a row to edit has no id yet.
     """
     days = materialize(_stretch_days(ledger))
     passages = resolve_employees(punches.where(is_passage()), identity_links(id_map)).select(
@@ -58,7 +59,7 @@ def suggest_invalid_day_repairs(
     return look_up(edited, invalid_ends, ["employee_id", "end_date"]).select(
         "employee_id",
         F.explode(F.array_distinct(F.array_compact(F.array("invalid_date", "invalid_end")))).alias("work_date"),
-        F.col("id").alias("ledger_id"),
+        required_id().alias("ledger_id"),
         F.when(deleted, "delete").otherwise("retime").alias("action"),
         "check_in",
         "check_out",
