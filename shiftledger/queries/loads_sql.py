@@ -1,7 +1,7 @@
 """What the load queries return, in DuckDB's SQL."""
 
 from shiftledger.queries.common_sql import over
-from shiftledger.queries.exports_sql import ANY_FILE_ACCEPTED, STAGING_AFTER_UPLOAD
+from shiftledger.queries.exports_sql import ANY_FILE_ACCEPTED, GOOD_LINE_PUNCHES, STAGING_AFTER_UPLOAD
 from shiftledger.queries.hours_sql import LEDGER_AFTER_PENDING_RECALCULATION
 from shiftledger.queries.identity_sql import MAP_FROM_PUNCHES, MAP_WITH_DIRECTORY_REBUILT
 from shiftledger.queries.ledger_sql import PURGED_BY_MONTH_NUMBER, PURGED_BY_YEAR_MONTH
@@ -53,6 +53,16 @@ _BEFORE_STAGED_SESSIONS = {"id_map": MAP_WITH_DIRECTORY_REBUILT, "ledger": _purg
 LEDGER_AFTER_FILE_LOAD = over(_loaded(f"SELECT * FROM ({FILE_SESSIONS}) WHERE {ANY_FILE_ACCEPTED}"), **_AFTER_UPLOAD)
 LEDGER_AFTER_STAGED_LOAD = over(_loaded(STAGED_SESSIONS), **_BEFORE_STAGED_SESSIONS)
 
+_STAGING_AFTER_INTAKE = f"""
+SELECT * FROM punches WHERE data_source IS DISTINCT FROM 'MSACCESS'
+UNION ALL BY NAME
+SELECT *, (SELECT coalesce(max(id), 0) FROM punches) + row_number() OVER (ORDER BY file_name, line_no) AS id
+FROM ({GOOD_LINE_PUNCHES})"""
+_MAP_AFTER_INTAKE = f"""
+SELECT * FROM id_map WHERE data_source IS DISTINCT FROM 'MSACCESS'
+UNION ALL BY NAME SELECT * FROM ({MAP_FROM_PUNCHES})"""
+LEDGER_AFTER_INTAKE = over(over(_loaded(FILE_SESSIONS), id_map=_MAP_AFTER_INTAKE), punches=_STAGING_AFTER_INTAKE)
+
 ERRORS_AFTER_STAGED_LOAD = f"""
 SELECT id AS punch_id, person_id, data_source, errors_desc
 FROM ({over(ANNOTATED_PUNCHES, **_BEFORE_STAGED_SESSIONS)}) WHERE errors_desc IS NOT NULL"""
@@ -77,3 +87,16 @@ _AFTER_FILE_LOAD = {
 LEDGER_AFTER_NIGHTLY_RUN = over(
     LEDGER_AFTER_PENDING_RECALCULATION, ledger=over(LEDGER_AFTER_STAGED_LOAD, **_AFTER_FILE_LOAD)
 )
+
+NIGHTLY_CHANGES = f"""
+WITH fresh AS MATERIALIZED ({LEDGER_AFTER_NIGHTLY_RUN}), matched AS MATERIALIZED (
+    SELECT fresh.* REPLACE (coalesce(fresh.id, removed_id) AS id) FROM fresh LEFT JOIN (
+        SELECT employee_id, check_in, check_out, min(id) AS removed_id
+        FROM ledger ANTI JOIN fresh USING (id) GROUP BY ALL
+    ) USING (employee_id, check_in, check_out)
+)
+SELECT 'insert' AS change_type, * FROM matched WHERE id IS NULL
+UNION ALL SELECT 'delete', * FROM ledger ANTI JOIN matched USING (id)
+UNION ALL SELECT 'update', n.* FROM matched n JOIN ledger o USING (id)
+WHERE (n.remarks, n.description, n.facility, round(n.worked_hours * 3.6e9))
+      IS DISTINCT FROM (o.remarks, o.description, o.facility, round(o.worked_hours * 3.6e9))"""

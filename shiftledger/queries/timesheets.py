@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shiftledger.plans import publishing
 from shiftledger.queries.context import SITE_LABELS, read, read_all, trial_warehouse
 from shiftledger.reports import presence, timesheets
+from shiftledger.scaling.scratch import scratch_folder
 from shiftledger.sources.tables import EMPLOYEES, HOLIDAY_LINES, LEDGER
 
 MUSTER_MONTH = date(2023, 12, 1)
@@ -21,7 +22,7 @@ def consolidated_attendance_report(spark: SparkSession, data_dir: str) -> DataFr
 
 def monthly_timesheet_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's monthly hours, as read back from the CSV files written for payroll."""
-    return publishing.export_timesheets(trial_warehouse(spark, data_dir)).result()
+    return publishing.export_timesheets(trial_warehouse(spark, data_dir), f"{scratch_folder(spark)}/payroll").result()
 
 
 def muster_roll(spark: SparkSession, data_dir: str) -> DataFrame:
