@@ -7,13 +7,13 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from shiftledger.plans import cleanup, loads, publishing, recalculation
+from shiftledger.plans import cleanup, loads, mending, publishing, recalculation
 from shiftledger.plans.job import FAILED, SUCCEEDED, JobStatus
 from shiftledger.plans.nightly import nightly_attendance_run
 from shiftledger.policy import DATABASE_SOURCE, DEFAULT_POLICY, FILE_SOURCE, Policy
 from shiftledger.session import build_session
 from shiftledger.sources.database import Database
-from shiftledger.sources.tables import INPUT_TABLES, TableFolder
+from shiftledger.sources.tables import INPUT_TABLES, LEDGER_REPAIRS, STAGING, TableFolder
 from shiftledger.sources.warehouse import Warehouse
 
 Command = Callable[..., JobStatus | list[JobStatus]]
@@ -22,12 +22,16 @@ _TABLES = {
     table.name: table
     for table in (
         *INPUT_TABLES,
+        STAGING,
         loads.UPLOAD_REPORT,
         loads.EXPORT_QUARANTINE,
         recalculation.LEAVE_POSTING,
         cleanup.LEDGER_QUARANTINE,
         cleanup.REMOVED_OPEN_ROWS,
+        mending.REPAIRED_ROWS,
+        mending.CLOSED_NIGHTS,
         publishing.ATTENDANCE_REPORT,
+        publishing.LEDGER_CHANGES,
         publishing.PAYROLL_TIMESHEETS,
     )
 }
@@ -65,6 +69,16 @@ def _publish_report(warehouse: Warehouse, file_site: str, database_site: str) ->
     return publishing.publish_attendance_report(warehouse, {FILE_SOURCE: file_site, DATABASE_SOURCE: database_site})
 
 
+def _repair(warehouse: Warehouse, run_id: str | None) -> JobStatus:
+    """Apply the accepted edits of the ledger_repairs table."""
+    return mending.repair_invalid_days(warehouse, warehouse.read(LEDGER_REPAIRS), run_id=run_id)
+
+
+def _compact(warehouse: Warehouse, table: str) -> JobStatus:
+    """Store a table with one folder for each partition, so that jobs read only those they need."""
+    return cleanup.compact_table(warehouse, _TABLES[table])
+
+
 def _show(warehouse: Warehouse, table: str, where: str, rows: int) -> list[JobStatus]:
     """Print some rows of a table, such as the refused files in upload_report."""
     warehouse.read(_TABLES[table]).where(where).show(rows, truncate=False)
@@ -72,7 +86,7 @@ def _show(warehouse: Warehouse, table: str, where: str, rows: int) -> list[JobSt
 
 
 def _list_folders(warehouse: Warehouse, table: str) -> list[JobStatus]:
-    """Print each partition's current folders, such as each month's in payroll_timesheets."""
+    """Print each partition's current folders, such as each month's in the ledger."""
     for partition, folders in sorted(warehouse.snapshot().folders(_TABLES[table]).items()):
         print(partition, *folders, sep="\t")
     return []
@@ -103,6 +117,7 @@ _OPTIONS = {
     "--end": {"required": True, "type": date.fromisoformat, "help": "last date of the range"},
     "--in-request-order": {"action": "store_true", "help": "let each request see what earlier ones booked"},
     "--day-by-day": {"action": "store_true", "help": "let each date see the hours written for earlier ones"},
+    "--folder": {"required": True, "help": "new folder for the CSV files"},
     "--months": {"nargs": "+", "type": date.fromisoformat, "help": "a date in each month to export; default all"},
     "--file-site": {"required": True, "help": "site label of the system that uploads files"},
     "--database-site": {"required": True, "help": "site label of the system that is fetched"},
@@ -135,8 +150,13 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "purge-remarked": (cleanup.purge_remarked_rows, ""),
     "dedupe-open": (cleanup.dedupe_open_sessions, ""),
     "number-rows": (cleanup.number_new_rows, ""),
+    "repair": (_repair, "--run-id"),
+    "restore-sessions": (mending.restore_quarantined_sessions, ""),
+    "close-nights": (mending.close_overnight_sessions, "--zone"),
     "publish-report": (_publish_report, "--file-site --database-site"),
-    "export-timesheets": (publishing.export_timesheets, "--months --zone"),
+    "export-timesheets": (publishing.export_timesheets, "--folder --months --zone"),
+    "publish-changes": (publishing.publish_ledger_changes, ""),
+    "compact": (_compact, "table"),
     "show": (_show, "table --where --rows"),
     "folders": (_list_folders, "table"),
 }
