@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shiftledger.queries.context import read, trial_warehouse
 from shiftledger.queries.identity import map_ids_from_directory
 from shiftledger.sources.tables import EXPORT_LINES, ID_MAP, LEAVES, LEDGER, PUNCHES, TableFolder
-from shiftledger.streaming import checkouts, intake, leave_watch, sessions, summaries
+from shiftledger.streaming import checkouts, intake, leave_watch, ledger_feed, sessions, summaries
 from shiftledger.streaming.sink import drain
 
 
@@ -18,6 +18,13 @@ def stream_export_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(intake.EXPORT_INTAKE)
 
 
+def stream_exports_to_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger once all export lines have been streamed into it."""
+    warehouse = trial_warehouse(spark, data_dir)
+    drain(ledger_feed.exports_to_ledger(TableFolder(spark, data_dir).stream(EXPORT_LINES), warehouse))
+    return warehouse.read(LEDGER)
+
+
 def stream_dedup_punches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reader event of the feed, stored once."""
     warehouse = trial_warehouse(spark)
@@ -59,7 +66,7 @@ def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's daily totals, as kept current from appended ledger rows."""
     warehouse = trial_warehouse(spark)
     drain(summaries.daily_summary(TableFolder(spark, data_dir).stream(LEDGER), warehouse))
-    return warehouse.read(summaries.DAILY_SUMMARY).drop("total_micros")
+    return warehouse.read(summaries.DAILY_SUMMARY).drop("tally")
 
 
 def stream_punches_during_leave(spark: SparkSession, data_dir: str) -> DataFrame:

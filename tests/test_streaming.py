@@ -12,11 +12,11 @@ from pyspark.errors import StreamingQueryException
 from shiftledger import TableFolder, Warehouse
 from shiftledger.operators.identity import map_ids_from_directory
 from shiftledger.plans.loads import EXPORT_QUARANTINE
-from shiftledger.queries import exports_sql, sessions_sql, streams_sql
+from shiftledger.queries import exports_sql, loads_sql, sessions_sql, streams_sql
 from shiftledger.sources.tables import DEVICE_USERS, EMPLOYEES, EXPORT_LINES, ID_MAP, LEAVES, LEDGER, PUNCHES
-from shiftledger.streaming import checkouts, intake, leave_watch, sessions, summaries
+from shiftledger.streaming import checkouts, intake, leave_watch, ledger_feed, sessions, summaries
 from shiftledger.streaming.sink import drain
-from tests.support import arrow_table, assert_same_table, at, rows, run_sql
+from tests.support import arrow_table, assert_same_table, at, rows, run_sql, stock
 
 
 def _employee_sessions(punches, warehouse):
@@ -34,6 +34,10 @@ STREAMS = {
         [EXPORT_LINES],
         [(intake.EXPORT_INTAKE, exports_sql.GOOD_LINE_PUNCHES), (EXPORT_QUARANTINE, exports_sql.FAULTY_LINES)],
     ),
+    ledger_feed.exports_to_ledger: (
+        [EXPORT_LINES],
+        [(LEDGER, loads_sql.LEDGER_AFTER_INTAKE), (EXPORT_QUARANTINE, exports_sql.FAULTY_LINES)],
+    ),
     intake.dedup_punches: ([PUNCHES], [(intake.READER_EVENTS, streams_sql.READER_EVENTS)]),
     _employee_sessions: ([PUNCHES], [(sessions.EMPLOYEE_SESSIONS, sessions_sql.EMPLOYEE_SESSIONS)]),
     summaries.door_traffic: ([PUNCHES], [(summaries.DOOR_TRAFFIC, streams_sql.DOOR_TRAFFIC)]),
@@ -109,3 +113,19 @@ def test_alerts_wait_for_the_deadline_and_are_withdrawn_by_a_late_exit(spark, wa
         _deliver(tmp_path, PUNCHES, number, arrow_table(PUNCHES, punches))
         drain(checkouts.missing_checkouts(TableFolder(spark, str(tmp_path)).stream(PUNCHES), warehouse))
         assert rows(warehouse.read(checkouts.CHECKOUT_ALERTS), "punch_id") == [(punch,) for punch in alerted]
+
+
+def test_later_lines_map_a_person_and_revise_their_sessions(spark, warehouse, tmp_path):
+    stock(warehouse, employees=[(1, "E1", True)], ledger=[(5, 1, at("04:00"), None, None, None, None, "A")])
+    stored, next_day = (5, at("04:00"), None), (None, at("01-11 04:00"), None)
+    steps = [
+        (2, "10 09:30", "", "In", [stored]),
+        (9, "11 09:30", "E1", "In", [stored, (None, at("04:00"), None), next_day]),
+        (4, "10 17:30", "", "Out", [stored, (None, at("04:00"), at("12:00")), next_day]),
+        (3, "10 10:30", "", "In", [stored, (None, at("05:00"), at("12:00")), next_day]),
+    ]
+    for number, time, code, way, expected in steps:
+        line = ("a.csv", number, "A", f"2024-01-{time}:00,7,{code},,,,,,main door {way},,")
+        _deliver(tmp_path, EXPORT_LINES, number, arrow_table(EXPORT_LINES, [line]))
+        drain(ledger_feed.exports_to_ledger(TableFolder(spark, str(tmp_path)).stream(EXPORT_LINES), warehouse))
+        assert rows(warehouse.read(LEDGER), "id", "check_in", "check_out") == expected
