@@ -20,7 +20,9 @@ def group_links(links: DataFrame) -> DataFrame:
     The result is again a table of links, in which the lowest ids themselves have no row.
     """
     ship_library(links.sparkSession)
-    stars = links.select("high", "low").hint("rebalance", "low").mapInArrow(_contract, "high bigint, low bigint")
+    # Sorted, a task that runs again after its executor was lost gives the very same stars.
+    dealt = links.select("high", "low").hint("rebalance", "low").sortWithinPartitions("low", "high")
+    stars = dealt.mapInArrow(_contract, "high bigint, low bigint")
     return component_roots(stars).toDF("high", "low")
 
 
