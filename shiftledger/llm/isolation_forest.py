@@ -2,7 +2,8 @@
 
 Junk comes in families, and a plain forest finds the members of a family hard to isolate from each
 other. Here rows known to be abnormal widen the ranges that splits are drawn from, but only normal
-rows count as company: a path ends once at most one of those is left.
+rows count as company: a path ends once at most one of those is left. A range shrinks only by the
+splits above it, and not to the rows that are left, so a rare but slight deviation isolates nobody.
 """
 
 from __future__ import annotations
@@ -32,23 +33,9 @@ class IsolationForest:
         random, height = np.random.default_rng(seed), math.ceil(math.log2(rows_per_tree))
         shape = trees, 1 << height
         forest = cls(np.zeros(shape, np.intp), np.full(shape, np.inf), np.zeros(shape))
-        for tree in range(trees):
+        for tree in range(trees if len(rows) else 0):
             chosen = random.permutation(len(rows))[:rows_per_tree]
-            average = max(_average_path(normal[chosen].sum()), 1.0)
-            pending = [(1, 0, chosen)]
-            while pending:
-                node, depth, members = pending.pop()
-                values, company = rows[members], normal[members].sum()
-                varying = np.flatnonzero(np.ptp(values, axis=0)) if company > 1 and depth < height else []
-                if len(varying) == 0:
-                    # Below this node all cuts are infinite, so its rows arrive at its leftmost leaf.
-                    leaf = (node << (height - depth)) - (1 << height)
-                    forest.path_lengths[tree, leaf] = (depth + _average_path(company)) / average
-                    continue
-                feature = forest.features[tree, node] = varying[random.integers(len(varying))]
-                cut = forest.cuts[tree, node] = random.uniform(values[:, feature].min(), values[:, feature].max())
-                right = values[:, feature] > cut
-                pending += [(2 * node, depth + 1, members[~right]), (2 * node + 1, depth + 1, members[right])]
+            forest._grow(tree, rows[chosen], normal[chosen], random)
         return forest
 
     def scores(self, rows: np.ndarray) -> np.ndarray:
@@ -60,6 +47,25 @@ class IsolationForest:
             nodes = 2 * nodes + (rows[row, self.features[tree, nodes]] > self.cuts[tree, nodes])
         return 2.0 ** -self.path_lengths[tree, nodes - leaves].mean(axis=1)
 
+    def _grow(self, tree: int, rows: np.ndarray, normal: np.ndarray, random: np.random.Generator) -> None:
+        leaves, average = self.path_lengths.shape[1], max(_average_path(normal.sum()), 1.0)
+        varying = np.flatnonzero(np.ptp(rows, axis=0))
+        lows, highs = rows.min(axis=0), rows.max(axis=0)
+        pending = [(1, rows[normal], {feature: (lows[feature], highs[feature]) for feature in varying})]
+        while pending:
+            node, company, ranges = pending.pop()
+            if node >= leaves or len(company) <= 1 or not ranges:
+                # Below this node all cuts are infinite, so its rows arrive at its leftmost leaf.
+                leaf = (node << (leaves.bit_length() - node.bit_length())) - leaves
+                self.path_lengths[tree, leaf] = (node.bit_length() - 1 + _average_path(len(company))) / average
+                continue
+            feature = self.features[tree, node] = varying[random.integers(len(varying))]
+            low, high = ranges[feature]
+            cut = self.cuts[tree, node] = random.uniform(low, high)
+            right = company[:, feature] > cut
+            pending.append((2 * node, company[~right], ranges | {feature: (low, cut)}))
+            pending.append((2 * node + 1, company[right], ranges | {feature: (cut, high)}))
+
 
 def _average_path(rows: int) -> float:
     """The average number of random splits that it takes to isolate one of so many rows."""
