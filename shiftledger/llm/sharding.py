@@ -8,6 +8,7 @@ cross the network once.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +18,7 @@ from shiftledger.llm.arrays import doubling, let, quotient
 
 # What a row is taken to occupy in a loaded bucket, besides its text.
 ROW_BYTES = 256
+BUCKETS_PER_TASK = 16
 BUCKETS_PER_BLOCK = 4096
 
 
@@ -29,13 +31,20 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    total, text_bytes = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    total, with_id, text_bytes = docs.agg(F.count("*"), F.count("doc_id"), F.sum(F.octet_length("text"))).first()
     buckets = max(shards, ((text_bytes or 0) + total * ROW_BYTES) // bucket_bytes + 1)
-    scatter = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(buckets))
+    # With ids alone, counting the buckets reads no text.
+    identity = ["doc_id"] if with_id == total else ["doc_id", "text"]
+    scatter = F.pmod(F.xxhash64(F.lit(seed), *identity), F.lit(buckets))
     scattered = docs.select(scatter.alias("bucket"), F.struct("*").alias("row"))
 
-    gathered = scattered.repartition(buckets, "bucket").join(_bucket_starts(scattered).hint("shuffle_hash"), "bucket")
-    loaded = gathered.groupBy("bucket", "start").agg(F.collect_list("row").alias("rows"))
+    # A task takes neighbouring buckets, so that its rows make one or two files. Each bucket's start travels with it.
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(buckets / BUCKETS_PER_TASK), min(buckets, 2 * cores))
+    parcels = scattered.unionByName(_bucket_starts(scattered), allowMissingColumns=True)
+    dealt = parcels.withColumn("task", quotient(F.col("bucket") * tasks, buckets).cast("int"))
+    by_bucket = dealt.repartitionById(tasks, "task").groupBy("task", "bucket")
+    loaded = by_bucket.agg(F.collect_list("row").alias("rows"), F.max("start").alias("start"))
     places = fisher_yates(F.size("rows"), lambda step: F.pmod(F.xxhash64(F.lit(seed), "bucket", step), step + 1))
     shuffled = F.arrays_zip(_in_id_order(F.col("rows")).alias("row"), places.alias("place"))
 
@@ -87,8 +96,8 @@ def fisher_yates(size: Column, draw: Callable[[Column], Column]) -> Column:
 
     # At each step one item arrives at the drawn place, and another comes to rest at the step's own.
     steps = F.sequence(F.lit(0), size - 1)
-    visits = F.flatten(F.transform(steps, lambda step: F.array(visit(draw(step), step, False), visit(step, step, True))))
-    return let(let(F.sort_array(visits), with_next_moves), trace)
+    visits = F.transform(steps, lambda step: F.array(visit(draw(step), step, False), visit(step, step, True)))
+    return let(let(F.sort_array(F.flatten(visits)), with_next_moves), trace)
 
 
 def _in_id_order(rows: Column) -> Column:

@@ -1,6 +1,7 @@
 """Shards are equally long, hold every row once, and are shuffled as by swapping."""
 
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -55,6 +56,11 @@ def test_the_order_is_mixed_and_depends_on_the_seed_alone(spark, monkeypatch):
     assert all(abs(n - 333) < 60 for n in Counter((shard, doc_id // 1000) for shard, _, doc_id in first).values())
 
 
+def test_the_texts_are_shuffled_once(spark, capsys):
+    sharding.shuffle_into_shards(documents(spark, ["a", "b"]), 3).explain("formatted")
+    assert len(re.findall(r"Exchange\nInput .*\b(row|buf)#", capsys.readouterr().out)) == 1
+
+
 def test_odd_rows_are_written_in_slot_order_and_nothing_is_overwritten(spark, tmp_path):
     given = [(None, "x"), (None, None), (1, "x" * 3_000_000), *[(2, "same")] * 9]
     docs = with_clashes(frame(spark, "doc_id bigint, text string", given), "shard", "bucket", "row", "start")
