@@ -15,7 +15,7 @@ from shiftledger.plans.loads import rivals_of
 from shiftledger.policy import DEFAULT_POLICY, Policy
 from shiftledger.reports.punch_audits import overnight_stays
 from shiftledger.reports.repairs import apply_repairs
-from shiftledger.scaling.joins import not_matching
+from shiftledger.scaling.joins import counted, not_matching
 from shiftledger.scaling.scratch import materialize
 from shiftledger.sources.tables import ID_MAP, LEDGER, PUNCHES, Table
 from shiftledger.sources.warehouse import Transaction
@@ -33,7 +33,7 @@ def repair_invalid_days(tables: Transaction, repairs: DataFrame) -> DataFrame:
     Of several repairs of one row, the last counts. A retime that would give its row the key of another
     is skipped, and the others go on. Reports the edited rows as they were.
     """
-    edited = materialize(tables.read(LEDGER).join(mending.standing_repairs(repairs), "id"))
+    edited = materialize(tables.read(LEDGER).join(counted(mending.standing_repairs(repairs)), "id"))
     removed, proposed = edited.where(F.col("repair.action") == mending.REMOVE), mending.retimed(edited)
     rivals = not_matching(rivals_of(tables, proposed), removed, ["id"])
     moved = materialize(LEDGER.conform(mending.possible_retimes(proposed, rivals)))
@@ -70,11 +70,10 @@ def restore_quarantined_sessions(tables: Transaction) -> DataFrame:
 
     A closed session whose key is taken stays in quarantine, as do all other rows. Reports the restored rows.
     """
-    quarantine = tables.read(LEDGER_QUARANTINE)
-    sessions = mending.flagged_sessions(quarantine)
+    sessions = materialize(mending.flagged_sessions(tables.read(LEDGER_QUARANTINE)))
     restored = tables.append(LEDGER, without_conflicts(rivals_of(tables, sessions), sessions, "id"))
-    if not restored.isEmpty():
-        tables.replace(LEDGER_QUARANTINE, quarantine.exceptAll(restored))
+    months = LEDGER.partitions_of(restored)
+    tables.replace(LEDGER_QUARANTINE, tables.read(LEDGER_QUARANTINE, months).exceptAll(restored), months)
     return restored
 
 

@@ -13,9 +13,11 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shiftledger.sources import files
 from shiftledger.sources.tables import INPUT_TABLES, Table, TableFolder
@@ -26,6 +28,8 @@ MAX_FOLDERS = 16
 _PARTITION_COLUMN = "part"
 _WHOLE_TABLE = "all"
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 class ConcurrentChangeError(RuntimeError):
     """Another job published first. Nothing was changed; run the job again."""
@@ -150,6 +154,20 @@ class Transaction(Snapshot):
         self._layouts[table.name] = layout
         return self._load(table, list(written.values()))
 
+    def revise(self, table: Table, partitions: Sequence[str], find: Step, change: Step) -> None:
+        """Apply `change` to just those written folders of the partitions in which `find` keeps a row.
+
+        For rows that were appended lately: they lie in small folders, beside a large one that can stay.
+        """
+        own = self._layout(table).folders
+        folders = [folder for label in partitions for folder in own.get(label, [])]
+        located = [self._load(table, [folder]).withColumn("folder", F.lit(folder)) for folder in folders]
+        found = find(reduce(DataFrame.union, located)).select("folder").distinct().collect() if located else []
+        if holding := [row.folder for row in found]:
+            for label in own.keys() & partitions:
+                own[label] = [folder for folder in own[label] if folder not in holding]
+            self.append(table, change(self._load(table, holding)))
+
     def _merge_newest(self, table: Table, crowded: list[list[str]]) -> None:
         """Rewrite the end of each partition's list of folders as one folder.
 

@@ -12,7 +12,7 @@ from shiftledger.functions.clock import date_of
 from shiftledger.operators.exports import check_export_lines, faulty_lines, stage_punches, validate_exports
 from shiftledger.operators.holidays import distinct_dates
 from shiftledger.operators.identity import map_ids_from_punches, resolve_employees
-from shiftledger.operators.ledger import withdraw_rows, without_conflicts
+from shiftledger.operators.ledger import LEDGER_KEY, withdraw_rows, without_conflicts
 from shiftledger.operators.pairing import file_sessions
 from shiftledger.plans.loads import EXPORT_QUARANTINE, rivals_of, staged_on
 from shiftledger.policy import DEFAULT_POLICY, FILE_SOURCE, Policy
@@ -81,8 +81,12 @@ def _reload_dates(tables: Transaction, dates: list[date], policy: Policy) -> Non
     after = tables.replace(STREAMED_SESSIONS, without_conflicts(others, sessions, "punch_id"), labels)
 
     outdated = materialize(before.exceptAll(after))
-    if months := LEDGER.partitions_of(outdated):
-        tables.replace(LEDGER, withdraw_rows(tables.read(LEDGER, months), outdated), months)
+    tables.revise(
+        LEDGER,
+        LEDGER.partitions_of(outdated),
+        find=lambda ledger: matching(ledger, outdated, LEDGER_KEY),
+        change=lambda ledger: withdraw_rows(ledger, outdated),
+    )
     tables.append(LEDGER, after.exceptAll(before))
 
 

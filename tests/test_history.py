@@ -12,7 +12,7 @@ from shiftledger.plans import cleanup, loads, recalculation
 from shiftledger.queries import hours_sql
 from shiftledger.sources import warehouse as storage
 from shiftledger.sources.tables import EXPORT_LINES, LEDGER, PUNCHES, STAGING
-from shiftledger.streaming import summaries
+from shiftledger.streaming import ledger_feed, summaries
 from shiftledger.streaming.sink import drain
 from tests.odd_tables import odd_tables
 from tests.support import arrow_table, assert_same_table, at, frame, rows, run_sql, stock
@@ -105,6 +105,20 @@ def test_a_small_batch_writes_a_small_part_of_the_roll_call(spark, warehouse, tm
     assert roll_call.count() == 20_000 and rows(roll_call.where("NOT on_site"), "person_id") == [(1,), (3,), (5,), (7,)]
 
 
+def test_withdrawing_a_streamed_session_spares_the_rest_of_its_month(spark, warehouse, tmp_path):
+    stock(warehouse, employees=[(1, "E1", True)], ledger=[(n, n, at("03:00")) for n in range(500)])
+    cleanup.compact_table(warehouse, LEDGER).result()
+    (stored,) = warehouse.snapshot().folders(LEDGER)["2024-01-01"]
+    feed = tmp_path / "export_lines.parquet"
+    feed.mkdir()
+    for number, way in ((2, "In"), (3, "Out")):
+        line = ("a.csv", number, "A", f"2024-01-10 1{number}:30:00,7,E1,,,,,,main door {way},,")
+        pq.write_table(arrow_table(EXPORT_LINES, [line]), feed / f"{number}.parquet")
+        drain(ledger_feed.exports_to_ledger(TableFolder(spark, str(tmp_path)).stream(EXPORT_LINES), warehouse))
+    assert stored in warehouse.snapshot().folders(LEDGER)["2024-01-01"]
+    assert rows(warehouse.read(LEDGER).where("id IS NULL"), "check_in", "check_out") == [(at("07:00"), at("08:00"))]
+
+
 def test_appends_leave_a_bounded_number_of_folders(spark, warehouse, monkeypatch):
     monkeypatch.setattr(storage, "MAX_FOLDERS", 2)
     given = [(n, 1, at(f"0{n % 2 + 1}-01 04:00")) for n in range(12)]
