@@ -15,11 +15,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from shiftledger.llm.frames import with_fields
 from shiftledger.llm.piece_model import SPACE_MARK, PieceModel
 from shiftledger.llm.pretokens import SLICE_BYTES
-from shiftledger.llm.tasks import sliced_udf
+from shiftledger.llm.tasks import sliced_udf, slices
 from shiftledger.llm.viterbi import Segmenter
-from shiftledger.llm.words import as_lists, bounds_of, text_bytes
+from shiftledger.llm.words import as_lists, as_records, bounds_of, text_bytes
 
 MAX_REMEMBERED_WORDS = 1 << 18
 MAX_REMEMBERED_LENGTH = 24
@@ -56,6 +57,22 @@ def decode_pieces(rows: DataFrame, model_path: str, ids: str = "ids", output: st
     return rows.withColumn(output, sliced_udf(rows.sparkSession, decode, "string")(ids))
 
 
+def round_trip_pieces(docs: DataFrame, model_path: str) -> DataFrame:
+    """Add each text's `ids`, and the text `decoded` from them.
+
+    The result is that of `encode_pieces` and then `decode_pieces`, which would take a Python worker each.
+    """
+    content = Path(model_path).read_bytes()
+
+    def round_trip(texts: pa.Array) -> pa.Array:
+        ids = _encoder(content).encode(texts)
+        decoded = [text for some in slices(ids) for text in _decoder(content).decode(some)]
+        return as_records(ids=ids, decoded=pa.array(decoded, pa.string()))
+
+    both = sliced_udf(docs.sparkSession, round_trip, "ids array<int>, decoded string", SLICE_BYTES)
+    return with_fields(docs, both("text"))
+
+
 class _Encoder:
     def __init__(self, content: bytes) -> None:
         self._model = model = PieceModel(content)

@@ -11,7 +11,7 @@ from shiftledger.llm.near_duplicates import Likeness, group_near_duplicates
 from shiftledger.llm.packing import cut_into_pieces, pack_pieces
 from shiftledger.llm.passages import remove_repeated_passages
 from shiftledger.llm.personal_data import BASE_RECOGNIZERS, RECOGNIZERS, Recognizer, find_personal_data
-from shiftledger.llm.piece_codec import decode_pieces, encode_pieces
+from shiftledger.llm.piece_codec import round_trip_pieces
 from shiftledger.llm.quality import fit_quality_model, judge_quality
 from shiftledger.llm.sharding import shuffle_into_shards, write_shards
 from shiftledger.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS, PAGES, tokenizer_file
@@ -44,8 +44,7 @@ URL_RULES = (
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, the text that they decode to, and whether that is the text again."""
-    model = tokenizer_file(PIECE_MODEL)
-    coded = decode_pieces(encode_pieces(read(spark, data_dir, DOCUMENTS), model), model, output="decoded")
+    coded = round_trip_pieces(read(spark, data_dir, DOCUMENTS), tokenizer_file(PIECE_MODEL))
     same = F.col("decoded") == F.coalesce("text", F.lit(""))
     n_tokens = F.size("ids").cast("bigint")
     return coded.select("doc_id", "ids", n_tokens.alias("n_tokens"), "decoded", same.alias("round_trip"))

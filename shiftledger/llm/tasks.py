@@ -20,12 +20,14 @@ from pyspark.sql.types import DataType
 from shiftledger.scaling.scratch import scratch_folder
 from shiftledger.sources.files import locate
 
+MEGABYTE = 1 << 20
+
 _LIBRARY = __name__.partition(".")[0]
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
 def sliced_udf(
-    spark: SparkSession, function: Callable[..., pa.Array | list], returns: str, slice_bytes: int = 1 << 20
+    spark: SparkSession, function: Callable[..., pa.Array | list], returns: str, slice_bytes: int = MEGABYTE
 ) -> Callable[..., Column]:
     """A column function that gives `function` one Arrow array for each argument, and takes a value for each row.
 
@@ -38,7 +40,7 @@ def sliced_udf(
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for rows in _slices(batch, slice_bytes):
+            for rows in slices(batch, slice_bytes):
                 values = function(*rows.flatten())
                 yield values.cast(arrow_type) if isinstance(values, pa.Array) else pa.array(values, arrow_type)
 
@@ -47,6 +49,15 @@ def sliced_udf(
     return lambda *columns: udf(F.struct(*columns))
 
 
+def slices(rows: pa.Array, limit: int = MEGABYTE) -> Iterator[pa.Array]:
+    """The rows in order, in parts of at most `limit` bytes or a single row."""
+    if len(rows) > 1 and rows.nbytes > limit:
+        yield from slices(rows[: len(rows) // 2], limit)
+        yield from slices(rows[len(rows) // 2 :], limit)
+    elif len(rows):
+        yield rows
+
+
 def ship_library(spark: SparkSession) -> None:
     """Send the library's code to the executors, once for each application, so that they need no copy of it."""
     if spark.sparkContext in _supplied:
@@ -73,11 +84,3 @@ def _modules(folder: Traversable, prefix: str) -> Iterator[tuple[str, Traversabl
             yield from _modules(entry, f"{prefix}/{entry.name}")
         elif entry.name.endswith(".py"):
             yield f"{prefix}/{entry.name}", entry
-
-
-def _slices(rows: pa.Array, limit: int) -> Iterator[pa.Array]:
-    if len(rows) > 1 and rows.nbytes > limit:
-        yield from _slices(rows[: len(rows) // 2], limit)
-        yield from _slices(rows[len(rows) // 2 :], limit)
-    elif len(rows):
-        yield rows
