@@ -23,7 +23,7 @@ from shiftledger.llm.frames import store
 from shiftledger.llm.packing_plan import Placement, plan_packing
 from shiftledger.llm.pretokens import SLICE_BYTES
 from shiftledger.llm.tasks import sliced_udf
-from shiftledger.llm.words import as_lists, as_records, bounds_of, ranges
+from shiftledger.llm.words import as_binaries, as_lists, as_records, bounds_of, ranges
 
 MIN_LANES = 32
 PIECES_PER_LANE = 100_000
@@ -94,6 +94,5 @@ def _cut_into_pieces(definition: str, capacity: int, end_id: int, texts: pa.Arra
     piece = ranges(np.zeros_like(counts), counts)
     end = np.repeat(totals - (counts - 1) * capacity, counts) + piece * capacity
     length = np.minimum(end, capacity)
-    buffers = [None, pa.py_buffer(ids.itemsize * bounds_of(length)), pa.py_buffer(ids)]
-    packed = pa.Array.from_buffers(pa.large_binary(), len(piece), buffers)
+    packed = as_binaries(ids, bounds_of(length))
     return as_lists(as_records(piece=piece, start=end - length, length=length, ids=packed), bounds_of(counts))

@@ -1,6 +1,7 @@
 """Removing passages that repeat an earlier document, word for word or with small changes.
 
-1. Each text gives seeds: of every few consecutive word k-mers, the one with the lowest hash.
+1. Each text gives seeds: of every few consecutive word k-mers, the one with the lowest hash. Where a
+   text stutters, a seed's closely following occurrences are one seed that reaches to the `last` of them.
 2. Each shared seed is joined to its first occurrence alone, so a passage that a million documents
    share gives a million matches and not their pairs.
 3. The matches between a document and one source are chained, and the words along each chain are aligned.
@@ -25,12 +26,14 @@ from pyspark.sql import functions as F
 from shiftledger.llm.chaining import align_chain, chain_anchors
 from shiftledger.llm.frames import spare_name, store, texts_for, with_fields
 from shiftledger.llm.tasks import sliced_udf
-from shiftledger.llm.words import Words, as_lists, as_records, ranges, window_hashes
+from shiftledger.llm.words import Words, as_binaries, as_lists, as_records, ranges, text_bytes, window_hashes
 from shiftledger.scaling.joins import look_up
 
-_SEEDS = "array<struct<seed: bigint, position: int>>"
+_SEEDS = "array<struct<seed: bigint, position: int, last: int>>"
 _PASSAGES = "array<struct<start: int, end: int, source_id: bigint>>"
 _WINDOWS_AT_ONCE = 1 << 16
+# Alignments compare so much of each word's hash.
+_WORD = np.dtype("<u4")
 
 
 @dataclass(frozen=True)
@@ -81,12 +84,14 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     seeds = sliced_udf(docs.sparkSession, partial(_lowest_kmers, rules), _SEEDS)("text")
     matches = _with_first_occurrence(_unfolded(docs, seeds, "doc_id"))
     across = F.col("doc_id") != F.col("source_id")
-    aligned = _aligned(_chains(matches.where(across), rules), docs, rules)
-
-    loose = aligned.select("doc_id", "source_id", F.inline("loose")).unionByName(matches.where(~across))
-    windows = _with_first_occurrence(_windows_around(loose, docs, rules)).where(across)
-    start = F.col("position")
-    exact = windows.select("doc_id", start.alias("start"), (start + rules.min_words).alias("end"), "source_id")
+    hashed = _hashed_words(docs, matches)
+    aligned = _aligned(_chains(matches.where(across), rules), hashed, rules)
+
+    loose = aligned.select("doc_id", "source_id", F.inline("loose")).withColumn("last", F.col("position"))
+    unaligned = matches.where("last > position OR (doc_id = source_id AND position > source_position)")
+    windows = _with_first_occurrence(_windows_around(loose.unionByName(unaligned), hashed, rules)).where(across)
+    end = F.col("last") + rules.min_words
+    exact = windows.select("doc_id", F.col("position").alias("start"), end.alias("end"), "source_id")
     return aligned.select("doc_id", F.inline("passages"), "source_id").unionByName(exact)
 
 
@@ -96,13 +101,12 @@ def _unfolded(rows: DataFrame, records: Column, *kept: str) -> DataFrame:
 
 
 def _with_first_occurrence(seeds: DataFrame) -> DataFrame:
-    """`(doc_id, position, source_id, source_position)` for each later occurrence of a seed in several documents."""
+    """`(doc_id, position, last, source_id, source_position)` for each occurrence of a seed in several documents."""
     holders = seeds.groupBy("seed").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
     sources = holders.where("source_id < last_id").drop("last_id")
     shared = store(look_up(seeds, sources, ["seed"], "inner"))
     firsts = shared.where("doc_id = source_id").groupBy("seed").agg(F.min("position").alias("source_position"))
-    later = look_up(shared, firsts, ["seed"], "inner").where("doc_id > source_id OR position > source_position")
-    return store(later.drop("seed"))
+    return store(look_up(shared, firsts, ["seed"], "inner").drop("seed"))
 
 
 def _chains(matches: DataFrame, rules: PassageRules) -> DataFrame:
@@ -117,32 +121,37 @@ def _chains(matches: DataFrame, rules: PassageRules) -> DataFrame:
     return _unfolded(pairs, chain("anchors.position", "anchors.source_position"), "doc_id", "source_id")
 
 
-def _aligned(chains: DataFrame, docs: DataFrame, rules: PassageRules) -> DataFrame:
+def _hashed_words(docs: DataFrame, matches: DataFrame) -> DataFrame:
+    """`(doc_id, words)`: the hashes of all words of each document that has a match."""
+    matched = texts_for(docs, matches).join(matches.select("doc_id").distinct(), "doc_id")
+    words = sliced_udf(docs.sparkSession, _word_hashes, "binary")("text")
+    return store(matched.distinct().select("doc_id", words.alias("words")))
+
+
+def _aligned(chains: DataFrame, hashed: DataFrame, rules: PassageRules) -> DataFrame:
     """`(doc_id, source_id, passages, loose)`: what each chain aligns to, and its anchors outside of that."""
-    own, source = ["doc_id", "start", "end"], ["source_id", "source_start", "source_end"]
-    wanted = _with_texts(chains.select(*own).union(chains.select(*source)), F.struct("start", "end"), docs)
-    cut_out = sliced_udf(docs.sparkSession, _word_excerpts, "array<struct<start: int, end: int, words: binary>>")
-    excerpts = _unfolded(wanted, cut_out("text", "wanted"), "doc_id")
+
+    def with_excerpt(rows: DataFrame, owner: str, side: str) -> DataFrame:
+        start, end = (_WORD.itemsize * F.col(side + edge) for edge in ("start", "end"))
+        joined = hashed.toDF(owner, f"{side}words").join(rows, owner)
+        return joined.withColumn(f"{side}words", F.substring(f"{side}words", start + 1, end - start))
 
     # The source's words are joined last, so that the copies of a much-repeated passage are never shuffled.
-    with_words = chains.join(excerpts, own).join(excerpts.toDF(*source, "source_words"), source)
+    with_words = with_excerpt(with_excerpt(chains, "doc_id", ""), "source_id", "source_")
     returns = "passages array<struct<start: int, end: int>>, loose array<struct<position: int, source_position: int>>"
-    align = sliced_udf(docs.sparkSession, partial(_align_chains, rules), returns)
+    align = sliced_udf(chains.sparkSession, partial(_align_chains, rules), returns)
     outcome = align("positions", "source_positions", "start", "source_start", "words", "source_words")
     return store(with_fields(with_words, outcome).select("doc_id", "source_id", "passages", "loose"))
 
 
-def _windows_around(matches: DataFrame, docs: DataFrame, rules: PassageRules) -> DataFrame:
+def _windows_around(matches: DataFrame, hashed: DataFrame, rules: PassageRules) -> DataFrame:
     """Seeds of `min_words` words, for every window whose first seed could be either end of a match."""
-    ends = matches.select("doc_id", "position").union(matches.select("source_id", "source_position"))
-    windows = sliced_udf(docs.sparkSession, partial(_whole_windows, rules), _SEEDS)("text", "wanted")
-    return _unfolded(_with_texts(ends, F.col("position"), docs), windows, "doc_id")
-
-
-def _with_texts(requests: DataFrame, place: Column, docs: DataFrame) -> DataFrame:
-    """`(doc_id, text, wanted)`: each text once, with the distinct places in it that are asked for."""
-    wanted = requests.groupBy("doc_id").agg(F.collect_set(place).alias("wanted"))
-    return texts_for(docs, requests).join(wanted.hint("merge"), "doc_id").dropDuplicates(["doc_id", "text"])
+    source_ends = matches.select("source_id", "source_position", "source_position")
+    ends = matches.select("doc_id", "position", "last").union(source_ends)
+    # However many others match a document, it has no more distinct ends than twice its seeds.
+    wanted = ends.groupBy("doc_id").agg(F.collect_set(F.struct("position", "last")).alias("seeds"))
+    windows = sliced_udf(hashed.sparkSession, partial(_whole_windows, rules), _SEEDS)("words", "seeds")
+    return _unfolded(hashed.join(wanted.hint("merge"), "doc_id"), windows, "doc_id")
 
 
 def _lowest_kmers(rules: PassageRules, texts: pa.Array) -> pa.Array:
@@ -153,23 +162,32 @@ def _lowest_kmers(rules: PassageRules, texts: pa.Array) -> pa.Array:
     for first in range(0, len(windows), _WINDOWS_AT_ONCE):
         starts = windows[first : first + _WINDOWS_AT_ONCE]
         chosen[starts + sliding_window_view(kmers, rules.seed_window)[starts].argmin(axis=1)] = True
-    return _seed_lists(words, kmers, np.flatnonzero(chosen))
-
-
-def _whole_windows(rules: PassageRules, texts: pa.Array, positions: pa.Array) -> pa.Array:
-    words = Words.of(texts)
-    owner = np.repeat(np.arange(len(texts)), positions.value_lengths().to_numpy())
-    seeds = positions.flatten().to_numpy()
-    first = np.maximum(seeds - rules.seed_window + 1, 0)
-    last = np.minimum(seeds, words.counts[owner] - rules.min_words)
-    starts = np.unique(ranges(words.bounds[owner] + first, np.maximum(last - first + 1, 0)))
-    return _seed_lists(words, window_hashes(words.hashes(fold_case=True), rules.min_words), starts)
-
-
-def _seed_lists(words: Words, hashes: np.ndarray, starts: np.ndarray) -> pa.Array:
-    bounds = np.searchsorted(starts, words.bounds)
-    positions = starts - np.repeat(words.bounds[:-1], np.diff(bounds))
-    return as_lists(as_records(seed=hashes[starts].view(np.int64), position=positions), bounds)
+    return _seed_lists(kmers, chosen, words.bounds, rules)
+
+
+def _whole_windows(rules: PassageRules, words: pa.Array, seeds: pa.Array) -> pa.Array:
+    data, offsets = text_bytes(words)
+    hashes, bounds = data.view(_WORD), offsets // _WORD.itemsize
+    owner = np.repeat(np.arange(len(words)), seeds.value_lengths().to_numpy())
+    first, last = (field.to_numpy() for field in seeds.flatten().flatten())
+    first = np.maximum(first - rules.seed_window + 1, 0)
+    last = np.minimum(last, np.diff(bounds)[owner] - rules.min_words)
+    chosen = np.zeros(len(hashes), bool)
+    chosen[ranges(bounds[owner] + first, np.maximum(last - first + 1, 0))] = True
+    return _seed_lists(window_hashes(hashes, rules.min_words), chosen, bounds, rules)
+
+
+def _seed_lists(hashes: np.ndarray, chosen: np.ndarray, bounds: np.ndarray, rules: PassageRules) -> pa.Array:
+    """Each text's seeds at the chosen words. Occurrences less than a passage's length apart make one seed."""
+    starts = np.flatnonzero(chosen)
+    owner = np.searchsorted(bounds, starts, "right") - 1
+    starts = starts[np.lexsort((hashes[starts], owner))]
+    seeds, positions = hashes[starts].view(np.int64), starts - bounds[owner]
+    breaks = np.ones(len(starts) + 1, bool)
+    breaks[1:-1] = (np.diff(owner) != 0) | (np.diff(seeds) != 0) | (np.diff(positions) >= rules.min_words)
+    opens, closes = breaks[:-1], breaks[1:]
+    records = as_records(seed=seeds[opens], position=positions[opens], last=positions[closes])
+    return as_lists(records, np.searchsorted(owner[opens], np.arange(len(bounds))))
 
 
 def _chain_matches(rules: PassageRules, positions: pa.Array, source_positions: pa.Array) -> list[list[tuple]]:
@@ -184,20 +202,15 @@ def _chain_matches(rules: PassageRules, positions: pa.Array, source_positions: p
     ]
 
 
-def _word_excerpts(texts: pa.Array, wanted: pa.Array) -> list[list[dict]]:
-    """Each wanted range of words, as four bytes of each word's hash."""
+def _word_hashes(texts: pa.Array) -> pa.Array:
     words = Words.of(texts)
-    by_text = np.split(words.hashes(fold_case=True).astype("<u4"), words.bounds[1:-1])
-    return [
-        [{**place, "words": hashes[place["start"] : place["end"]].tobytes()} for place in places]
-        for hashes, places in zip(by_text, wanted.to_pylist(), strict=True)
-    ]
+    return as_binaries(words.hashes(fold_case=True).astype(_WORD), words.bounds)
 
 
 def _align_chains(rules: PassageRules, *columns: pa.Array) -> list[tuple]:
     outcomes = []
     for xs, ys, start, source_start, *excerpts in zip(*(column.to_pylist() for column in columns), strict=True):
-        words, source = (np.frombuffer(excerpt, "<u4").tolist() for excerpt in excerpts)
+        words, source = (np.frombuffer(excerpt, _WORD).tolist() for excerpt in excerpts)
         anchors = list(zip(xs, ys, strict=True))
         found = align_chain(words, source, [(x - start, y - source_start) for x, y in anchors], rules.min_identity)
         passages = [(start + a.start, start + a.end) for a in found if a.end - a.start >= rules.min_words]

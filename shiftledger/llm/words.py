@@ -128,6 +128,12 @@ def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def as_binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of the values between each bound and the next, as one Arrow binary value each."""
+    buffers = [None, pa.py_buffer(values.itemsize * bounds), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
 def as_records(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Equally long arrays as the fields of one Arrow struct array."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
