@@ -41,7 +41,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Null and empty texts and rows without an id stay as they are, and repeated rows are cut alike.
     """
     changed = F.col("removed_words") > 0
-    cleaned = store(_recounted(remove_repeated_passages(DOCUMENTS.conform(docs)), changed).drop("passages"))
+    cleaned = _recounted(remove_repeated_passages(DOCUMENTS.conform(docs)), changed)
     return DOCUMENTS.conform(cleaned.where(~changed | F.col("text").rlike(r"\S")))
 
 

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import copy_context
+from functools import wraps
+from typing import Any
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.scaling import joins
-from shiftledger.scaling.scratch import materialize
+from shiftledger.scaling.scratch import materialize, scratch_scope
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -15,14 +20,28 @@ def store(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared scratch folder, and let Spark drop the shuffle files that led to them.
 
     Left alone, those files stay until a garbage collection, and the shuffles of a whole job add up on disk.
+    A session that has its own setting for this keeps it.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
+    if settings.get(_SHUFFLE_CLEANUP, None) is not None:
+        return materialize(rows)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
         return materialize(rows)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        settings.unset(_SHUFFLE_CLEANUP)
+
+
+def stores_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator store its result, and then remove the scratch tables that it wrote on the way there."""
+
+    @wraps(operator)
+    def run(docs: DataFrame, *args: Any, **kwargs: Any) -> DataFrame:
+        callers_scope = copy_context()
+        with scratch_scope(docs.sparkSession):
+            return callers_scope.run(store, operator(docs, *args, **kwargs))
+
+    return run
 
 
 def texts_for(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -46,5 +65,6 @@ def spare_name(rows: DataFrame, stem: str) -> str:
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add each field of a struct as a column, in place of any column of that name."""
     name = spare_name(rows, "record")
-    widened = rows.withColumn(name, record)
+    # Behind a generator the record is computed once, and not again in every filter on its fields.
+    widened = rows.withColumn(name, F.explode(F.array(record)))
     return widened.withColumns({field: F.col(name)[field] for field in widened.schema[name].dataType.names}).drop(name)

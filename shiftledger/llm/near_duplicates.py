@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftledger.llm.frames import store, texts_for, with_fields
+from shiftledger.llm.frames import store, stores_result, texts_for, with_fields
 from shiftledger.llm.superminhash import band_keys, shingle_sets, signatures, widest_band
 from shiftledger.llm.tasks import sliced_udf
 from shiftledger.llm.union_find import group_links, with_component
@@ -53,6 +53,7 @@ class Likeness:
         return 100 * shared >= self.percent * (first_size + second_size - shared)
 
 
+@stores_result
 def group_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """One row for each given one: `(doc_id, n_shingles, component_id, kept)`.
 
@@ -85,7 +86,7 @@ def group_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> D
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """The document with the lowest id in each group, with all its columns. If its row is repeated, one stays."""
-    groups = store(group_near_duplicates(docs, likeness))
+    groups = group_near_duplicates(docs, likeness)
     verdicts = groups.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("copies"))
     left = docs.join(counted(verdicts.where(~F.col("kept")).select("doc_id")), "doc_id", "left_anti")
     return left if verdicts.where("kept AND copies > 1").isEmpty() else left.dropDuplicates(["doc_id", "text"])

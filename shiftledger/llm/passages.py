@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.llm.chaining import align_chain, chain_anchors
-from shiftledger.llm.frames import spare_name, store, texts_for, with_fields
+from shiftledger.llm.frames import spare_name, store, stores_result, texts_for, with_fields
 from shiftledger.llm.tasks import sliced_udf
 from shiftledger.llm.words import Words, as_binaries, as_lists, as_records, ranges, text_bytes, window_hashes
 from shiftledger.scaling.joins import look_up
@@ -78,6 +78,7 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     return with_fields(marked, cut("text", F.col(name)["ranges"])).drop(name)
 
 
+@stores_result
 def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """`(doc_id, start, end, source_id)`: ranges of words that repeat a document with a lower id. They may overlap."""
     docs = docs.select("doc_id", "text").dropna()

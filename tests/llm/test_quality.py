@@ -42,7 +42,7 @@ def test_neighbouring_texts_never_run_into_each_other():
     assert list(zip(*(counted[name].tolist() for name in COUNTS[:5]))) == list(map(_counted_by_hand, texts))
 
 
-def test_held_out_junk_goes_and_held_out_prose_stays(spark, data_dir):
+def test_held_out_junk_goes_and_held_out_prose_stays(spark, data_dir, capsys):
     docs, labels = read(spark, data_dir, DOCUMENTS), read(spark, data_dir, LABELS)
     model = fit_quality_model(docs, labels.where("doc_id % 2 = 0"))
     held_out = judge_quality(docs, model).where("NOT base_failed").join(labels.where("doc_id % 2 = 1"), "doc_id")
@@ -50,6 +50,10 @@ def test_held_out_junk_goes_and_held_out_prose_stays(spark, data_dir):
     assert outcomes[1, False] <= 0.02 * outcomes[1, True] and outcomes[0, True] < 0.1 * outcomes[0, False]
     assert fit_quality_model(docs.repartition(5), labels.where("doc_id % 2 = 0")).threshold == model.threshold
 
+    judge_quality(docs, model).where("kept").explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("ArrowEvalPython"), plan.count("Exchange")) == (1, 0)
+
 
 @pytest.mark.parametrize("quality", [0, 1, None])
 def test_labels_of_one_kind_leave_the_verdict_to_the_base_rules(spark, quality):
