@@ -25,8 +25,9 @@ from shiftledger.llm.pretokens import SLICE_BYTES
 from shiftledger.llm.tasks import sliced_udf
 from shiftledger.llm.words import as_binaries, as_lists, as_records, bounds_of, ranges
 
-MIN_LANES = 32
-PIECES_PER_LANE = 100_000
+# The pieces of one length are ranked in lanes that hold at most so many tokens, and this share of all.
+LANE_TOKENS = 1 << 23
+LANE_SHARE = 1 / 4096
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
@@ -53,7 +54,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     placements = np.array(plan_packing(counts, capacity), np.int64).reshape(-1, len(Placement._fields))
     plan = pieces.sparkSession.createDataFrame(pa.table(list(placements.T), Placement._fields))
 
-    ranked = _ranked_by_length(pieces, max(MIN_LANES, max(counts.values(), default=0) // PIECES_PER_LANE))
+    ranked = _ranked_by_length(pieces, counts)
     placed = ranked.join(F.broadcast(plan), "length").where("rank >= first_rank AND rank < end_rank")
     nth, per_sequence = F.col("rank") - F.col("first_rank"), F.col("per_sequence")
     row = F.col("row").withField("sequence_id", F.col("first_sequence") + quotient(nth, per_sequence))
@@ -74,10 +75,15 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _ranked_by_length(pieces: DataFrame, lanes: int) -> DataFrame:
+def _ranked_by_length(pieces: DataFrame, counts: dict[int, int]) -> DataFrame:
     """`(row, length, rank)`, with ranks from 0 in each length. Lanes keep a common length out of a single task."""
-    lane = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(lanes))
-    rows = pieces.select(F.struct("*").alias("row"), "length", lane.alias("lane"))
+    lengths, sizes = np.array(list(counts.items()), np.int64).reshape(-1, 2).T
+    tokens = lengths * sizes
+    lanes = np.ceil(tokens / min(LANE_TOKENS, LANE_SHARE * tokens.sum())).astype(np.int64)
+    lanes_by_length = pieces.sparkSession.createDataFrame(pa.table({"length": lengths, "lanes": lanes}))
+    rows = pieces.select(F.struct("*").alias("row"), "length", F.xxhash64("doc_id", "piece").alias("lane"))
+    rows = rows.join(F.broadcast(lanes_by_length), "length").withColumn("lane", F.pmod("lane", "lanes"))
+
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
     lane_starts = rows.groupBy("length", "lane").count().select("length", "lane", earlier.alias("earlier"))
     in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("row.doc_id", "row.piece")) - 1
