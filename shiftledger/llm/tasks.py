@@ -43,6 +43,9 @@ def sliced_udf(
             for rows in slices(batch, slice_bytes):
                 values = function(*rows.flatten())
                 yield values.cast(arrow_type) if isinstance(values, pa.Array) else pa.array(values, arrow_type)
+            # Workers outlive their tasks, and their allocators would keep the peak of every earlier one.
+            pa.default_memory_pool().release_unused()
+            pa.system_memory_pool().release_unused()
 
     run.__name__ = getattr(function, "func", function).__name__.lstrip("_")
     udf = F.arrow_udf(run, result_type)
