@@ -81,8 +81,7 @@ class _Encoder:
         self._segmenter = Segmenter(
             model.ids,
             scores,
-            # Merge priorities are whole numbers, which log-probabilities never all are.
-            byte_pair=all(score.is_integer() for score in scores.values()),
+            byte_pair=not model.is_unigram,
             byte_ids=[piece_id for piece_id in range(len(library)) if library.is_byte(piece_id)],
             unknown_id=library.unk_id(),
         )

@@ -32,6 +32,15 @@ class PieceModel:
         if any(" " in piece.lstrip(" ") for piece in self.ids):
             raise ValueError("the model has pieces that span words")
 
+    @property
+    def is_unigram(self) -> bool:
+        """Whether the scores are log-probabilities. The library ranks rival encodings only for such a model."""
+        try:
+            self.library.nbest_encode("a", nbest_size=2)
+        except RuntimeError:
+            return False
+        return True
+
     def pretokens(self, texts: pa.Array) -> Pretokens:
         """The texts as the model normalizes them, which may put a space in front, cut into pre-tokens."""
         normalized = [self.library.normalize(text or "").replace(SPACE_MARK, " ") for text in texts.to_pylist()]

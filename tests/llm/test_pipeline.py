@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -11,7 +12,7 @@ from shiftledger.llm.frames import store
 from shiftledger.llm.tables import DOCUMENTS, tokenizer_file
 from shiftledger.queries.context import read
 from tests.llm.support import ODD_TEXTS, edited, prose, runs_python, with_clashes, write_corpus
-from tests.support import rows
+from tests.support import frame, rows
 
 
 def test_every_stage_takes_effect(spark, tmp_path):
@@ -49,5 +50,20 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert [(n, tokenizer.decode(np.frombuffer(ids, "<u4")[:-1].tolist())) for n, ids in packed] == expected
 
 
+@pytest.mark.parametrize(
+    ("name", "rows_left"), [("quality_rules", 3), ("near_dedup", 5), ("substring_dedup", 6), ("pii", 6)]
+)
+def test_each_stage_takes_nulls_and_repeated_rows(spark, empty_corpus, name, rows_left):
+    text = " ".join(prose(random.Random(2), 30_000))
+    given = frame(spark, DOCUMENTS, [(1, text), (1, text), (None, text), (2, None), (3, ""), (None, None)])
+    left = rows(dict(corpus_pipeline.STAGES)[name](spark, given, empty_corpus))
+    assert len(left) == rows_left and set(left) <= set(rows(given))
+
+
+def test_packing_gives_a_row_without_text_or_id_its_end_mark(spark, empty_corpus):
+    packed = corpus_pipeline.pack_sequences(spark, frame(spark, DOCUMENTS, [(None,), (None,), (1, "")]), empty_corpus)
+    assert rows(packed, "sequence_id", "offset", "ids") == [(0, offset, b"\x02\0\0\0") for offset in range(3)]
+
+
 def test_a_corpus_of_which_nothing_is_kept_gives_no_sequences(spark, odd_corpus):
     assert corpus_pipeline.run(spark, odd_corpus).isEmpty()

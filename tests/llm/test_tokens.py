@@ -1,6 +1,7 @@
 """Encoding, decoding and counting agree with the SentencePiece library."""
 
 import random
+import struct
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from shiftledger.llm import queries, viterbi
 from shiftledger.llm.piece_codec import decode_pieces, encode_pieces
 from shiftledger.llm.tables import tokenizer_file
 from shiftledger.llm.token_counts import count_tokens, whole_tokens
-from tests.llm.support import documents, stored_texts, with_clashes
+from tests.llm.support import documents, stored_texts, with_clashes, words_of
 from tests.support import frame, rows
 
 
@@ -98,6 +99,18 @@ def test_the_shortcut_takes_only_strings_that_encode_as_one_token(model, library
     assert {" the", "ing", "  "} <= proven and not proven & {" qzqzqz", "<s>", "<0x41>"}
 
 
+def test_a_unigram_model_is_split_as_in_the_library(spark, data_dir, model, library, tmp_path):
+    # A made-up model: the same pieces, with `trainer_spec {model_type: UNIGRAM}` appended. Spaces get a
+    # milder score, as the library sums in single precision and would lose all other scores beside -1e9.
+    content = Path(model).read_bytes().replace(struct.pack("<f", -1e9), struct.pack("<f", -1e4))
+    file = tmp_path / "unigram.model"
+    file.write_bytes(content + b"\x12\x02\x18\x01")
+    words = sorted({word for text in stored_texts(data_dir).values() for word in words_of(text)})[::10] + ["a𝔘b"]
+    expected = SentencePieceProcessor(model_file=str(file)).encode(words)
+    coded = rows(encode_pieces(documents(spark, words), str(file)), "doc_id", "ids")
+    assert [ids for _, ids in coded] == expected != library.encode(words)
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_a_unigram_split_is_the_best_of_all(seed):
     rng = random.Random(seed)
