@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.functions.clock import at_time, date_of, to_utc
-from shiftledger.operators.ledger import new_rows
+from shiftledger.operators.ledger import LEDGER_KEY
 from shiftledger.policy import DEFAULT_POLICY, HOLIDAY_FACILITY, HOLIDAY_REMARK, Policy
+from shiftledger.scaling.joins import not_matching
 
 
 def holiday_attendance(
@@ -68,7 +69,7 @@ def holiday_start(policy: Policy = DEFAULT_POLICY) -> Column:
 def unposted_holidays(ledger: DataFrame, credits: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The holiday credits that the ledger lacks. Only rows of a credit's length can conflict with one."""
     same_length = F.col("check_out") == F.col("check_in") + F.lit(timedelta(hours=policy.day_hours))
-    return new_rows(ledger.where(same_length), credits)
+    return not_matching(credits, ledger.where(same_length), LEDGER_KEY)
 
 
 def posted_holiday_dates(ledger: DataFrame) -> list[date]:

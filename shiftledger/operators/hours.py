@@ -22,9 +22,10 @@ from shiftledger.scaling.joins import look_up, matching, not_matching
 from shiftledger.scaling.ordered import (
     Measure,
     Scan,
-    by_group_size,
+    Splitter,
     following,
     group_max,
+    group_splitter,
     max_before,
     ordered_scan,
     position,
@@ -112,25 +113,46 @@ def apply_ledger_updates(ledger: DataFrame, hour_writes: DataFrame, invalid_days
     ).select(*ledger.columns)
 
 
+def crowded_days(ledger: DataFrame) -> Splitter:
+    """Find the employee-days with too many events for one task. A job can do so early, and pass them on as `split`."""
+    return group_splitter(ledger_events(ledger), EMPLOYEE_DAY)
+
+
 def fill_pending_hours(ledger: DataFrame) -> DataFrame:
     """Compute hours from the events of the rows that lack them. Dates do not affect each other."""
-    return _fill_from(ledger, _pending_events(ledger).where(~F.col("is_in")))
+    return fill_hours_up_to(ledger, _pending_events(ledger).where(~F.col("is_in")), crowded_days(ledger))
 
 
 def fill_pending_hours_day_by_day(ledger: DataFrame) -> DataFrame:
     """`fill_pending_hours` in date order: a row filled on its first date gives no OUT on a later one."""
-    events = materialize(_pending_events(ledger)).withColumn("later_out", F.col("work_date") > date_of("check_in"))
-    later_outs = not_matching(events.where("later_out"), _filled_before_their_out(events), _START)
-    return _fill_from(ledger, events.where("NOT is_in AND NOT later_out").unionByName(later_outs).drop("later_out"))
+    split = crowded_days(ledger)
+    return fill_hours_up_to(ledger, outs_in_date_order(ledger, split), split)
 
 
-def recompute_range_hours(ledger: DataFrame, start: date, end: date) -> DataFrame:
+def recompute_range_hours(ledger: DataFrame, start: date, end: date, split: Splitter | None = None) -> DataFrame:
     """Compute the hours of all rows from `start` to `end` afresh, voiding them at repeated directions."""
     events = events_in_range(ledger, start, end).withColumn("counts", F.lit(True))
-    updated = by_group_size(events, EMPLOYEE_DAY, partial(_update_in_passing, _closes_pair() | _repeats_direction()))
+    split = split or group_splitter(events, EMPLOYEE_DAY)
+    updated = split(events, partial(_update_in_passing, _closes_pair() | _repeats_direction()))
     return updated.select(*ledger.columns).unionByName(ledger.where(~in_date_range("check_in", start, end)))
 
 
+def outs_in_date_order(ledger: DataFrame, split: Splitter) -> DataFrame:
+    """The pending rows' OUT events, but for those of rows that have got their hours on an earlier date."""
+    events = materialize(_pending_events(ledger)).withColumn("later_out", F.col("work_date") > date_of("check_in"))
+    later_outs = not_matching(events.where("later_out"), _filled_before_their_out(events, split), _START)
+    return events.where("NOT is_in AND NOT later_out").unionByName(later_outs).drop("later_out")
+
+
+def fill_hours_up_to(ledger: DataFrame, outs: DataFrame, split: Splitter) -> DataFrame:
+    """Write the hours from the pending rows' INs to the given OUT events, on a single shuffle of the ledger."""
+    ins = ledger.withColumns(
+        {"log_time": F.col("check_in"), "is_in": F.lit(True), "work_date": date_of("check_in"), "counts": is_pending()}
+    )
+    events = ins.unionByName(outs.withColumn("counts", F.lit(True)), allowMissingColumns=True)
+    return split(events, partial(_update_in_passing, _closes_pair())).select(*ledger.columns)
+
+
 def _event_order() -> list[Column | str]:
     """At equal times the older row goes first, so rows that touch or have no length stay valid."""
     return ["log_time", "check_in", is_open(), "check_out", ~F.col("is_in")]
@@ -182,16 +204,7 @@ def _update_in_passing(writes: Column, events: DataFrame, scan: Scan) -> DataFra
     return days.where("is_in").withColumns({"worked_hours": hours, "remarks": remarks})
 
 
-def _fill_from(ledger: DataFrame, outs: DataFrame) -> DataFrame:
-    """Write the hours from the pending rows' INs to the given OUT events, on a single shuffle of the ledger."""
-    ins = ledger.withColumns(
-        {"log_time": F.col("check_in"), "is_in": F.lit(True), "work_date": date_of("check_in"), "counts": is_pending()}
-    )
-    events = ins.unionByName(outs.withColumn("counts", F.lit(True)), allowMissingColumns=True)
-    return by_group_size(events, EMPLOYEE_DAY, partial(_update_in_passing, _closes_pair())).select(*ledger.columns)
-
-
-def _filled_before_their_out(events: DataFrame) -> DataFrame:
+def _filled_before_their_out(events: DataFrame, split: Splitter) -> DataFrame:
     """The check-ins of rows that end on a later date, yet get hours on their first from another's OUT.
 
     A check-in gets hours if any OUT between it and the day's next IN takes place, and an OUT from an
@@ -200,7 +213,7 @@ def _filled_before_their_out(events: DataFrame) -> DataFrame:
     """
     overnight = events.where("later_out").withColumnRenamed("check_in", "closes")
     latest_in = max_before(F.when(F.col("is_in"), F.col("log_time")))
-    scanned = ordered_scan(events, EMPLOYEE_DAY, _event_order(), closes=latest_in)
+    scanned = split(events, lambda part, scan: scan(part, EMPLOYEE_DAY, _event_order(), closes=latest_in))
     closing = matching(scanned.where(~F.col("is_in")), overnight, ["employee_id", "closes"])
     # `check_in` names the row that must stay unfilled for the OUT to take place; null if it always does.
     depends_on = F.when(F.col("later_out"), F.col("check_in")).alias("check_in")

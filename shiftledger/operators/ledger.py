@@ -44,7 +44,9 @@ def in_date_range(moment: str, start: date, end: date) -> Column:
 
 def on_dates(moment: str, dates: list[date]) -> Column:
     """Whether a time falls on one of the dates."""
-    return date_of(moment).isin(dates)
+    # Written as SQL, the list takes one call into the JVM and not several for each date.
+    listed = ", ".join(f"DATE '{day}'" for day in dates)
+    return F.expr(f"CAST({moment} AS DATE) IN ({listed})" if dates else "false")
 
 
 def required_id() -> Column:

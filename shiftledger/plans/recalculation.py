@@ -45,6 +45,9 @@ LEAVE_POSTING = Table(
     "worked_hours double, remarks string, description string, facility string",
 )
 
+# Takes the rows of some months and those months' labels, and gives the rows with their hours.
+Compute = Callable[[DataFrame, list[str]], DataFrame]
+
 
 @job
 def post_holidays(tables: Transaction, as_of: date, account_pattern: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -81,8 +84,8 @@ def fill_pending_hours(tables: Transaction, day_by_day: bool = False) -> None:
 def recompute_range_hours(tables: Transaction, start: date | None, end: date | None) -> None:
     """Compute the hours of every row in an inclusive date range afresh, rewriting only its months."""
     _require_range(start, end)
-    months, strays = _locate_range(tables, start, end, F.lit(False))
-    tables.replace(LEDGER, _range_hours(tables.read(LEDGER, months), months, strays, start, end), months)
+    months, compute = _locate_range(tables, start, end, F.lit(False))
+    tables.replace(LEDGER, compute(tables.read(LEDGER, months), months), months)
 
 
 @job
@@ -90,12 +93,16 @@ def recalculate_pending(
     tables: Transaction, as_of: date, account_pattern: str, policy: Policy = DEFAULT_POLICY
 ) -> None:
     """Rebuild the year's holiday and leave rows, then fill missing hours and flag invalid days."""
-    credits, months = side_by_side(
-        tables.spark,
-        lambda: fresh_credits(tables, as_of, account_pattern, policy),
-        lambda: months_to_rewrite(tables, tables.read(LEDGER).where(is_pending() | ~is_blank("remarks"))),
-    )
-    _store_recalculation(tables, credits, months, lambda ledger, _: hours.fill_pending_hours_day_by_day(ledger))
+
+    # Credits are never pending, so all of this can be worked out while they are built.
+    def locate() -> tuple[list[str], Compute]:
+        months = months_to_rewrite(tables, tables.read(LEDGER).where(is_pending() | ~is_blank("remarks")))
+        kept = purge_remarked_rows(tables.read(LEDGER, months)).kept
+        split = hours.crowded_days(kept)
+        outs = hours.outs_in_date_order(kept, split)
+        return months, lambda ledger, _: hours.fill_hours_up_to(ledger, outs, split)
+
+    _recalculate(tables, lambda: fresh_credits(tables, as_of, account_pattern, policy), locate)
 
 
 @job
@@ -109,12 +116,11 @@ def recalculate_range(
 ) -> None:
     """Rebuild the year's holiday and leave rows, then recompute every row in an inclusive date range."""
     _require_range(start, end)
-    credits, (months, strays) = side_by_side(
-        tables.spark,
+    _recalculate(
+        tables,
         lambda: fresh_credits(tables, as_of, account_pattern, policy),
         lambda: _locate_range(tables, start, end, ~is_blank("remarks")),
     )
-    _store_recalculation(tables, credits, months, lambda ledger, read: _range_hours(ledger, read, strays, start, end))
 
 
 def holiday_credits(
@@ -150,8 +156,8 @@ def _leave_months(tables: Snapshot, as_of: date) -> DataFrame:
     return tables.read_pruned(LEDGER, lambda month: month >= str(date(as_of.year - 1, 12, 1)))
 
 
-def _locate_range(tables: Transaction, start: date, end: date, also_changes: Column) -> tuple[list[str], DataFrame]:
-    """In one pass: the months whose rows change, and the keys of the rows from outside that end in the range."""
+def _locate_range(tables: Transaction, start: date, end: date, also_changes: Column) -> tuple[list[str], Compute]:
+    """In one pass, find the months whose rows change, and the stray rows of other months that end in the range."""
     starts_inside = in_date_range("check_in", start, end)
     marked = tables.read(LEDGER).select(
         "id",
@@ -160,21 +166,23 @@ def _locate_range(tables: Transaction, start: date, end: date, also_changes: Col
         (~starts_inside & in_date_range("check_out", start, end)).alias("strays"),
     )
     concerned = materialize(marked.where("changes OR strays"))
-    return months_to_rewrite(tables, concerned.where("changes")), LEDGER.conform(concerned.where("strays"))
+    split = hours.crowded_days(concerned)
 
+    def compute(ledger: DataFrame, months: list[str]) -> DataFrame:
+        strays = LEDGER.conform(concerned.where("strays").where(~LEDGER.in_partitions(months)))
+        return hours.recompute_range_hours(ledger.unionByName(strays), start, end, split)
 
-def _range_hours(ledger: DataFrame, months: list[str], strays: DataFrame, start: date, end: date) -> DataFrame:
-    """Recompute the range in some months of the ledger. The strays of other months only give their OUT."""
-    return hours.recompute_range_hours(ledger.unionByName(strays.where(~LEDGER.in_partitions(months))), start, end)
+    return months_to_rewrite(tables, concerned.where("changes")), compute
 
 
-def _store_recalculation(
-    tables: Transaction, credits: DataFrame, months: list[str], compute: Callable[[DataFrame, list[str]], DataFrame]
+def _recalculate(
+    tables: Transaction, build_credits: Callable[[], DataFrame], locate: Callable[[], tuple[list[str], Compute]]
 ) -> None:
-    """Exchange the remarked rows for the credits and `compute` hours, in these months and those of the credits.
+    """Exchange the remarked rows for fresh credits and compute hours, in the located months and those of the credits.
 
     Flagged sessions and earlier years' credits are removed and never rebuilt; they go to quarantine.
     """
+    credits, (months, compute) = side_by_side(tables.spark, build_credits, locate)
     months = sorted({*months, *LEDGER.partitions_of(credits)})
     kept, removed = purge_remarked_rows(tables.read(LEDGER, months))
     same_credit = [*LEDGER_KEY, "facility"]

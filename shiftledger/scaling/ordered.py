@@ -37,6 +37,9 @@ _BITS_PER_LEVEL = 6
 Order = Sequence[Column | str]
 # A function with the signature of `ordered_scan`.
 Scan = Callable[..., DataFrame]
+Work = Callable[[DataFrame, Scan], DataFrame]
+# `by_group_size` for groups that were sampled beforehand.
+Splitter = Callable[[DataFrame, Work], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -116,17 +119,26 @@ def ordered_scan(rows: DataFrame, keys: Sequence[str], order: Order, **measures:
     return by_group_size(rows, keys, lambda part, scan: scan(part, keys, order, **measures))
 
 
-def by_group_size(rows: DataFrame, keys: Sequence[str], work: Callable[[DataFrame, Scan], DataFrame]) -> DataFrame:
+def by_group_size(rows: DataFrame, keys: Sequence[str], work: Work) -> DataFrame:
     """Run `work(part, scan)` on the ordinary and on the oversized groups, and unite the results.
 
     For a chain of scans over the same keys: these are sampled once, and the ordinary groups pass
     through the whole chain on a single shuffle.
     """
-    oversized = _oversized_groups(rows, keys)
-    if oversized is None:
-        return work(rows, whole_scan)
-    ordinary = work(look_up(rows, oversized, keys, "left_anti"), whole_scan)
-    return ordinary.unionByName(work(look_up(rows, oversized, keys, "left_semi"), _sliced_scan_with_ties))
+    return group_splitter(rows, keys)(rows, work)
+
+
+def group_splitter(typical_rows: DataFrame, keys: Sequence[str]) -> Splitter:
+    """Find the oversized groups once, for use on any rows whose groups have about the same sizes."""
+    oversized = _oversized_groups(typical_rows, keys)
+
+    def split(rows: DataFrame, work: Work) -> DataFrame:
+        if oversized is None:
+            return work(rows, whole_scan)
+        ordinary = work(look_up(rows, oversized, keys, "left_anti"), whole_scan)
+        return ordinary.unionByName(work(look_up(rows, oversized, keys, "left_semi"), _sliced_scan_with_ties))
+
+    return split
 
 
 def whole_scan(rows: DataFrame, keys: Sequence[str], order: Order, **measures: Measure) -> DataFrame:

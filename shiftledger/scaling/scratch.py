@@ -15,7 +15,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftledger.sources.files import locate
+from shiftledger.sources.files import UNMARKED, locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -64,5 +64,5 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """Compute the rows once, as a scratch Parquet table, and return that table, by default in their session."""
     spark = spark or rows.sparkSession
     folder = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(folder)
+    rows.write.options(**UNMARKED).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -100,6 +100,7 @@ PUNCHES = Table(
     "data_source string, facility string, errors_desc string",
     partition=_BY_SOURCE,
     subpartition="coalesce(CAST(CAST(log_date_time AS DATE) AS STRING), 'undated')",
+    gather=True,
 )
 # The same table as the loaders keep it: an uploaded punch also names the line it came from.
 STAGING = replace(PUNCHES, ddl=f"{PUNCHES.ddl}, file_name string, line_no bigint")
