@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from contextvars import copy_context
 from functools import wraps
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shiftledger.llm.arrays import quotient
 from shiftledger.scaling import joins
 from shiftledger.scaling.scratch import materialize, scratch_scope
 
@@ -54,6 +56,20 @@ def texts_for(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return texts.join(F.broadcast(ids), "doc_id", "left_semi") if ids.count() <= joins.MAX_BROADCAST_ROWS else texts
 
 
+def part_starts(rows: DataFrame, part: str, parts: int, *keys: str) -> DataFrame:
+    """`(*keys, part, start)`: how many rows with the same keys lie in the lower of `parts` numbered parts.
+
+    The counts are summed within blocks of parts and then over the blocks, so that no window sees more
+    rows than the square root of `parts`.
+    """
+    sizes = rows.groupBy(*keys, part).count().withColumn("block", quotient(F.col(part), math.isqrt(parts) + 1))
+    blocks = sizes.groupBy(*keys, "block").agg(F.sum("count").alias("rows"))
+    before_block = F.sum("rows").over(Window.partitionBy(*keys).orderBy("block")) - F.col("rows")
+    in_block = F.sum("count").over(Window.partitionBy(*keys, "block").orderBy(part)) - F.col("count")
+    with_blocks = sizes.join(blocks.select(*keys, "block", before_block.alias("before")), [*keys, "block"])
+    return with_blocks.select(*keys, part, (F.col("before") + in_block).alias("start"))
+
+
 def spare_name(rows: DataFrame, stem: str) -> str:
     """A column name that the rows do not use."""
     taken = {name.lower() for name in rows.columns}

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.llm.arrays import quotient
 from shiftledger.llm.byte_pairs import load_encoder
-from shiftledger.llm.frames import store
+from shiftledger.llm.frames import part_starts, store
 from shiftledger.llm.packing_plan import Placement, plan_packing
 from shiftledger.llm.pretokens import SLICE_BYTES
 from shiftledger.llm.tasks import sliced_udf
@@ -84,11 +84,10 @@ def _ranked_by_length(pieces: DataFrame, counts: dict[int, int]) -> DataFrame:
     rows = pieces.select(F.struct("*").alias("row"), "length", F.xxhash64("doc_id", "piece").alias("lane"))
     rows = rows.join(F.broadcast(lanes_by_length), "length").withColumn("lane", F.pmod("lane", "lanes"))
 
-    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
-    lane_starts = rows.groupBy("length", "lane").count().select("length", "lane", earlier.alias("earlier"))
+    lane_starts = part_starts(rows, "lane", lanes.max(initial=0), "length")
     in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("row.doc_id", "row.piece")) - 1
     with_starts = rows.join(lane_starts.hint("shuffle_hash"), ["length", "lane"])
-    return with_starts.select("row", "length", (F.col("earlier") + in_lane).alias("rank"))
+    return with_starts.select("row", "length", (F.col("start") + in_lane).alias("rank"))
 
 
 def _cut_into_pieces(definition: str, capacity: int, end_id: int, texts: pa.Array) -> pa.Array:
