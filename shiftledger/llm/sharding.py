@@ -11,15 +11,15 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.llm.arrays import doubling, let, quotient
+from shiftledger.llm.frames import part_starts
 
 # What a row is taken to occupy in a loaded bucket, besides its text.
 ROW_BYTES = 256
-BUCKETS_PER_TASK = 16
-BUCKETS_PER_BLOCK = 4096
+BUCKETS_PER_TASK = 4
 
 
 def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_bytes: int = 4 << 20) -> DataFrame:
@@ -41,7 +41,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
     # A task takes neighbouring buckets, so that its rows make one or two files. Each bucket's start travels with it.
     cores = docs.sparkSession.sparkContext.defaultParallelism
     tasks = max(math.ceil(buckets / BUCKETS_PER_TASK), min(buckets, 2 * cores))
-    parcels = scattered.unionByName(_bucket_starts(scattered), allowMissingColumns=True)
+    parcels = scattered.unionByName(part_starts(scattered, "bucket", buckets), allowMissingColumns=True)
     dealt = parcels.withColumn("task", quotient(F.col("bucket") * tasks, buckets).cast("int"))
     by_bucket = dealt.repartitionById(tasks, "task").groupBy("task", "bucket")
     loaded = by_bucket.agg(F.collect_list("row").alias("rows"), F.max("start").alias("start"))
@@ -104,13 +104,3 @@ def _in_id_order(rows: Column) -> Column:
     """A bucket's rows in an order that does not depend on how they arrived."""
     keys = F.transform(rows, lambda row, i: F.struct(row["doc_id"], F.xxhash64(row["text"]), i.alias("index")))
     return F.transform(F.sort_array(keys), lambda key: rows[key["index"]])
-
-
-def _bucket_starts(scattered: DataFrame) -> DataFrame:
-    """`(bucket, start)`: how many rows the earlier buckets hold, summed within blocks and then over the blocks."""
-    sizes = scattered.groupBy("bucket").count().withColumn("block", quotient(F.col("bucket"), BUCKETS_PER_BLOCK))
-    blocks = sizes.groupBy("block").agg(F.sum("count").alias("rows"))
-    before_block = F.sum("rows").over(Window.orderBy("block")) - F.col("rows")
-    in_block = F.sum("count").over(Window.partitionBy("block").orderBy("bucket")) - F.col("count")
-    with_blocks = sizes.join(blocks.select("block", before_block.alias("before")), "block")
-    return with_blocks.select("bucket", (F.col("before") + in_block).alias("start"))

@@ -41,8 +41,7 @@ def test_tracing_the_items_equals_swapping_them(spark):
         assert [items[place] for place in places] == sorted(items)
 
 
-def test_the_order_is_mixed_and_depends_on_the_seed_alone(spark, monkeypatch):
-    monkeypatch.setattr(sharding, "BUCKETS_PER_BLOCK", 4)
+def test_the_order_is_mixed_and_depends_on_the_seed_alone(spark):
     docs = documents(spark, ["a copy"] * 3000)
 
     def order(given, seed):
