@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 from contextvars import Context
 from importlib import resources
 from importlib.resources.abc import Traversable
+from threading import Lock
 from weakref import WeakSet
 
 import pyarrow as pa
@@ -24,6 +25,7 @@ MEGABYTE = 1 << 20
 
 _LIBRARY = __name__.partition(".")[0]
 _supplied: WeakSet[SparkContext] = WeakSet()
+_supplying = Lock()
 
 
 def sliced_udf(
@@ -63,8 +65,14 @@ def slices(rows: pa.Array, limit: int = MEGABYTE) -> Iterator[pa.Array]:
 
 def ship_library(spark: SparkSession) -> None:
     """Send the library's code to the executors, once for each application, so that they need no copy of it."""
-    if spark.sparkContext in _supplied:
-        return
+    # Spark refuses a second archive of the same name, which two threads would otherwise both send.
+    with _supplying:
+        if spark.sparkContext not in _supplied:
+            spark.sparkContext.addPyFile(_write_archive(spark))
+            _supplied.add(spark.sparkContext)
+
+
+def _write_archive(spark: SparkSession) -> str:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for name, module in _modules(resources.files(_LIBRARY), _LIBRARY):
@@ -77,8 +85,7 @@ def ship_library(spark: SparkSession) -> None:
         stream.write(content.getvalue())
     finally:
         stream.close()
-    spark.sparkContext.addPyFile(file_system.makeQualified(path).toString())
-    _supplied.add(spark.sparkContext)
+    return file_system.makeQualified(path).toString()
 
 
 def _modules(folder: Traversable, prefix: str) -> Iterator[tuple[str, Traversable]]:
