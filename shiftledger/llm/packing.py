@@ -23,6 +23,7 @@ from shiftledger.llm.frames import part_starts, store
 from shiftledger.llm.packing_plan import Placement, plan_packing
 from shiftledger.llm.pretokens import SLICE_BYTES
 from shiftledger.llm.tasks import sliced_udf
+from shiftledger.llm.tickets import with_tickets
 from shiftledger.llm.words import as_binaries, as_lists, as_records, bounds_of, ranges
 
 # The pieces of one length are ranked in lanes that hold at most so many tokens, and this share of all.
@@ -47,7 +48,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     Sequences are numbered from 0, filled from offset 0 without gaps, and hold at most `capacity`
     tokens. Repeated rows each get a place. A piece without a length, or without tokens, is left
-    out; one above the capacity raises `ValueError`. The result does not depend on the partitioning.
+    out; one above the capacity raises `ValueError`. The result does not depend on the partitioning,
+    except that pieces with equal ids, numbers and lengths may trade places.
     """
     pieces = store(pieces).where(F.col("length") > 0)
     counts = dict(pieces.groupBy(F.least("length", F.lit(capacity + 1))).count().collect())
@@ -81,11 +83,11 @@ def _ranked_by_length(pieces: DataFrame, counts: dict[int, int]) -> DataFrame:
     tokens = lengths * sizes
     lanes = np.ceil(tokens / min(LANE_TOKENS, LANE_SHARE * tokens.sum())).astype(np.int64)
     lanes_by_length = pieces.sparkSession.createDataFrame(pa.table({"length": lengths, "lanes": lanes}))
-    rows = pieces.select(F.struct("*").alias("row"), "length", F.xxhash64("doc_id", "piece").alias("lane"))
-    rows = rows.join(F.broadcast(lanes_by_length), "length").withColumn("lane", F.pmod("lane", "lanes"))
+    rows = with_tickets(pieces, ["doc_id", "piece"], "length").withColumn("length", F.col("row.length"))
+    rows = rows.join(F.broadcast(lanes_by_length), "length").withColumn("lane", F.pmod("ticket", "lanes"))
 
     lane_starts = part_starts(rows, "lane", lanes.max(initial=0), "length")
-    in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("row.doc_id", "row.piece")) - 1
+    in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("ticket")) - 1
     with_starts = rows.join(lane_starts.hint("shuffle_hash"), ["length", "lane"])
     return with_starts.select("row", "length", (F.col("start") + in_lane).alias("rank"))
 

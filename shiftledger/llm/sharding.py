@@ -2,8 +2,8 @@
 
 The first pass scatters the rows by a seeded hash into buckets that fit in memory. The second loads
 each bucket, shuffles it by Fisher and Yates' method and writes it. The buckets, one after the other,
-are a uniformly random order of all rows, and the shards are stretches of that order. So the texts
-cross the network once.
+are a uniformly random order of all rows, and the shards are stretches of that order. So, given unique
+ids, the texts cross the network once.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.llm.arrays import doubling, let, quotient
 from shiftledger.llm.frames import part_starts
+from shiftledger.llm.tickets import with_tickets
 
 # What a row is taken to occupy in a loaded bucket, besides its text.
 ROW_BYTES = 256
@@ -26,17 +27,16 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
     """Add each row's `shard`, from 0, and its `slot` there, from 0 without gaps.
 
     The shards' row counts differ by at most one. Buckets hold about `bucket_bytes` and are chosen by
-    `doc_id`, so copies of a text scatter like any other rows. Rows with a null or repeated id each
-    get a slot too. The result depends on the rows and the arguments, not on the partitioning.
+    `doc_id`, so copies of a text scatter like any other rows. So do rows with a null or repeated id,
+    however many, and a null text counts as empty. The result depends on the rows and the arguments,
+    not on the partitioning, except that rows with equal ids and texts may trade places.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    total, with_id, text_bytes = docs.agg(F.count("*"), F.count("doc_id"), F.sum(F.octet_length("text"))).first()
+    total, text_bytes = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     buckets = max(shards, ((text_bytes or 0) + total * ROW_BYTES) // bucket_bytes + 1)
-    # With ids alone, counting the buckets reads no text.
-    identity = ["doc_id"] if with_id == total else ["doc_id", "text"]
-    scatter = F.pmod(F.xxhash64(F.lit(seed), *identity), F.lit(buckets))
-    scattered = docs.select(scatter.alias("bucket"), F.struct("*").alias("row"))
+    bucket = F.pmod("ticket", F.lit(buckets))
+    scattered = with_tickets(docs, ["doc_id"], "text", seed).select(bucket.alias("bucket"), "row")
 
     # A task takes neighbouring buckets, so that its rows make one or two files. Each bucket's start travels with it.
     cores = docs.sparkSession.sparkContext.defaultParallelism

@@ -55,6 +55,16 @@ def test_the_order_is_mixed_and_depends_on_the_seed_alone(spark):
     assert all(abs(n - 333) < 60 for n in Counter((shard, doc_id // 1000) for shard, _, doc_id in first).values())
 
 
+@pytest.mark.parametrize("crowded_id", [7, None])
+def test_a_third_of_the_rows_under_one_id_spread_over_all_shards(spark, crowded_id):
+    given = [*[(crowded_id, "a copy")] * 1000, *((n, "its own") for n in range(100, 2100))]
+    sharded = sharding.shuffle_into_shards(frame(spark, "doc_id bigint, text string", given), 10, bucket_bytes=30_000)
+    placed = rows(sharded, "shard", "slot", "doc_id")
+    _assert_even([row[:2] for row in placed], 10)
+    copies = Counter(shard for shard, _, doc_id in placed if doc_id == crowded_id)
+    assert copies.total() == 1000 and all(abs(copies[shard] - 100) < 35 for shard in range(10))
+
+
 def test_the_texts_are_shuffled_once(spark, capsys):
     sharding.shuffle_into_shards(documents(spark, ["a", "b"]), 3).explain("formatted")
     assert len(re.findall(r"Exchange\nInput .*\b(row|buf)#", capsys.readouterr().out)) == 1
