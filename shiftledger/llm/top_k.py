@@ -64,7 +64,7 @@ def top_k_search(queries: DataFrame, candidates: DataFrame, k: int, block_terms:
         return pa.Table.from_batches(_search_tile(asking, searched, k), _HITS)
 
     asking = tiles(queries, _own_block(query_blocks), _every_block(candidate_blocks))
-    searched = tiles(candidates, _every_block(query_blocks), _own_block(candidate_blocks))
+    searched = tiles(_findable(candidates, k), _every_block(query_blocks), _own_block(candidate_blocks))
     hits = asking.cogroup(searched).applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -75,12 +75,18 @@ def _vectors(rows: DataFrame) -> DataFrame:
     return rows.select(*(F.col(name).cast(kind).alias(name) for name, kind in types.items())).dropna()
 
 
+def _findable(candidates: DataFrame, k: int) -> DataFrame:
+    """Identical rows tie for every query, so `k` of them give the same hits as any number, and fit in a block."""
+    copies = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(k))))
+    return candidates.groupBy(*candidates.columns).count().withColumn("count", copies).drop("count")
+
+
 def _blocks(vectors: DataFrame, block_terms: int) -> int:
     return (vectors.agg(F.sum(F.size("weights") + 1)).first()[0] or 0) // block_terms + 1
 
 
 def _own_block(blocks: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
+    return F.pmod(F.xxhash64("vec_id", "terms", "weights"), F.lit(blocks)).cast("int")
 
 
 def _every_block(blocks: int) -> Column:
