@@ -15,6 +15,9 @@ from shiftledger.llm.arrays import quotient
 from shiftledger.scaling import joins
 from shiftledger.scaling.scratch import materialize, scratch_scope
 
+# Ids may repeat, so a document is known by its id together with a hash of its text.
+DOCUMENT_KEY = ["doc_id", "text_hash"]
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -46,6 +49,16 @@ def stores_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame
     return run
 
 
+def text_hash() -> Column:
+    """What tells apart the different texts of one id."""
+    return F.xxhash64("text").alias("text_hash")
+
+
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """The `DOCUMENT_KEY` and the `text` of each row."""
+    return docs.select("doc_id", text_hash(), "text")
+
+
 def texts_for(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """`(doc_id, text)` of at least the documents that `wanted` names, ready to be joined to it.
 

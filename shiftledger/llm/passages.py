@@ -24,11 +24,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.llm.chaining import align_chain, chain_anchors
-from shiftledger.llm.frames import spare_name, store, stores_result, texts_for, with_fields
+from shiftledger.llm.frames import (
+    DOCUMENT_KEY,
+    keyed_texts,
+    spare_name,
+    store,
+    stores_result,
+    text_hash,
+    texts_for,
+    with_fields,
+)
 from shiftledger.llm.tasks import sliced_udf
 from shiftledger.llm.words import Words, as_binaries, as_lists, as_records, ranges, text_bytes, window_hashes
 from shiftledger.scaling.joins import look_up
 
+_SOURCE_KEY = ["source_id", "source_hash"]
 _SEEDS = "array<struct<seed: bigint, position: int, last: int>>"
 _PASSAGES = "array<struct<start: int, end: int, source_id: bigint>>"
 _WINDOWS_AT_ONCE = 1 << 16
@@ -67,33 +77,38 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
 
     Adds `removed_words`, and `passages`: the `(start, end, source_id)` of each cut, in code points of
     the old text. The white space around a cut stays. Repeats within one document stay too. Null and
-    short texts, and rows without an id, come back unchanged. Rows that share an id are taken for copies
-    of one document, and are all cut at the same words.
+    short texts, and rows without an id, come back unchanged. Rows that share an id are each cut by
+    their own text, and never for repeating one another.
     """
     name = spare_name(docs, "cuts")
-    cuts = F.struct("doc_id", F.collect_set(F.struct("start", "end", "source_id")).alias("ranges")).alias(name)
-    by_document = find_repeated_passages(docs, rules).groupBy("doc_id").agg(cuts).select(name)
-    marked = docs.join(by_document.hint("shuffle_hash"), F.col("doc_id") == F.col(name)["doc_id"], "left")
+    cuts = F.struct(*DOCUMENT_KEY, F.collect_set(F.struct("start", "end", "source_id")).alias("ranges")).alias(name)
+    by_document = find_repeated_passages(docs, rules).groupBy(DOCUMENT_KEY).agg(cuts).select(name)
+    same_document = (F.col("doc_id") == F.col(name)["doc_id"]) & (text_hash() == F.col(name)["text_hash"])
+    marked = docs.join(by_document.hint("shuffle_hash"), same_document, "left")
     cut = sliced_udf(docs.sparkSession, _cut_passages, f"text string, removed_words bigint, passages {_PASSAGES}")
     return with_fields(marked, cut("text", F.col(name)["ranges"])).drop(name)
 
 
 @stores_result
 def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
-    """`(doc_id, start, end, source_id)`: ranges of words that repeat a document with a lower id. They may overlap."""
-    docs = docs.select("doc_id", "text").dropna()
+    """Ranges of words that repeat a document with a lower id: `(doc_id, text_hash, start, end, source_id)`.
+
+    They may overlap. `text_hash` is the `xxhash64` of the text that they lie in.
+    """
+    docs = keyed_texts(docs.select("doc_id", "text").dropna())
     seeds = sliced_udf(docs.sparkSession, partial(_lowest_kmers, rules), _SEEDS)("text")
-    matches = _with_first_occurrence(_unfolded(docs, seeds, "doc_id"))
+    matches = _with_first_occurrence(_unfolded(docs, seeds, *DOCUMENT_KEY))
     across = F.col("doc_id") != F.col("source_id")
     hashed = _hashed_words(docs, matches)
     aligned = _aligned(_chains(matches.where(across), rules), hashed, rules)
 
-    loose = aligned.select("doc_id", "source_id", F.inline("loose")).withColumn("last", F.col("position"))
-    unaligned = matches.where("last > position OR (doc_id = source_id AND position > source_position)")
+    loose = aligned.select(*DOCUMENT_KEY, *_SOURCE_KEY, F.inline("loose")).withColumn("last", F.col("position"))
+    elsewhere = F.expr("position != source_position OR text_hash != source_hash")
+    unaligned = matches.where((F.col("last") > F.col("position")) | (~across & elsewhere))
     windows = _with_first_occurrence(_windows_around(loose.unionByName(unaligned), hashed, rules)).where(across)
     end = F.col("last") + rules.min_words
-    exact = windows.select("doc_id", F.col("position").alias("start"), end.alias("end"), "source_id")
-    return aligned.select("doc_id", F.inline("passages"), "source_id").unionByName(exact)
+    exact = windows.select(*DOCUMENT_KEY, F.col("position").alias("start"), end.alias("end"), "source_id")
+    return aligned.select(*DOCUMENT_KEY, F.inline("passages"), "source_id").unionByName(exact)
 
 
 def _unfolded(rows: DataFrame, records: Column, *kept: str) -> DataFrame:
@@ -102,57 +117,59 @@ def _unfolded(rows: DataFrame, records: Column, *kept: str) -> DataFrame:
 
 
 def _with_first_occurrence(seeds: DataFrame) -> DataFrame:
-    """`(doc_id, position, last, source_id, source_position)` for each occurrence of a seed in several documents."""
+    """Each occurrence of a seed that several ids share, with the source's key and position in place of the seed."""
     holders = seeds.groupBy("seed").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
     sources = holders.where("source_id < last_id").drop("last_id")
     shared = store(look_up(seeds, sources, ["seed"], "inner"))
-    firsts = shared.where("doc_id = source_id").groupBy("seed").agg(F.min("position").alias("source_position"))
+    first = F.min(F.struct(F.col("text_hash").alias("source_hash"), F.col("position").alias("source_position")))
+    firsts = shared.where("doc_id = source_id").groupBy("seed").agg(first.alias("first")).select("seed", "first.*")
     return store(look_up(shared, firsts, ["seed"], "inner").drop("seed"))
 
 
 def _chains(matches: DataFrame, rules: PassageRules) -> DataFrame:
     """Each chain's anchors, and the ranges of words to align. A document has at most one anchor for each seed."""
     anchors = F.sort_array(F.collect_set(F.struct("position", "source_position"))).alias("anchors")
-    pairs = matches.groupBy("doc_id", "source_id").agg(anchors)
+    pairs = matches.groupBy(*DOCUMENT_KEY, *_SOURCE_KEY).agg(anchors)
     returns = (
         "array<struct<positions: array<int>, source_positions: array<int>, "
         "start: int, end: int, source_start: int, source_end: int>>"
     )
     chain = sliced_udf(matches.sparkSession, partial(_chain_matches, rules), returns)
-    return _unfolded(pairs, chain("anchors.position", "anchors.source_position"), "doc_id", "source_id")
+    return _unfolded(pairs, chain("anchors.position", "anchors.source_position"), *DOCUMENT_KEY, *_SOURCE_KEY)
 
 
 def _hashed_words(docs: DataFrame, matches: DataFrame) -> DataFrame:
-    """`(doc_id, words)`: the hashes of all words of each document that has a match."""
-    matched = texts_for(docs, matches).join(matches.select("doc_id").distinct(), "doc_id")
+    """`(doc_id, text_hash, words)`: the hashes of all words of each document that has a match."""
+    wanted = store(matches.select(DOCUMENT_KEY).distinct())
+    matched = keyed_texts(texts_for(docs, wanted)).join(wanted, DOCUMENT_KEY)
     words = sliced_udf(docs.sparkSession, _word_hashes, "binary")("text")
-    return store(matched.distinct().select("doc_id", words.alias("words")))
+    return store(matched.distinct().select(*DOCUMENT_KEY, words.alias("words")))
 
 
 def _aligned(chains: DataFrame, hashed: DataFrame, rules: PassageRules) -> DataFrame:
-    """`(doc_id, source_id, passages, loose)`: what each chain aligns to, and its anchors outside of that."""
+    """Both keys of each chain, the `passages` that it aligns to, and its `loose` anchors outside of those."""
 
-    def with_excerpt(rows: DataFrame, owner: str, side: str) -> DataFrame:
+    def with_excerpt(rows: DataFrame, owner: list[str], side: str) -> DataFrame:
         start, end = (_WORD.itemsize * F.col(side + edge) for edge in ("start", "end"))
-        joined = hashed.toDF(owner, f"{side}words").join(rows, owner)
+        joined = hashed.toDF(*owner, f"{side}words").join(rows, owner)
         return joined.withColumn(f"{side}words", F.substring(f"{side}words", start + 1, end - start))
 
     # The source's words are joined last, so that the copies of a much-repeated passage are never shuffled.
-    with_words = with_excerpt(with_excerpt(chains, "doc_id", ""), "source_id", "source_")
+    with_words = with_excerpt(with_excerpt(chains, DOCUMENT_KEY, ""), _SOURCE_KEY, "source_")
     returns = "passages array<struct<start: int, end: int>>, loose array<struct<position: int, source_position: int>>"
     align = sliced_udf(chains.sparkSession, partial(_align_chains, rules), returns)
     outcome = align("positions", "source_positions", "start", "source_start", "words", "source_words")
-    return store(with_fields(with_words, outcome).select("doc_id", "source_id", "passages", "loose"))
+    return store(with_fields(with_words, outcome).select(*DOCUMENT_KEY, *_SOURCE_KEY, "passages", "loose"))
 
 
 def _windows_around(matches: DataFrame, hashed: DataFrame, rules: PassageRules) -> DataFrame:
     """Seeds of `min_words` words, for every window whose first seed could be either end of a match."""
-    source_ends = matches.select("source_id", "source_position", "source_position")
-    ends = matches.select("doc_id", "position", "last").union(source_ends)
+    source_ends = matches.select(*_SOURCE_KEY, "source_position", "source_position")
+    ends = matches.select(*DOCUMENT_KEY, "position", "last").union(source_ends)
     # However many others match a document, it has no more distinct ends than twice its seeds.
-    wanted = ends.groupBy("doc_id").agg(F.collect_set(F.struct("position", "last")).alias("seeds"))
+    wanted = ends.groupBy(DOCUMENT_KEY).agg(F.collect_set(F.struct("position", "last")).alias("seeds"))
     windows = sliced_udf(hashed.sparkSession, partial(_whole_windows, rules), _SEEDS)("words", "seeds")
-    return _unfolded(hashed.join(wanted.hint("merge"), "doc_id"), windows, "doc_id")
+    return _unfolded(hashed.join(wanted.hint("merge"), DOCUMENT_KEY), windows, *DOCUMENT_KEY)
 
 
 def _lowest_kmers(rules: PassageRules, texts: pa.Array) -> pa.Array:

@@ -66,10 +66,26 @@ def test_planted_passages_are_cut_to_the_word_without_broadcasts(spark, monkeypa
 def test_odd_rows_all_come_back_with_their_columns(spark):
     text = " ".join(prose(random.Random(2), 60))
     given = [(1, text), (1, text), (2, text), (2, text), (2, "other"), (3, None), (None, text)]
-    docs = with_clashes(frame(spark, "doc_id bigint, text string", given), "cuts", "start", "seed", "passages")
+    clashing = "cuts", "start", "seed", "passages", "text_hash"
+    docs = with_clashes(frame(spark, "doc_id bigint, text string", given), *clashing)
     cleaned = remove_repeated_passages(docs)
     assert cleaned.columns == [*docs.columns, "removed_words"]
-    assert rows(cleaned, "doc_id", "text") == [*given[:2], *[(2, "")] * 3, *given[5:]]
+    assert rows(cleaned, "doc_id", "text") == [*given[:2], *[(2, "")] * 2, *given[4:]]
+
+
+def test_texts_that_share_an_id_are_each_cut_at_their_own_words(spark):
+    rng = random.Random(3)
+    first, second, third, lead, clean = (prose(rng, length) for length in (60, 70, 52, 25, 90))
+    planted = [
+        *((1, words, words) for words in (first, second, lead + first, third[:45], third[7:], third)),
+        (2, first + lead, lead),
+        (2, clean[:9] + second, clean[:9]),
+        (2, clean, clean),
+        (3, third, []),
+    ]
+    docs = frame(spark, "doc_id bigint, text string", [(doc_id, " ".join(words)) for doc_id, words, _ in planted])
+    left = [(doc_id, words_of(text)) for doc_id, text in rows(remove_repeated_passages(docs), "doc_id", "text")]
+    assert sorted(left) == sorted((doc_id, words) for doc_id, _, words in planted)
 
 
 @pytest.mark.parametrize("seed", range(20))
