@@ -1,6 +1,6 @@
 """Near-duplicate documents, by SuperMinHash, banding, verification and union-find.
 
-1. Documents with equal shingle sets collapse into one representative.
+1. Documents with equal shingle sets collapse into one representative. Links join sets, not ids.
 2. Bands of the signatures deal the representatives into buckets. Each member of a bucket is compared,
    on the full sets, with one hub: the member that shares buckets with the most others. That takes one
    comparison for each member, however large the bucket, and links most of any family of copies.
@@ -22,7 +22,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftledger.llm.frames import store, stores_result, texts_for, with_fields
+from shiftledger.llm.frames import (
+    DOCUMENT_KEY,
+    keyed_texts,
+    spare_name,
+    store,
+    stores_result,
+    text_hash,
+    texts_for,
+    with_fields,
+)
 from shiftledger.llm.superminhash import band_keys, shingle_sets, signatures, widest_band
 from shiftledger.llm.tasks import sliced_udf
 from shiftledger.llm.union_find import group_links, with_component
@@ -53,74 +62,90 @@ class Likeness:
         return 100 * shared >= self.percent * (first_size + second_size - shared)
 
 
-@stores_result
 def group_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """One row for each given one: `(doc_id, n_shingles, component_id, kept)`.
 
     `component_id` is the lowest id that a chain of links reaches, and that document is `kept`. A text
     without words is linked with nothing. Nor is a row without an id, which is kept with a null
-    `component_id`. Rows that share an id are one document and share its group.
+    `component_id`. Rows that share an id are each linked by their own text, so the id joins no groups.
     """
-    returns = "n_shingles bigint, fingerprint binary, buckets array<bigint>"
-    sketch = sliced_udf(docs.sparkSession, partial(_sketch, likeness), returns, 1 << 19)("text")
-    sketches = store(with_fields(docs.select("doc_id", "text"), sketch).drop("text"))
-    linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    by_set = linkable.groupBy("fingerprint")
-
-    members = _bucket_members(by_set.agg(F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets")))
-    texts = store(texts_for(docs, members).join(members.select("doc_id").distinct(), "doc_id").distinct())
-    spokes = store(_with_hubs(members).where(F.col("doc_id") != F.col("hub")))
-    groups = group_links(_verified(spokes.select("doc_id", F.col("hub").alias("other_id")), texts, likeness))
-
-    unsettled = texts.join(_unsettled(spokes, groups), "doc_id")
-    late_links = _verified(_sharing_rare_shingles(unsettled, likeness), texts, likeness)
-    if not late_links.isEmpty():
-        groups = group_links(groups.unionByName(late_links))
-
-    firsts = with_component(by_set.agg(F.min("doc_id").alias("first_id")), groups, "first_id")
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-    return look_up(sketches, firsts, ["fingerprint"]).select(
-        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
-    )
+    return _grouped(docs, likeness).drop("text_hash")
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """The document with the lowest id in each group, with all its columns. If its row is repeated, one stays."""
-    groups = group_near_duplicates(docs, likeness)
-    verdicts = groups.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("copies"))
-    left = docs.join(counted(verdicts.where(~F.col("kept")).select("doc_id")), "doc_id", "left_anti")
-    return left if verdicts.where("kept AND copies > 1").isEmpty() else left.dropDuplicates(["doc_id", "text"])
+    groups, name = _grouped(docs, likeness), spare_name(docs, "dropped")
+    dropped = counted(groups.where(~F.col("kept")).select(F.struct(DOCUMENT_KEY).alias(name)).distinct())
+    same_document = (F.col("doc_id") == F.col(name)["doc_id"]) & (text_hash() == F.col(name)["text_hash"])
+    left = docs.join(dropped, same_document, "left_anti")
+    repeated = groups.where("kept").groupBy(DOCUMENT_KEY).count().where("count > 1")
+    return left if repeated.isEmpty() else left.dropDuplicates(["doc_id", "text"])
+
+
+@stores_result
+def _grouped(docs: DataFrame, likeness: Likeness) -> DataFrame:
+    """The rows of `group_near_duplicates`, each with its `text_hash`."""
+    returns = "n_shingles bigint, fingerprint binary, buckets array<bigint>"
+    sketch = sliced_udf(docs.sparkSession, partial(_sketch, likeness), returns, 1 << 19)("text")
+    sketches = with_fields(keyed_texts(docs), sketch).drop("text")
+    # Once stored, a row's serial number is the same in every attempt of a task.
+    sketches = store(sketches.withColumn("serial", F.monotonically_increasing_id()))
+    by_set = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)).groupBy("fingerprint")
+    set_id = F.min("serial").alias("set_id")
+
+    members = _bucket_members(by_set.agg(set_id, F.first("buckets").alias("buckets")))
+    holders = sketches.select(*DOCUMENT_KEY, F.col("serial").alias("set_id"))
+    wanted = store(holders.join(members.select("set_id").distinct(), "set_id"))
+    texts = keyed_texts(texts_for(docs, wanted)).join(wanted, DOCUMENT_KEY).distinct()
+    groups = _linked_sets(members, store(texts.select("set_id", "text")), likeness)
+
+    sets = with_component(by_set.agg(set_id, F.min("doc_id").alias("first_id")), groups, "set_id")
+    lowest = sets.groupBy("component_id").agg(F.min("first_id").alias("lowest_id"))
+    named = look_up(sets, lowest, ["component_id"]).select("fingerprint", "lowest_id")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("lowest_id", "doc_id"))
+    kept = component.eqNullSafe(F.col("doc_id"))
+    placed = look_up(sketches, named, ["fingerprint"])
+    return placed.select(*DOCUMENT_KEY, "n_shingles", component.alias("component_id"), kept.alias("kept"))
+
+
+def _linked_sets(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """`(high, low)`: each linked set among the buckets' members, with the lowest one of its group."""
+    spokes = store(_with_hubs(members).where(F.col("set_id") != F.col("hub")))
+    groups = group_links(_verified(spokes.select("set_id", F.col("hub").alias("other_id")), texts, likeness))
+    unsettled = texts.join(_unsettled(spokes, groups), "set_id")
+    late_links = _verified(_sharing_rare_shingles(unsettled, likeness), texts, likeness)
+    return groups if late_links.isEmpty() else group_links(groups.unionByName(late_links))
 
 
 def _bucket_members(representatives: DataFrame) -> DataFrame:
-    """`(bucket, doc_id, bucket_size)` for the buckets with more than one member."""
-    dealt = representatives.select(F.explode("buckets").alias("bucket"), "doc_id")
-    sizes = dealt.groupBy("bucket").agg(F.count("doc_id").alias("bucket_size")).where("bucket_size > 1")
+    """`(bucket, set_id, bucket_size)` for the buckets with more than one member."""
+    dealt = representatives.select(F.explode("buckets").alias("bucket"), "set_id")
+    sizes = dealt.groupBy("bucket").agg(F.count("set_id").alias("bucket_size")).where("bucket_size > 1")
     return store(look_up(dealt, sizes, ["bucket"], "inner"))
 
 
 def _with_hubs(members: DataFrame) -> DataFrame:
-    """`(bucket, doc_id, hub)`. The member with the most company in all its buckets lies nearest their middle."""
-    company = members.groupBy("doc_id").agg((-F.sum("bucket_size")).alias("remoteness"))
-    hub = F.min(F.struct("remoteness", "doc_id"))["doc_id"]
-    hubs = members.join(company, "doc_id").groupBy("bucket").agg(hub.alias("hub"))
+    """`(bucket, set_id, hub)`. The member with the most company in all its buckets lies nearest their middle."""
+    company = members.groupBy("set_id").agg((-F.sum("bucket_size")).alias("remoteness"))
+    hub = F.min(F.struct("remoteness", "set_id"))["set_id"]
+    hubs = members.join(company, "set_id").groupBy("bucket").agg(hub.alias("hub"))
     return look_up(members.drop("bucket_size"), hubs, ["bucket"], "inner")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The links `(high, low)` among pairs `(doc_id, other_id)`. A much-paired document belongs in `other_id`."""
+    """The links `(high, low)` among pairs `(set_id, other_id)`. A much-paired set belongs in `other_id`."""
     # The other text is joined last, so that its many copies are never shuffled.
-    with_texts = pairs.distinct().join(texts, "doc_id").join(texts.toDF("other_id", "other_text"), "other_id")
+    with_texts = pairs.distinct().join(texts, "set_id").join(texts.toDF("other_id", "other_text"), "other_id")
     alike = sliced_udf(pairs.sparkSession, partial(_are_alike, likeness), "boolean")("text", "other_text")
-    ends = F.greatest("doc_id", "other_id").alias("high"), F.least("doc_id", "other_id").alias("low")
+    ends = F.greatest("set_id", "other_id").alias("high"), F.least("set_id", "other_id").alias("low")
     return store(with_texts.where(alike).select(*ends))
 
 
 def _unsettled(spokes: DataFrame, groups: DataFrame) -> DataFrame:
-    """`(doc_id, component_id)` of those that share a bucket with a document of another group, its hub aside."""
-    placed = with_component(spokes, groups)
+    """`(set_id, component_id)` of those that share a bucket with a set of another group, its hub aside."""
+    placed = with_component(spokes, groups, "set_id")
     mixed = placed.groupBy("bucket").agg(_spans_groups().alias("mixed")).where("mixed")
-    return look_up(placed, mixed, ["bucket"], "left_semi").select("doc_id", "component_id").distinct()
+    return look_up(placed, mixed, ["bucket"], "left_semi").select("set_id", "component_id").distinct()
 
 
 def _spans_groups() -> Column:
@@ -128,7 +153,7 @@ def _spans_groups() -> Column:
 
 
 def _sharing_rare_shingles(docs: DataFrame, likeness: Likeness) -> DataFrame:
-    """Pairs `(doc_id, other_id)` from different groups, among them every pair that is linked.
+    """Pairs `(set_id, other_id)` from different groups, among them every pair that is linked.
 
     With shingles ordered from rare to common, two sets share at most those that `remain` in each from
     their first shared one on. The members of a group that agree in a shingle, in that number and in
@@ -145,18 +170,18 @@ def _sharing_rare_shingles(docs: DataFrame, likeness: Likeness) -> DataFrame:
         & ((size < other_size) | ((size == other_size) & (F.col("component_id") < F.col("other_component_id"))))
         & likeness.is_reached(F.least("remain", "other_remain"), size, other_size)
     )
-    others = entries.withColumnsRenamed({**renamed, "doc_id": "other_id"})
-    return matches.join(entries, traits).join(others, ["shingle", *renamed.values()]).select("doc_id", "other_id")
+    others = entries.withColumnsRenamed({**renamed, "set_id": "other_id"})
+    return matches.join(entries, traits).join(others, ["shingle", *renamed.values()]).select("set_id", "other_id")
 
 
 def _rarest_shingles(docs: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each document's shingles that could be the first it shares with a linked document of another group."""
+    """Each set's shingles that could be the first it shares with a linked set of another group."""
     shingles = sliced_udf(docs.sparkSession, partial(_shingle_lists, likeness), "array<bigint>")("text")
-    sets = store(docs.select("doc_id", "component_id", shingles.alias("shingles")))
+    sets = store(docs.select("set_id", "component_id", shingles.alias("shingles")))
     sized = sets.withColumn("size", F.size("shingles").cast("bigint"))
-    elements = sized.select("doc_id", "component_id", "size", F.explode("shingles").alias("shingle"))
+    elements = sized.select("set_id", "component_id", "size", F.explode("shingles").alias("shingle"))
     holders = elements.groupBy("shingle").agg(F.count("*").alias("holders"), _spans_groups().alias("shared"))
-    remain = F.row_number().over(Window.partitionBy("doc_id", "size").orderBy(F.desc("holders"), "shingle"))
+    remain = F.row_number().over(Window.partitionBy("set_id", "size").orderBy(F.desc("holders"), "shingle"))
     ranked = look_up(elements, holders.where("shared"), ["shingle"], "inner").withColumn("remain", remain.cast("long"))
     rarest = ranked.where(likeness.is_reached(F.col("remain"), F.col("remain"), F.col("size")))
     return store(rarest.drop("holders", "shared"))

@@ -75,6 +75,15 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert left.columns == docs.columns and rows(left, "doc_id") == [(1,), (2,), (3,), (5,), (None,)]
 
 
+def test_a_shared_id_joins_no_groups_and_loses_no_text(spark):
+    rng = random.Random(6)
+    first, second = (" ".join(prose(rng, 60)) for _ in range(2))
+    given = [(3, first), (5, f"{first} more"), (5, second), (7, f"{second} more")]
+    docs = with_clashes(frame(spark, "doc_id bigint, text string", given), "text_hash", "dropped", "serial")
+    assert rows(group_near_duplicates(docs), "doc_id", "component_id") == [(3, 3), (5, 3), (5, 5), (7, 5)]
+    assert rows(drop_near_duplicates(docs), "doc_id", "text") == [(3, first), (5, second)]
+
+
 def test_stopping_early_changes_no_signature():
     sizes = np.array([1, 0, 2, 5, 40, 300])
     elements, bounds = np.random.default_rng(4).integers(0, 2**64, sizes.sum(), np.uint64), bounds_of(sizes)
