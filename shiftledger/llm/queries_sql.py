@@ -17,10 +17,13 @@ WITH RECURSIVE worded AS (
     SELECT doc_id, regexp_extract_all(
         translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
     ) AS words FROM documents
+), placed AS (
+    SELECT doc_id, len(words) AS n_words, unnest(range(len(words))) AS place, unnest(words) AS word FROM worded
 ), shingles AS MATERIALIZED (
-    SELECT DISTINCT doc_id,
-           unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
-    FROM worded WHERE len(words) > 0
+    SELECT DISTINCT doc_id, array_to_string(
+        list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING), ' '
+    ) AS shingle
+    FROM placed QUALIFY place <= greatest(n_words - 5, 0)
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), links AS MATERIALIZED (
