@@ -1,0 +1,240 @@
+"""Searching all earlier contexts of a seed for the first that shares a passage through it.
+
+A context is a row of word hashes: the seed, with a flank of equal width on either side and 0 beyond the text.
+A passage starts and ends on an unchanged word. Every word of it in either text earns a point and every edit
+costs `2 / (1 - min_identity)`, so it has the least identity exactly if its score is not negative.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+
+from shiftledger.llm.words import GOLDEN, mix, ranges
+
+_ROWS_AT_ONCE = 1 << 10
+_CANDIDATES_AT_ONCE = 1 << 19
+# These choose how a row's sources are listed, not which are found.
+_SOURCES_WITHOUT_INDEX = 8
+_SOURCES_BY_PAIRS = 64
+# A bonus for each word, which outweighs rounding and lets the longer of two equal passages win.
+_TIE_BREAK = 1e-4
+
+
+@dataclass(frozen=True)
+class ContextSearch:
+    """Finds the passages through a seed of `seed_words` words, as far as `flank` words to either side."""
+
+    min_words: int
+    min_identity: float
+    seed_words: int
+
+    @property
+    def flank(self) -> int:
+        """The words on either side of the seed. A passage that reaches further has halves long enough to count."""
+        return 2 * self.min_words
+
+    @property
+    def width(self) -> int:
+        """The words in a context."""
+        return 2 * self.flank + self.seed_words
+
+    @property
+    def edit_cost(self) -> float:
+        """What an edit takes from the score."""
+        return 2 / (1 - self.min_identity)
+
+    @property
+    def min_source_words(self) -> int:
+        """The shortest source of a passage: one to which every edit adds a word."""
+        return int(np.ceil(self.min_words * (self.edit_cost - 1) / (self.edit_cost + 1) - _TIE_BREAK))
+
+    def may_repeat(self, held: np.ndarray, gram: int, shortest: int) -> np.ndarray:
+        """Whether each context could hold a passage if only its `held` runs of `gram` words were unchanged.
+
+        An edit breaks at most `gram` such runs, so this never rules out a true passage.
+        """
+        sides = []
+        for side in self._outward(held, gram):
+            scores = np.float32(2 + _TIE_BREAK) - ~side * np.float32(self.edit_cost / gram)
+            for nearer, further in zip(scores, scores[1:]):
+                further += nearer
+            sides.append(np.where(side, scores, -np.inf) if gram == 1 else scores)
+        return self._best(*sides, shortest)[0]
+
+    def earliest_sources(
+        self, seeds: np.ndarray, ids: np.ndarray, contexts: np.ndarray, wanted: np.ndarray
+    ) -> np.ndarray:
+        """`(row, source row, words before the seed, words after it)` for each wanted row that repeats a lower id.
+
+        The rows come sorted by seed and id. Sources are tried in that order, in growing waves, until one
+        gives a passage or none is left. Only those that `may_repeat` rules out are passed over.
+        """
+        size, rows = len(seeds), np.arange(len(seeds))
+        first = np.searchsorted(seeds, seeds)
+        own = np.maximum.accumulate(np.where((rows == first) | (ids != np.roll(ids, 1)), rows, 0))
+        found, settled = [np.empty((0, 4), np.int64)], ~wanted
+
+        def align(targets: np.ndarray, sources: np.ndarray) -> None:
+            pairs = _distinct(sources * size + targets)
+            while len(pairs := pairs[~settled[pairs % size]]):
+                some, pairs = pairs[:_ROWS_AT_ONCE], pairs[_ROWS_AT_ONCE:]
+                found.append(self._first_passages(contexts, some % size, some // size))
+                settled[found[-1][:, 0]] = True
+
+        earlier = own - first
+        few = np.flatnonzero(wanted & (earlier <= _SOURCES_WITHOUT_INDEX))
+        align(np.repeat(few, earlier[few]), ranges(first[few], earlier[few]))
+        many = np.flatnonzero(wanted & (earlier > _SOURCES_WITHOUT_INDEX))
+        for index, targets, keys in self._probes(contexts, first, own, many):
+            tried = 0
+            while len(targets):
+                upto = 8 * tried + 4
+                edges = first[targets] + tried, np.minimum(first[targets] + upto, own[targets])
+                starts, ends = (np.searchsorted(index, keys + edge) for edge in edges)
+                counts = ends - starts
+                for part in _whole_targets(targets, counts):
+                    holders = index[ranges(starts[part], counts[part])] - np.repeat(keys[part], counts[part])
+                    align(np.repeat(targets[part], counts[part]), holders)
+                left = ~settled[targets] & (first[targets] + upto < own[targets])
+                targets, keys, tried = targets[left], keys[left], upto
+        return np.concatenate(found)
+
+    def _probes(
+        self, contexts: np.ndarray, first: np.ndarray, own: np.ndarray, wanted: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Sorted indexes of `key + row`, each with some wanted rows and the keys of which any source must hold one.
+
+        A key is a pair of words on one side of one seed, or a single word where the pairs are too common.
+        """
+        for gram in range(min(self.seed_words, 2), 0, -1):
+            if not len(wanted):
+                return
+            members = np.flatnonzero(np.isin(first, first[wanted]))
+            index, keys, holders = self._index(contexts, members, first, own, gram)
+            targets, probes, deferred = [], [], []
+            for some in chunks(np.searchsorted(members, wanted)):
+                rarest = self._rarest(holders[some], gram)
+                common = ((holders[some] * rarest).sum(axis=1) > _SOURCES_BY_PAIRS) & (gram > 1)
+                chosen = np.sort(np.where(rarest & ~common[:, None], keys[some], -1), axis=1)
+                new = np.diff(chosen, axis=1, prepend=-1) != 0
+                targets.append(np.repeat(members[some], new.sum(axis=1)))
+                probes.append(chosen[new])
+                deferred.append(members[some[common]])
+            yield index, np.concatenate(targets), np.concatenate(probes)
+            wanted = np.concatenate(deferred)
+
+    def _index(
+        self, contexts: np.ndarray, rows: np.ndarray, first: np.ndarray, own: np.ndarray, gram: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The sorted `key + row` of the rows' runs of `gram` words, each run's key, and its rows of lower ids."""
+        contexts = contexts[rows]
+        sides = mix((2 * first[rows, None] + np.arange(2)).view(np.uint64))
+        keys = np.repeat(sides, [self.flank, self.width - self.flank], axis=1)
+        for shift in range(gram):
+            keys += np.roll(contexts, -shift, axis=1)
+            keys *= GOLDEN
+        # The low bits make room for a row or a cell. Keys that collide only add candidates.
+        room = (1 << max(keys.size, len(own)).bit_length()) - 1
+        keys = (keys >> 2).view(np.int64) & ~room
+        entries = np.sort(keys.ravel() + np.arange(keys.size))
+        cells, sorted_keys = entries & room, entries & ~room
+        holder = rows[cells // self.width]
+        entries = sorted_keys + holder
+        new = np.diff(entries, prepend=-1) != 0
+        ranks, holders = np.cumsum(new, dtype=np.int32), np.empty(keys.size, np.int32)
+        holders[cells] = ranks[_run_starts(sorted_keys + own[holder])] - ranks[_run_starts(sorted_keys)]
+        return entries[new], keys, np.where(contexts == 0, 0, holders.reshape(contexts.shape))
+
+    def _rarest(self, holders: np.ndarray, gram: int) -> np.ndarray:
+        """The fewest of each row's rarest runs without which it has no passage; the seed if that is cheaper."""
+        rarest = np.zeros(holders.shape, bool)
+        rows = np.flatnonzero(self.may_repeat(holders > 0, gram, self.min_words))
+        holders, each = holders[rows], np.arange(len(rows))
+        limits = np.sort(holders, axis=1)
+        low, high = np.zeros(len(rows), int), np.full(len(rows), self.width - 1)
+        while (low < high).any():
+            middle = (low + high) // 2
+            possible = self.may_repeat(holders > limits[each, middle, None], gram, self.min_words)
+            low, high = np.where(possible, np.minimum(middle + 1, high), low), np.where(possible, high, middle)
+        chosen = (holders > 0) & (holders <= limits[each, high, None])
+        chosen[(holders * chosen).sum(axis=1) > holders[:, self.flank]] = np.arange(self.width) == self.flank
+        rarest[rows] = chosen
+        return rarest
+
+    def _first_passages(self, contexts: np.ndarray, rows: np.ndarray, sources: np.ndarray) -> np.ndarray:
+        """Align the pairs, and keep each row's first that gives a passage."""
+        words, others = contexts[rows], contexts[sources]
+        # A table of the low bits of each source's words rules out most pairs for far less than an alignment.
+        table, offsets = np.zeros(len(rows) << 11, bool), np.arange(len(rows))[:, None] << 11
+        table[offsets + (others & 2047)] = True
+        near = np.flatnonzero(self.may_repeat(table[offsets + (words & 2047)] & (words != 0), 1, self.min_words))
+        if not len(near):
+            return np.empty((0, 4), np.int64)
+        sides = map(self._extensions, self._outward(words[near]), self._outward(others[near]))
+        repeats, before, after = self._best(*sides, self.min_words)
+        passages = np.column_stack([rows[near], sources[near], before, after])[repeats]
+        return passages[np.unique(passages[:, 0], return_index=True)[1]]
+
+    def _outward(self, cells: np.ndarray, gram: int = 1) -> tuple[np.ndarray, np.ndarray]:
+        """Either flank as `[step away from the seed, row]`, by the run of `gram` words that each step completes."""
+        start = self.flank + self.seed_words - gram + 1
+        return cells[:, self.flank - 1 :: -1].T.copy(), cells[:, start : start + self.flank].T.copy()
+
+    def _extensions(self, words: np.ndarray, source: np.ndarray) -> np.ndarray:
+        """The best score from the seed to each word of a flank, over the alignments that leave that word unchanged."""
+        # No passage of `flank` words affords the edits to leave this band of diagonals.
+        band = int(2 * self.flank / self.edit_cost) + 1
+        diagonals = np.arange(-band, band + 1)[:, None]
+        source = np.pad(source, ((band, band), (0, 0)))
+        gap = self.edit_cost - 1
+        front = np.repeat(-gap * np.abs(diagonals).astype(np.float32), words.shape[1], axis=1)
+        scores = np.empty(words.shape, np.float32)
+        for step, word in enumerate(words):
+            same = source[step : step + len(diagonals)] == word
+            following = front + 2 - ~same * np.float32(self.edit_cost)
+            scores[step] = np.where(same, following, -np.inf).max(axis=0) + _TIE_BREAK * (step + 1)
+            np.maximum(following[:-1], front[1:] - gap, out=following[:-1])
+            for lower, upper in zip(following, following[1:]):
+                np.maximum(upper, lower - gap, out=upper)
+            front = following
+        return np.where(words == 0, -np.inf, scores)
+
+    def _best(self, left: np.ndarray, right: np.ndarray, shortest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Whether the flanks' scores give a passage of `shortest` words, and the best one's words in each flank."""
+        left, right = (np.concatenate([np.zeros_like(side[:1]), side]) for side in (left, right))
+        steps = np.arange(self.flank + 1)
+        needed = np.maximum(shortest - self.seed_words - steps, 0)
+        onward = right.copy()
+        for further, nearer in zip(onward[::-1], onward[-2::-1]):
+            np.maximum(nearer, further, out=nearer)
+        totals = left + onward[needed]
+        repeats = totals.max(axis=0) + 2 * self.seed_words >= 0
+        before, after = np.zeros((2, len(repeats)), int)
+        before[repeats] = totals[:, repeats].argmax(axis=0)
+        after[repeats] = np.where(steps[:, None] >= needed[before[repeats]], right[:, repeats], -np.inf).argmax(axis=0)
+        return repeats, before, after
+
+
+def chunks(values: np.ndarray) -> Iterator[np.ndarray]:
+    """The values in order, as many at a time as there may be contexts in one array operation."""
+    return (values[first : first + _ROWS_AT_ONCE] for first in range(0, len(values), _ROWS_AT_ONCE))
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in order; none is negative."""
+    values = np.sort(values)
+    return values[np.diff(values, prepend=-1) != 0]
+
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    """Where the run of equal values that each value lies in begins."""
+    return np.maximum.accumulate(np.where(values != np.roll(values, 1), np.arange(len(values)), 0))
+
+
+def _whole_targets(targets: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """The probes in parts of about `_CANDIDATES_AT_ONCE` candidates, with those of one target in one part."""
+    parts = (np.cumsum(counts) - counts)[_run_starts(targets)] // _CANDIDATES_AT_ONCE
+    return np.split(np.arange(len(targets)), np.flatnonzero(np.diff(parts)) + 1)

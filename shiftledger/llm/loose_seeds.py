@@ -1,0 +1,189 @@
+"""Finding the changed passages that a seed's first occurrence does not explain.
+
+1. Every k-mer of every text is a seed, and those that several ids share are kept.
+2. A seed that always follows the same word says nothing new: the seed before it joins the same places.
+   Nor does one with too few shared seeds around it to lie in any passage.
+3. An occurrence of another seed is loose if no known passage covers it. It meets the seed's earlier contexts,
+   lowest id first, until one gives a passage or none is left. Equal contexts are collapsed before that.
+
+The distinct contexts of one seed are searched in one task.
+"""
+
+from __future__ import annotations
+
+from functools import partial, reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shiftledger.llm.contexts import ContextSearch, chunks
+from shiftledger.llm.frames import DOCUMENT_KEY, store, stores_result
+from shiftledger.llm.tasks import ship_library, sliced_map
+from shiftledger.llm.words import (
+    Words,
+    as_binaries,
+    as_lists,
+    as_records,
+    bounds_of,
+    owners,
+    ranges,
+    text_bytes,
+    window_hashes,
+)
+from shiftledger.scaling.joins import look_up
+
+_OCCURRENCE = np.dtype([("seed", "<i8"), ("before", "<u4"), ("position", "<i4"), *((k, "<i8") for k in DOCUMENT_KEY)])
+_KEY = "doc_id bigint, text_hash bigint"
+# The seeds outweigh their texts, so many of them are shuffled one share after the other.
+_MAX_SHARES = 4
+_TEXT_BYTES_IN_SHARE = 48 << 20
+_TEXT_BYTES_IN_BUCKET = 2 << 20
+_CONTEXTS_IN_BUCKET = 4_000
+
+
+def passages_at_loose_seeds(docs: DataFrame, known: DataFrame, search: ContextSearch) -> DataFrame:
+    """`(doc_id, text_hash, start, end, source_id)` of the passages through seeds that the `known` ones leave out."""
+    ship_library(docs.sparkSession)
+    shared = _shared_seeds(docs, search)
+    covered = known.groupBy(DOCUMENT_KEY).agg(F.collect_set(F.struct("start", "end")).alias("covered"))
+    marked = docs.join(shared.join(covered, DOCUMENT_KEY, "left").hint("merge"), DOCUMENT_KEY)
+    returns = f"{_KEY}, words binary, seeds array<struct<seed: bigint, position: int, before: int, loose: boolean>>"
+    promising = store(sliced_map(marked, partial(_promising_seeds, search), returns))
+
+    occurrences = promising.select(*DOCUMENT_KEY, F.inline("seeds"))
+    last_loose = F.max(F.when(F.col("loose"), F.col("doc_id"))).alias("last_id")
+    is_head = F.expr("min(before) = 0 OR min(before) < max(before) AS is_head")
+    spans = occurrences.groupBy("seed").agg(F.min("doc_id").alias("first_id"), last_loose, is_head)
+    needed = store(
+        look_up(occurrences, spans.where("is_head AND first_id < last_id").hint("merge"), ["seed"], "inner")
+        .where("doc_id < last_id OR loose")
+        .groupBy(DOCUMENT_KEY)
+        .agg(F.expr("collect_set(struct(seed, position, loose AND doc_id > first_id AS loose)) AS seeds"))
+    )
+    with_words = promising.drop("seeds").join(needed.hint("merge"), DOCUMENT_KEY)
+    context = F.substring("words", 4 * F.col("position") + 1, 4 * search.width).alias("context")
+    contexts = with_words.select("*", F.inline("seeds")).select(*DOCUMENT_KEY, "seed", "position", "loose", context)
+    sources = contexts.where("NOT loose").groupBy("seed", "context", "loose").agg(F.min("doc_id").alias("doc_id"))
+    contexts = contexts.where("loose").unionByName(sources, allowMissingColumns=True)
+
+    buckets = _bucket_count(docs.sparkSession, _total(needed, "size(seeds)") // _CONTEXTS_IN_BUCKET)
+    return (
+        contexts.withColumn("bucket", F.pmod(F.xxhash64("seed"), F.lit(buckets)))
+        .groupBy("bucket")
+        .applyInArrow(lambda rows: _search_bucket(search, rows), f"{_KEY}, start int, end int, source_id bigint")
+    )
+
+
+@stores_result
+def _shared_seeds(docs: DataFrame, search: ContextSearch) -> DataFrame:
+    """Each document's `shared` positions, and as `heads` those of their seeds that follow different words."""
+    size = _total(docs, "octet_length(text)")
+    shares = min(size // _TEXT_BYTES_IN_SHARE + 1, _MAX_SHARES)
+    buckets = _bucket_count(docs.sparkSession, size // (shares * _TEXT_BYTES_IN_BUCKET))
+    returns = f"{_KEY}, shared array<int>, heads array<struct<seed: bigint, position: int>>"
+    parts = [
+        store(
+            sliced_map(docs, partial(_seed_blocks, search, share, shares, buckets), "bucket bigint, block binary")
+            .groupBy("bucket")
+            .applyInArrow(_shared_in_bucket, returns)
+        )
+        for share in range(shares)
+    ]
+    gathered = (F.flatten(F.collect_list(name)).alias(name) for name in ("shared", "heads"))
+    return reduce(DataFrame.union, parts).repartition(*DOCUMENT_KEY).groupBy(DOCUMENT_KEY).agg(*gathered)
+
+
+def _total(rows: DataFrame, weight: str) -> int:
+    return rows.agg(F.sum(F.expr(weight))).first()[0] or 0
+
+
+def _bucket_count(spark: SparkSession, filled: int) -> int:
+    """More buckets than the rows would fill, and enough to give the shuffle partitions work."""
+    return max(filled + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _seed_blocks(search: ContextSearch, share: int, shares: int, buckets: int, docs: pa.RecordBatch) -> list[pa.Array]:
+    """One share of the texts' seeds, packed into a block for each bucket: a row for each would cost far more."""
+    words = Words.of(docs["text"])
+    hashes, starts = words.hashes(fold_case=True), words.window_starts(search.seed_words)
+    seeds = window_hashes(hashes, search.seed_words).view(np.int64)
+    starts = starts[seeds[starts] % shares == share]
+    bucket = seeds[starts] // shares % buckets
+    starts = starts[bucket.argsort(kind="stable")]
+    owner = owners(words.bounds)[starts]
+    found = np.empty(len(starts), _OCCURRENCE)
+    found["seed"], found["position"] = seeds[starts], starts - words.bounds[owner]
+    found["before"] = np.where(found["position"] > 0, hashes[starts - 1], 0)
+    for name in DOCUMENT_KEY:
+        found[name] = docs[name].to_numpy()[owner]
+    labels, counts = np.unique(bucket, return_counts=True)
+    return [pa.array(labels), as_binaries(found.view(np.uint8), found.itemsize * bounds_of(counts))]
+
+
+def _shared_in_bucket(blocks: pa.Table) -> pa.Table:
+    found = text_bytes(blocks["block"].combine_chunks())[0].view(_OCCURRENCE)
+    order = found["seed"].argsort()
+    seeds, ids, before = (found[name][order] for name in ("seed", "doc_id", "before"))
+    bounds = _group_bounds(seeds)
+    starts, group = bounds[:-1], owners(bounds)
+    shared = (np.minimum.reduceat(ids, starts) < np.maximum.reduceat(ids, starts))[group]
+    lowest = np.minimum.reduceat(before, starts)
+    is_head = ((lowest == 0) | (lowest < np.maximum.reduceat(before, starts)))[group][shared]
+    found = found[order[shared]]
+    order = np.lexsort((found["text_hash"], found["doc_id"]))
+    found, is_head = found[order], is_head[order]
+    bounds = _group_bounds(found["doc_id"], found["text_hash"])
+    heads = as_records(seed=found["seed"][is_head], position=found["position"][is_head])
+    keys = {name: found[name][bounds[:-1]] for name in DOCUMENT_KEY}
+    positions = as_lists(found["position"].copy(), bounds)
+    return pa.table({**keys, "shared": positions, "heads": as_lists(heads, bounds_of(is_head)[bounds])})
+
+
+def _group_bounds(*keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal keys begins, and where the last ends."""
+    breaks = np.ones(len(keys[0]) + 1, bool)
+    breaks[1:-1] = np.any([key[1:] != key[:-1] for key in keys], axis=0)
+    return np.flatnonzero(breaks)
+
+
+def _promising_seeds(search: ContextSearch, docs: pa.RecordBatch) -> list[pa.Array]:
+    """Each text's word hashes between two empty flanks, and the seeds that could lie in a passage or its source."""
+    words = Words.of(docs["text"])
+    bounds = bounds_of(words.counts + 2 * search.flank)
+    origins = bounds[:-1] + search.flank
+    hashes, shared = np.zeros(bounds[-1], "<u4"), np.zeros(bounds[-1], bool)
+    hashes[ranges(origins, words.counts)] = np.maximum(words.hashes(fold_case=True).astype("<u4"), 1)
+    lists = "shared", "heads", "covered"
+    owner = {name: owners(bounds_of(docs[name].value_lengths().fill_null(0).to_numpy())) for name in lists}
+    shared[origins[owner["shared"]] + docs["shared"].flatten().to_numpy()] = True
+
+    covered_to = np.zeros(bounds[-1], np.int64)
+    starts, ends = (origins[owner["covered"]] + edge.to_numpy() for edge in docs["covered"].flatten().flatten())
+    np.maximum.at(covered_to, starts, ends)
+    heads = docs["heads"].flatten()
+    places = origins[owner["heads"]] + heads.field("position").to_numpy()
+    loose = np.maximum.accumulate(covered_to)[places] < places + search.seed_words
+
+    around = np.arange(search.width) - search.flank
+    kept = np.zeros(len(places), bool)
+    for some in chunks(np.arange(len(places))):
+        kept[some] = search.may_repeat(shared[places[some, None] + around], search.seed_words, search.min_source_words)
+    before = hashes[places - 1].view(np.int32)
+    records = as_records(seed=heads.field("seed"), position=heads.field("position"), before=before, loose=loose)
+    records = records.filter(kept)
+    counts = np.bincount(owner["heads"][kept], minlength=len(docs))
+    columns = docs["doc_id"], docs["text_hash"], as_binaries(hashes, bounds), as_lists(records, bounds_of(counts))
+    return [column.filter(counts > 0) for column in columns]
+
+
+def _search_bucket(search: ContextSearch, rows: pa.Table) -> pa.Table:
+    rows = rows.sort_by([(name, "ascending") for name in ("seed", "doc_id", "context")])
+    contexts = text_bytes(rows["context"].combine_chunks())[0].view("<u4").reshape(-1, search.width)
+    seeds, ids, loose = (rows[name].to_numpy() for name in ("seed", "doc_id", "loose"))
+    found, sources, before, after = search.earliest_sources(seeds, ids, contexts, loose).T
+    positions = rows["position"].take(found).to_numpy()
+    start, end = (edge.astype(np.int32) for edge in (positions - before, positions + search.seed_words + after))
+    keys = {name: rows[name].take(found) for name in DOCUMENT_KEY}
+    return pa.table({**keys, "start": start, "end": end, "source_id": ids[sources]})

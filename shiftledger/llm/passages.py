@@ -8,6 +8,8 @@
    Only those words travel to the alignment, never the two whole texts.
 4. A seed's first occurrence may hold just a fragment of a passage that later documents share in full.
    So around every match that no passage explains, whole passage-length windows are matched as well.
+5. A changed copy of such a passage has no whole window. So the k-mers that are still outside of every passage
+   meet their other earlier occurrences too, until one explains them or none is left: see `loose_seeds`.
 
 In the end no run of `min_words` words is left untouched in two documents.
 """
@@ -24,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.llm.chaining import align_chain, chain_anchors
+from shiftledger.llm.contexts import ContextSearch
 from shiftledger.llm.frames import (
     DOCUMENT_KEY,
     keyed_texts,
@@ -34,6 +37,7 @@ from shiftledger.llm.frames import (
     texts_for,
     with_fields,
 )
+from shiftledger.llm.loose_seeds import passages_at_loose_seeds
 from shiftledger.llm.tasks import sliced_udf
 from shiftledger.llm.words import Words, as_binaries, as_lists, as_records, ranges, text_bytes, window_hashes
 from shiftledger.scaling.joins import look_up
@@ -96,6 +100,14 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     They may overlap. `text_hash` is the `xxhash64` of the text that they lie in.
     """
     docs = keyed_texts(docs.select("doc_id", "text").dropna())
+    known = _passages_of_first_occurrences(docs, rules)
+    search = ContextSearch(rules.min_words, rules.min_identity, rules.seed_words)
+    return known.unionByName(passages_at_loose_seeds(docs, known, search))
+
+
+@stores_result
+def _passages_of_first_occurrences(docs: DataFrame, rules: PassageRules) -> DataFrame:
+    """All exact passages, and the changed ones that align with the first occurrence of one of their seeds."""
     seeds = sliced_udf(docs.sparkSession, partial(_lowest_kmers, rules), _SEEDS)("text")
     matches = _with_first_occurrence(_unfolded(docs, seeds, *DOCUMENT_KEY))
     across = F.col("doc_id") != F.col("source_id")

@@ -13,7 +13,7 @@ from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark import SparkContext
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -54,6 +54,21 @@ def sliced_udf(
     return lambda *columns: udf(F.struct(*columns))
 
 
+def sliced_map(rows: DataFrame, function: Callable[[pa.RecordBatch], list[pa.Array]], returns: str) -> DataFrame:
+    """Give `function` the rows in bounded slices, and take the columns of any number of rows for each slice."""
+    ship_library(rows.sparkSession)
+    schema = pa.schema(to_arrow_type(DataType.fromDDL(returns)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in slices(batch):
+                yield pa.record_batch(function(some), names=schema.names).cast(schema)
+            pa.default_memory_pool().release_unused()
+            pa.system_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, returns)
+
+
 def slices(rows: pa.Array, limit: int = MEGABYTE) -> Iterator[pa.Array]:
     """The rows in order, in parts of at most `limit` bytes or a single row."""
     if len(rows) > 1 and rows.nbytes > limit:

@@ -1,0 +1,56 @@
+"""The search among a seed's contexts finds the source that aligning every pair in full would find."""
+
+import random
+
+import numpy as np
+import pytest
+
+from shiftledger.llm import contexts
+from shiftledger.llm.contexts import ContextSearch
+
+SEARCH = ContextSearch(min_words=10, min_identity=0.8, seed_words=3)
+
+
+def _extensions(words, source):
+    """`(words, source words, edits)` of the empty alignment, and of each that ends on an unchanged word."""
+    found, above = [(0, 0, 0)], list(range(len(source) + 1))
+    for i, word in enumerate(words, 1):
+        row = [i]
+        for j, other in enumerate(source, 1):
+            row.append(min(above[j - 1] + (word != other), above[j] + 1, row[-1] + 1))
+            if word == other:
+                found.append((i, j, row[-1]))
+        above = row
+    return found
+
+
+def _repeats(flanks, source_flanks):
+    left, right = map(_extensions, flanks, source_flanks)
+    return any(a + x + 3 >= 10 and a + b + x + y + 6 >= 10 * (e + f) for a, b, e in left for x, y, f in right)
+
+
+@pytest.mark.parametrize("by_pairs", [0, 10, 1000])
+@pytest.mark.parametrize("vocabulary", [4, 9, 90])
+def test_each_context_gets_its_earliest_source(monkeypatch, by_pairs, vocabulary):
+    monkeypatch.setattr(contexts, "_SOURCES_BY_PAIRS", by_pairs)
+    rng = random.Random(by_pairs)
+    keys = sorted((rng.randrange(2), rng.randrange(60)) for _ in range(100))
+    words = range(1, vocabulary)
+    original = rng.choices(words, k=8)
+
+    def flank():
+        parts = [[word] if rng.random() < 0.6 else rng.choices(words, k=rng.randrange(3)) for word in original]
+        return sum(parts, [])[: rng.randrange(9)]
+
+    flanks = [(flank(), flank()) for _ in keys]
+    table = np.zeros((len(keys), SEARCH.width), np.uint32)
+    for row, (left, right) in zip(table, flanks, strict=True):
+        row[SEARCH.flank - len(left) : SEARCH.flank + 3 + len(right)] = [*left[::-1], 97, 98, 99, *right]
+
+    expected = {}
+    for row, (seed, doc_id) in enumerate(keys):
+        for source, (other_seed, other_id) in enumerate(keys):
+            if seed == other_seed and other_id < doc_id and _repeats(flanks[row], flanks[source]):
+                expected.setdefault(row, source)
+    found = SEARCH.earliest_sources(*np.transpose(keys), table, np.ones(len(keys), bool))
+    assert expected and dict(found[:, :2].tolist()) == expected

@@ -63,6 +63,18 @@ def test_planted_passages_are_cut_to_the_word_without_broadcasts(spark, monkeypa
     _assert_sound_and_complete(dict(enumerate(texts)), cleaned)
 
 
+@pytest.mark.parametrize("fragments", [1, 40])
+def test_a_changed_passage_is_cut_although_earlier_fragments_hold_all_its_seeds(spark, fragments):
+    rng = random.Random(4)
+    passage = prose(rng, 52)
+    shadows = [passage[:45], passage[7:]]
+    shadows += [prose(rng, 20) + words + prose(rng, 20) for words in shadows * (fragments - 1)]
+    texts = [" ".join(words) for words in (*shadows, passage, [*passage[:26], "x", *passage[27:]])]
+    *earlier, (_, left, removed_words, passages) = rows(remove_repeated_passages(documents(spark, texts)))
+    assert [row[1] for row in earlier] == texts[:-1]
+    assert (left, removed_words, [source_id for *_, source_id in passages]) == ("", 52, [len(shadows)])
+
+
 def test_odd_rows_all_come_back_with_their_columns(spark):
     text = " ".join(prose(random.Random(2), 60))
     given = [(1, text), (1, text), (2, text), (2, text), (2, "other"), (3, None), (None, text)]
