@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
 
@@ -189,18 +190,22 @@ class ContextSearch:
         band = int(2 * self.flank / self.edit_cost) + 1
         diagonals = np.arange(-band, band + 1)[:, None]
         source = np.pad(source, ((band, band), (0, 0)))
-        gap = self.edit_cost - 1
-        front = np.repeat(-gap * np.abs(diagonals).astype(np.float32), words.shape[1], axis=1)
-        scores = np.empty(words.shape, np.float32)
+        # Scores are counted in whole fractions of a point, as narrow integers are several times faster.
+        cost, point = Fraction(self.edit_cost).limit_denominator().as_integer_ratio()
+        gap, lift = cost - point, 2 * self.width * cost
+        whole = np.min_scalar_type(-2 * lift)
+        front = np.repeat((-gap * np.abs(diagonals)).astype(whole), words.shape[1], axis=1)
+        scores = np.empty(words.shape, whole)
         for step, word in enumerate(words):
-            same = source[step : step + len(diagonals)] == word
-            following = front + 2 - ~same * np.float32(self.edit_cost)
-            scores[step] = np.where(same, following, -np.inf).max(axis=0) + _TIE_BREAK * (step + 1)
+            same = (source[step : step + len(diagonals)] == word).astype(whole)
+            following = front + (2 * point - cost) + same * cost
+            scores[step] = ((following + lift) * same).max(axis=0)
             np.maximum(following[:-1], front[1:] - gap, out=following[:-1])
-            for lower, upper in zip(following, following[1:]):
-                np.maximum(upper, lower - gap, out=upper)
+            for distance in (1 << power for power in range((2 * band).bit_length())):
+                np.maximum(following[distance:], following[:-distance] - distance * gap, out=following[distance:])
             front = following
-        return np.where(words == 0, -np.inf, scores)
+        bonus = _TIE_BREAK * np.arange(1, self.flank + 1)[:, None]
+        return np.where((words == 0) | (scores == 0), -np.inf, (scores - lift) / point + bonus)
 
     def _best(self, left: np.ndarray, right: np.ndarray, shortest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Whether the flanks' scores give a passage of `shortest` words, and the best one's words in each flank."""

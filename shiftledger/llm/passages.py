@@ -10,12 +10,14 @@
    So around every match that no passage explains, whole passage-length windows are matched as well.
 5. A changed copy of such a passage has no whole window. So the k-mers that are still outside of every passage
    meet their other earlier occurrences too, until one explains them or none is left: see `loose_seeds`.
+   There every k-mer is a seed, and k is so small that no spread of the allowed edits can break them all.
 
 In the end no run of `min_words` words is left untouched in two documents.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -57,9 +59,9 @@ class PassageRules:
     Attributes:
         min_words: The shortest passage that is removed.
         min_identity: The least share of its words that are unchanged; below 1.
-        seed_words: The words in a seed.
-        seed_window: Of so many consecutive k-mers, one is a seed. Two texts are sure to share a seed
-            if they share `seed_words + seed_window - 1` words in a row.
+        seed_words: The words in a seed of the first, sparse search.
+        seed_window: Of so many consecutive k-mers, one is such a seed. The passages that those miss are
+            found from every run of `sure_run` words.
         reach: How many words a seed can bridge in a chain, and how far an alignment looks beyond the chain.
     """
 
@@ -75,6 +77,12 @@ class PassageRules:
         if self.seed_words + self.seed_window - 1 > self.min_words:
             raise ValueError("the shortest passage must hold a whole window of seeds")
 
+    @property
+    def sure_run(self) -> int:
+        """The unchanged words in a row that every passage has: its edits split them into one run more at most."""
+        edits = (1 - self.min_identity) * self.min_words
+        return math.ceil(round((self.min_words - edits) / (edits + 1), 9))
+
 
 def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """Cut from each `text` the passages that a document with a lower id also holds.
@@ -101,7 +109,7 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     """
     docs = keyed_texts(docs.select("doc_id", "text").dropna())
     known = _passages_of_first_occurrences(docs, rules)
-    search = ContextSearch(rules.min_words, rules.min_identity, rules.seed_words)
+    search = ContextSearch(rules.min_words, rules.min_identity, rules.sure_run)
     return known.unionByName(passages_at_loose_seeds(docs, known, search))
 
 

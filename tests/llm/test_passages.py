@@ -1,12 +1,13 @@
 """Planted passages are cut from all documents but the first, and nothing else is."""
 
 import random
+from itertools import product
 
 import pytest
 
 from shiftledger.llm import queries
 from shiftledger.llm.chaining import Alignment, align_chain, chain_anchors
-from shiftledger.llm.passages import remove_repeated_passages
+from shiftledger.llm.passages import PassageRules, remove_repeated_passages
 from shiftledger.scaling import joins
 from tests.llm.support import documents, prose, stored_texts, windows, with_clashes, words_of
 from tests.support import frame, rows
@@ -75,6 +76,36 @@ def test_a_changed_passage_is_cut_although_earlier_fragments_hold_all_its_seeds(
     assert (left, removed_words, [source_id for *_, source_id in passages]) == ("", 52, [len(shadows)])
 
 
+def _changed_copy(rng, length, percent, spread):
+    """A source and its copy of `length` words, with all the edits that the identity allows between its end words."""
+    copy, edits = prose(rng, length), length * (100 - percent) // 100
+    even = [length * n // (edits + 1) for n in range(1, edits + 1)]
+    source = [[word] for word in copy]
+    for number, place in enumerate(even if spread == "even" else rng.sample(range(1, length - 1), edits)):
+        other = prose(rng, 1)
+        source[place] = (source[place] + other, [], other)[number % 3] if spread == "shifting" else other
+    return sum(source, []), copy
+
+
+def test_short_passages_are_found_down_to_the_least_identity(spark):
+    rng = random.Random(5)
+    cases = list(product((50, 60, 75, 100), (80, 85, 90, 95), ("even", "random", "shifting"))) * 10
+    cases += [(length, 70, "even") for length in (50, 60, 75, 100)]
+    planted = [words for case in cases for words in _changed_copy(rng, *case)]
+    texts = [" ".join(prose(rng, 30) + words + prose(rng, 30)) for words in planted]
+    cleaned = rows(remove_repeated_passages(documents(spark, texts)))
+    removed = [row[2] for row in cleaned]
+    assert [count >= 50 for count in removed[1::2]] == [percent >= 80 for _, percent, _ in cases]
+    assert not any(removed[::2])
+    for text, (_, left, *_) in zip(texts, cleaned, strict=True):
+        assert words_of(left)[:30] == words_of(text)[:30] and words_of(left)[-30:] == words_of(text)[-30:]
+
+
+@pytest.mark.parametrize(("words", "identity", "run"), [(50, 0.8, 4), (50, 0.9, 8), (20, 0.8, 4), (50, 0.5, 1)])
+def test_the_seed_length_follows_from_the_rules(words, identity, run):
+    assert PassageRules(words, identity, seed_window=4).sure_run == run
+
+
 def test_odd_rows_all_come_back_with_their_columns(spark):
     text = " ".join(prose(random.Random(2), 60))
     given = [(1, text), (1, text), (2, text), (2, text), (2, "other"), (3, None), (None, text)]
