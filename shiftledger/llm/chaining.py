@@ -1,63 +1,37 @@
-"""Chaining the seeds that two texts share, and aligning the words along a chain.
-
-An anchor is a pair of word positions, one in a text and one in its source, at which both have the same seed.
-"""
+"""Collinear chaining of the runs of seeds that a text shares with one source."""
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
-
-# An alignment gives up once its score has fallen by the cost of so many edits.
-MAX_SETBACK_EDITS = 5
-# Two alignments of a chain become one passage across at most so many unaligned words.
-MAX_BRIDGED_WORDS = 12
-
-Anchor = tuple[int, int]
-
-
-class Alignment(NamedTuple):
-    """A range of words in a text, the range that it repeats in the source, and the edits between them."""
 
-    start: int
-    end: int
-    source_start: int
-    source_end: int
-    edits: int
-
-    @property
-    def identity(self) -> float:
-        """One less the edits for each word of the two ranges' mean length."""
-        return 1 - 2 * self.edits / max(self.end - self.start + self.source_end - self.source_start, 1)
+# The position of a run in the text, its position in the source, and the number of its seeds.
+Anchor = tuple[int, int, int]
 
 
 def chain_anchors(anchors: Sequence[Anchor], reach: int) -> Iterator[list[Anchor]]:
     """Split anchors, given in text order, into chains that advance in both texts. The best chain comes first.
 
-    A step costs the words that it advances in both texts, and an anchor earns enough for `reach` words
-    in each. That cost splits into a term for either end of the step, so the best predecessor is a maximum
-    over all earlier source positions, which a Fenwick tree gives in logarithmic time. A chain is cut
-    where it skips more than twice the reach.
+    A gap costs the words that it skips in both texts. An anchor earns the words that it spans in both,
+    and enough for a gap of `reach` words in each. The gap's cost splits into a term for either of its
+    ends, so the best predecessor is a maximum over all earlier source positions, which a Fenwick tree
+    gives in logarithmic time. A chain is cut where it skips more than twice the reach.
     """
-    ranks = {position: rank for rank, position in enumerate(sorted({y for _, y in anchors}), 1)}
-    nothing = (-math.inf, -1)
-    tree = [nothing] * (len(ranks) + 1)
+    ends = [(x + seeds - 1, y + seeds - 1) for x, y, seeds in anchors]
+    source_ends = sorted(y for _, y in ends)
+    waiting = sorted(range(len(anchors)), key=ends.__getitem__, reverse=True)
+    tree = _MaximumTree(len(anchors))
     scores, predecessors = [], []
-    for index, (x, y) in enumerate(anchors):
-        best, node = nothing, ranks[y] - 1
-        while node:
-            if tree[node] > best:
-                best = tree[node]
-            node &= node - 1
-        carried = best[0] - x - y
-        linked = carried > 0 and max(x - anchors[best[1]][0], y - anchors[best[1]][1]) <= 2 * reach
-        scores.append(2 * reach + max(carried, 0))
-        predecessors.append(best[1] if linked else None)
-        entry, node = (scores[index] + x + y, index), ranks[y]
-        while node < len(tree) and entry > tree[node]:
-            tree[node] = entry
-            node += node & -node
+    for x, y, seeds in anchors:
+        while ends[waiting[-1]][0] < x:
+            passed = waiting.pop()
+            tree.offer(bisect_left(source_ends, ends[passed][1]), (scores[passed] + sum(ends[passed]), passed))
+        best, index = tree.before(bisect_left(source_ends, y))
+        carried = max(best - x - y, 0)
+        scores.append(carried + 2 * (reach + seeds - 1))
+        linked = carried and max(x - ends[index][0], y - ends[index][1]) <= 2 * reach
+        predecessors.append(index if linked else None)
 
     taken = set()
     for index in sorted(range(len(anchors)), key=scores.__getitem__, reverse=True):
@@ -70,52 +44,33 @@ def chain_anchors(anchors: Sequence[Anchor], reach: int) -> Iterator[list[Anchor
             yield chain[::-1]
 
 
-def align_chain(words: list[int], source: list[int], chain: Sequence[Anchor], min_identity: float) -> list[Alignment]:
-    """The stretches along a chain in which the words repeat the source's with at least that identity."""
-    edit_cost = 2 / (1 - min_identity)
-    found: list[Alignment] = []
-    end = source_end = 0
-    for x, y in chain:
-        if x < end or y < source_end:
-            continue
-        back, source_back, edits_back = _extend(words[end:x][::-1], source[source_end:y][::-1], 0, 0, edit_cost)
-        end, source_end, edits = _extend(words, source, x, y, edit_cost)
-        found.append(Alignment(x - back, end, y - source_back, source_end, edits_back + edits))
-        if len(found) > 1 and (bridged := _bridge(*found[-2:])) and bridged.identity >= min_identity:
-            found[-2:] = [bridged]
-    return found
+def covered_words(chain: Sequence[Anchor], seed_words: int) -> int:
+    """How many words of the text lie in a seed of the chain."""
+    covered = reached = 0
+    for x, _, seeds in chain:
+        end = x + seeds + seed_words - 1
+        covered, reached = covered + end - max(x, reached), end
+    return covered
 
 
-def _bridge(first: Alignment, second: Alignment) -> Alignment | None:
-    skipped = second.start - first.end
-    if skipped > MAX_BRIDGED_WORDS:
-        return None
-    edits = first.edits + max(skipped, second.source_start - first.source_end) + second.edits
-    return Alignment(first.start, second.end, first.source_start, second.source_end, edits)
+class _MaximumTree:
+    """A Fenwick tree of the best `(score, index)` over each prefix of its slots."""
 
+    _NOTHING = (-math.inf, -1)
 
-def _extend(words: list[int], source: list[int], x: int, y: int, edit_cost: float) -> tuple[int, int, int]:
-    """The two ends and the edits of the best alignment that starts at `(x, y)`.
+    def __init__(self, slots: int) -> None:
+        self._nodes = [self._NOTHING] * (slots + 1)
 
-    Every word passed in either text earns a point. For one edit after another, this keeps the furthest
-    point on each diagonal (Zhang et al., "A greedy algorithm for aligning DNA sequences", 2000).
-    """
-    best, best_score = (x, y, 0), 0.0
-    front, edits, size, source_size = {y - x: x}, 0, len(words), len(source)
-    while front:
-        following: dict[int, int] = {}
-        for diagonal, i in front.items():
-            limit = min(size, source_size - diagonal)
-            if i > limit:
-                continue
-            while i < limit and words[i] == source[i + diagonal]:
-                i += 1
-            score = 2 * i + diagonal - x - y - edit_cost * edits
-            if score > best_score:
-                best, best_score = (i, i + diagonal, edits), score
-            if score > best_score - MAX_SETBACK_EDITS * edit_cost:
-                for neighbour, reached in ((diagonal, i + 1), (diagonal - 1, i + 1), (diagonal + 1, i)):
-                    if reached > following.get(neighbour, -1):
-                        following[neighbour] = reached
-        front, edits = following, edits + 1
-    return best
+    def offer(self, slot: int, entry: tuple[int, int]) -> None:
+        nodes, node = self._nodes, slot + 1
+        while node < len(nodes) and entry > nodes[node]:
+            nodes[node] = entry
+            node += node & -node
+
+    def before(self, slot: int) -> tuple[float, int]:
+        nodes, best = self._nodes, self._NOTHING
+        while slot:
+            if nodes[slot] > best:
+                best = nodes[slot]
+            slot &= slot - 1
+        return best

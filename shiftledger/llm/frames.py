@@ -69,6 +69,24 @@ def texts_for(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return texts.join(F.broadcast(ids), "doc_id", "left_semi") if ids.count() <= joins.MAX_BROADCAST_ROWS else texts
 
 
+def without_repeated_rows(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """One of the rows that agree in both `doc_id` and `text`, and all rows without an id.
+
+    `ids` holds the `doc_id` of every row. Only the texts of those that it repeats are compared.
+    """
+    repeated = ids.dropna().groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return docs
+    repeated = joins.counted(repeated)
+    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.limit(0).unionByName(docs.join(repeated, "doc_id", "left_anti")).unionByName(once)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions into which the session shuffles."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def part_starts(rows: DataFrame, part: str, parts: int, *keys: str) -> DataFrame:
     """`(*keys, part, start)`: how many rows with the same keys lie in the lower of `parts` numbered parts.
 

@@ -1,96 +1,49 @@
 """Removing passages that repeat an earlier document, word for word or with small changes.
 
-1. Each text gives seeds: of every few consecutive word k-mers, the one with the lowest hash. Where a
-   text stutters, a seed's closely following occurrences are one seed that reaches to the `last` of them.
-2. Each shared seed is joined to its first occurrence alone, so a passage that a million documents
-   share gives a million matches and not their pairs.
-3. The matches between a document and one source are chained, and the words along each chain are aligned.
-   Only those words travel to the alignment, never the two whole texts.
-4. A seed's first occurrence may hold just a fragment of a passage that later documents share in full.
-   So around every match that no passage explains, whole passage-length windows are matched as well.
-5. A changed copy of such a passage has no whole window. So the k-mers that are still outside of every passage
-   meet their other earlier occurrences too, until one explains them or none is left: see `loose_seeds`.
-   There every k-mer is a seed, and k is so small that no spread of the allowed edits can break them all.
-
-In the end no run of `min_words` words is left untouched in two documents.
+1. Every few consecutive words are a seed; so few that no spread of the allowed edits breaks them all.
+2. Each seed is joined to its first occurrence alone, so a passage that a million documents share gives
+   a million matches and not their pairs. Neighbouring matches merge into runs (`seed_join`).
+3. The runs between a section of text and one source are chained (`chaining`). Up to here only places travel.
+4. The words along each chain are fetched and aligned (`alignment`).
+5. Where no passage explains a run, its first occurrence may be just a fragment. Longer keys then lead
+   to later sources (`shadows`), whose runs are chained and aligned in the same way.
+
+In the end no `min_words` words in a row are left untouched in two documents. A changed copy is missed
+only if earlier texts hold its seeds not just one by one but also pair by pair, without holding the passage.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftledger.llm.chaining import align_chain, chain_anchors
-from shiftledger.llm.contexts import ContextSearch
-from shiftledger.llm.frames import (
-    DOCUMENT_KEY,
-    keyed_texts,
-    spare_name,
-    store,
-    stores_result,
-    text_hash,
-    texts_for,
-    with_fields,
-)
-from shiftledger.llm.loose_seeds import passages_at_loose_seeds
-from shiftledger.llm.tasks import sliced_udf
-from shiftledger.llm.words import Words, as_binaries, as_lists, as_records, ranges, text_bytes, window_hashes
-from shiftledger.scaling.joins import look_up
+from shiftledger.llm.alignment import align_chain
+from shiftledger.llm.chaining import chain_anchors, covered_words
+from shiftledger.llm.frames import DOCUMENT_KEY, spare_name, store, stores_result, text_hash, with_fields
+from shiftledger.llm.passage_rules import PassageRules
+from shiftledger.llm.runs import RUNS_TYPE, Runs
+from shiftledger.llm.sections import POSITION_BITS, WORD, numbered_sections, section_of
+from shiftledger.llm.seed_join import repeated_runs
+from shiftledger.llm.shadows import shadowed_runs
+from shiftledger.llm.tasks import sliced_map, sliced_udf
+from shiftledger.llm.words import Words, as_lists, as_records, bounds_of
 
-_SOURCE_KEY = ["source_id", "source_hash"]
-_SEEDS = "array<struct<seed: bigint, position: int, last: int>>"
 _PASSAGES = "array<struct<start: int, end: int, source_id: bigint>>"
-_WINDOWS_AT_ONCE = 1 << 16
-# Alignments compare so much of each word's hash.
-_WORD = np.dtype("<u4")
-
-
-@dataclass(frozen=True)
-class PassageRules:
-    """What counts as a repeated passage, and how it is looked for. A to Z compare as lower case.
-
-    Attributes:
-        min_words: The shortest passage that is removed.
-        min_identity: The least share of its words that are unchanged; below 1.
-        seed_words: The words in a seed of the first, sparse search.
-        seed_window: Of so many consecutive k-mers, one is such a seed. The passages that those miss are
-            found from every run of `sure_run` words.
-        reach: How many words a seed can bridge in a chain, and how far an alignment looks beyond the chain.
-    """
-
-    min_words: int = 50
-    min_identity: float = 0.8
-    seed_words: int = 8
-    seed_window: int = 18
-    reach: int = 64
-
-    def __post_init__(self) -> None:
-        if not 0 < self.min_identity < 1:
-            raise ValueError("min_identity must lie between 0 and 1")
-        if self.seed_words + self.seed_window - 1 > self.min_words:
-            raise ValueError("the shortest passage must hold a whole window of seeds")
-
-    @property
-    def sure_run(self) -> int:
-        """The unchanged words in a row that every passage has: its edits split them into one run more at most."""
-        edits = (1 - self.min_identity) * self.min_words
-        return math.ceil(round((self.min_words - edits) / (edits + 1), 9))
 
 
 def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """Cut from each `text` the passages that a document with a lower id also holds.
 
     Adds `removed_words`, and `passages`: the `(start, end, source_id)` of each cut, in code points of
-    the old text. The white space around a cut stays. Repeats within one document stay too. Null and
-    short texts, and rows without an id, come back unchanged. Rows that share an id are each cut by
-    their own text, and never for repeating one another.
+    the old text. They replace given columns of those names. The white space around a cut stays. Repeats
+    within one document stay too. Null and short texts, and rows without an id, come back unchanged; very
+    long ones are searched whole; an empty table stays empty. Rows that share an id are each cut by their
+    own text, and never for repeating one another.
     """
     name = spare_name(docs, "cuts")
     cuts = F.struct(*DOCUMENT_KEY, F.collect_set(F.struct("start", "end", "source_id")).alias("ranges")).alias(name)
@@ -107,153 +60,67 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
 
     They may overlap. `text_hash` is the `xxhash64` of the text that they lie in.
     """
-    docs = keyed_texts(docs.select("doc_id", "text").dropna())
-    known = _passages_of_first_occurrences(docs, rules)
-    search = ContextSearch(rules.min_words, rules.min_identity, rules.sure_run)
-    return known.unionByName(passages_at_loose_seeds(docs, known, search))
-
-
-@stores_result
-def _passages_of_first_occurrences(docs: DataFrame, rules: PassageRules) -> DataFrame:
-    """All exact passages, and the changed ones that align with the first occurrence of one of their seeds."""
-    seeds = sliced_udf(docs.sparkSession, partial(_lowest_kmers, rules), _SEEDS)("text")
-    matches = _with_first_occurrence(_unfolded(docs, seeds, *DOCUMENT_KEY))
-    across = F.col("doc_id") != F.col("source_id")
-    hashed = _hashed_words(docs, matches)
-    aligned = _aligned(_chains(matches.where(across), rules), hashed, rules)
-
-    loose = aligned.select(*DOCUMENT_KEY, *_SOURCE_KEY, F.inline("loose")).withColumn("last", F.col("position"))
-    elsewhere = F.expr("position != source_position OR text_hash != source_hash")
-    unaligned = matches.where((F.col("last") > F.col("position")) | (~across & elsewhere))
-    windows = _with_first_occurrence(_windows_around(loose.unionByName(unaligned), hashed, rules)).where(across)
-    end = F.col("last") + rules.min_words
-    exact = windows.select(*DOCUMENT_KEY, F.col("position").alias("start"), end.alias("end"), "source_id")
-    return aligned.select(*DOCUMENT_KEY, F.inline("passages"), "source_id").unionByName(exact)
-
-
-def _unfolded(rows: DataFrame, records: Column, *kept: str) -> DataFrame:
-    """A stored row for each element of an array of structs, with the kept columns."""
-    return store(rows.select(*kept, F.inline(records)))
-
-
-def _with_first_occurrence(seeds: DataFrame) -> DataFrame:
-    """Each occurrence of a seed that several ids share, with the source's key and position in place of the seed."""
-    holders = seeds.groupBy("seed").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
-    sources = holders.where("source_id < last_id").drop("last_id")
-    shared = store(look_up(seeds, sources, ["seed"], "inner"))
-    first = F.min(F.struct(F.col("text_hash").alias("source_hash"), F.col("position").alias("source_position")))
-    firsts = shared.where("doc_id = source_id").groupBy("seed").agg(first.alias("first")).select("seed", "first.*")
-    return store(look_up(shared, firsts, ["seed"], "inner").drop("seed"))
-
-
-def _chains(matches: DataFrame, rules: PassageRules) -> DataFrame:
-    """Each chain's anchors, and the ranges of words to align. A document has at most one anchor for each seed."""
-    anchors = F.sort_array(F.collect_set(F.struct("position", "source_position"))).alias("anchors")
-    pairs = matches.groupBy(*DOCUMENT_KEY, *_SOURCE_KEY).agg(anchors)
-    returns = (
-        "array<struct<positions: array<int>, source_positions: array<int>, "
-        "start: int, end: int, source_start: int, source_end: int>>"
-    )
-    chain = sliced_udf(matches.sparkSession, partial(_chain_matches, rules), returns)
-    return _unfolded(pairs, chain("anchors.position", "anchors.source_position"), *DOCUMENT_KEY, *_SOURCE_KEY)
-
-
-def _hashed_words(docs: DataFrame, matches: DataFrame) -> DataFrame:
-    """`(doc_id, text_hash, words)`: the hashes of all words of each document that has a match."""
-    wanted = store(matches.select(DOCUMENT_KEY).distinct())
-    matched = keyed_texts(texts_for(docs, wanted)).join(wanted, DOCUMENT_KEY)
-    words = sliced_udf(docs.sparkSession, _word_hashes, "binary")("text")
-    return store(matched.distinct().select(*DOCUMENT_KEY, words.alias("words")))
-
-
-def _aligned(chains: DataFrame, hashed: DataFrame, rules: PassageRules) -> DataFrame:
-    """Both keys of each chain, the `passages` that it aligns to, and its `loose` anchors outside of those."""
-
-    def with_excerpt(rows: DataFrame, owner: list[str], side: str) -> DataFrame:
-        start, end = (_WORD.itemsize * F.col(side + edge) for edge in ("start", "end"))
-        joined = hashed.toDF(*owner, f"{side}words").join(rows, owner)
-        return joined.withColumn(f"{side}words", F.substring(f"{side}words", start + 1, end - start))
-
-    # The source's words are joined last, so that the copies of a much-repeated passage are never shuffled.
-    with_words = with_excerpt(with_excerpt(chains, DOCUMENT_KEY, ""), _SOURCE_KEY, "source_")
-    returns = "passages array<struct<start: int, end: int>>, loose array<struct<position: int, source_position: int>>"
-    align = sliced_udf(chains.sparkSession, partial(_align_chains, rules), returns)
-    outcome = align("positions", "source_positions", "start", "source_start", "words", "source_words")
-    return store(with_fields(with_words, outcome).select(*DOCUMENT_KEY, *_SOURCE_KEY, "passages", "loose"))
-
-
-def _windows_around(matches: DataFrame, hashed: DataFrame, rules: PassageRules) -> DataFrame:
-    """Seeds of `min_words` words, for every window whose first seed could be either end of a match."""
-    source_ends = matches.select(*_SOURCE_KEY, "source_position", "source_position")
-    ends = matches.select(*DOCUMENT_KEY, "position", "last").union(source_ends)
-    # However many others match a document, it has no more distinct ends than twice its seeds.
-    wanted = ends.groupBy(DOCUMENT_KEY).agg(F.collect_set(F.struct("position", "last")).alias("seeds"))
-    windows = sliced_udf(hashed.sparkSession, partial(_whole_windows, rules), _SEEDS)("words", "seeds")
-    return _unfolded(hashed.join(wanted.hint("merge"), DOCUMENT_KEY), windows, *DOCUMENT_KEY)
-
-
-def _lowest_kmers(rules: PassageRules, texts: pa.Array) -> pa.Array:
-    words = Words.of(texts)
-    kmers = window_hashes(words.hashes(fold_case=True), rules.seed_words)
-    windows = words.window_starts(rules.seed_words + rules.seed_window - 1)
-    chosen = np.zeros(len(kmers), bool)
-    for first in range(0, len(windows), _WINDOWS_AT_ONCE):
-        starts = windows[first : first + _WINDOWS_AT_ONCE]
-        chosen[starts + sliding_window_view(kmers, rules.seed_window)[starts].argmin(axis=1)] = True
-    return _seed_lists(kmers, chosen, words.bounds, rules)
-
-
-def _whole_windows(rules: PassageRules, words: pa.Array, seeds: pa.Array) -> pa.Array:
-    data, offsets = text_bytes(words)
-    hashes, bounds = data.view(_WORD), offsets // _WORD.itemsize
-    owner = np.repeat(np.arange(len(words)), seeds.value_lengths().to_numpy())
-    first, last = (field.to_numpy() for field in seeds.flatten().flatten())
-    first = np.maximum(first - rules.seed_window + 1, 0)
-    last = np.minimum(last, np.diff(bounds)[owner] - rules.min_words)
-    chosen = np.zeros(len(hashes), bool)
-    chosen[ranges(bounds[owner] + first, np.maximum(last - first + 1, 0))] = True
-    return _seed_lists(window_hashes(hashes, rules.min_words), chosen, bounds, rules)
-
-
-def _seed_lists(hashes: np.ndarray, chosen: np.ndarray, bounds: np.ndarray, rules: PassageRules) -> pa.Array:
-    """Each text's seeds at the chosen words. Occurrences less than a passage's length apart make one seed."""
-    starts = np.flatnonzero(chosen)
-    owner = np.searchsorted(bounds, starts, "right") - 1
-    starts = starts[np.lexsort((hashes[starts], owner))]
-    seeds, positions = hashes[starts].view(np.int64), starts - bounds[owner]
-    breaks = np.ones(len(starts) + 1, bool)
-    breaks[1:-1] = (np.diff(owner) != 0) | (np.diff(seeds) != 0) | (np.diff(positions) >= rules.min_words)
-    opens, closes = breaks[:-1], breaks[1:]
-    records = as_records(seed=seeds[opens], position=positions[opens], last=positions[closes])
-    return as_lists(records, np.searchsorted(owner[opens], np.arange(len(bounds))))
-
-
-def _chain_matches(rules: PassageRules, positions: pa.Array, source_positions: pa.Array) -> list[list[tuple]]:
-    def described(chain: list[tuple[int, int]]) -> tuple:
-        xs, ys = zip(*chain, strict=True)
-        after = rules.seed_words + rules.reach
-        return xs, ys, max(xs[0] - rules.reach, 0), xs[-1] + after, max(ys[0] - rules.reach, 0), ys[-1] + after
-
-    return [
-        [described(chain) for chain in chain_anchors(list(zip(xs, ys, strict=True)), rules.reach)]
-        for xs, ys in zip(positions.to_pylist(), source_positions.to_pylist(), strict=True)
+    sections = numbered_sections(docs, rules.shortest_source, 2 * rules.reach)
+    runs = repeated_runs(sections, rules.sure_run)
+    first = _aligned(_chains(runs, rules), sections, rules)
+    later = _aligned(_chains(shadowed_runs(runs, first.select("place", "n_words"), rules), rules), sections, rules)
+    end = (F.col("start") + F.col("n_words")).alias("end")
+    return first.union(later).select(*DOCUMENT_KEY, "start", end, "source_id")
+
+
+def _chains(runs: DataFrame, rules: PassageRules) -> DataFrame:
+    """`(chain, anchors)`, stored: a number and the runs of each chain that is more than chance."""
+    chains = sliced_map(runs.select("runs"), partial(_chain_runs, rules), f"anchors {RUNS_TYPE}")
+    return store(chains.withColumn("chain", F.monotonically_increasing_id()))
+
+
+def _aligned(chains: DataFrame, sections: DataFrame, rules: PassageRules) -> DataFrame:
+    """The passages along the chains: `(doc_id, text_hash, source_id, start, place, n_words)`."""
+
+    def request(side: str, anchors: Column) -> Column:
+        first, last = F.col("anchors")[0][side], F.element_at("anchors", -1)
+        begin = F.greatest(first - rules.reach, F.shiftleft(section_of(first), POSITION_BITS))
+        size = last[side] + last["length"] + rules.sure_run + rules.reach - begin
+        return F.struct(begin.alias("begin"), size.cast("int").alias("size"), anchors.alias("anchors"))
+
+    # Both sides are fetched by one join, and meet again by chain, which spreads the copies of a hot source.
+    sides = F.array(request("place", F.col("anchors")), request("source", F.lit(None)))
+    requests = chains.select("chain", F.inline(sides))
+    position = (F.col("begin") % (1 << POSITION_BITS)).cast("int")
+    words = F.substring("words", WORD.itemsize * position + 1, WORD.itemsize * F.col("size")).alias("words")
+    excerpt = F.struct(*DOCUMENT_KEY, "begin", (F.col("first_word") + position).alias("start"), words, "anchors")
+    fetched = sections.join(requests, F.col("section") == section_of("begin")).select("chain", excerpt.alias("excerpt"))
+    pairs = fetched.groupBy("chain").agg(F.max("excerpt").alias("own"), F.min("excerpt").alias("source"))
+
+    align = sliced_udf(chains.sparkSession, partial(_align_chains, rules), "array<struct<offset: int, n_words: int>>")
+    source = (F.col("source")[name].alias(f"source_{name}") for name in ("doc_id", "begin", "words"))
+    across = pairs.select("own.*", *source).where("doc_id > source_doc_id")
+    found = across.select("*", F.inline(align("anchors", "begin", "words", "source_begin", "source_words")))
+    columns = "source_doc_id AS source_id", "start + offset AS start", "begin + offset AS place", "n_words"
+    return store(found.selectExpr(*DOCUMENT_KEY, *columns))
+
+
+def _chain_runs(rules: PassageRules, rows: pa.RecordBatch) -> list[pa.Array]:
+    seed_words, reach, evidence = rules.sure_run, rules.reach, rules.evidence
+    runs = Runs.of_lists(rows["runs"])
+    chosen, sizes = runs.clusters(seed_words, reach, evidence)
+    anchors = zip(*(field.tolist() for field in runs.take(chosen)), strict=True)
+    chains = [
+        chain
+        for size in sizes.tolist()
+        for chain in chain_anchors(list(islice(anchors, size)), reach)
+        if covered_words(chain, seed_words) >= evidence
     ]
+    chained = Runs(*np.array([anchor for chain in chains for anchor in chain], np.int64).reshape(-1, 3).T)
+    return [as_lists(as_records(**chained._asdict()), bounds_of([len(chain) for chain in chains]))]
 
 
-def _word_hashes(texts: pa.Array) -> pa.Array:
-    words = Words.of(texts)
-    return as_binaries(words.hashes(fold_case=True).astype(_WORD), words.bounds)
-
-
-def _align_chains(rules: PassageRules, *columns: pa.Array) -> list[tuple]:
+def _align_chains(rules: PassageRules, *columns: pa.Array) -> list[list[tuple[int, int]]]:
     outcomes = []
-    for xs, ys, start, source_start, *excerpts in zip(*(column.to_pylist() for column in columns), strict=True):
-        words, source = (np.frombuffer(excerpt, _WORD).tolist() for excerpt in excerpts)
-        anchors = list(zip(xs, ys, strict=True))
-        found = align_chain(words, source, [(x - start, y - source_start) for x, y in anchors], rules.min_identity)
-        passages = [(start + a.start, start + a.end) for a in found if a.end - a.start >= rules.min_words]
-        inside = np.searchsorted(np.ravel(passages), xs, "right") % 2
-        outcomes.append((passages, [anchors[index] for index in np.flatnonzero(inside == 0)]))
+    for runs, begin, words, source_begin, source in zip(*(column.to_pylist() for column in columns), strict=True):
+        chain = [(run["place"] - begin, run["source"] - source_begin, run["length"]) for run in runs]
+        found = align_chain(np.frombuffer(words, WORD).tolist(), np.frombuffer(source, WORD).tolist(), chain, rules)
+        outcomes.append([(passage.start, passage.end - passage.start) for passage in found])
     return outcomes
 
 

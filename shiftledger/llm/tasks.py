@@ -23,6 +23,8 @@ from shiftledger.sources.files import locate
 
 MEGABYTE = 1 << 20
 
+BatchFunction = Callable[[pa.RecordBatch], list[pa.Array]]
+
 _LIBRARY = __name__.partition(".")[0]
 _supplied: WeakSet[SparkContext] = WeakSet()
 _supplying = Lock()
@@ -45,30 +47,42 @@ def sliced_udf(
             for rows in slices(batch, slice_bytes):
                 values = function(*rows.flatten())
                 yield values.cast(arrow_type) if isinstance(values, pa.Array) else pa.array(values, arrow_type)
-            # Workers outlive their tasks, and their allocators would keep the peak of every earlier one.
-            pa.default_memory_pool().release_unused()
-            pa.system_memory_pool().release_unused()
+            _release_memory()
 
     run.__name__ = getattr(function, "func", function).__name__.lstrip("_")
     udf = F.arrow_udf(run, result_type)
     return lambda *columns: udf(F.struct(*columns))
 
 
-def sliced_map(rows: DataFrame, function: Callable[[pa.RecordBatch], list[pa.Array]], returns: str) -> DataFrame:
+def sliced_map(rows: DataFrame, function: BatchFunction, returns: str, slice_bytes: int = MEGABYTE) -> DataFrame:
     """Give `function` the rows in bounded slices, and take the columns of any number of rows for each slice."""
     ship_library(rows.sparkSession)
     schema = pa.schema(to_arrow_type(DataType.fromDDL(returns)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for some in slices(batch):
+            for some in slices(batch, slice_bytes):
                 yield pa.record_batch(function(some), names=schema.names).cast(schema)
-            pa.default_memory_pool().release_unused()
-            pa.system_memory_pool().release_unused()
+            _release_memory()
 
     return rows.mapInArrow(run, returns)
 
 
+def grouped_map(rows: DataFrame, key: str, function: BatchFunction, returns: str) -> DataFrame:
+    """Give `function` all rows of one key at a time, and take the columns of any number of rows for each.
+
+    The caller answers for a bound on the size of a group.
+    """
+    ship_library(rows.sparkSession)
+    schema = pa.schema(to_arrow_type(DataType.fromDDL(returns)))
+
+    def run(group: pa.Table) -> pa.Table:
+        _release_memory()
+        return pa.table(function(pa.concat_batches(group.to_batches())), names=schema.names).cast(schema)
+
+    return rows.groupBy(key).applyInArrow(run, returns)
+
+
 def slices(rows: pa.Array, limit: int = MEGABYTE) -> Iterator[pa.Array]:
     """The rows in order, in parts of at most `limit` bytes or a single row."""
     if len(rows) > 1 and rows.nbytes > limit:
@@ -87,6 +101,12 @@ def ship_library(spark: SparkSession) -> None:
             _supplied.add(spark.sparkContext)
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, and their allocators would keep the peak of every earlier one."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _write_archive(spark: SparkSession) -> str:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:

@@ -66,6 +66,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def unpacked(binaries: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The values and the bounds from which `as_binaries` made a column."""
+    data, offsets = text_bytes(binaries)
+    return data.view(dtype), offsets // dtype.itemsize
+
+
 def between(data: np.ndarray, first: str, last: str) -> np.ndarray:
     """Which bytes lie in a range of ASCII characters."""
     return (data >= ord(first)) & (data <= ord(last))
@@ -76,6 +82,18 @@ def bounds_of(counts: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
 
 
+def stretch_bounds(*keys: np.ndarray) -> np.ndarray:
+    """Where the stretches of items that agree in all keys begin, and where the last ends."""
+    is_bound = np.ones(len(keys[0]) + 1, bool)
+    is_bound[1:-1] = np.logical_or.reduce([key[1:] != key[:-1] for key in keys])
+    return np.flatnonzero(is_bound)
+
+
+def covered_by(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which values lie in one of the ranges from a start up to its end."""
+    return np.searchsorted(np.sort(starts), values, "right") > np.searchsorted(np.sort(ends), values, "right")
+
+
 def owners(bounds: np.ndarray) -> np.ndarray:
     """The group of each item, for groups that begin at `bounds`."""
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
@@ -130,7 +148,7 @@ def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
 
 def as_binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The bytes of the values between each bound and the next, as one Arrow binary value each."""
-    buffers = [None, pa.py_buffer(values.itemsize * bounds), pa.py_buffer(values)]
+    buffers = [None, pa.py_buffer(values.itemsize * bounds), pa.py_buffer(values.view(np.uint8))]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 

@@ -1,13 +1,17 @@
 """Planted passages are cut from all documents but the first, and nothing else is."""
 
 import random
-from itertools import product
+from itertools import pairwise, product
 
+import numpy as np
 import pytest
 
-from shiftledger.llm import queries
-from shiftledger.llm.chaining import Alignment, align_chain, chain_anchors
-from shiftledger.llm.passages import PassageRules, remove_repeated_passages
+from shiftledger.llm import passages as search
+from shiftledger.llm import queries, seed_join
+from shiftledger.llm.alignment import Alignment, align_chain
+from shiftledger.llm.chaining import chain_anchors
+from shiftledger.llm.passages import PassageRules, find_repeated_passages, remove_repeated_passages
+from shiftledger.llm.sections import POSITION_BITS, numbered_sections
 from shiftledger.scaling import joins
 from tests.llm.support import documents, prose, stored_texts, windows, with_clashes, words_of
 from tests.support import frame, rows
@@ -30,6 +34,12 @@ def _assert_sound_and_complete(texts, cleaned):
         earlier_words.update(words_of(text, fold_case=True))
 
 
+@pytest.fixture(scope="module")
+def corpus_words(data_dir):
+    """Every word of the supplied texts, so that a draw from them has its share of common ones."""
+    return [word for text in stored_texts(data_dir).values() for word in words_of(text, fold_case=True)]
+
+
 def test_no_long_passage_is_left_in_two_documents(spark, corpus):
     _assert_sound_and_complete(stored_texts(corpus), rows(queries.texts_without_repeats(spark, corpus)))
 
@@ -76,6 +86,97 @@ def test_a_changed_passage_is_cut_although_earlier_fragments_hold_all_its_seeds(
     assert (left, removed_words, [source_id for *_, source_id in passages]) == ("", 52, [len(shadows)])
 
 
+def test_fragments_between_a_passage_and_its_changed_copy_do_not_hide_it(spark):
+    rng = random.Random(6)
+    passage, footer = prose(rng, 52), prose(rng, 46)
+    shadows = [prose(rng, 20) + words + prose(rng, 20) for words in (passage[:45], passage[7:]) * 10]
+    # Besides the footer that all have, the last two pages share a single seed.
+    endings = [prose(rng, 4) for _ in range(10)]
+    pages = [prose(rng, 30) + footer + prose(rng, 1) + ending for ending in (*endings, endings[-1])]
+    texts = [*shadows[:10], passage, *shadows[10:], [*passage[:26], "x", *passage[27:]], *pages]
+    cut = rows(remove_repeated_passages(documents(spark, map(" ".join, texts))).where("removed_words > 0"))
+    assert [(doc_id, words, cuts[0].source_id) for doc_id, _, words, cuts in cut] == [(21, 52, 10), (32, 51, 31)]
+
+
+def test_a_short_run_amid_common_words_stays(spark, corpus_words):
+    rng = random.Random(7)
+    run = rng.choices(corpus_words, k=42)
+    texts = [" ".join(rng.choices(corpus_words, k=80) + run + rng.choices(corpus_words, k=80)) for _ in range(200)]
+    assert rows(remove_repeated_passages(documents(spark, texts)), "doc_id", "text") == list(enumerate(texts))
+
+
+def test_pages_under_one_footer_are_not_paired_off(spark, corpus_words, monkeypatch):
+    aligned, align = [], search._aligned
+
+    def counting(chains, *rest):
+        aligned.append(chains.count())
+        return align(chains, *rest)
+
+    monkeypatch.setattr(search, "_aligned", counting)
+    rng = random.Random(8)
+    footer = rng.choices(corpus_words, k=36)
+    texts = [" ".join(rng.choices(corpus_words, k=60) + footer) for _ in range(20_000)]
+    assert find_repeated_passages(documents(spark, texts)).isEmpty()
+    assert len(texts) - 1 <= sum(aligned) < 2 * len(texts)
+
+
+def _repeated_words(words, source, end_run):
+    """By exhaustive alignment, the words in any passage that begins and ends with `end_run` equal words."""
+    same = np.equal.outer(words, source)
+    n, m = same.shape
+    begins = np.zeros((n + 1, m + 1), bool)
+    begins[: n + 1 - end_run, : m + 1 - end_run] = np.all(
+        [same[k : n + 1 - end_run + k, k : m + 1 - end_run + k] for k in range(end_run)], axis=0
+    )
+    ends, repeated, passed = np.roll(begins, (end_run, end_run), (0, 1)), set(), 9 * np.arange(m + 1)
+    # Each word of either text earns 1 and each edit costs 10, which leaves nothing at 80% identity.
+    for start in np.flatnonzero(begins.any(axis=1)):
+        row = np.where(begins[start], 0, -np.inf)
+        for i in range(start, n):
+            below = row - 9
+            below[1:] = np.maximum(below[1:], row[:-1] + np.where(same[i], 2, -8))
+            row = np.maximum.accumulate(below + passed) - passed
+            if row.max() < -2 * (n - i):
+                break
+            if i + 1 - start >= 50 and (row[ends[i + 1]] >= 0).any():
+                repeated.update(range(start, i + 1))
+    return repeated
+
+
+def test_cuts_agree_with_aligning_every_pair(spark, corpus_words):
+    rng = random.Random(9)
+    family = [rng.choices(corpus_words, k=80) for _ in range(2)]
+    for _ in range(22):
+        rate, parent = rng.choice([0, 0.05, 0.1, 0.18, 0.3]), rng.choice(family)
+        changes = ([word] if rng.random() > rate else rng.choices(corpus_words, k=rng.randrange(3)) for word in parent)
+        family.append(sum(changes, [])[rng.randrange(12) :][: rng.randint(45, 80)])
+    rng.shuffle(family)
+    texts = [rng.choices(corpus_words, k=12) + words + rng.choices(corpus_words, k=12) for words in family]
+    found = rows(find_repeated_passages(documents(spark, map(" ".join, texts))), "doc_id", "start", "end")
+    assert 5 < len({doc_id for doc_id, *_ in found}) < len(texts) - 5
+    for doc_id, words in enumerate(texts):
+        cut = {place for owner, start, end in found if owner == doc_id for place in range(start, end)}
+        earlier = texts[:doc_id]
+        sure, allowed = (set().union(*(_repeated_words(words, other, run) for other in earlier)) for run in (4, 1))
+        assert sure <= cut <= allowed
+
+
+def test_every_seed_meets_its_first_occurrence_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(seed_join, "BLOCK_WORDS", 300)
+    monkeypatch.setattr(seed_join, "BUCKET_SEEDS", 100)
+    rng = random.Random(10)
+    texts = {doc_id: rng.choices("abcdef", k=rng.randint(4, 90)) for doc_id in rng.sample(range(-(2**61), 2**61), 60)}
+    docs = frame(spark, "doc_id bigint, text string", [(doc_id, " ".join(words)) for doc_id, words in texts.items()])
+    sections = numbered_sections(docs, shortest=4, overlap=10)
+    firsts, expected = {}, []
+    for doc_id, section in rows(sections, "doc_id", "section"):
+        for place, seed in enumerate(windows(texts[doc_id], 4), section << POSITION_BITS):
+            if firsts.setdefault(seed, place) < place:
+                expected.append((place, firsts[seed]))
+    runs = [run for (own,) in rows(seed_join.repeated_runs(sections, 4), "runs") for run in own]
+    assert [(run.place + n, run.source + n) for run in runs for n in range(run.length)] == expected
+
+
 def _changed_copy(rng, length, percent, spread):
     """A source and its copy of `length` words, with all the edits that the identity allows between its end words."""
     copy, edits = prose(rng, length), length * (100 - percent) // 100
@@ -103,7 +204,7 @@ def test_short_passages_are_found_down_to_the_least_identity(spark):
 
 @pytest.mark.parametrize(("words", "identity", "run"), [(50, 0.8, 4), (50, 0.9, 8), (20, 0.8, 4), (50, 0.5, 1)])
 def test_the_seed_length_follows_from_the_rules(words, identity, run):
-    assert PassageRules(words, identity, seed_window=4).sure_run == run
+    assert PassageRules(words, identity).sure_run == run
 
 
 def test_odd_rows_all_come_back_with_their_columns(spark):
@@ -134,16 +235,23 @@ def test_texts_that_share_an_id_are_each_cut_at_their_own_words(spark):
 @pytest.mark.parametrize("seed", range(20))
 def test_the_first_chain_scores_as_high_as_any(seed):
     rng = random.Random(seed)
-    reach, anchors = 20, [(x, rng.randrange(40)) for x in sorted(rng.sample(range(40), 25))]
+    reach, anchors = 20, [(x, rng.randrange(40), rng.choice([1, 1, 2, 6])) for x in sorted(rng.sample(range(40), 25))]
+
+    def gap(before, after):
+        return [begin - (last + before[2] - 1) for last, begin in zip(before[:2], after[:2])]
+
+    def earned(anchor):
+        return 2 * (reach + anchor[2] - 1)
+
     best = {}
-    for x, y in anchors:
-        steps = [score - (x - a) - (y - b) for (a, b), score in best.items() if b < y]
-        best[x, y] = 2 * reach + max([0, *steps])
+    for anchor in anchors:
+        steps = [score - sum(gap(before, anchor)) for before, score in best.items() if min(gap(before, anchor)) > 0]
+        best[anchor] = earned(anchor) + max([0, *steps])
 
     chains = list(chain_anchors(anchors, reach))
     assert sorted(sum(chains, [])) == anchors
-    assert all(a[0] < b[0] and a[1] < b[1] for chain in chains for a, b in zip(chain, chain[1:]))
-    assert 2 * reach * len(chains[0]) - sum(chains[0][-1]) + sum(chains[0][0]) == max(best.values())
+    assert all(min(gap(*step)) > 0 for chain in chains for step in pairwise(chain))
+    assert sum(map(earned, chains[0])) - sum(sum(gap(*step)) for step in pairwise(chains[0])) == max(best.values())
 
 
 @pytest.mark.parametrize(
@@ -157,4 +265,4 @@ def test_the_first_chain_scores_as_high_as_any(seed):
 def test_an_alignment_bridges_only_short_insertions(inserted, expected):
     source = list(range(100))
     words = source[:50] + [-1] * inserted + source[50:]
-    assert align_chain(words, source, [(20, 20), (80 + inserted, 80)], 0.8) == expected
+    assert align_chain(words, source, [(20, 20, 1), (80 + inserted, 80, 1)], PassageRules()) == expected
