@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import string
 from collections.abc import Callable
 from contextvars import copy_context
 from functools import wraps
@@ -54,6 +55,12 @@ def text_hash() -> Column:
     return F.xxhash64("text").alias("text_hash")
 
 
+def fold_case(text: Column | str) -> Column:
+    """The text with A to Z in lower case, and every other character as it is."""
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(translated)
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """The `DOCUMENT_KEY` and the `text` of each row."""
     return docs.select("doc_id", text_hash(), "text")
