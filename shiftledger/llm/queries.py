@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftledger.llm.decontamination import find_contamination
 from shiftledger.llm.near_duplicates import Likeness, group_near_duplicates
 from shiftledger.llm.packing import cut_into_pieces, pack_pieces
 from shiftledger.llm.passages import remove_repeated_passages
@@ -14,7 +15,7 @@ from shiftledger.llm.personal_data import BASE_RECOGNIZERS, RECOGNIZERS, Recogni
 from shiftledger.llm.piece_codec import round_trip_pieces
 from shiftledger.llm.quality import fit_quality_model, judge_quality
 from shiftledger.llm.sharding import shuffle_into_shards, write_shards
-from shiftledger.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS, PAGES, tokenizer_file
+from shiftledger.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES, tokenizer_file
 from shiftledger.llm.token_counts import count_tokens
 from shiftledger.llm.top_k import quantize, top_k_search
 from shiftledger.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls, learn_templates, url_path
@@ -128,6 +129,14 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "text", "removed_words", "passages")
 
 
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat the benchmark, with the number and a digest of the items."""
+    found = find_contamination(read(spark, data_dir, DOCUMENTS), read(spark, data_dir, BENCHMARK))
+    n_items = F.size("item_ids").cast("bigint").alias("n_items")
+    digest = F.sha2(F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ","), 256)
+    return found.select("doc_id", "n_words", "n_hit", n_items, digest.alias("items_sha256"), "contaminated")
+
+
 def _text_bytes() -> Column:
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
 

@@ -10,6 +10,8 @@ DOCUMENTS = Table("documents", "doc_id bigint, text string, lang string, source
 LABELS = Table("labels", "doc_id bigint, quality int, toxic int")
 PAGES = Table("pages", "page_id bigint, url string, html string")
 EMBEDDINGS = Table("embeddings", "vec_id bigint, embedding array<double>")
+BENCHMARK = Table("benchmark", "item_id bigint, text string")
+CONVERSATIONS = Table("conversations", "conv_id bigint, turn bigint, role string, text string")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

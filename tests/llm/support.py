@@ -14,10 +14,10 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftledger.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS, PAGES
+from shiftledger.llm.tables import BENCHMARK, CONVERSATIONS, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from tests.support import arrow_table, frame
 
-TABLES = (DOCUMENTS, EMBEDDINGS, LABELS, PAGES)
+TABLES = (BENCHMARK, CONVERSATIONS, DOCUMENTS, EMBEDDINGS, LABELS, PAGES)
 ODD_TEXTS = [
     None,
     "",
