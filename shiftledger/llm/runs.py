@@ -50,6 +50,13 @@ class Runs(NamedTuple):
         """Some of the runs."""
         return Runs(*(field[chosen] for field in self))
 
+    def without_echoes(self, reach: int) -> Runs:
+        """Leave out the runs that begin with the same seed as another shortly before, as where a text stutters."""
+        order = np.argsort(self.source, kind="stable")
+        is_kept = np.ones(len(order), bool)
+        is_kept[order[1:]] = (np.diff(self.source[order]) != 0) | (np.diff(self.place[order]) > reach)
+        return self.take(is_kept)
+
     def clusters(self, seed_words: int, reach: int, min_words: int) -> tuple[np.ndarray, np.ndarray]:
         """Groups of runs that come from one other section, follow each other within reach, and cover `min_words`.
 

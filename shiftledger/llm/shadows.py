@@ -27,7 +27,7 @@ from shiftledger.llm.runs import Runs
 from shiftledger.llm.sections import POSITION_BITS, SECTION_WORDS, section_of
 from shiftledger.llm.tasks import sliced_map
 from shiftledger.llm.words import covered_by, ranges, stretch_bounds, window_hashes
-from shiftledger.scaling.joins import look_up
+from shiftledger.scaling.joins import look_up, matching
 
 _FRAGMENT, _NEIGHBOUR, _WINDOW = range(3)
 # Runs are joined to the seeds inside them by pages of 2 to this power places.
@@ -77,18 +77,25 @@ def _heads(runs: DataFrame) -> DataFrame:
     later = met.where(F.col("head").between(F.col("seed"), last)).select(
         "kind", "head", (F.col("place") + inside).alias("place"), (F.col("length") - inside).alias("length")
     )
-    return later.union(heads.select(F.lit(_NEIGHBOUR), "head", "head", F.lit(SECTION_WORDS)))
+    # Only a head that occurs twice where there are fragments can be part of a shared pair.
+    fragments = runs.where(F.col("kind") == _FRAGMENT).select(section_of("place").alias("section"))
+    firsts = matching(heads.withColumn("section", section_of("head")), fragments, ["section"])
+    occurrences = store(later.union(firsts.select(F.lit(_NEIGHBOUR), "head", "head", F.lit(SECTION_WORDS))))
+    return look_up(occurrences, occurrences.groupBy("head").count().where("count > 1"), ["head"], "left_semi")
 
 
 def _seed_pairs(heads: DataFrame, reach: int) -> DataFrame:
     """`(key, extents)` for two heads within reach, one of them in a fragment, that do not first occur together."""
+
+    def is_partner(other: Column) -> Column:
+        in_fragment = (F.col("kind") == _FRAGMENT) | (other["kind"] == _FRAGMENT)
+        return in_fragment & ~(other["head"] - F.col("head")).between(1, reach)
+
     ahead = Window.partitionBy(section_of("place")).orderBy("place").rangeBetween(1, reach)
-    followers = F.collect_list(F.struct(*heads.columns)).over(ahead)
-    pairs = heads.withColumn("next", followers).withColumn("next", F.explode("next"))
-    in_fragment = (F.col("kind") == _FRAGMENT) | (F.col("next.kind") == _FRAGMENT)
-    apart = ~(F.col("next.head") - F.col("head")).between(1, reach)
-    extents = F.array(_extent(F.col), _extent(F.col("next").getField)).alias("extents")
-    return pairs.where(in_fragment & apart).select(F.xxhash64("head", "next.head").alias("key"), extents)
+    followed = heads.withColumn("next", F.collect_list(F.struct(*heads.columns)).over(ahead))
+    pairs = followed.withColumn("next", F.explode(F.filter("next", is_partner)))
+    extents = F.array(_extent(F.col), _extent(F.col("next").getField))
+    return pairs.select(F.xxhash64("head", "next.head").alias("key"), extents.alias("extents"))
 
 
 def _loose(rules: PassageRules, rows: pa.RecordBatch) -> list[pa.Array]:
@@ -98,7 +105,7 @@ def _loose(rules: PassageRules, rows: pa.RecordBatch) -> list[pa.Array]:
     is_uncut = ~covered_by(places, cut - rules.sure_run + 1, cut + cut_words)
     places, sources = places[is_uncut], sources[is_uncut]
 
-    runs = Runs.of_matches(places, sources)
+    runs = Runs.of_matches(places, sources).without_echoes(rules.reach)
     fragments, _ = runs.clusters(rules.sure_run, rules.reach, rules.evidence)
     kind = np.full(len(runs.place), _NEIGHBOUR)
     kind[fragments] = _FRAGMENT

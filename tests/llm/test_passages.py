@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from shiftledger.llm import passages as search
-from shiftledger.llm import queries, seed_join
+from shiftledger.llm import queries, seed_join, shadows
 from shiftledger.llm.alignment import Alignment, align_chain
 from shiftledger.llm.chaining import chain_anchors
 from shiftledger.llm.passages import PassageRules, find_repeated_passages, remove_repeated_passages
@@ -120,6 +120,21 @@ def test_pages_under_one_footer_are_not_paired_off(spark, corpus_words, monkeypa
     assert len(texts) - 1 <= sum(aligned) < 2 * len(texts)
 
 
+def test_stuttering_texts_give_fewer_pairs_of_seeds_than_they_have_words(spark, monkeypatch):
+    paired, pair = [], shadows._seed_pairs
+
+    def counting(*arguments):
+        paired.append(pair(*arguments).count())
+        return pair(*arguments)
+
+    monkeypatch.setattr(shadows, "_seed_pairs", counting)
+    rng = random.Random(11)
+    vocabulary = prose(rng, 400)
+    texts = [" ".join(word for word in rng.sample(vocabulary, 20) for _ in range(10)) for _ in range(100)]
+    find_repeated_passages(documents(spark, texts))
+    assert sum(paired) < 200 * len(texts) / 2
+
+
 def _repeated_words(words, source, end_run):
     """By exhaustive alignment, the words in any passage that begins and ends with `end_run` equal words."""
     same = np.equal.outer(words, source)
