@@ -4,10 +4,13 @@
 2. Bands of the signatures deal the representatives into buckets. Each member of a bucket is compared,
    on the full sets, with one hub: the member that shares buckets with the most others. That takes one
    comparison for each member, however large the bucket, and links most of any family of copies.
-3. Members of a bucket that are still in different groups may yet be alike. Those are not paired off
+3. Pages made from one template fill large buckets whose hub is like few of them. While that leaves many
+   groups in a bucket and they keep merging, their members meet new hubs in narrower buckets.
+4. Members of a bucket that are still in different groups may yet be alike. Those are not paired off
    either. Two sets can reach the threshold only if they share one of their rarest shingles, so a join
    on those finds every remaining link, and looks only across groups.
 
+Before two sets are fetched, their `parity` sketches bound how much they can share, which loses no link.
 Buckets and shingles are only ever counted or joined, so no task has to hold one of them.
 """
 
@@ -15,6 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shiftledger.llm.arrays import let, quotient
 from shiftledger.llm.frames import (
     DOCUMENT_KEY,
     keyed_texts,
@@ -31,13 +36,19 @@ from shiftledger.llm.frames import (
     text_hash,
     texts_for,
     with_fields,
+    without_repeated_rows,
 )
+from shiftledger.llm.parity import least_difference, parity_sketches, shared_bits
 from shiftledger.llm.superminhash import band_keys, shingle_sets, signatures, widest_band
 from shiftledger.llm.tasks import sliced_udf
 from shiftledger.llm.union_find import group_links, with_component
 from shiftledger.llm.words import as_lists, as_records
 from shiftledger.scaling.joins import counted, look_up
 
+# New hubs are tried while a bucket's member has more than so many from other groups beside it on average,
+# and the last hubs left at most this share of such pairs. The exact join then settles the rest.
+MAX_STRANGERS, SLOWEST_PROGRESS = 16, 0.75
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -68,18 +79,21 @@ def group_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> D
     `component_id` is the lowest id that a chain of links reaches, and that document is `kept`. A text
     without words is linked with nothing. Nor is a row without an id, which is kept with a null
     `component_id`. Rows that share an id are each linked by their own text, so the id joins no groups.
+    Very long texts are compared whole, other columns are ignored, and no rows give no rows.
     """
     return _grouped(docs, likeness).drop("text_hash")
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """The document with the lowest id in each group, with all its columns. If its row is repeated, one stays."""
+    """The document with the lowest id in each group, with all its columns.
+
+    Of rows with the same id and text, one stays. Rows without an id all stay.
+    """
     groups, name = _grouped(docs, likeness), spare_name(docs, "dropped")
     dropped = counted(groups.where(~F.col("kept")).select(F.struct(DOCUMENT_KEY).alias(name)).distinct())
     same_document = (F.col("doc_id") == F.col(name)["doc_id"]) & (text_hash() == F.col(name)["text_hash"])
     left = docs.join(dropped, same_document, "left_anti")
-    repeated = groups.where("kept").groupBy(DOCUMENT_KEY).count().where("count > 1")
-    return left if repeated.isEmpty() else left.dropDuplicates(["doc_id", "text"])
+    return without_repeated_rows(left, groups.where("kept").select("doc_id"))
 
 
 @stores_result
@@ -97,7 +111,10 @@ def _grouped(docs: DataFrame, likeness: Likeness) -> DataFrame:
     holders = sketches.select(*DOCUMENT_KEY, F.col("serial").alias("set_id"))
     wanted = store(holders.join(members.select("set_id").distinct(), "set_id"))
     texts = keyed_texts(texts_for(docs, wanted)).join(wanted, DOCUMENT_KEY).distinct()
-    groups = _linked_sets(members, store(texts.select("set_id", "text")), likeness)
+    returns = "size bigint, parity array<bigint>, shingles array<bigint>"
+    shingled = sliced_udf(docs.sparkSession, partial(_shingled, likeness), returns)("text")
+    contents = store(with_fields(texts, shingled).drop(*DOCUMENT_KEY, "text"))
+    groups = _linked_sets(members, sketches.selectExpr("serial AS set_id", "buckets"), contents, likeness)
 
     sets = with_component(by_set.agg(set_id, F.min("doc_id").alias("first_id")), groups, "set_id")
     lowest = sets.groupBy("component_id").agg(F.min("first_id").alias("lowest_id"))
@@ -108,13 +125,23 @@ def _grouped(docs: DataFrame, likeness: Likeness) -> DataFrame:
     return placed.select(*DOCUMENT_KEY, "n_shingles", component.alias("component_id"), kept.alias("kept"))
 
 
-def _linked_sets(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+def _linked_sets(members: DataFrame, banded: DataFrame, contents: DataFrame, likeness: Likeness) -> DataFrame:
     """`(high, low)`: each linked set among the buckets' members, with the lowest one of its group."""
+
+    def merged(groups: DataFrame, pairs: DataFrame) -> DataFrame:
+        links = _verified(pairs, contents, likeness)
+        return groups if links.isEmpty() else group_links(groups.unionByName(links))
+
     spokes = store(_with_hubs(members).where(F.col("set_id") != F.col("hub")))
-    groups = group_links(_verified(spokes.select("set_id", F.col("hub").alias("other_id")), texts, likeness))
-    unsettled = texts.join(_unsettled(spokes, groups), "set_id")
-    late_links = _verified(_sharing_rare_shingles(unsettled, likeness), texts, likeness)
-    return groups if late_links.isEmpty() else group_links(groups.unionByName(late_links))
+    groups = group_links(_verified(_screened(spokes, contents, likeness), contents, likeness))
+    allowed = float("inf")
+    for salt in count():
+        unsettled, crowd, strangers = _unsettled(spokes, groups)
+        if not MAX_STRANGERS * crowd < strangers <= allowed:
+            break
+        groups = merged(groups, _screened(_new_spokes(banded.join(unsettled, "set_id"), salt), contents, likeness))
+        allowed = SLOWEST_PROGRESS * strangers
+    return merged(groups, _sharing_rare_shingles(store(contents.join(unsettled, "set_id")), likeness))
 
 
 def _bucket_members(representatives: DataFrame) -> DataFrame:
@@ -132,59 +159,102 @@ def _with_hubs(members: DataFrame) -> DataFrame:
     return look_up(members.drop("bucket_size"), hubs, ["bucket"], "inner")
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The links `(high, low)` among pairs `(set_id, other_id)`. A much-paired set belongs in `other_id`."""
-    # The other text is joined last, so that its many copies are never shuffled.
-    with_texts = pairs.distinct().join(texts, "set_id").join(texts.toDF("other_id", "other_text"), "other_id")
-    alike = sliced_udf(pairs.sparkSession, partial(_are_alike, likeness), "boolean")("text", "other_text")
+def _new_spokes(sets: DataFrame, salt: int) -> DataFrame:
+    """`(set_id, hub)` across groups. A bucket now takes agreement in 2 to 16 bands, and the salt draws its hub."""
+
+    def narrower(_: Column, number: Column) -> Column:
+        draws = F.sequence(F.lit(1), F.pow(2, 1 + number % 4).cast("int"))
+        bands = F.transform(draws, lambda draw: F.pmod(F.hash(F.lit(salt), number, draw), F.size("buckets")))
+        return F.xxhash64(F.transform(bands, lambda band: F.get("buckets", band)))
+
+    members = store(sets.select("set_id", "component_id", F.explode(F.transform("buckets", narrower)).alias("bucket")))
+    drawn = F.min(F.struct(F.xxhash64("bucket", "set_id"), "set_id", "component_id"))
+    hubs = members.groupBy("bucket").agg(drawn.alias("drawn"), _spans_groups().alias("mixed")).where("mixed")
+    across = look_up(members, hubs, ["bucket"], "inner").where(F.col("component_id") != F.col("drawn.component_id"))
+    return across.select("set_id", F.col("drawn.set_id").alias("hub"))
+
+
+def _screened(spokes: DataFrame, contents: DataFrame, likeness: Likeness) -> DataFrame:
+    """The distinct pairs `(set_id, other_id)` of a set and its hub whose sketches allow a link."""
+    pairs = spokes.select("set_id", F.col("hub").alias("other_id")).distinct()
+    sketched = _with_both(pairs, contents.select("set_id", "size", "parity"))
+    return sketched.where(_may_link(least_difference("parity", "other_parity"), likeness)).select(*pairs.columns)
+
+
+def _verified(pairs: DataFrame, contents: DataFrame, likeness: Likeness) -> DataFrame:
+    """The links `(high, low)` among distinct pairs `(set_id, other_id)`, confirmed on the full sets."""
+    shared = F.size(F.array_intersect("shingles", "other_shingles")).cast("bigint")
+    is_link = let(shared, lambda known: likeness.is_reached(known, F.col("size"), F.col("other_size")))
     ends = F.greatest("set_id", "other_id").alias("high"), F.least("set_id", "other_id").alias("low")
-    return store(with_texts.where(alike).select(*ends))
+    return store(_with_both(pairs, contents.select("set_id", "size", "shingles")).where(is_link).select(*ends))
+
+
+def _with_both(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add the columns of both sets. The other one is joined last, so a much-paired set's copies are never shuffled."""
+    others = sets.toDF("other_id", *(f"other_{name}" for name in sets.columns[1:]))
+    return pairs.join(sets, "set_id").join(others, "other_id")
+
+
+def _may_link(difference: Column, likeness: Likeness) -> Column:
+    """Whether sets of `size` and `other_size` can be linked, if at least so many shingles are in only one."""
+    size, other_size = F.col("size"), F.col("other_size")
+    return likeness.is_reached(quotient(size + other_size - difference, 2), size, other_size)
+
 
+def _unsettled(spokes: DataFrame, groups: DataFrame) -> tuple[DataFrame, float, float]:
+    """`(set_id, component_id)` of those that share a bucket with a set of another group, its hub aside.
 
-def _unsettled(spokes: DataFrame, groups: DataFrame) -> DataFrame:
-    """`(set_id, component_id)` of those that share a bucket with a set of another group, its hub aside."""
-    placed = with_component(spokes, groups, "set_id")
-    mixed = placed.groupBy("bucket").agg(_spans_groups().alias("mixed")).where("mixed")
-    return look_up(placed, mixed, ["bucket"], "left_semi").select("set_id", "component_id").distinct()
+    With them come the number of members in those buckets, and of ordered pairs from different groups.
+    """
+    placed, size = with_component(spokes, groups, "set_id"), F.col("count").cast("double")
+    strangers = F.sum(size) * F.sum(size) - F.sum(size * size)
+    by_bucket = placed.groupBy("bucket", "component_id").count().groupBy("bucket")
+    tallies = F.sum(size).alias("crowd"), strangers.alias("strangers"), _spans_groups().alias("mixed")
+    mixed = store(by_bucket.agg(*tallies).where("mixed"))
+    totals = mixed.agg(F.sum("crowd"), F.sum("strangers")).first()
+    unsettled = look_up(placed, mixed, ["bucket"], "left_semi").select("set_id", "component_id").distinct()
+    return unsettled, totals[0] or 0, totals[1] or 0
 
 
 def _spans_groups() -> Column:
     return F.min("component_id") != F.max("component_id")
 
 
-def _sharing_rare_shingles(docs: DataFrame, likeness: Likeness) -> DataFrame:
-    """Pairs `(set_id, other_id)` from different groups, among them every pair that is linked.
+def _sharing_rare_shingles(sets: DataFrame, likeness: Likeness) -> DataFrame:
+    """Distinct pairs `(set_id, other_id)` from different groups, among them every pair that is linked.
 
     With shingles ordered from rare to common, two sets share at most those that `remain` in each from
     their first shared one on. The members of a group that agree in a shingle, in that number and in
-    size are tested as one, so a large group costs no more than a few of its members.
+    size are tested as one, by the bits in which all their sketches agree. So a large group costs no more
+    than a few of its members. Every bound is a condition of a join, which emits only what passes.
     """
-    entries = _rarest_shingles(docs, likeness)
+    entries = _rarest_shingles(sets, likeness)
     traits = ["shingle", "component_id", "size", "remain"]
-    renamed = {name: f"other_{name}" for name in traits[1:]}
-    classes = entries.select(*traits).distinct()
+    renamed = {name: f"other_{name}" for name in (*traits[1:], "parity", "anywhere")}
+    classes = entries.groupBy(traits).agg(*shared_bits("parity")).toDF(*traits, "parity", "anywhere")
     size, other_size = F.col("size"), F.col("other_size")
     smaller = classes.where(likeness.is_reached(F.col("remain"), size, size))
     matches = smaller.join(classes.withColumnsRenamed(renamed), "shingle").where(
         (F.col("component_id") != F.col("other_component_id"))
         & ((size < other_size) | ((size == other_size) & (F.col("component_id") < F.col("other_component_id"))))
         & likeness.is_reached(F.least("remain", "other_remain"), size, other_size)
+        & _may_link(least_difference("parity", "other_parity", "anywhere", "other_anywhere"), likeness)
     )
+    other_traits = ["shingle", *(renamed[name] for name in traits[1:])]
     others = entries.withColumnsRenamed({**renamed, "set_id": "other_id"})
-    return matches.join(entries, traits).join(others, ["shingle", *renamed.values()]).select("set_id", "other_id")
+    pairs = matches.select(*traits, *other_traits[1:]).join(entries, traits).join(others, other_traits)
+    possible = pairs.where(_may_link(least_difference("parity", "other_parity"), likeness))
+    return possible.select("set_id", "other_id").distinct()
 
 
-def _rarest_shingles(docs: DataFrame, likeness: Likeness) -> DataFrame:
+def _rarest_shingles(sets: DataFrame, likeness: Likeness) -> DataFrame:
     """Each set's shingles that could be the first it shares with a linked set of another group."""
-    shingles = sliced_udf(docs.sparkSession, partial(_shingle_lists, likeness), "array<bigint>")("text")
-    sets = store(docs.select("set_id", "component_id", shingles.alias("shingles")))
-    sized = sets.withColumn("size", F.size("shingles").cast("bigint"))
-    elements = sized.select("set_id", "component_id", "size", F.explode("shingles").alias("shingle"))
+    elements = sets.select("set_id", "component_id", "size", F.explode("shingles").alias("shingle"))
     holders = elements.groupBy("shingle").agg(F.count("*").alias("holders"), _spans_groups().alias("shared"))
-    remain = F.row_number().over(Window.partitionBy("set_id", "size").orderBy(F.desc("holders"), "shingle"))
+    remain = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("holders"), "shingle"))
     ranked = look_up(elements, holders.where("shared"), ["shingle"], "inner").withColumn("remain", remain.cast("long"))
     rarest = ranked.where(likeness.is_reached(F.col("remain"), F.col("remain"), F.col("size")))
-    return store(rarest.drop("holders", "shared"))
+    return store(rarest.drop("holders", "shared").join(sets.select("set_id", "parity"), "set_id"))
 
 
 def _sketch(likeness: Likeness, texts: pa.Array) -> pa.Array:
@@ -196,16 +266,7 @@ def _sketch(likeness: Likeness, texts: pa.Array) -> pa.Array:
     return as_records(n_shingles=np.diff(bounds), fingerprint=pa.array(fingerprints), buckets=buckets)
 
 
-def _shingle_lists(likeness: Likeness, texts: pa.Array) -> pa.Array:
+def _shingled(likeness: Likeness, texts: pa.Array) -> pa.Array:
     shingles, bounds = shingle_sets(texts, likeness.shingle_words)
-    return as_lists(shingles.view(np.int64), bounds)
-
-
-def _are_alike(likeness: Likeness, texts: pa.Array, other_texts: pa.Array) -> list[bool]:
-    both = pa.concat_arrays([texts, other_texts]).fill_null("").dictionary_encode()
-    shingles, bounds = shingle_sets(both.dictionary, likeness.shingle_words)
-    sets = [shingles[bounds[code] : bounds[code + 1]] for code in both.indices.to_pylist()]
-    return [
-        likeness.is_reached(len(np.intersect1d(first, second, assume_unique=True)), len(first), len(second))
-        for first, second in zip(sets[: len(texts)], sets[len(texts) :], strict=True)
-    ]
+    members = as_lists(shingles.view(np.int64), bounds)
+    return as_records(size=np.diff(bounds), parity=parity_sketches(shingles, bounds), shingles=members)

@@ -1,6 +1,7 @@
 """Near-duplicate groups equal those of comparing every pair."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from shiftledger.llm.near_duplicates import drop_near_duplicates, group_near_dup
 from shiftledger.llm.superminhash import signatures
 from shiftledger.llm.words import GOLDEN, bounds_of, mix
 from shiftledger.scaling import joins
-from tests.llm.support import documents, edited, prose, run_sql, with_clashes, write_corpus
+from tests.llm.support import documents, edited, prose, run_sql, windows, with_clashes, words_of, write_corpus
 from tests.support import assert_same_table, frame, rows
 
 
@@ -19,6 +20,40 @@ def _assert_exact(spark, folder):
     assert_same_table(queries.near_duplicate_groups(spark, folder).toArrow(), expected)
 
 
+def _components_of_all_pairs(texts, percent):
+    numbers, sets = {}, []
+    for text in texts:
+        shingles = set(windows(words_of(text, fold_case=True), 5))
+        sets.append(sum(1 << numbers.setdefault(shingle, len(numbers)) for shingle in shingles))
+    component = list(range(len(texts)))
+    for a, b in combinations(component[:], 2):
+        shared, united = (sets[a] & sets[b]).bit_count(), (sets[a] | sets[b]).bit_count()
+        if component[a] != component[b] and 100 * shared >= percent * united:
+            low, high = sorted((component[a], component[b]))
+            component = [low if own == high else own for own in component]
+    return list(enumerate(component))
+
+
+def _filled_forms(count):
+    """One form of 300 words, with either of two values in each of its 20 fields. No shingle is rare."""
+    rng = random.Random(7)
+    form, values = prose(rng, 300), {place: prose(rng, 2) for place in range(7, 300, 15)}
+    return [" ".join(rng.choice(values.get(n, [word])) for n, word in enumerate(form)) for _ in range(count)]
+
+
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of pairs whose full sets are fetched, for each time that this happens."""
+    counts, verified = [], near_duplicates._verified
+
+    def counting(pairs, *rest):
+        counts.append(pairs.count())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_verified", counting)
+    return counts
+
+
 def _signature_without_stopping(elements, size):
     slots = [2**64 - 1] * size
     for stream in mix(elements):
@@ -49,14 +84,7 @@ def test_families_around_the_threshold_are_grouped_exactly_without_broadcasts(sp
     _assert_exact(spark, write_corpus(tmp_path, documents=[(7 * n - 500, text) for n, text in enumerate(texts)]))
 
 
-def test_links_that_pass_no_hub_are_found_without_pairing_off_the_bucket(spark, monkeypatch):
-    compared, verified = [], near_duplicates._verified
-
-    def counting(pairs, *rest):
-        compared.append(pairs.distinct().count())
-        return verified(pairs, *rest)
-
-    monkeypatch.setattr(near_duplicates, "_verified", counting)
+def test_links_that_pass_no_hub_are_found_without_pairing_off_the_bucket(spark, compared):
     # Forms that share most of their words fall into the same buckets, yet only each and its twin are alike.
     rng = random.Random(2)
     form = prose(rng, 400)
@@ -64,15 +92,23 @@ def test_links_that_pass_no_hub_are_found_without_pairing_off_the_bucket(spark,
     texts = [" ".join(words) for own in filled for words in (own, own + ["twin"])]
     groups = group_near_duplicates(documents(spark, texts), near_duplicates.Likeness(signature_size=4))
     assert rows(groups, "doc_id", "component_id") == [(n, n - n % 2) for n in range(600)]
-    assert compared[1] > 0 and sum(compared) < 5 * len(texts)
+    assert compared[-1] > 0 and sum(compared) < 5 * len(texts)
+
+
+@pytest.mark.parametrize("count", [400, 3200])
+def test_filled_forms_are_grouped_exactly_from_a_few_comparisons_each(spark, compared, count):
+    texts = _filled_forms(count)
+    groups = group_near_duplicates(documents(spark, texts), queries.NEAR_COPY)
+    assert rows(groups, "doc_id", "component_id") == _components_of_all_pairs(texts, queries.NEAR_COPY.percent)
+    assert sum(compared) < 6 * count
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = " ".join(prose(random.Random(3), 60))
-    given = [(5, text), (5, text), (9, f"{text} more"), (None, text), (1, None), (2, ""), (3, "other")]
+    given = [(5, text), (5, text), (9, f"{text} more"), *[(None, text)] * 2, (1, None), (2, ""), (3, "other")]
     docs = with_clashes(frame(spark, "doc_id bigint, text string", given), "kept", "fingerprint", "bucket", "low")
     left = drop_near_duplicates(docs)
-    assert left.columns == docs.columns and rows(left, "doc_id") == [(1,), (2,), (3,), (5,), (None,)]
+    assert left.columns == docs.columns and rows(left, "doc_id") == [(1,), (2,), (3,), (5,), (None,), (None,)]
 
 
 def test_a_shared_id_joins_no_groups_and_loses_no_text(spark):
