@@ -5,12 +5,15 @@ is then built from the root down, over the distinct path shapes and their counts
 name only if it is common and its labels differ significantly from its siblings'. All other siblings
 merge into `*`, and their subtrees with them. A template is rejected if too few of its labelled pages
 are good. That share is smoothed towards the rest of the host, and that towards all labelled pages.
+
+A url is judged by walking down its host's tree, by name where a branch has one and through `*` elsewhere.
+So the templates also cover paths that were never seen.
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +26,8 @@ ALLOW, BLOCK = "allow", "block"
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _HEXADECIMAL_KEY = "(?<![0-9A-Za-z-])(?=[A-Fa-f-]*+[0-9])[0-9A-Fa-f-]{16,}+(?![0-9A-Za-z])"
 _TALLIES = ("urls", "labelled", "good")
+_NODE = ["host", "template"]
+_BRANCH = [*_NODE, "segment"]
 
 
 @dataclass(frozen=True)
@@ -44,12 +49,18 @@ class TemplateTree:
     """A learned tree.
 
     Attributes:
-        leaves: `(host, shape, template, purity)` for every path shape that was seen.
-        base_purity: The share of good pages among all labelled ones, which holds for unseen shapes.
+        branches: `(host, template, segment, name)` of the named branches, for each level that has any.
+        templates: `(host, template, purity)` wherever a path ended.
+        hosts: `(host, host_purity)`, which holds for a host's other templates.
+        base_purity: The share of good pages among all labelled ones, which holds for unseen hosts.
+        levels: The most segments into which a path is split.
     """
 
-    leaves: DataFrame
+    branches: Mapping[int, DataFrame]
+    templates: DataFrame
+    hosts: DataFrame
     base_purity: float
+    levels: int
 
 
 def url_host(url: Column) -> Column:
@@ -81,11 +92,14 @@ def learn_templates(
     shapes = store(shapes.withColumn("template", F.lit("")))
     segments = F.split("shape", "/", levels)
     depth, labelled, good = shapes.agg(F.max(F.size(segments)), F.sum("labelled"), F.sum("good")).first()
+    branches = {}
     for level in range(depth or 0):
-        shapes = store(_descend(shapes.withColumn("segment", F.get(segments, level)), min_urls, significance))
+        shapes = shapes.withColumn("segment", F.get(segments, level))
+        if not (named := store(_named_branches(shapes, min_urls, significance))).isEmpty():
+            branches[level] = named
+        shapes = store(_descend(shapes, named)) if level in branches else _descend(shapes, None)
     base_purity = good / labelled if labelled else 1.0
-    leaves = look_up(shapes, _purities(shapes, base_purity, smoothing), ["host", "template"])
-    return TemplateTree(store(leaves.select("host", "shape", "template", "purity")), base_purity)
+    return TemplateTree(branches, *_purities(shapes, base_purity, smoothing), base_purity, levels)
 
 
 def filter_urls(
@@ -95,13 +109,15 @@ def filter_urls(
 
     The longest rule that fits decides, and of equally long ones the first. Without one, a url is
     blocked if its template's purity is under `min_purity`. Null and malformed urls have an empty
-    host and path and are judged like any others. Repeated rows stay, and no rows give no rows.
+    host and path and are judged like any others, and very long ones are read whole. Repeated rows stay,
+    no rows give no rows, and the added columns replace given ones of the same name.
     """
     leaf_name = spare_name(pages, "leaf")
     leaf, host, path = F.col(leaf_name), F.col("host"), F.col("path")
     parsed = pages.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
     # Both sides come straight from a shuffle, so adaptive execution can split a crowded shape.
-    leaves = tree.leaves.select(F.struct("*").alias(leaf_name))
+    shapes = parsed.select("host", _shape(path).alias("shape")).distinct()
+    leaves = _walk(shapes, tree).select(F.struct("*").alias(leaf_name))
     matched = parsed.join(leaves, (leaf["host"] == host) & (leaf["shape"] == _shape(path)), "left")
 
     rule = F.lit(None).cast("struct<name: string, verdict: string>")
@@ -124,32 +140,47 @@ def _tallied(rows: DataFrame, keys: Sequence[str], prefix: str = "") -> DataFram
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(prefix + name) for name in _TALLIES))
 
 
-def _descend(shapes: DataFrame, min_urls: int, significance: float) -> DataFrame:
-    """Extend each template by the shape's `segment`, or by `*` if that branch merges with its siblings."""
-    parent, branch = ["host", "template"], ["host", "template", "segment"]
-    branches = _tallied(shapes.where(F.col("segment") != ""), branch)
-    common = look_up(branches.where(F.col("urls") >= min_urls), _tallied(branches, parent, "all_"), parent)
+def _named_branches(shapes: DataFrame, min_urls: int, significance: float) -> DataFrame:
+    """The branches by `segment` that do not merge with their siblings."""
+    branches = _tallied(shapes.where(F.col("segment") != ""), _BRANCH)
+    common = look_up(branches.where(F.col("urls") >= min_urls), _tallied(branches, _NODE, "all_"), _NODE)
 
     # The two-proportion test of a branch against its siblings together; undefined if either has no labels.
     labelled, others = F.col("labelled"), F.col("all_labelled") - F.col("labelled")
     pooled = F.try_divide("all_good", "all_labelled")
     gap = F.try_divide("good", labelled) - F.try_divide(F.col("all_good") - F.col("good"), others)
     variance = pooled * (1 - pooled) * (F.try_divide(F.lit(1), labelled) + F.try_divide(F.lit(1), others))
-    distinct = common.where(gap * gap > significance**2 * variance).select(*branch, F.col("segment").alias("name"))
+    return common.where(gap * gap > significance**2 * variance).select(*_BRANCH, F.col("segment").alias("name"))
+
 
+def _descend(shapes: DataFrame, named: DataFrame | None) -> DataFrame:
+    """Extend each template by the shape's `segment` if that names a branch, and otherwise by `*`."""
+    placed = shapes.withColumn("name", F.lit(None)) if named is None else look_up(shapes, named, _BRANCH)
     step = F.when(F.col("segment") == "", "").when(F.col("segment").isNotNull(), F.coalesce("name", F.lit("*")))
-    extended = look_up(shapes, distinct, branch).withColumn("template", F.concat_ws("/", "template", step))
-    return extended.drop("segment", "name")
+    return placed.withColumn("template", F.concat_ws("/", "template", step)).drop("segment", "name")
+
 
+def _walk(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """`(host, shape, template, purity)`: where in the tree each shape ends."""
+    shapes, segments = shapes.withColumn("template", F.lit("")), F.split("shape", "/", tree.levels)
+    for level in range(tree.levels):
+        shapes = _descend(shapes.withColumn("segment", F.get(segments, level)), tree.branches.get(level))
+    rated = look_up(look_up(shapes, tree.templates, _NODE), tree.hosts, ["host"])
+    purity = F.coalesce("purity", "host_purity", F.lit(tree.base_purity))
+    return rated.select("host", "shape", "template", purity.alias("purity"))
 
-def _purities(shapes: DataFrame, base_purity: float, smoothing: float) -> DataFrame:
-    """`(host, template, purity)`: each template's smoothed share of good pages."""
+
+def _purities(shapes: DataFrame, base_purity: float, smoothing: float) -> tuple[DataFrame, DataFrame]:
+    """The smoothed share of good pages for each template, and for each host."""
 
     def smoothed(good: Column, labelled: Column, prior: Column) -> Column:
         return (good + smoothing * prior) / (labelled + smoothing)
 
-    templates = _tallied(shapes, ["host", "template"])
-    good, labelled = F.col("good"), F.col("labelled")
-    rest_of_host = smoothed(F.col("all_good") - good, F.col("all_labelled") - labelled, F.lit(base_purity))
-    with_hosts = look_up(templates, _tallied(templates, ["host"], "all_"), ["host"])
-    return with_hosts.select("host", "template", smoothed(good, labelled, rest_of_host).alias("purity"))
+    templates = store(_tallied(shapes, _NODE))
+    hosts = _tallied(templates, ["host"], "all_")
+    good, labelled, all_good, all_labelled = map(F.col, ("good", "labelled", "all_good", "all_labelled"))
+    rest_of_host = smoothed(all_good - good, all_labelled - labelled, F.lit(base_purity))
+    return (
+        look_up(templates, hosts, ["host"]).select(*_NODE, smoothed(good, labelled, rest_of_host).alias("purity")),
+        hosts.select("host", smoothed(all_good, all_labelled, F.lit(base_purity)).alias("host_purity")),
+    )

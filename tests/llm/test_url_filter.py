@@ -1,6 +1,8 @@
-"""URL rules against a plain version, and the template tree on a made-up crawl."""
+"""URL rules and the template tree against plain versions, also on made-up crawls."""
 
+import random
 import re
+from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
@@ -36,16 +38,85 @@ def _by_rule(url):
     return host, path, max(fitting, key=lambda rule: len(rule.name), default=None)
 
 
+def _segments(path):
+    keyless = re.sub("(?<![0-9A-Za-z-])(?=[A-Fa-f-]*[0-9])[0-9A-Fa-f-]{16,}+(?![0-9A-Za-z])", "{id}", path.strip("/"))
+    return re.sub("[0-9]+", "{n}", keyless).split("/", 7)
+
+
+def _differs(own, others):
+    own, others = ([good for _, good in pages if good is not None] for pages in (own, others))
+    if not own or not others:
+        return False
+    pooled, gap = sum(own + others) / len(own + others), sum(own) / len(own) - sum(others) / len(others)
+    return gap**2 > 2.58**2 * pooled * (1 - pooled) * (1 / len(own) + 1 / len(others))
+
+
+def _grown(pages):
+    """A node for pages `(segments, good)`: the labels of those that end here, and the children by name."""
+    going_on, children = [page for page in pages if page[0]], defaultdict(list)
+    for segment in {segments[0] for segments, _ in going_on}:
+        own = [(segments[1:], good) for segments, good in going_on if segments[0] == segment]
+        siblings = [page for page in going_on if page[0][0] not in ("", segment)]
+        children[segment if not segment or (len(own) >= 5 and _differs(own, siblings)) else "*"] += own
+    labels = [good for segments, good in pages if not segments and good is not None]
+    return labels, {name: _grown(own) for name, own in children.items()}
+
+
+def _plain_tree(pages):
+    """For pages `(url, good)`, a function from any url to its template and purity."""
+    by_host = defaultdict(list)
+    for url, good in pages:
+        host, path, _ = _by_rule(url)
+        by_host[host].append((_segments(path), good))
+    trees, labels = {host: _grown(own) for host, own in by_host.items()}, [g for _, g in pages if g is not None]
+    base = sum(labels) / len(labels) if labels else 1
+
+    def judge(url):
+        host, path, _ = _by_rule(url)
+        (own, children), template = trees.get(host, ([], {})), ""
+        for segment in _segments(path):
+            name = segment if not segment or segment in children else "*"
+            (own, children), template = children.get(name, ([], {})), f"{template}/{name}"
+        whole = [good for _, good in by_host[host] if good is not None]
+        prior = (sum(whole) - sum(own) + 5 * base) / (len(whole) - len(own) + 5)
+        return template, (sum(own) + 5 * prior) / (len(own) + 5)
+
+    return judge
+
+
 @pytest.mark.parametrize("urls", ["supplied", ODD_URLS, []])
-def test_hosts_paths_and_rules_equal_a_plain_version(spark, data_dir, tmp_path, urls):
+def test_hosts_paths_rules_and_templates_equal_a_plain_version(spark, data_dir, tmp_path, urls):
     folder = data_dir if urls == "supplied" else write_corpus(tmp_path, pages=enumerate(urls))
     pages = pq.read_table(f"{folder}/pages.parquet").sort_by("page_id").to_pylist()
     verdicts = queries.url_verdicts(spark, folder)
     assert not runs_python(verdicts)
-    for page, (page_id, host, path, name, verdict, *_) in zip(pages, rows(verdicts), strict=True):
+    labels = pq.read_table(f"{folder}/labels.parquet").to_pylist()
+    good = {row["doc_id"]: row["quality"] > 0 and row["toxic"] != 1 for row in labels}
+    shown = (re.search(r"/([0-9]+)(?:\.\w+|/)?\Z", _by_rule(page["url"])[1]) for page in pages)
+    judge = _plain_tree([(page["url"], number and good.get(int(number[1]))) for page, number in zip(pages, shown)])
+    for page, (page_id, host, path, name, verdict, template, purity) in zip(pages, rows(verdicts), strict=True):
         *parts, rule = _by_rule(page["url"])
         assert (page_id, host, path, name) == (page["page_id"], *parts, rule and rule.name)
-        assert verdict in ([rule.verdict] if rule else [ALLOW, BLOCK])
+        assert (template, purity) == pytest.approx(judge(page["url"]))
+        assert verdict == (rule.verdict if rule else BLOCK if purity < 0.5 else ALLOW)
+
+
+def test_unseen_paths_walk_the_tree_like_a_plain_version(spark):
+    rng = random.Random(1)
+
+    def page(rare):
+        host = rng.choice(["a.net", "b.net", "c.net"])
+        path = rng.choices(["docs", "docs", "ads", "ads", "news", "7", "", rng.choice(rare)], k=rng.randrange(4))
+        good = rng.random() < (0.1 if "ads" in path[:2] or host == "c.net" else 0.9)
+        return f"https://{host}/{'/'.join(path)}", rng.choice([good, good, None])
+
+    crawl = [page("ghijklmnop") for _ in range(900)] + [(f"https://bad.net/g{'p' * n}", False) for n in range(40)]
+    urls = {page("wxyz")[0] for _ in range(300)} | {"https://bad.net/zz", "https://a.net/b/c/d/e", "https://new.net/x"}
+    tree = learn_templates(frame(spark, "url string, good boolean", crawl))
+    judged, judge = filter_urls(frame(spark, "url string", zip(urls)), tree), _plain_tree(crawl)
+    outcomes = {url: rest for url, *rest in rows(judged, "url", "verdict", "template", "purity")}
+    assert outcomes["https://bad.net/zz"][:2] == [BLOCK, "/*"] and len(tree.branches) > 1
+    assert all(tuple(outcomes[url][1:]) == pytest.approx(judge(url)) for url in urls)
 
 
 def test_templates_generalise_merge_and_reject(spark):
