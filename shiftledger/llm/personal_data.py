@@ -116,6 +116,8 @@ SCORED_RECOGNIZERS = (
     Recognizer("pan", r"[3-6](?<!\w.)(?:[ -]?[0-9]){12,14}(?![ -]?[0-9]|\w)", 0.3, _CARD_WORDS, passes_luhn),
     Recognizer("ssn", r"[0-9](?<![\w-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?![\w-])", 0.4, ("ssn", "social"), _is_issuable),
     Recognizer("tel", r"[(0-9](?<![\w+].)[0-9]{2,4}\)?[ ./-][0-9]{3,4}[ .-]?[0-9]{3,4}(?!\w)", 0.3, _PHONE_WORDS),
+    # International numbers that the base kind misses, because they run on into other digits.
+    Recognizer("tel", r"\+(?<![\w+].)[0-9](?:[ ().-]{0,3}+[0-9]){7,14}(?!\.?[0-9])", 0.6, _PHONE_WORDS),
     Recognizer(
         "secret",
         r"(?<![\w-])[\w-]{24,}+",
@@ -134,7 +136,8 @@ def find_personal_data(
 
     Places count code points from 0, and ends are exclusive. Finds of the certain kinds all stay, even
     where they overlap. Any other needs `min_score` and must not lie within another find. A null or
-    empty text has no spans, and every row is searched on its own, whatever its id.
+    empty text has no spans, a very long one is searched whole, and every row is searched on its own,
+    whatever its id. A given column `spans` is replaced, and an empty table stays empty.
     """
     text = F.coalesce("text", F.lit(""))
     found = F.concat(*(_spans_of(text, recognizer, min_score) for recognizer in recognizers))

@@ -72,6 +72,9 @@ MASKED = {
     "123-45-6789 is my SSN, not 000-45-6789": "[SSN] is my SSN, not 000-45-6789",
     "part 123-45-6789": "part 123-45-6789",
     "call (555) 010-0000": "call [TEL]",
+    "see +1 (555) 010-0000 192.0.2.1 now": "see [TEL] [IP] now",
+    "+1 555 010 0000 20240110123": "[TEL] 20240110123",
+    "+1234567890123456789": "+1234567890123456789",
     "recall 555 010-0000": "recall 555 010-0000",
     f'token = "{"0f" * 20}"': 'token = "[SECRET]"',
     f"commit {'0f' * 20}": f"commit {'0f' * 20}",
