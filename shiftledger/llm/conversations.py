@@ -79,7 +79,8 @@ def plan_repairs(turns: DataFrame, costs: EditCosts = EditCosts()) -> DataFrame:
 
     returns = "array<struct<index: bigint, edit_no: bigint, edit: string, cost: bigint, new_role: string>>"
     planned = sliced_udf(spark, partial(_edit_turns, costs), returns)("members.index", *kinds, "start", "end")
-    edits = look_up(chunks.select("conv_id", F.inline(planned)), checked, ["conv_id", "index"], "inner")
+    # Spark would judge the edits by the size of the chunks' files, which is a hundredth of theirs, and broadcast them.
+    edits = look_up(chunks.select("conv_id", F.inline(planned)).hint("merge"), checked, ["conv_id", "index"], "inner")
     is_given = F.col("edit") != INSERT
     return edits.select(
         "conv_id",
