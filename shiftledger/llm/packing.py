@@ -36,6 +36,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
 
     A document of more than `capacity` tokens is cut into full pieces, but for the first, which takes
     the remainder. A null or empty text is one piece that holds `end_id`. Every row counts, whatever its id.
+    Other columns are ignored, and no rows give no pieces.
     """
     cut = partial(_cut_into_pieces, Path(tokenizer_path).read_text("utf-8"), capacity, end_id)
     returns = "array<struct<piece: int, start: bigint, length: bigint, ids: binary>>"

@@ -33,7 +33,7 @@ def encode_pieces(docs: DataFrame, model_path: str, output: str = "ids") -> Data
     """Add the piece ids of each `text`, as the SentencePiece library gives them without begin and end marks.
 
     A null or empty text has no ids. Strings such as `<s>` are ordinary text. Every row is encoded on
-    its own, whatever its id, in time linear in its length.
+    its own, whatever its id, in time linear in its length. A given `ids` is replaced, and no rows give no rows.
     """
     content = Path(model_path).read_bytes()
 

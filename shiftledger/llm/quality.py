@@ -78,7 +78,8 @@ def fit_quality_model(
 def judge_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add the counts of `text_statistics`, `anomaly_score`, `base_failed` and `kept`, without a shuffle.
 
-    Every row is judged on its own, whatever its id. A null or empty text has no words, and so fails.
+    Every row is judged on its own, whatever its id. A null or empty text has no words, and so fails;
+    a very long one is counted whole. Given columns with the added names are replaced, and no rows give no rows.
     """
     measure = partial(_measure_quality, model.forest)
     measures = sliced_udf(docs.sparkSession, measure, f"{_COUNT_FIELDS}, anomaly_score double")("text")

@@ -29,7 +29,8 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
     The shards' row counts differ by at most one. Buckets hold about `bucket_bytes` and are chosen by
     `doc_id`, so copies of a text scatter like any other rows. So do rows with a null or repeated id,
     however many, and a null text counts as empty. The result depends on the rows and the arguments,
-    not on the partitioning, except that rows with equal ids and texts may trade places.
+    not on the partitioning, except that rows with equal ids and texts may trade places. A very long text
+    stays one row, given columns with the added names are replaced, and no rows give no rows.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

@@ -30,6 +30,7 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     """Add `n_tokens`: how many ids the SentencePiece library gives each `text`, without begin and end marks.
 
     A null or empty text has none. Every row is counted on its own, whatever its id, without a shuffle.
+    Very long texts are counted whole, a given `n_tokens` is replaced, and no rows give no rows.
     """
     content = Path(model_path).read_bytes()
     count = partial(_count_tokens, content, pa.array(whole_tokens(content), pa.large_string()))

@@ -44,7 +44,8 @@ def top_k_search(queries: DataFrame, candidates: DataFrame, k: int, block_terms:
 
     A query never finds its own id. Ties go to the smaller id, and candidates that share no term score
     zero. Rows with a null take no part. A repeated query is asked once; a repeated candidate can
-    be found twice. Scores are exact, but stop at the limits of a long. A block holds about `block_terms` terms.
+    be found twice. Scores are exact, but stop at the limits of a long. A block holds about `block_terms` terms,
+    or one longer vector. Other columns are ignored, and without queries or candidates there are no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

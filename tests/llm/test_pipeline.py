@@ -60,6 +60,16 @@ def test_each_stage_takes_nulls_and_repeated_rows(spark, empty_corpus, name, row
     assert len(left) == rows_left and set(left) <= set(rows(given))
 
 
+def test_packing_takes_long_repeated_texts_and_clashing_columns(spark, empty_corpus):
+    text = " ".join(prose(random.Random(2), 30_000))
+    given = with_clashes(frame(spark, DOCUMENTS, [(1, text), (1, text), (None, text)]), "ids", "piece", "offset")
+    packed = rows(corpus_pipeline.pack_sequences(spark, given, empty_corpus), "doc_id", "piece", "ids")
+    tokenizer = Tokenizer.from_file(tokenizer_file(queries.PACKING_TOKENIZER))
+    expected = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, queries.END_ID], "<u4").tobytes()
+    repeated, nameless = ([ids for doc_id, _, ids in packed if doc_id == wanted] for wanted in (1, None))
+    assert [b"".join(pieces) for pieces in (repeated[::2], repeated[1::2], nameless)] == [expected] * 3
+
+
 def test_packing_gives_a_row_without_text_or_id_its_end_mark(spark, empty_corpus):
     packed = corpus_pipeline.pack_sequences(spark, frame(spark, DOCUMENTS, [(None,), (None,), (1, "")]), empty_corpus)
     assert rows(packed, "sequence_id", "offset", "ids") == [(0, offset, b"\x02\0\0\0") for offset in range(3)]

@@ -72,3 +72,31 @@ def test_a_large_family_of_outliers_does_not_hide_its_members():
     forest = IsolationForest.fit(np.vstack([normal, family]), np.arange(1000) < 700, 50, 256, seed=0)
     assert forest.scores(family).min() > np.quantile(forest.scores(normal), 0.99)
     assert forest.scores(np.array([[0, 9, -9.0]]))[0] > np.quantile(forest.scores(normal), 0.99)
+
+
+def _path_length(forest, tree, row, company, node=1):
+    """The splits until at most one normal row is left beside this one, and the expected rest where the tree ends."""
+    if len(company) <= 1 or node >= forest.cuts.shape[1]:
+        return sum(2 / size for size in range(2, len(company) + 1))
+    feature, cut = forest.features[tree, node], forest.cuts[tree, node]
+    beside = [other for other in company if (other[feature] > cut) == (row[feature] > cut)]
+    return 1 + _path_length(forest, tree, row, beside, 2 * node + int(row[feature] > cut))
+
+
+def test_scores_equal_path_lengths_counted_split_by_split():
+    rng = np.random.default_rng(5)
+    given, normal, unseen = rng.normal(0, 1, (60, 3)), rng.random(60) < 0.8, rng.normal(0, 3, (20, 3))
+    forest = IsolationForest.fit(given, normal, 10, 64, seed=1)
+    average = sum(2 / size for size in range(2, normal.sum() + 1))
+    asked = np.vstack([given, unseen])
+    lengths = [[_path_length(forest, tree, row, given[normal]) for tree in range(10)] for row in asked]
+    assert forest.scores(asked) == pytest.approx(2 ** -(np.mean(lengths, axis=1) / average))
+
+
+def test_no_threshold_misjudges_fewer_labelled_rows(spark, data_dir):
+    docs = read(spark, data_dir, DOCUMENTS)
+    # Every seventh label is turned round, so that no threshold is right for all.
+    labels = read(spark, data_dir, LABELS).selectExpr("doc_id", "IF(doc_id % 7 = 0, 1 - quality, quality) AS quality")
+    judged = judge_quality(docs, fit_quality_model(docs, labels, max_fit_rows=100)).where("NOT base_failed")
+    quality, score, kept = np.array(rows(judged.join(labels, "doc_id"), "quality", "anomaly_score", "kept")).T
+    assert 0 < np.sum(kept != quality) == min(np.sum((score < step / 1000) != quality) for step in range(1002))
