@@ -15,6 +15,7 @@ from shiftledger.operators.ledger import LEDGER_KEY, daily_attendance_summary, i
 from shiftledger.policy import DEFAULT_POLICY, LEAVE_FACILITY, LEAVE_REMARK, Policy
 from shiftledger.scaling.actions import side_by_side
 from shiftledger.scaling.joins import look_up, matching, not_matching
+from shiftledger.scaling.ranges import CHUNK_STEPS, in_chunks
 from shiftledger.scaling.scratch import materialize
 
 # The two values of `leave_state` that matter; the others are stages of approval, or a cancellation.
@@ -67,22 +68,32 @@ def expand_leave_days(requests: DataFrame) -> DataFrame:
     """Add `dates`, from the first to the last. A reversed or open-ended request has none.
 
     The dates stay an array until `one_row_per_day`, so numbering and capping them needs no shuffle.
+    A request of more than eleven years is several rows, each of which knows the number of `dates_before` it.
     """
-    forward = requests.where(F.col("first_date") <= F.col("last_date"))
-    return forward.withColumn("dates", F.sequence("first_date", "last_date"))
+    days = F.date_diff("last_date", "first_date") + 1
+    first = F.date_add("first_date", "steps_before")
+    dates = F.sequence(first, F.least(F.date_add(first, CHUNK_STEPS - 1), "last_date"))
+    chunks = in_chunks(requests.where(days > 0), days)
+    return chunks.withColumns({"dates": dates, "dates_before": F.col("steps_before")})
 
 
 def exclude_non_working_days(
     requests: DataFrame, holidays: Sequence[date], policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Remove weekends and holidays from `dates`."""
-    return requests.withColumn("dates", F.filter("dates", lambda day: is_working_day(day, holidays, policy)))
+    """Remove weekends and holidays from the `dates` of `expand_leave_days`, and from the count of `dates_before`."""
+    weekend = {int(weekday) for weekday in policy.weekend}
+    days_off = ", ".join(f"DATE '{day}'" for day in sorted(set(holidays)) if day.weekday() not in weekend)
+    passed = "day -> day >= first_date AND day < first_date + steps_before"
+    before = f"steps_before DIV 7 * {7 - len(weekend)} - size(filter(CAST(array({days_off}) AS ARRAY<DATE>), {passed}))"
+    dates = F.filter("dates", lambda day: is_working_day(day, holidays, policy))
+    return requests.withColumns({"dates": dates, "dates_before": F.expr(f"IF(steps_before > 0, {before}, 0)")})
 
 
 def cap_leave_days(requests: DataFrame) -> DataFrame:
-    """Keep as many of the first `dates` as days were asked for, counting a part of a day as one."""
-    kept = F.ceil(F.least(F.coalesce("days_asked", F.lit(0)), F.size("dates")))
-    return requests.withColumn("dates", F.slice("dates", 1, kept.cast("int")))
+    """Keep as many of a request's first `dates` as days were asked for, counting a part of a day as one."""
+    left = F.greatest(F.col("days_asked") - F.col("dates_before"), F.lit(0))
+    needed = requests.where((F.col("steps_before") == 0) | (left > 0))
+    return needed.withColumn("dates", F.slice("dates", 1, F.ceil(F.least(left, F.size("dates"))).cast("int")))
 
 
 def one_row_per_day(requests: DataFrame) -> DataFrame:
@@ -93,7 +104,7 @@ def one_row_per_day(requests: DataFrame) -> DataFrame:
         "leave_id",
         "leave_date",
         "employee_id",
-        (F.col("offset") + 1).cast("long").alias("day_no"),
+        (F.col("dates_before") + F.col("offset") + 1).cast("long").alias("day_no"),
         (F.col("days_asked") < 1).alias("half_day"),
         "leave_type_id",
         "description",

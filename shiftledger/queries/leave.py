@@ -45,7 +45,7 @@ def exclude_non_working_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cap_leave_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request with the list of its working dates, cut to the days asked for."""
+    """Each request with the list of its working dates, cut to the days asked for; a row for every 11 years."""
     return leave.cap_leave_days(_working_dates(spark, data_dir)).select("leave_id", "days_asked", "dates")
 
 

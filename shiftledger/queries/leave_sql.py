@@ -2,6 +2,7 @@
 
 from shiftledger.queries.common_sql import OFFSET
 from shiftledger.queries.ledger_sql import DAILY_SUMMARY
+from shiftledger.scaling.ranges import CHUNK_STEPS
 
 HOLIDAY_CREDITS = """
 WITH holidays AS (
@@ -75,9 +76,9 @@ REQUESTED_WORKING_DATES = f"SELECT {_DAY} FROM ({_WORKING_DATES})"
 LEAVE_WORKING_DAYS = f"SELECT {_DAY} FROM ({_LEAVE_DAYS})"
 
 CAPPED_DATES = f"""
-SELECT leave_id, days_asked, coalesce(dates, []) AS dates FROM ({LEAVE_REQUESTS})
-LEFT JOIN (SELECT leave_id, list_sort(list(leave_date)) AS dates FROM ({_LEAVE_DAYS}) GROUP BY ALL) USING (leave_id)
-WHERE first_date <= last_date"""
+SELECT leave_id, days_asked, coalesce(list_sort(list(leave_date) FILTER (leave_date IS NOT NULL)), []) AS dates
+FROM ({LEAVE_REQUESTS}) LEFT JOIN (SELECT leave_id, leave_date FROM ({_LEAVE_DAYS})) USING (leave_id)
+WHERE first_date <= last_date GROUP BY leave_id, days_asked, (leave_date - first_date) // {CHUNK_STEPS}"""
 
 HALF_DAY_SLOTS = f"SELECT leave_id, employee_id, leave_date, placement, check_in, check_out FROM ({_SLOTS})"
 ADJACENT_HALF_DAYS = _bookings(f"{_SLOTS} AND placement IN ('after_work', 'before_work')", "4")

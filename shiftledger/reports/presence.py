@@ -25,6 +25,7 @@ from shiftledger.functions.kinds import has_length, is_work_row
 from shiftledger.policy import DEFAULT_POLICY, Policy
 from shiftledger.reports.timesheets import LOCAL_DAY, with_local_date
 from shiftledger.scaling.ordered import max_before, ordered_scan, running_sum
+from shiftledger.scaling.ranges import CHUNK_STEPS, in_chunks
 from shiftledger.scaling.scratch import materialize
 
 
@@ -119,8 +120,11 @@ def _with_covered_until(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _cut_every(stays: DataFrame, step: int) -> DataFrame:
     """Cut the intervals at each multiple of `step` ticks, naming every piece's `period_start`."""
-    starts = F.sequence(F.col("check_in") - F.col("check_in") % step, F.col("check_out") - 1, F.lit(step))
-    return stays.withColumn("period_start", F.explode(starts)).withColumns(
+    origin, last = F.col("check_in") - F.col("check_in") % step, F.col("check_out") - 1
+    first = origin + F.col("steps_before") * step
+    starts = F.sequence(first, F.least(first + (CHUNK_STEPS - 1) * step, last), F.lit(step))
+    chunks = in_chunks(stays, F.call_function("div", last - origin, F.lit(step)) + 1)
+    return chunks.withColumn("period_start", F.explode(starts)).withColumns(
         {
             "check_in": F.greatest("check_in", "period_start"),
             "check_out": F.least("check_out", F.col("period_start") + step),
