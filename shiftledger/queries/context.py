@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +13,7 @@ from shiftledger.sources.warehouse import Warehouse
 
 AS_OF = date(2024, 1, 31)
 DATE_RANGE = (date(2024, 1, 1), AS_OF)
+RETENTION_CUTOFF = datetime(2024, 1, 1)
 RELOADED_FACILITY = "Site B"
 ACCOUNT_PATTERN = "%head%office%"
 SITE_LABELS = {FILE_SOURCE: "Site A", DATABASE_SOURCE: "Site B"}

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftledger.operators import identity, staging
-from shiftledger.plans import loads
+from shiftledger.plans import loads, retention
 from shiftledger.policy import DATABASE_SOURCE
-from shiftledger.queries.context import SITE_LABELS, read, read_all, trial_warehouse
+from shiftledger.queries.context import RETENTION_CUTOFF, SITE_LABELS, read, read_all, trial_warehouse
 from shiftledger.reports import identity as reports
 from shiftledger.sources.tables import DEVICE_USERS, EMPLOYEES, ID_MAP, PUNCHES
 
@@ -33,6 +33,11 @@ def refresh_id_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.refresh_id_map(trial_warehouse(spark, data_dir)).result()
 
 
+def erase_departed_badges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each departed employee's badge, whether its records were erased or why not, and how many it had."""
+    return retention.erase_departed_badges(trial_warehouse(spark, data_dir), RETENTION_CUTOFF).result()
+
+
 def resolve_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each punch with every employee that the stored identity map credits it to."""
     resolved = identity.resolve_employees(*read_all(spark, data_dir, PUNCHES, ID_MAP))

@@ -87,3 +87,19 @@ WHERE list_bool_or([
         OR substr(typed_code, i + 1) = substr(code, i + 2)
     ) FOR i IN generate_series(0, length(typed_code))
 ])"""
+
+DEPARTED_BADGES = """
+WITH departed AS (SELECT id FROM employees WHERE NOT active), badges AS (
+    SELECT DISTINCT person_id AS person, data_source AS source FROM id_map
+    WHERE employee_id IN (FROM departed) AND person_id IS NOT NULL AND data_source IS NOT NULL
+)
+SELECT person AS person_id, source AS data_source,
+       CASE WHEN EXISTS (FROM id_map WHERE person_id = person AND data_source = source
+                         AND employee_id NOT IN (FROM departed)) THEN 'shared'
+            WHEN EXISTS (FROM punches WHERE person_id = person AND data_source = source
+                         AND log_date_time >= '2024-01-01') THEN 'recent'
+            ELSE 'erased' END AS outcome,
+       (SELECT count(*) FROM punches WHERE person_id = person AND data_source = source) AS punch_rows,
+       (SELECT count(*) FROM id_map WHERE person_id = person AND data_source = source) AS map_rows,
+       (SELECT count(*) FROM device_users WHERE emp_seq_id = person AND source = 'MSSQL') AS directory_rows
+FROM badges"""
