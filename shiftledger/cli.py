@@ -5,9 +5,9 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
-from shiftledger.plans import cleanup, loads, mending, publishing, recalculation
+from shiftledger.plans import auditing, cleanup, loads, mending, publishing, recalculation, retention
 from shiftledger.plans.job import FAILED, SUCCEEDED, JobStatus
 from shiftledger.plans.nightly import nightly_attendance_run
 from shiftledger.policy import DATABASE_SOURCE, DEFAULT_POLICY, FILE_SOURCE, Policy
@@ -30,6 +30,8 @@ _TABLES = {
         cleanup.REMOVED_OPEN_ROWS,
         mending.REPAIRED_ROWS,
         mending.CLOSED_NIGHTS,
+        auditing.RUN_FINDINGS,
+        retention.ERASURE_REPORT,
         publishing.ATTENDANCE_REPORT,
         publishing.LEDGER_CHANGES,
         publishing.PAYROLL_TIMESHEETS,
@@ -117,6 +119,10 @@ _OPTIONS = {
     "--end": {"required": True, "type": date.fromisoformat, "help": "last date of the range"},
     "--in-request-order": {"action": "store_true", "help": "let each request see what earlier ones booked"},
     "--day-by-day": {"action": "store_true", "help": "let each date see the hours written for earlier ones"},
+    "--with-ids": {"action": "store_true", "help": "from now on, store added rows with their ids"},
+    "--audit": {"action": "store_true", "help": "as --with-ids, and record the ledger's findings in run_findings"},
+    "--at-insert": {"action": "store_true", "help": "have all later jobs number the rows that they add"},
+    "--cutoff": {"required": True, "type": datetime.fromisoformat, "help": "spare badges used from this local time on"},
     "--folder": {"required": True, "help": "new folder for the CSV files"},
     "--months": {"nargs": "+", "type": date.fromisoformat, "help": "a date in each month to export; default all"},
     "--file-site": {"required": True, "help": "site label of the system that uploads files"},
@@ -146,13 +152,18 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "recompute-hours": (recalculation.recompute_range_hours, "--start --end"),
     "recalculate": (recalculation.recalculate_pending, "--as-of --account-pattern --zone --run-id"),
     "recalculate-range": (recalculation.recalculate_range, "--start --end --as-of --account-pattern --zone --run-id"),
-    "nightly": (nightly_attendance_run, "--upload --facility --as-of --account-pattern --zone --run-id"),
+    "nightly": (
+        nightly_attendance_run,
+        "--upload --facility --as-of --account-pattern --with-ids --audit --zone --run-id",
+    ),
     "purge-remarked": (cleanup.purge_remarked_rows, ""),
     "dedupe-open": (cleanup.dedupe_open_sessions, ""),
-    "number-rows": (cleanup.number_new_rows, ""),
+    "number-rows": (cleanup.number_new_rows, "--at-insert"),
     "repair": (_repair, "--run-id"),
+    "apply-suggestions": (mending.apply_suggested_repairs, "--zone --run-id"),
     "restore-sessions": (mending.restore_quarantined_sessions, ""),
     "close-nights": (mending.close_overnight_sessions, "--zone"),
+    "erase-badges": (retention.erase_departed_badges, "--cutoff"),
     "publish-report": (_publish_report, "--file-site --database-site"),
     "export-timesheets": (publishing.export_timesheets, "--folder --months --zone"),
     "publish-changes": (publishing.publish_ledger_changes, ""),

@@ -30,11 +30,16 @@ class Purge(NamedTuple):
 
 
 class Append(NamedTuple):
-    """The ledger after a load, the sessions it took, and `(punch_id, employee_id, reason)` of the rest."""
+    """The ledger after a load, the sessions it took, and the rest with their `reason`."""
 
     ledger: DataFrame
     accepted: DataFrame
-    rejects: DataFrame
+    refused: DataFrame
+
+    @property
+    def rejects(self) -> DataFrame:
+        """`(punch_id, employee_id, reason)` of the refused sessions."""
+        return self.refused.select("punch_id", "employee_id", "reason")
 
 
 def in_date_range(moment: str, start: date, end: date) -> Column:
@@ -138,8 +143,7 @@ def append_sessions(ledger: DataFrame, sessions: DataFrame, null_safe: bool = Fa
 
     judged = materialize(ranked.withColumn("reason", reason).drop("claim_no"))
     accepted = judged.where(F.col("reason").isNull()).drop("reason")
-    rejects = judged.where(F.col("reason").isNotNull()).select("punch_id", "employee_id", "reason")
-    return Append(ledger.unionByName(LEDGER.conform(accepted)), accepted, rejects)
+    return Append(ledger.unionByName(LEDGER.conform(accepted)), accepted, judged.dropna(subset="reason"))
 
 
 def withdraw_rows(ledger: DataFrame, rows: DataFrame) -> DataFrame:

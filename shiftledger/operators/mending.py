@@ -13,7 +13,7 @@ from shiftledger.operators.ledger import EMPLOYEE_DAY, LEDGER_KEY, new_rows
 from shiftledger.scaling.joins import look_up, matching, not_matching
 from shiftledger.scaling.ordered import group_max, ordered_scan, position
 
-REMOVE, RETIME = "remove", "retime"
+REMOVE, REOPEN, RETIME = "remove", "reopen", "retime"
 START = ["employee_id", "check_in"]
 
 
@@ -31,6 +31,21 @@ def retimed(edited: DataFrame) -> DataFrame:
     return moved.withColumn("worked_hours", hours_between("check_in", "check_out"))
 
 
+def suggested_repairs(suggestions: DataFrame) -> DataFrame:
+    """`(id, repair)` for each row with a suggestion. To `reopen` a row is to take away just its check-out."""
+    reopens = F.col("new_check_out").isNull() & (F.col("new_check_in") == F.col("check_in"))
+    action = F.when(F.col("action") == "delete", REMOVE).when(reopens, REOPEN).otherwise(RETIME)
+    repair = F.struct(F.col("ledger_id").alias("id"), action.alias("action"), "new_check_in", "new_check_out")
+    return suggestions.select(F.col("ledger_id").alias("id"), repair.alias("repair")).distinct()
+
+
+def as_suggested(edited: DataFrame) -> DataFrame:
+    """Of ledger rows with a suggested `repair`, those that stay, as they would become. A null leaves a row open."""
+    ends = {end: F.col(f"repair.new_{end}") for end in ("check_in", "check_out")}
+    moved = edited.where(F.col("repair.action") != REMOVE).withColumns(ends)
+    return moved.withColumn("worked_hours", hours_between("check_in", "check_out"))
+
+
 def possible_retimes(proposed: DataFrame, ledger: DataFrame) -> DataFrame:
     """The `retimed` rows whose key no other row of the ledger has. Of those with one key, the first repair wins.
 

@@ -33,6 +33,7 @@ from shiftledger.operators.pairing import file_sessions, staged_sessions
 from shiftledger.operators.staging import annotate_load_errors, replace_source_slice, scan_punches
 from shiftledger.plans.cleanup import delete_purged
 from shiftledger.plans.job import job
+from shiftledger.plans.ledger_writes import add_to_ledger
 from shiftledger.policy import DATABASE_SOURCE, DEFAULT_POLICY, FILE_SOURCE, Policy, Source
 from shiftledger.scaling.actions import side_by_side
 from shiftledger.scaling.joins import not_matching
@@ -134,7 +135,7 @@ def load_file_punches(
     outcome = _judge_sessions(tables, source, sessions, isolate_sources, null_safe)
     side_by_side(
         tables.spark,
-        lambda: tables.append(LEDGER, outcome.accepted),
+        lambda: add_to_ledger(tables, outcome.accepted),
         lambda: tables.replace(STAGING, annotate_load_errors(uploaded, outcome.rejects, source), [source.name]),
     )
     return report
@@ -165,8 +166,8 @@ def load_staged_punches(
     outcome = _judge_sessions(tables, source, sessions, isolate_sources, null_safe)
     side_by_side(
         tables.spark,
-        lambda: tables.append(LEDGER, outcome.accepted),
-        lambda: _renew_errors(tables, source, outcome.rejects),
+        lambda: add_to_ledger(tables, outcome.accepted),
+        lambda: _renew_errors(tables, source, outcome.refused),
     )
 
 
@@ -182,7 +183,7 @@ def reload_staged_punches_safely(tables: Transaction, facility: str, policy: Pol
         lambda: materialize(resolve_employees(staged_sessions(punches, policy), _directory_map(tables))),
         lambda: _purge_latest_month(tables, facility, year_aware=True),
     )
-    tables.append(LEDGER, new_rows(rivals_of(tables, candidates), candidates, "punch_id"))
+    add_to_ledger(tables, new_rows(rivals_of(tables, candidates), candidates, "punch_id"))
 
 
 def staged_on(tables: Snapshot, dates: list[date]) -> DataFrame:
@@ -213,12 +214,15 @@ def _judge_sessions(
     return append_sessions(rivals_of(tables, candidates), candidates, null_safe)
 
 
-def _renew_errors(tables: Transaction, source: Source, rejects: DataFrame) -> None:
-    """Write the rejects on the source's punches, rewriting only the dates on which an error comes or goes."""
-    punches = tables.read(STAGING, [source.name]).withColumn("old_error", F.col("errors_desc"))
-    changed = annotate_load_errors(punches, rejects, source).where("errors_desc IS DISTINCT FROM old_error")
-    dates = STAGING.partitions_of(changed)
-    tables.replace(STAGING, annotate_load_errors(tables.read(STAGING, dates), rejects, source), dates)
+def _renew_errors(tables: Transaction, source: Source, refused: DataFrame) -> None:
+    """Write the reasons on the source's punches, rewriting only the dates on which an error comes or goes."""
+    marked = tables.read(STAGING, [source.name]).dropna(subset="errors_desc")
+    old = marked.select("id", date_of("log_date_time").alias("log_date_time"), "errors_desc")
+    new = refused.selectExpr("punch_id AS id", "punch_date AS log_date_time", "reason")
+    errors = old.unionByName(new, allowMissingColumns=True).groupBy("id", "log_date_time")
+    changed = errors.agg(F.min("errors_desc").eqNullSafe(F.min("reason")).alias("stays")).where("NOT stays")
+    dates = STAGING.partitions_of(changed.withColumn("data_source", F.lit(source.name)))
+    tables.replace(STAGING, annotate_load_errors(tables.read(STAGING, dates), refused, source), dates)
 
 
 def _directory_map(tables: Transaction) -> DataFrame:

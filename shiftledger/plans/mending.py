@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.operators import mending
 from shiftledger.operators.holidays import distinct_dates
 from shiftledger.operators.identity import identity_links, resolve_employees
-from shiftledger.operators.ledger import on_dates, without_conflicts
-from shiftledger.plans.cleanup import LEDGER_QUARANTINE, months_to_rewrite
+from shiftledger.operators.ledger import EMPLOYEE_DAY, on_dates, without_conflicts
+from shiftledger.plans.cleanup import LEDGER_QUARANTINE
 from shiftledger.plans.job import job
+from shiftledger.plans.ledger_writes import add_to_ledger, months_to_rewrite, rewrite_ledger
 from shiftledger.plans.loads import rivals_of
 from shiftledger.policy import DEFAULT_POLICY, Policy
 from shiftledger.reports.punch_audits import overnight_stays
-from shiftledger.reports.repairs import apply_repairs
+from shiftledger.reports.repairs import suggest_invalid_day_repairs
 from shiftledger.scaling.joins import counted, not_matching
 from shiftledger.scaling.scratch import materialize
 from shiftledger.sources.tables import ID_MAP, LEDGER, PUNCHES, Table
 from shiftledger.sources.warehouse import Transaction
 
-# The rows that repairs edited or removed, as they were before.
-REPAIRED_ROWS = Table("repaired_rows", LEDGER.ddl)
+# The rows that repairs edited or removed, as they were before, and what was done to each.
+REPAIRED_ROWS = Table("repaired_rows", f"{LEDGER.ddl}, repair_action string")
 # The rows that got their check-out from the next date's punch, with that punch.
 CLOSED_NIGHTS = Table("closed_nights", f"{LEDGER.ddl}, out_id bigint")
 
@@ -33,34 +36,27 @@ def repair_invalid_days(tables: Transaction, repairs: DataFrame) -> DataFrame:
     Of several repairs of one row, the last counts. A retime that would give its row the key of another
     is skipped, and the others go on. Reports the edited rows as they were.
     """
-    edited = materialize(tables.read(LEDGER).join(counted(mending.standing_repairs(repairs)), "id"))
-    removed, proposed = edited.where(F.col("repair.action") == mending.REMOVE), mending.retimed(edited)
-    rivals = not_matching(rivals_of(tables, proposed), removed, ["id"])
-    moved = materialize(LEDGER.conform(mending.possible_retimes(proposed, rivals)))
-    replaced = tables.append(REPAIRED_ROWS, removed.unionByName(edited.join(moved, "id", "left_semi")))
-
-    def edit(ledger: DataFrame) -> DataFrame:
-        return ledger.join(replaced, "id", "left_anti").unionByName(moved)
-
-    touched = replaced.unionByName(moved)
-    days, months = materialize(mending.days_of(touched)), months_to_rewrite(tables, touched)
-    dates = distinct_dates(days.select("work_date"))
-    around = tables.read(LEDGER).where(on_dates("check_in", dates) | on_dates("check_out", dates))
-    events = materialize(mending.events_on(edit(around), days))
-    tables.replace(LEDGER, mending.lift_flags(edit(tables.read(LEDGER, months)), days, events), months)
+    edited = tables.read(LEDGER).join(counted(mending.standing_repairs(repairs)), "id")
+    replaced, moved = _settle_edits(tables, edited, mending.retimed)
+    _make_edits(tables, replaced, moved, mending.days_of(LEDGER.conform(replaced).union(moved)))
     return replaced
 
 
 @job
-def apply_suggested_repairs(tables: Transaction, suggestions: DataFrame) -> DataFrame:
-    """Make the edits of `suggest_invalid_day_repairs` that you pass on. Reports the edited rows as they were."""
+def apply_suggested_repairs(
+    tables: Transaction, suggestions: DataFrame | None = None, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Retime, reopen and remove rows as the punches suggest, and unflag the invalid days that become valid.
+
+    By default all edits of `suggest_invalid_day_repairs` are made; pass on some of them to make just those.
+    An edit that would give its row the key of another is skipped. Reports the edited rows as they were.
+    """
+    if suggestions is None:
+        suggestions = suggest_invalid_day_repairs(*map(tables.read, (LEDGER, PUNCHES, ID_MAP)), policy)
     suggestions = materialize(suggestions)
-    moments = F.array_compact(F.array("check_in", "new_check_in", F.col("work_date").cast("timestamp_ntz")))
-    months = LEDGER.partitions_of(suggestions.select(F.explode(moments).alias("check_in")))
-    ledger = tables.read(LEDGER, months)
-    edited = ledger.join(suggestions.select(F.col("ledger_id").alias("id")), "id", "left_semi")
-    replaced = tables.append(REPAIRED_ROWS, edited)
-    tables.replace(LEDGER, apply_repairs(ledger, suggestions), sorted({*months, *months_to_rewrite(tables, replaced)}))
+    edited = tables.read_alongside(LEDGER, suggestions).join(mending.suggested_repairs(suggestions), "id")
+    replaced, moved = _settle_edits(tables, edited, mending.as_suggested)
+    _make_edits(tables, replaced, moved, suggestions.select(EMPLOYEE_DAY).distinct())
     return replaced
 
 
@@ -71,10 +67,10 @@ def restore_quarantined_sessions(tables: Transaction) -> DataFrame:
     A closed session whose key is taken stays in quarantine, as do all other rows. Reports the restored rows.
     """
     sessions = materialize(mending.flagged_sessions(tables.read(LEDGER_QUARANTINE)))
-    restored = tables.append(LEDGER, without_conflicts(rivals_of(tables, sessions), sessions, "id"))
+    restored = materialize(without_conflicts(rivals_of(tables, sessions), sessions, "id"))
     months = LEDGER.partitions_of(restored)
     tables.replace(LEDGER_QUARANTINE, tables.read(LEDGER_QUARANTINE, months).exceptAll(restored), months)
-    return restored
+    return add_to_ledger(tables, restored)
 
 
 @job
@@ -86,5 +82,31 @@ def close_overnight_sessions(tables: Transaction, policy: Policy = DEFAULT_POLIC
     closed = tables.append(CLOSED_NIGHTS, mended.where(F.col("out_id").isNotNull()))
     months = LEDGER.partitions_of(closed)
     others = not_matching(tables.read(LEDGER, months), stays, mending.START)
-    tables.replace(LEDGER, others.unionByName(mended.drop("out_id")), months)
+    rewrite_ledger(tables, others.unionByName(mended.drop("out_id")), months)
     return closed
+
+
+def _settle_edits(
+    tables: Transaction, edited: DataFrame, propose: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """Of ledger rows with a `repair`: those that change, as recorded in `REPAIRED_ROWS`, and their new versions."""
+    edited = materialize(edited.withColumn("repair_action", F.col("repair.action")))
+    removed, proposed = edited.where(F.col("repair_action") == mending.REMOVE), propose(edited)
+    rivals = not_matching(rivals_of(tables, proposed), removed, ["id"])
+    moved = materialize(LEDGER.conform(mending.possible_retimes(proposed, rivals)))
+    return tables.append(REPAIRED_ROWS, removed.unionByName(edited.join(moved, "id", "left_semi"))), moved
+
+
+def _make_edits(tables: Transaction, replaced: DataFrame, moved: DataFrame, days: DataFrame) -> None:
+    """Exchange the replaced rows for the moved ones, and take the flag off those of the days that are now valid."""
+
+    def edit(ledger: DataFrame) -> DataFrame:
+        return ledger.join(replaced, "id", "left_anti").unionByName(moved)
+
+    days = materialize(days)
+    dates = distinct_dates(days.select("work_date"))
+    touched = months_to_rewrite(tables, LEDGER.conform(replaced).union(moved))
+    months = sorted({*touched, *(str(day.replace(day=1)) for day in dates)})
+    around = tables.read(LEDGER).where(on_dates("check_in", dates) | on_dates("check_out", dates))
+    events = materialize(mending.events_on(edit(around), days))
+    rewrite_ledger(tables, mending.lift_flags(edit(tables.read(LEDGER, months)), days, events), months)

@@ -18,8 +18,9 @@ from shiftledger.operators import hours
 from shiftledger.operators.holidays import holiday_attendance, holiday_start, holidays_of_year, unposted_holidays
 from shiftledger.operators.leave import leave_bookings, leave_bookings_in_request_order, leave_working_days
 from shiftledger.operators.ledger import LEDGER_KEY, in_date_range, purge_remarked_rows
-from shiftledger.plans.cleanup import LEDGER_QUARANTINE, months_to_rewrite
+from shiftledger.plans.cleanup import LEDGER_QUARANTINE
 from shiftledger.plans.job import job
+from shiftledger.plans.ledger_writes import add_to_ledger, months_to_rewrite, rewrite_ledger, with_ids
 from shiftledger.policy import DEFAULT_POLICY, Policy
 from shiftledger.scaling.actions import side_by_side
 from shiftledger.scaling.joins import counted
@@ -53,7 +54,7 @@ Compute = Callable[[DataFrame, list[str]], DataFrame]
 def post_holidays(tables: Transaction, as_of: date, account_pattern: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Add this year's holiday credits that the ledger lacks. Reports the added rows."""
     credits = holiday_credits(tables, as_of, account_pattern, policy)
-    return tables.append(LEDGER, unposted_holidays(_holiday_months(tables, as_of, policy), credits, policy)).drop("id")
+    return add_to_ledger(tables, unposted_holidays(_holiday_months(tables, as_of, policy), credits, policy)).drop("id")
 
 
 @job
@@ -68,7 +69,7 @@ def post_leave(
     days = leave_working_days(tables.read(LEAVES), tables.read(LEAVE_TYPES), ledger, as_of, policy)
     book = leave_bookings_in_request_order if in_request_order else leave_bookings
     bookings = tables.replace(LEAVE_POSTING, book(days, ledger, policy))
-    tables.append(LEDGER, bookings)
+    add_to_ledger(tables, bookings)
     return bookings
 
 
@@ -77,7 +78,7 @@ def fill_pending_hours(tables: Transaction, day_by_day: bool = False) -> None:
     """Fill missing hours and flag invalid days, rewriting only the months that have pending rows."""
     months = LEDGER.partitions_of(tables.read(LEDGER).where(is_pending()))
     fill = hours.fill_pending_hours_day_by_day if day_by_day else hours.fill_pending_hours
-    tables.replace(LEDGER, fill(tables.read(LEDGER, months)), months)
+    rewrite_ledger(tables, fill(tables.read(LEDGER, months)), months)
 
 
 @job
@@ -85,7 +86,7 @@ def recompute_range_hours(tables: Transaction, start: date | None, end: date | N
     """Compute the hours of every row in an inclusive date range afresh, rewriting only its months."""
     _require_range(start, end)
     months, compute = _locate_range(tables, start, end, F.lit(False))
-    tables.replace(LEDGER, compute(tables.read(LEDGER, months), months), months)
+    rewrite_ledger(tables, compute(tables.read(LEDGER, months), months), months)
 
 
 @job
@@ -166,13 +167,17 @@ def _locate_range(tables: Transaction, start: date, end: date, also_changes: Col
         (~starts_inside & in_date_range("check_out", start, end)).alias("strays"),
     )
     concerned = materialize(marked.where("changes OR strays"))
-    split = hours.crowded_days(concerned)
+    changing, split = side_by_side(
+        tables.spark,
+        lambda: months_to_rewrite(tables, concerned.where("changes")),
+        lambda: hours.crowded_days(concerned),
+    )
 
     def compute(ledger: DataFrame, months: list[str]) -> DataFrame:
         strays = LEDGER.conform(concerned.where("strays").where(~LEDGER.in_partitions(months)))
         return hours.recompute_range_hours(ledger.unionByName(strays), start, end, split)
 
-    return months_to_rewrite(tables, concerned.where("changes")), compute
+    return changing, compute
 
 
 def _recalculate(
@@ -183,12 +188,13 @@ def _recalculate(
     Flagged sessions and earlier years' credits are removed and never rebuilt; they go to quarantine.
     """
     credits, (months, compute) = side_by_side(tables.spark, build_credits, locate)
+    credits = with_ids(tables, credits)
     months = sorted({*months, *LEDGER.partitions_of(credits)})
     kept, removed = purge_remarked_rows(tables.read(LEDGER, months))
     same_credit = [*LEDGER_KEY, "facility"]
     side_by_side(
         tables.spark,
-        lambda: tables.replace(LEDGER, compute(kept.unionByName(credits), months), months),
+        lambda: rewrite_ledger(tables, compute(kept.unionByName(credits), months), months),
         lambda: tables.append(LEDGER_QUARANTINE, removed.join(counted(credits), same_credit, "left_anti")),
     )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftledger.operators.mending import REMOVE
 from shiftledger.plans import cleanup, loads, mending, recalculation
 from shiftledger.queries.context import ACCOUNT_PATTERN, AS_OF, RELOADED_FACILITY, read, trial_warehouse
 from shiftledger.scaling.joins import look_up
@@ -29,6 +30,14 @@ def repair_invalid_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(LEDGER)
 
 
+def apply_suggested_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ledger row after the suggested repairs, with its `repair_action`. Removed rows show as they were."""
+    warehouse = trial_warehouse(spark, data_dir)
+    edited = mending.apply_suggested_repairs(warehouse).result()
+    left = warehouse.read(LEDGER).join(edited.select("id", "repair_action"), "id", "left")
+    return left.fillna("keep", "repair_action").unionByName(edited.where(F.col("repair_action") == REMOVE))
+
+
 def restore_quarantined_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recalculated ledger with its flagged sessions put back, and which rows were `restored`."""
     warehouse = trial_warehouse(spark, data_dir)

@@ -1,10 +1,11 @@
 """What the mending queries return, in DuckDB's SQL."""
 
-from shiftledger.queries.audits_sql import OVERNIGHT_STAYS
+from shiftledger.queries.audits_sql import OVERLAPPING_ROWS, OVERNIGHT_STAYS, STORED_HOURS_FAULTS
 from shiftledger.queries.common_sql import IS_WORK_ROW, hours, over
 from shiftledger.queries.hours_sql import INVALID_DAYS, LEDGER_AFTER_PENDING_RECALCULATION
 from shiftledger.queries.leave_sql import LEAVE_BOOKINGS, LEDGER_WITH_HOLIDAYS
-from shiftledger.queries.loads_sql import LEDGER_AFTER_STAGED_LOAD
+from shiftledger.queries.ledger_sql import REDUNDANT_OPEN_ROWS
+from shiftledger.queries.loads_sql import LEDGER_AFTER_NIGHTLY_RUN, LEDGER_AFTER_STAGED_LOAD
 
 # The new ids are open, so this states the rows that are numbered.
 LEDGER_BEFORE_NUMBERING = over(
@@ -12,6 +13,27 @@ LEDGER_BEFORE_NUMBERING = over(
     ledger=over(LEDGER_WITH_HOLIDAYS, ledger=LEDGER_AFTER_STAGED_LOAD),
 )
 
+_FINDINGS = f"""
+SELECT id, employee_id, check_in, check_out, finding FROM ledger JOIN (
+    SELECT id, fault AS finding FROM ({STORED_HOURS_FAULTS})
+    UNION ALL SELECT id, 'overlap' FROM ({OVERLAPPING_ROWS})
+    UNION ALL SELECT id, 'redundant_open' FROM ({REDUNDANT_OPEN_ROWS})
+) USING (id)"""
+
+# The new ids are open here too, so this leaves out the column `id`.
+NIGHTLY_FINDINGS = f"""
+WITH final AS MATERIALIZED (
+    SELECT * REPLACE (coalesce(id, (SELECT greatest(max(id), 0) FROM ledger) + row_number() OVER ()) AS id)
+    FROM ({LEDGER_AFTER_NIGHTLY_RUN})
+)
+SELECT if(id IN (SELECT id FROM ledger), id, NULL) AS old_id, employee_id, check_in, check_out, finding,
+       CASE WHEN count(*) = 2 THEN 'standing' WHEN bool_or(is_final) THEN 'new'
+            WHEN id IN (SELECT id FROM final) THEN 'cleared' ELSE 'deleted' END AS finding_state
+FROM (
+    SELECT *, false AS is_final FROM ({_FINDINGS})
+    UNION ALL SELECT *, true FROM ({over(_FINDINGS, ledger='SELECT * FROM final')})
+) GROUP BY id, employee_id, check_in, check_out, finding"""
+
 REPAIRED_LEDGER = f"""
 WITH chosen AS (
     SELECT l.id, r.id AS repair_id, repair_action, employee_id, check_in AS old_check_in,

@@ -2,7 +2,8 @@
 
 A day is valid once its rows run forwards and do not overlap. Rows that span midnight tie days
 together, so each *stretch* of tied days around an invalid one is repaired as a whole, and no edit
-reaches outside it. Within a stretch a row whose two ends were both punched outranks the others:
+reaches outside it. A row with neither end on an invalid day is fixed: it is never edited, and all others
+yield to it. Among those, a row whose two ends were both punched outranks the rest:
 
 1. A row that lies within such a row goes; a weaker one that starts within it starts after it.
 2. Of rows that start together, the best supported stays.
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.clock import date_of, to_utc
 from shiftledger.functions.durations import or_zero
-from shiftledger.functions.kinds import has_length, is_complete_session, is_entry, is_flagged, is_open, is_passage
+from shiftledger.functions.kinds import has_length, is_complete_session, is_entry, is_open, is_passage
 from shiftledger.operators.hours import event_steps, flag_invalid_days, ledger_events
 from shiftledger.operators.identity import identity_links, resolve_employees
 from shiftledger.operators.ledger import EMPLOYEE_DAY, LEDGER_KEY, required_id
@@ -34,7 +35,7 @@ def suggest_invalid_day_repairs(
 ) -> DataFrame:
     """For each invalid `work_date`, the ledger rows to `delete` or `retime`.
 
-    The edit of a row that starts on one invalid day and ends on another is listed for both.
+    Only rows that start or end on an invalid day are edited; with both, the edit is listed for both days.
     `evidence` says whether a new check-out is a `punch`, or a time follows from a `neighbour` row.
     Fails if a row to edit has no id yet.
     """
@@ -52,13 +53,9 @@ def suggest_invalid_day_repairs(
 
     deleted = F.col("new_check_in").isNull()
     same = (F.col("new_check_in") == F.col("check_in")) & F.col("new_check_out").eqNullSafe(F.col("check_out"))
-    invalid_ends = days.where(F.col("work_date") == F.col("invalid_date")).selectExpr(
-        "employee_id", "work_date AS end_date", "work_date AS invalid_end"
-    )
-    edited = outcome.where(deleted | ~same).withColumn("end_date", date_of("check_out"))
-    return look_up(edited, invalid_ends, ["employee_id", "end_date"]).select(
+    return outcome.where(deleted | ~same).select(
         "employee_id",
-        F.explode(F.array_distinct(F.array_compact(F.array("invalid_date", "invalid_end")))).alias("work_date"),
+        F.explode("invalid_dates").alias("work_date"),
         required_id().alias("ledger_id"),
         F.when(deleted, "delete").otherwise("retime").alias("action"),
         "check_in",
@@ -69,30 +66,6 @@ def suggest_invalid_day_repairs(
     )
 
 
-def apply_repairs(ledger: DataFrame, repairs: DataFrame) -> DataFrame:
-    """The ledger with the repairs made. A retimed row loses its hours, until the next recalculation.
-
-    The repaired days lose their flag too, or that recalculation would remove their rows.
-    """
-    edits = repairs.select(F.col("ledger_id").alias("id"), "action", "new_check_in", "new_check_out").distinct()
-    repaired_days = repairs.select(*EMPLOYEE_DAY, F.lit(True).alias("repaired")).distinct()
-    dated = look_up(ledger.withColumn("work_date", date_of("check_in")), repaired_days, EMPLOYEE_DAY)
-    untouched = F.col("action").isNull()
-    return (
-        dated.join(edits, "id", "left")
-        .where(untouched | (F.col("action") == "retime"))
-        .withColumns(
-            {
-                "check_in": F.when(untouched, F.col("check_in")).otherwise(F.col("new_check_in")),
-                "check_out": F.when(untouched, F.col("check_out")).otherwise(F.col("new_check_out")),
-                "worked_hours": F.when(untouched, F.col("worked_hours")),
-                "remarks": F.when(F.col("repaired").isNull() | ~is_flagged(), F.col("remarks")),
-            }
-        )
-        .select(*ledger.columns)
-    )
-
-
 def _stretch_days(ledger: DataFrame) -> DataFrame:
     """Each date with an event in a stretch that needs repair, and the nearest `invalid_date` there."""
     invalid = flag_invalid_days(event_steps(ledger_events(ledger))).select(
@@ -117,10 +90,13 @@ def _stretch_days(ledger: DataFrame) -> DataFrame:
 
 
 def _with_support(ledger: DataFrame, days: DataFrame, passages: DataFrame) -> DataFrame:
-    """The stretches' rows, numbered, with `support`: 1 for a punched check-in, 1 for a punched check-out."""
+    """The stretches' rows, numbered, with the `invalid_dates` of their ends and `support`: 1 for each punched end."""
+    own_date = F.when(F.col("work_date") == F.col("invalid_date"), F.col("work_date"))
+    ends = days.select("employee_id", F.col("work_date").alias("end_date"), own_date.alias("invalid_end"))
     entries = passages.where("is_in").selectExpr("employee_id", "moment AS check_in", "1 AS came")
     exits = passages.where("NOT is_in").selectExpr("employee_id", "moment AS check_out", "1 AS went")
     rows = look_up(ledger.withColumn("work_date", date_of("check_in")), days, EMPLOYEE_DAY, "inner")
+    rows = look_up(rows.withColumn("end_date", date_of("check_out")), ends, ["employee_id", "end_date"])
     rows = look_up(look_up(rows, entries, ["employee_id", "check_in"]), exits, ["employee_id", "check_out"])
     return rows.select(
         F.monotonically_increasing_id().alias("row_no"),
@@ -129,6 +105,7 @@ def _with_support(ledger: DataFrame, days: DataFrame, passages: DataFrame) -> Da
         "work_date",
         "stretch_start",
         "invalid_date",
+        F.array_distinct(F.array_compact(F.array(own_date, "invalid_end"))).alias("invalid_dates"),
         (or_zero("came") + or_zero(F.when(is_complete_session(), F.col("went")))).alias("support"),
     )
 
@@ -142,20 +119,26 @@ def _is_row() -> Column:
     return F.col("row_no").isNotNull()
 
 
+def _is_fixed() -> Column:
+    return _is_row() & (F.size("invalid_dates") == 0)
+
+
 def _best_first() -> list[Column | str]:
     """Time order. At one moment come exits, and then rows from the best to the worst."""
     longest_first = F.col("check_in") - F.col("check_out")
-    return ["check_in", _is_row(), -F.col("support"), ~has_length(), longest_first, "id", "row_no"]
+    return ["check_in", _is_row(), ~_is_fixed(), -F.col("support"), ~has_length(), longest_first, "id", "row_no"]
 
 
 def _yield_to_punched_rows(timeline: DataFrame, scan: Scan) -> DataFrame:
     fully_punched = F.col("support") == 2
-    punched_end = F.when(fully_punched, F.col("check_out"))
-    covered = scan(timeline, _STRETCH, _best_first(), covered_until=max_before(punched_end))
-    starts_inside = _is_row() & F.coalesce(F.col("check_in") < F.col("covered_until"), F.lit(False))
+    punched_end, fixed_end = (F.when(outranks, F.col("check_out")) for outranks in (fully_punched, _is_fixed()))
+    ends = {"covered_until": max_before(F.greatest(punched_end, fixed_end)), "fixed_until": max_before(fixed_end)}
+    covered = scan(timeline, _STRETCH, _best_first(), **ends)
+    starts_inside = _is_row() & ~_is_fixed() & F.coalesce(F.col("check_in") < F.col("covered_until"), F.lit(False))
     outlasts = ~is_open() & (F.col("check_out") > F.col("covered_until"))
-    start = F.when(starts_inside & ~fully_punched, F.col("covered_until")).otherwise(F.col("check_in"))
-    return covered.where(~starts_inside | outlasts).withColumn("check_in", start).drop("covered_until")
+    yields_until = F.when(fully_punched, F.col("fixed_until")).otherwise(F.col("covered_until"))
+    start = F.greatest("check_in", F.when(starts_inside, yields_until))
+    return covered.where(~starts_inside | outlasts).withColumn("check_in", start).drop(*ends)
 
 
 def _one_row_per_start(timeline: DataFrame, scan: Scan) -> DataFrame:

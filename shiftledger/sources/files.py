@@ -35,12 +35,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
-def size(spark: SparkSession, location: str) -> int:
-    """The bytes in a file, or in all files of a folder."""
-    file_system, path = locate(spark, location)
-    return file_system.getContentSummary(path).getLength()
-
-
 def read_text(spark: SparkSession, file: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, path = locate(spark, file)

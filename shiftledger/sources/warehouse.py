@@ -4,6 +4,7 @@ A load changes staging, the identity map and the ledger, and plain Parquet has n
 span them. So a job writes only new folders, and then publishes one small manifest that lists every
 table's current folders. A job that stops before that leaves no visible trace, and nothing is ever
 overwritten. Tables are split by source, month or date; a job rewrites only the partitions it changes.
+The folders hold exactly the table's rows, so any Parquet reader can be pointed at them.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,14 +22,9 @@ from pyspark.sql import functions as F
 from shiftledger.sources import files
 from shiftledger.sources.tables import INPUT_TABLES, Table, TableFolder
 
-# An append that leaves a partition with more folders than this merges the newest of them.
-MAX_FOLDERS = 16
-
 _PARTITION_COLUMN = "part"
 _WHOLE_TABLE = "all"
 
-Step = Callable[[DataFrame], DataFrame]
-
 
 class ConcurrentChangeError(RuntimeError):
     """Another job published first. Nothing was changed; run the job again."""
@@ -84,15 +79,6 @@ class Snapshot:
             rows = rows.where(~table.in_partitions(layout.superseded))
         return rows.unionByName(self._load(table, written)) if written else rows
 
-    def changed_since(self, earlier: Snapshot, table: Table) -> list[str] | None:
-        """The labels of the partitions that were written or emptied after an earlier version; None for all."""
-        now, then = self._layout(table), earlier._layout(table)
-        if now.attached != then.attached:
-            return None
-        labels = now.folders.keys() | then.folders.keys()
-        rewritten = {label for label in labels if now.folders.get(label) != then.folders.get(label)}
-        return sorted(rewritten | set(now.superseded).difference(then.superseded))
-
     def read_alongside(self, table: Table, rows: DataFrame) -> DataFrame:
         """`read_pruned` to the partitions that the given rows fall in."""
         labels = table.partitions_of(rows) if self._layout(table).folders else []
@@ -113,8 +99,7 @@ class Snapshot:
         if not folders:
             return table.empty(self.spark)
         paths = [f"{self.root}/{folder}" for folder in folders]
-        rows = self.spark.read.schema(table.ddl).parquet(*paths)
-        return table.conform(table.settle(rows)) if table.settle and len(folders) > 1 else rows
+        return self.spark.read.schema(table.ddl).parquet(*paths)
 
 
 class Transaction(Snapshot):
@@ -132,7 +117,6 @@ class Transaction(Snapshot):
         layout = self._layouts.setdefault(table.name, _Layout())
         for label, folder in written.items():
             layout.folders.setdefault(label, []).append(folder)
-        self._merge_newest(table, [folders for folders in layout.folders.values() if len(folders) > MAX_FOLDERS])
         return self._load(table, list(written.values()))
 
     def replace(self, table: Table, rows: DataFrame, partitions: Sequence[str] | None = None) -> DataFrame:
@@ -154,37 +138,6 @@ class Transaction(Snapshot):
         self._layouts[table.name] = layout
         return self._load(table, list(written.values()))
 
-    def revise(self, table: Table, partitions: Sequence[str], find: Step, change: Step) -> None:
-        """Apply `change` to just those written folders of the partitions in which `find` keeps a row.
-
-        For rows that were appended lately: they lie in small folders, beside a large one that can stay.
-        """
-        own = self._layout(table).folders
-        folders = [folder for label in partitions for folder in own.get(label, [])]
-        located = [self._load(table, [folder]).withColumn("folder", F.lit(folder)) for folder in folders]
-        found = find(reduce(DataFrame.union, located)).select("folder").distinct().collect() if located else []
-        if holding := [row.folder for row in found]:
-            for label in own.keys() & partitions:
-                own[label] = [folder for folder in own[label] if folder not in holding]
-            self.append(table, change(self._load(table, holding)))
-
-    def _merge_newest(self, table: Table, crowded: list[list[str]]) -> None:
-        """Rewrite the end of each partition's list of folders as one folder.
-
-        An older folder joins only if the newer ones together are half its size, so a row is rewritten seldom.
-        """
-        merged = []
-        for folders in crowded:
-            sizes = [files.size(self.spark, f"{self.root}/{folder}") for folder in folders]
-            first = len(folders) - 2
-            while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
-                first -= 1
-            merged += folders[first:]
-            del folders[first:]
-        if merged:
-            for label, folder in self._write(table, self._load(table, merged)).items():
-                self._layouts[table.name].folders[label].append(folder)
-
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
         """Write the rows under a new folder, and return the folder of each partition that got any."""
         folder = f"{table.name}/{self.version + 1:08d}-{uuid.uuid4().hex}"

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,22 +11,28 @@ from shiftledger.operators.exports import check_export_lines, faulty_lines, stag
 from shiftledger.operators.holidays import distinct_dates
 from shiftledger.operators.identity import map_ids_from_punches, resolve_employees
 from shiftledger.operators.ledger import LEDGER_KEY, withdraw_rows, without_conflicts
-from shiftledger.operators.pairing import file_sessions
+from shiftledger.operators.pairing import PERSON_DAY, file_sessions
+from shiftledger.plans.ledger_writes import add_to_ledger, rewrite_ledger
 from shiftledger.plans.loads import EXPORT_QUARANTINE, rivals_of, staged_on
+from shiftledger.plans.merging import merge_rows
 from shiftledger.policy import DEFAULT_POLICY, FILE_SOURCE, Policy
+from shiftledger.scaling.actions import side_by_side
 from shiftledger.scaling.joins import matching, not_matching
 from shiftledger.scaling.scratch import materialize
 from shiftledger.sources.tables import EMPLOYEES, ID_MAP, LEDGER, STAGING, Table
 from shiftledger.sources.warehouse import Transaction, Warehouse
 from shiftledger.streaming.sink import into_warehouse
 
-# The ledger rows that the stream has added, and may therefore withdraw.
+# Every session that the streamed lines give, and whether it was `posted` to the ledger or lost to a duplicate.
+# The punch that opens it is known by its line, which is also the order in which duplicates win.
 STREAMED_SESSIONS = Table(
     "streamed_sessions",
-    "employee_id bigint, check_in timestamp_ntz, check_out timestamp_ntz, facility string, punch_date date",
+    "person_id bigint, punch_date date, punch_id struct<file_name: string, line_no: bigint, id: bigint>, "
+    "employee_id bigint, check_in timestamp_ntz, check_out timestamp_ntz, facility string, posted boolean",
     partition="punch_date",
     gather=True,
 )
+_EMPLOYEE_DATE = ["employee_id", "punch_date"]
 _LAST_ID_MARK = "streamed_punch_id"
 _OWN = [FILE_SOURCE.name]
 
@@ -39,7 +43,7 @@ def exports_to_ledger(
     """Keep the ledger as one file load of all good lines so far would leave it. Faulty lines go to quarantine.
 
     The first good line replaces the file system's staged punches and map rows; later ones add to
-    them. A batch pairs only the dates that it touches, and those of the persons it newly maps.
+    them. A batch pairs only the person-days that it touches, and those of the persons it newly maps.
     Sessions that no longer follow from the punches are withdrawn. Arrival order does not matter.
     """
 
@@ -47,8 +51,8 @@ def exports_to_ledger(
         checked = materialize(batch)
         tables.append(EXPORT_QUARANTINE, faulty_lines(checked))
         if not checked.where(F.col("verdict") == "punch").isEmpty():
-            affected = _stage_and_map(tables, checked)
-            _reload_dates(tables, distinct_dates(affected.select(date_of("log_date_time"))), policy)
+            affected = _dated(_stage_and_map(tables, checked))
+            _reload_days(tables, materialize(affected.select(PERSON_DAY).distinct()), policy)
 
     return into_warehouse(check_export_lines(lines, time_format), warehouse, "exports_to_ledger", apply)
 
@@ -69,25 +73,41 @@ def _stage_and_map(tables: Transaction, checked: DataFrame) -> DataFrame:
     return punches.unionByName(matching(tables.read(STAGING, _OWN), added, ["person_id"]))
 
 
-def _reload_dates(tables: Transaction, dates: list[date], policy: Policy) -> None:
-    """Exchange the stream's sessions of some local dates for those that the staged punches give now."""
+def _reload_days(tables: Transaction, days: DataFrame, policy: Policy) -> None:
+    """Exchange the stream's sessions of some person-days for those that the staged punches give now."""
+    dates = distinct_dates(days.select("punch_date"))
+    punches = matching(_dated(staged_on(tables, dates)), days, PERSON_DAY).drop("punch_date")
     # Lines count in the order of their files, however they arrived, and after all other punches.
-    punches = staged_on(tables, dates).withColumn("id", F.struct("file_name", "line_no", "id"))
+    punches = punches.withColumn("id", F.struct("file_name", "line_no", "id"))
     sessions = resolve_employees(file_sessions(punches, policy), tables.read(ID_MAP).dropna(subset="employee_id"))
-    sessions, labels = materialize(sessions), [str(day) for day in dates]
+    sessions = materialize(STREAMED_SESSIONS.conform(sessions))
+
+    # A session that goes can leave its key to a duplicate from another badge of the same employee.
+    stored = tables.read(STREAMED_SESSIONS, [str(day) for day in dates])
+    concerned = materialize(matching(stored, days, PERSON_DAY).union(sessions).select(_EMPLOYEE_DATE).distinct())
+    before = matching(stored, concerned, _EMPLOYEE_DATE)
+    claims = not_matching(before, days, PERSON_DAY).union(sessions).drop("posted")
+    others = withdraw_rows(matching(rivals_of(tables, claims), claims, LEDGER_KEY), before.where("posted"))
+    posted = materialize(without_conflicts(others, claims, "punch_id"))
+    after = posted.withColumn("posted", F.lit(True)).union(claims.exceptAll(posted).withColumn("posted", F.lit(False)))
+
+    side_by_side(
+        tables.spark,
+        lambda: merge_rows(tables, STREAMED_SESSIONS, after, _EMPLOYEE_DATE, outdated=concerned),
+        lambda: _exchange(tables, LEDGER.conform(before.where("posted")), LEDGER.conform(posted)),
+    )
 
-    before = tables.read(STREAMED_SESSIONS, labels)
-    others = withdraw_rows(rivals_of(tables, sessions), before)
-    after = tables.replace(STREAMED_SESSIONS, without_conflicts(others, sessions, "punch_id"), labels)
 
+def _exchange(tables: Transaction, before: DataFrame, after: DataFrame) -> None:
+    """Withdraw and add the ledger rows that differ. Only a month that loses a row is rewritten."""
     outdated = materialize(before.exceptAll(after))
-    tables.revise(
-        LEDGER,
-        LEDGER.partitions_of(outdated),
-        find=lambda ledger: matching(ledger, outdated, LEDGER_KEY),
-        change=lambda ledger: withdraw_rows(ledger, outdated),
-    )
-    tables.append(LEDGER, after.exceptAll(before))
+    if months := LEDGER.partitions_of(outdated):
+        rewrite_ledger(tables, withdraw_rows(tables.read(LEDGER, months), outdated), months)
+    add_to_ledger(tables, after.exceptAll(before))
+
+
+def _dated(punches: DataFrame) -> DataFrame:
+    return punches.withColumn("punch_date", date_of("log_date_time"))
 
 
 def _highest_id(punches: DataFrame) -> int:

@@ -18,12 +18,8 @@ from shiftledger.sources.tables import Table
 from shiftledger.sources.warehouse import Transaction, Warehouse
 from shiftledger.streaming.sink import into_warehouse
 
-
-def latest_passages(passages: DataFrame) -> DataFrame:
-    """Each badge's latest passage by its own time; the highest punch id breaks a tie."""
-    badge, passage = ["data_source", "person_id"], F.struct("log_date_time", "punch_id", "facility", "on_site")
-    return passages.groupBy(*badge).agg(F.max(passage).alias("latest")).select(*badge, "latest.*")
-
+# The roll call is split by a hash of the badge, so that a small batch rewrites a small part of it.
+ROLL_CALL_PARTS = 16
 
 DOOR_TRAFFIC = Table(
     "door_traffic",
@@ -35,7 +31,8 @@ ROLL_CALL = Table(
     "roll_call",
     "data_source string, person_id bigint, punch_id bigint, log_date_time timestamp_ntz, facility string, "
     "on_site boolean",
-    settle=latest_passages,
+    partition=f"pmod(xxhash64(data_source, person_id), {ROLL_CALL_PARTS})",
+    gather=True,
 )
 DAILY_SUMMARY = Table(
     "daily_summary",
@@ -57,26 +54,18 @@ def door_traffic(punches: DataFrame, warehouse: Warehouse, step: timedelta = tim
             F.count_if(~is_entry() & ~is_exit()).alias("other_punches"),
         )
     )
-
-    def apply(tables: Transaction, batch: DataFrame) -> None:
-        # Stored, so that the state is updated once; read back outside the stateful stream's session,
-        # which has adaptive execution turned off.
-        merge_rows(tables, DOOR_TRAFFIC, materialize(batch, warehouse.spark), ["facility", "window_start"])
-
-    return into_warehouse(counts, warehouse, DOOR_TRAFFIC.name, apply)
+    return _upserting(counts, warehouse, DOOR_TRAFFIC, ["facility", "window_start"])
 
 
 def who_is_in(punches: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep `ROLL_CALL`: each badge's latest passage by its own time, so a late old punch changes nothing.
 
-    A batch writes only its own badges. Their older rows give way when the table is read or its folders merge.
+    Spark's state store holds that passage. Each batch upserts the badges that it has seen.
     """
-    passages = punches.where(is_passage()).withColumns({"punch_id": F.col("id"), "on_site": is_entry()})
-
-    def apply(tables: Transaction, batch: DataFrame) -> None:
-        tables.append(ROLL_CALL, latest_passages(batch))
-
-    return into_warehouse(ROLL_CALL.conform(passages), warehouse, ROLL_CALL.name, apply)
+    badge = ["data_source", "person_id"]
+    passage = F.struct("log_date_time", F.col("id").alias("punch_id"), "facility", is_entry().alias("on_site"))
+    latest = punches.where(is_passage()).groupBy(*badge).agg(F.max(passage).alias("latest"))
+    return _upserting(latest.select(*badge, "latest.*"), warehouse, ROLL_CALL, badge)
 
 
 def daily_summary(ledger_rows: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -106,3 +95,14 @@ def daily_summary(ledger_rows: DataFrame, warehouse: Warehouse) -> DataStreamWri
         tables.replace(DAILY_SUMMARY, totals.withColumn("total_hours", tally_hours("tally")), dates)
 
     return into_warehouse(increments, warehouse, DAILY_SUMMARY.name, apply)
+
+
+def _upserting(aggregates: DataFrame, warehouse: Warehouse, table: Table, keys: list[str]) -> DataStreamWriter:
+    """A writer that keeps one row of the table for each key of a streaming aggregation."""
+
+    def apply(tables: Transaction, batch: DataFrame) -> None:
+        # Stored, so that the state is updated once; read back outside the stateful stream's session,
+        # which has adaptive execution turned off.
+        merge_rows(tables, table, materialize(batch, warehouse.spark), keys)
+
+    return into_warehouse(aggregates, warehouse, table.name, apply)

@@ -1,16 +1,18 @@
 """Audits whose result no SQL states, and the paths of others that ordinary data never takes."""
 
 from collections import Counter
+from datetime import timedelta
+from statistics import mean
 
 import pytest
 
 from shiftledger import Policy, TableFolder
 from shiftledger.operators.exports import check_export_lines
-from shiftledger.queries import audits, audits_sql, hours_sql
-from shiftledger.queries.common_sql import IS_WORK_ROW, LOCAL_MONTH
+from shiftledger.queries import audits, audits_sql, hours_sql, mending
+from shiftledger.queries.common_sql import IS_WORK_ROW, LOCAL_MONTH, OFFSET
 from shiftledger.reports.badge_misuse import buddy_punch_pairs
 from shiftledger.reports.ledger_audits import audit_sample_sessions
-from shiftledger.reports.repairs import apply_repairs, suggest_invalid_day_repairs
+from shiftledger.reports.repairs import suggest_invalid_day_repairs
 from shiftledger.scaling.scratch import materialize
 from shiftledger.sources.tables import EXPORT_LINES, ID_MAP, LEDGER, PUNCHES
 from tests.support import assert_same_table, at, frame, rows, run_sql, sql_rows, write_tables
@@ -55,8 +57,35 @@ def test_repairs_leave_no_invalid_day(request, tmp_path, session, tables):
     assert set(rows(repairs, "employee_id", "work_date")) == invalid != set()
     assert repairs.drop("work_date").distinct().count() == repairs.select("ledger_id").distinct().count()
 
-    repaired = apply_repairs(TableFolder(spark, folder).read(LEDGER), repairs)
-    assert sql_rows(hours_sql.INVALID_DAYS, write_tables(tmp_path, {"ledger": rows(repaired)})) == []
+    before, after = rows(TableFolder(spark, folder).read(LEDGER)), rows(mending.apply_suggested_repairs(spark, folder))
+    repaired = [row[:-1] for row in after if row[-1] != "remove"]
+    assert sql_rows(hours_sql.INVALID_DAYS, write_tables(tmp_path, {"ledger": repaired})) == []
+    assert {row[:1] for row in after if row[-1] != "keep"} == set(rows(repairs, "ledger_id"))
+    for old, (*new, action) in zip(before, after, strict=True):
+        _assert_edit_is_allowed(old, tuple(new), action, invalid)
+    keys, old_keys = (Counter(row[1:4] for row in ledger if row[3]) for ledger in (repaired, before))
+    assert all(copies <= max(old_keys[key], 1) for key, copies in keys.items())
+    if tables == "data_dir":
+        old, new = (_support(ledger, folder) for ledger in (before, repaired))
+        assert mean(min(new[day] / old[day], 1) for day in invalid if old[day]) >= 0.8
+
+
+def _assert_edit_is_allowed(old, new, action, invalid):
+    row_id, employee, check_in, check_out, hours, remarks, *rest = old
+    assert action == "keep" or any(end and (employee, end.date()) in invalid for end in (check_in, check_out))
+    if action in ("reopen", "retime"):
+        check_in, check_out = new[2:4] if action == "retime" else (check_in, None)
+        hours = check_out and (check_out - check_in) / timedelta(hours=1)
+    if action != "remove" and remarks == "Invalid entries" and (employee, check_in.date()) in invalid:
+        remarks = None
+    assert new == (row_id, employee, check_in, check_out, hours, remarks, *rest)
+
+
+def _support(ledger, folder):
+    """For each employee-day, how many of the times in its rows were punched."""
+    punched = f"SELECT employee_id, log_date_time - {OFFSET} FROM punches JOIN id_map USING (person_id)"
+    events = {(row[1], moment) for row in ledger for moment in row[2:4] if moment}
+    return Counter((employee, moment.date()) for employee, moment in events.intersection(sql_rows(punched, folder)))
 
 
 def test_repairs_follow_the_punches(spark):

@@ -1,14 +1,13 @@
 """Jobs and stream batches cost what they change, and not what has piled up before."""
 
 from datetime import date
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from shiftledger import TableFolder
-from shiftledger.plans import cleanup, loads, recalculation
+from shiftledger.plans import cleanup, loads, publishing, recalculation
 from shiftledger.queries import hours_sql
 from shiftledger.sources import warehouse as storage
 from shiftledger.sources.tables import EXPORT_LINES, LEDGER, PUNCHES, STAGING
@@ -27,11 +26,18 @@ HISTORY = [
 ]
 CUT_SHORT = (30_001, 200, at("04:00"), at("08:00"), 4.0)
 
+
+def _publish_a_load(warehouse):
+    loads.load_staged_punches(warehouse, "Site B").result()
+    return publishing.publish_ledger_changes(warehouse, first_version=2)
+
+
 # Each job with the passes over old months that it may take, and for some the ledger that it must leave.
 JOBS = {
     "file load": (lambda w: loads.load_file_punches(w, w.read(EXPORT_LINES)), 0, None),
     "staged load": (lambda w: loads.load_staged_punches(w, "Site B"), 0, None),
     "safe reload": (lambda w: loads.reload_staged_punches_safely(w, "Site B"), 0, None),
+    "published changes": (_publish_a_load, 0, None),
     "holidays": (lambda w: recalculation.post_holidays(w, AS_OF, PATTERN), 0, None),
     "leave": (lambda w: recalculation.post_leave(w, AS_OF), 0, None),
     "leave in order": (lambda w: recalculation.post_leave(w, AS_OF, in_request_order=True), 0, None),
@@ -49,6 +55,13 @@ JOBS = {
 }
 
 
+def _rewritten(warehouse, table, change):
+    """The partitions of the table that get a new folder through the change."""
+    before = warehouse.snapshot().folders(table)
+    change()
+    return [label for label, folders in warehouse.snapshot().folders(table).items() if folders != before.get(label)]
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_jobs_read_old_months_at_most_once(spark, warehouse, monkeypatch, name):
     run, passes, statement = JOBS[name]
@@ -77,9 +90,7 @@ def test_a_load_rewrites_only_the_staging_dates_whose_errors_change(spark, wareh
         return [(2 * number + n, at(f"01-{number} {t}"), 7, None, way, "MSSQL") for n, (t, way) in enumerate(ways)]
 
     def rewritten_by_a_load():
-        before = warehouse.snapshot()
-        loads.load_staged_punches(warehouse, "Site B").result()
-        return warehouse.snapshot().changed_since(before, STAGING)
+        return _rewritten(warehouse, STAGING, lambda: loads.load_staged_punches(warehouse, "Site B").result())
 
     loaded = [(1, 1, at("03:30"), at("11:30"))]
     stock(warehouse, punches=day(10) + day(11), device_users=[(7, "E")], employees=[(1, "E", True)], ledger=loaded)
@@ -87,43 +98,43 @@ def test_a_load_rewrites_only_the_staging_dates_whose_errors_change(spark, wareh
     assert rows(warehouse.read(STAGING), "id", "errors_desc") == list(zip(range(20, 24), ["duplicate", None] * 2))
 
 
-def test_a_small_batch_writes_a_small_part_of_the_roll_call(spark, warehouse, tmp_path, monkeypatch):
-    monkeypatch.setattr(storage, "MAX_FOLDERS", 3)
+def test_a_small_batch_upserts_into_one_part_of_the_roll_call(spark, warehouse, tmp_path):
     feed = tmp_path / "punches.parquet"
     feed.mkdir()
 
-    def deliver(*batches):
-        for batch in batches:
-            pq.write_table(arrow_table(PUNCHES, batch), feed / f"{batch[0][0]}.parquet")
-        drain(summaries.who_is_in(TableFolder(spark, str(tmp_path)).stream(PUNCHES, files_per_batch=1), warehouse))
+    def rewritten_by(*batch):
+        pq.write_table(arrow_table(PUNCHES, batch), feed / f"{batch[0][0]}.parquet")
+        stream = summaries.who_is_in(TableFolder(spark, str(tmp_path)).stream(PUNCHES), warehouse)
+        return len(_rewritten(warehouse, summaries.ROLL_CALL, lambda: drain(stream)))
 
-    deliver([(n, at("09:00"), n, None, "in", "MSSQL") for n in range(20_000)])
-    deliver(*([(50_000 + n, at("17:00" if n % 2 else "08:00"), n, None, "out", "MSSQL")] for n in range(8)))
-    written = sum(pq.read_metadata(file).num_rows for file in Path(warehouse.root, "roll_call").rglob("*.parquet"))
-    assert written < 20_050 and len(*warehouse.snapshot().folders(summaries.ROLL_CALL).values()) <= 3
-    roll_call = warehouse.read(summaries.ROLL_CALL)
-    assert roll_call.count() == 20_000 and rows(roll_call.where("NOT on_site"), "person_id") == [(1,), (3,), (5,), (7,)]
+    assert rewritten_by(*((n, at("09:00"), n, None, "in", "MSSQL") for n in range(20_000))) == summaries.ROLL_CALL_PARTS
+    for n in range(4):
+        assert rewritten_by((50_000 + n, at("17:00" if n % 2 else "08:00"), n, None, "out", "MSSQL")) == 1
+    folders = warehouse.snapshot().folders(summaries.ROLL_CALL).values()
+    stored = [row for (folder,) in folders for row in pq.read_table(folder).to_pylist()]
+    assert sorted((row["person_id"], row["on_site"]) for row in stored) == [(n, n not in (1, 3)) for n in range(20_000)]
 
 
-def test_withdrawing_a_streamed_session_spares_the_rest_of_its_month(spark, warehouse, tmp_path):
-    stock(warehouse, employees=[(1, "E1", True)], ledger=[(n, n, at("03:00")) for n in range(500)])
+def test_one_streamed_line_pairs_one_person_day_and_rewrites_one_month(spark, warehouse, tmp_path, monkeypatch):
+    ledger = [(n, 9, at(f"0{n}-10 03:00")) for n in (1, 2)]
+    stock(warehouse, employees=[(n, f"E{n}", True) for n in range(1, 6)], ledger=ledger)
     cleanup.compact_table(warehouse, LEDGER).result()
-    (stored,) = warehouse.snapshot().folders(LEDGER)["2024-01-01"]
-    feed = tmp_path / "export_lines.parquet"
+    feed, paired, pair = tmp_path / "export_lines.parquet", [], ledger_feed.file_sessions
     feed.mkdir()
-    for number, way in ((2, "In"), (3, "Out")):
-        line = ("a.csv", number, "A", f"2024-01-10 1{number}:30:00,7,E1,,,,,,main door {way},,")
-        pq.write_table(arrow_table(EXPORT_LINES, [line]), feed / f"{number}.parquet")
+
+    def noting(punches, policy):
+        paired.append(rows(punches, "person_id", "log_date_time"))
+        return pair(punches, policy)
+
+    def deliver(name, *punches):
+        texts = (f"2024-01-{time}:30:00,{who},E{who},,,,,,main door {way},," for time, who, way in punches)
+        lines = [(name, number, "A", text) for number, text in enumerate(texts, 2)]
+        pq.write_table(arrow_table(EXPORT_LINES, lines), feed / f"{name}.parquet")
         drain(ledger_feed.exports_to_ledger(TableFolder(spark, str(tmp_path)).stream(EXPORT_LINES), warehouse))
-    assert stored in warehouse.snapshot().folders(LEDGER)["2024-01-01"]
-    assert rows(warehouse.read(LEDGER).where("id IS NULL"), "check_in", "check_out") == [(at("07:00"), at("08:00"))]
-
-
-def test_appends_leave_a_bounded_number_of_folders(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(storage, "MAX_FOLDERS", 2)
-    given = [(n, 1, at(f"0{n % 2 + 1}-01 04:00")) for n in range(12)]
-    with warehouse.transaction() as tables:
-        for first in range(0, 12, 2):
-            tables.append(LEDGER, frame(spark, LEDGER, given[first : first + 2]))
-            assert max(map(len, tables.folders(LEDGER).values())) <= 2
-    assert rows(warehouse.read(LEDGER), "id", "employee_id", "check_in") == given
+
+    monkeypatch.setattr(ledger_feed, "file_sessions", noting)
+    deliver("a", *((time, who, "In") for time in ("10 12", "11 12") for who in range(1, 6)))
+    assert _rewritten(warehouse, LEDGER, lambda: deliver("b", ("10 13", 3, "Out"))) == ["2024-01-01"]
+    assert paired[1:] == [[(3, at("12:30")), (3, at("13:30"))]]
+    stored = rows(warehouse.read(LEDGER), "employee_id", "check_in", "check_out")
+    assert len(stored) == 12 and [row for row in stored if row[2]] == [(3, at("07:00"), at("08:00"))]

@@ -6,7 +6,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from shiftledger.plans import cleanup, loads, mending, publishing, recalculation
+from shiftledger.plans.ledger_writes import add_to_ledger
 from shiftledger.queries import audits, mending_sql
+from shiftledger.queries.loads import audit_nightly_run
 from shiftledger.queries.mending import number_new_rows
 from shiftledger.sources.tables import LEDGER, LEDGER_REPAIRS
 from tests.support import assert_same_table, at, frame, rows, run_sql, stock, write_tables
@@ -90,6 +92,23 @@ def test_numbering_gives_every_added_row_an_id_of_its_own(spark, either_dir):
     assert len(ids) == len(numbered) and all(new > highest if old is None else new == old for new, old in ids.items())
 
 
+def test_a_nights_findings_equal_their_sql_and_name_added_rows_by_new_ids(spark, either_dir):
+    found = audit_nightly_run(spark, either_dir).toArrow()
+    assert_same_table(found.drop_columns("id"), run_sql(mending_sql.NIGHTLY_FINDINGS, either_dir))
+    highest = run_sql("SELECT max(id) FROM ledger", either_dir)[0][0].as_py()
+    named = {(row["id"], row["finding"]): row["old_id"] for row in found.to_pylist()}
+    assert len(named) == len(found) and None in named.values()
+    assert all(new > highest if old is None else new == old for (new, _), old in named.items())
+
+
+def test_a_reversed_row_is_reopened_and_its_day_loses_its_flag(warehouse):
+    ledger = [_flagged(1, 1, "04:00", "06:00"), _flagged(2, 1, "08:00", "07:00"), _flagged(3, 2, "04:00", "06:00")]
+    edited = mending.apply_suggested_repairs(stock(warehouse, ledger=ledger)).result()
+    assert rows(edited, "id", "check_out", "repair_action") == [(2, at("07:00"), "reopen")]
+    left = rows(warehouse.read(LEDGER), "id", "check_out", "remarks")
+    assert left == [(1, at("06:00"), None), (2, None, None), (3, at("06:00"), FLAG)]
+
+
 def test_no_id_is_given_out_again_after_its_row_is_gone(warehouse):
     stock(warehouse, **HOLIDAY, ledger=[_flagged(70, 1, "04:00")])
     for expected in (71, 72):
@@ -115,7 +134,7 @@ def test_each_change_is_published_once(spark, warehouse):
 
     def changes_of_a_night(*loaded):
         with warehouse.transaction() as tables:
-            tables.append(LEDGER, frame(spark, LEDGER, loaded))
+            add_to_ledger(tables, frame(spark, LEDGER, loaded))
         recalculation.recalculate_pending(warehouse, AS_OF, "%").result()
         changes = rows(publishing.publish_ledger_changes(warehouse).result(), "change_type", "id", "worked_hours")
         assert publishing.publish_ledger_changes(warehouse).result().isEmpty()

@@ -129,3 +129,19 @@ def test_later_lines_map_a_person_and_revise_their_sessions(spark, warehouse, tm
         _deliver(tmp_path, EXPORT_LINES, number, arrow_table(EXPORT_LINES, [line]))
         drain(ledger_feed.exports_to_ledger(TableFolder(spark, str(tmp_path)).stream(EXPORT_LINES), warehouse))
         assert rows(warehouse.read(LEDGER), "id", "check_in", "check_out") == expected
+
+
+def test_a_duplicate_from_a_second_badge_takes_the_place_of_a_withdrawn_session(spark, warehouse, tmp_path):
+    stock(warehouse, employees=[(1, "E1", True)])
+    whole_day = [("09:30", "In"), ("17:30", "Out")]
+    steps = [
+        ("b.csv", 8, "B", whole_day, [(at("12:00"), "B")]),
+        ("a.csv", 7, "A", whole_day, [(at("12:00"), "A")]),
+        ("c.csv", 7, "A", [("18:30", "Out")], [(at("12:00"), "B"), (at("13:00"), "A")]),
+    ]
+    for name, person, facility, punches, expected in steps:
+        texts = (f"2024-01-10 {time}:00,{person},E1,,,,,,main door {way},," for time, way in punches)
+        lines = [(name, number, facility, text) for number, text in enumerate(texts, 2)]
+        _deliver(tmp_path, EXPORT_LINES, name, arrow_table(EXPORT_LINES, lines))
+        drain(ledger_feed.exports_to_ledger(TableFolder(spark, str(tmp_path)).stream(EXPORT_LINES), warehouse))
+        assert rows(warehouse.read(LEDGER), "check_out", "facility") == expected
