@@ -17,7 +17,6 @@ from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shiftledger.sources import files
 from shiftledger.sources.tables import INPUT_TABLES, Table, TableFolder
