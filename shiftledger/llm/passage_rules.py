@@ -39,6 +39,11 @@ class PassageRules:
         """
         return math.ceil(round((self.min_words - self.edits) / (self.edits + 1), 9))
 
+    @property
+    def window_seeds(self) -> int:
+        """The seeds in an unchanged passage of the least length."""
+        return self.min_words - self.sure_run + 1
+
     @property
     def evidence(self) -> int:
         """The words that a chain's seeds must cover: two seeds' worth, unless the edits can leave fewer."""

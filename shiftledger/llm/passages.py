@@ -102,7 +102,8 @@ def _aligned(chains: DataFrame, sections: DataFrame, rules: PassageRules) -> Dat
 
 def _chain_runs(rules: PassageRules, rows: pa.RecordBatch) -> list[pa.Array]:
     seed_words, reach, evidence = rules.sure_run, rules.reach, rules.evidence
-    runs = Runs.of_lists(rows["runs"])
+    # A run that is a passage by itself needs no chain, so those that others cover can go.
+    runs = Runs.of_lists(rows["runs"]).united().thinned(rules.window_seeds)
     chosen, sizes = runs.clusters(seed_words, reach, evidence)
     anchors = zip(*(field.tolist() for field in runs.take(chosen)), strict=True)
     chains = [

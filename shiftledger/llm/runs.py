@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 from shiftledger.llm.sections import POSITION_BITS
-from shiftledger.llm.words import as_lists, as_records, ranges, stretch_bounds
+from shiftledger.llm.words import as_lists, as_records, owners, ranges, stretch_bounds
 
 RUNS_TYPE = "array<struct<place: bigint, source: bigint, length: bigint>>"
 
@@ -50,6 +50,27 @@ class Runs(NamedTuple):
         """Some of the runs."""
         return Runs(*(field[chosen] for field in self))
 
+    def united(self) -> Runs:
+        """Make one of the runs that overlap on a diagonal."""
+        runs = self.take(np.argsort(self.place - self.source, kind="stable"))
+        line = owners(stretch_bounds(runs.place - runs.source, runs.place >> POSITION_BITS))
+        start = (line << POSITION_BITS) | (runs.place % (1 << POSITION_BITS))
+        reached = np.maximum.accumulate(start + runs.length)
+        bounds = stretch_bounds(np.cumsum(start > np.roll(reached, 1)))
+        first = bounds[:-1]
+        united = Runs(runs.place[first], runs.source[first], reached[bounds[1:] - 1] - start[first])
+        return united.take(np.argsort(united.place, kind="stable"))
+
+    def thinned(self, length: int) -> Runs:
+        """Of the runs of at least that length that start close together, keep the two that cover them all."""
+        long = np.flatnonzero(self.length >= length)
+        stretch = self.place[long] // length
+        bounds = stretch_bounds(stretch)
+        by_end = long[np.lexsort((self.place[long] + self.length[long], stretch))]
+        is_kept = self.length < length
+        is_kept[long[bounds[:-1]]] = is_kept[by_end[bounds[1:] - 1]] = True
+        return self.take(is_kept)
+
     def without_echoes(self, reach: int) -> Runs:
         """Leave out the runs that begin with the same seed as another shortly before, as where a text stutters."""
         order = np.argsort(self.source, kind="stable")

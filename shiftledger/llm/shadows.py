@@ -114,7 +114,7 @@ def _loose(rules: PassageRules, rows: pa.RecordBatch) -> list[pa.Array]:
     is_near = covered_by(runs.place, *around) | covered_by(ends, *around)
     near = runs.take(is_near)
 
-    width = rules.min_words - rules.sure_run + 1
+    width = rules.window_seeds
     starts, hashes = _windows(places, sources, width, min(rules.evidence - rules.sure_run, width - 1))
     columns = zip(
         (kind[is_near], near.source, near.place, near.length),

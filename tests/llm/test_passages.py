@@ -105,14 +105,28 @@ def test_a_short_run_amid_common_words_stays(spark, corpus_words):
     assert rows(remove_repeated_passages(documents(spark, texts)), "doc_id", "text") == list(enumerate(texts))
 
 
-def test_pages_under_one_footer_are_not_paired_off(spark, corpus_words, monkeypatch):
-    aligned, align = [], search._aligned
+@pytest.fixture
+def aligned(monkeypatch):
+    """The number of chains in each alignment."""
+    counts, align = [], search._aligned
 
     def counting(chains, *rest):
-        aligned.append(chains.count())
+        counts.append(chains.count())
         return align(chains, *rest)
 
     monkeypatch.setattr(search, "_aligned", counting)
+    return counts
+
+
+def test_overlapping_windows_are_not_aligned_one_by_one(spark, aligned):
+    passage = prose(random.Random(12), 1000)
+    fragments = [passage[start : start + 45] for start in range(0, 1000, 40)]
+    texts = [" ".join(words) for words in (*fragments, passage, passage, ["again"] * 50, ["again"] * 1000)]
+    cut = rows(remove_repeated_passages(documents(spark, texts)).where("removed_words > 0"), "doc_id", "text")
+    assert cut == [(len(texts) - 3, ""), (len(texts) - 1, "")] and aligned[1] < 50
+
+
+def test_pages_under_one_footer_are_not_paired_off(spark, corpus_words, aligned):
     rng = random.Random(8)
     footer = rng.choices(corpus_words, k=36)
     texts = [" ".join(rng.choices(corpus_words, k=60) + footer) for _ in range(20_000)]
