@@ -165,8 +165,9 @@ def half_day_leave(slots: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
 
 def leave_bookings(leave_days: DataFrame, ledger: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The leave rows to add when all requests see the same ledger. The earliest request wins a slot."""
-    halves = half_day_leave(half_day_leave_slots(leave_days, ledger, policy), policy)
-    return new_rows(_leave_sized(ledger, policy), full_day_leave(leave_days, policy).unionByName(halves), "leave_id")
+    days = materialize(with_employee(leave_days).select("leave_id", *_LEAVE_DAY, "half_day", "description"))
+    halves = half_day_leave(_place_half_days(_with_work(days.where("half_day"), ledger), policy), policy)
+    return new_rows(_leave_sized(ledger, policy), full_day_leave(days, policy).unionByName(halves), "leave_id")
 
 
 def leave_bookings_in_request_order(
@@ -209,7 +210,7 @@ def _book_by_folding(rows: DataFrame, policy: Policy) -> DataFrame:
             total_hours.alias("total_hours"),
         )
         # As the element of an array, the work is computed once and not wherever the placement uses it.
-        placed = F.transform(F.array(work), lambda w: _half_day_slot(turn["leave_date"], w, policy)["check_in"])
+        placed = F.transform(F.array(work), lambda w: _slot_start(_placement(w, policy), turn["leave_date"], w, policy))
         starts = F.when(turn["half_day"], placed).otherwise(F.array(_office_start(turn["leave_date"], policy)))
         hours = F.when(turn["half_day"], float(policy.half_day_hours)).otherwise(float(policy.day_hours))
         length = F.when(turn["half_day"], timedelta(hours=policy.half_day_hours)).otherwise(_full_length(policy))
@@ -279,7 +280,12 @@ def _as_bookings(timed: DataFrame, hours: Column | float) -> DataFrame:
 
 def _half_days_with_work(leave_days: DataFrame, ledger: DataFrame) -> DataFrame:
     """Half days are few: once stored, their true size lets Spark filter the ledger by them as it scans."""
-    halves = materialize(with_employee(leave_days).where("half_day").select("leave_id", *_LEAVE_DAY, "description"))
+    halves = with_employee(leave_days).where("half_day").select("leave_id", *_LEAVE_DAY, "description")
+    return _with_work(materialize(halves), ledger)
+
+
+def _with_work(halves: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Add what the employee worked on each of the stored half days."""
     same_days = matching(ledger.withColumn("leave_date", date_of("check_in")), halves, _LEAVE_DAY)
     work = daily_attendance_summary(same_days).select("employee_id", F.col("work_date").alias("leave_date"), *_WORK)
     return look_up(halves, work, _LEAVE_DAY)
@@ -289,27 +295,33 @@ def _office_start(day: Column, policy: Policy) -> Column:
     return to_utc(at_time(day, policy.office_start), policy)
 
 
-def _half_day_slot(day: Column, work: Column, policy: Policy) -> dict[str, Column]:
-    """The `placement`, `check_in` and `check_out` of a half day, given a struct of that day's work."""
-    zero, length = F.lit(timedelta(0)), F.lit(timedelta(hours=policy.half_day_hours))
-    hours = or_zero(work["total_hours"])
+def _placement(work: Column, policy: Policy) -> Column:
+    """Where a half day goes, given a struct of that day's work."""
+    zero, hours = F.lit(timedelta(0)), or_zero(work["total_hours"])
     late = time_of_day(to_local(work["first_in"], policy)) - F.lit(policy.office_start)
     early = F.lit(policy.office_end) - time_of_day(to_local(work["last_out"], policy))
-    placement = (
+    return (
         F.when((hours <= 0) | (hours >= policy.day_hours), "default")
         .when((late > zero) & (early > zero), F.when(late < early, "after_work").otherwise("before_work"))
         .otherwise("none")
     )
-    check_in = (
-        F.when(placement == "default", _office_start(day, policy))
-        .when(placement == "after_work", work["last_out"])
-        .when(placement == "before_work", work["first_in"] - length)
-    )
-    return {"placement": placement, "check_in": check_in, "check_out": check_in + length}
+
+
+def _slot_start(placement: Column, day: Column, work: Column, policy: Policy) -> Column:
+    """The check-in for a placement, null for `none`. A look-up names the placement once, which keeps the plan small."""
+    starts = {
+        "default": _office_start(day, policy),
+        "after_work": work["last_out"],
+        "before_work": work["first_in"] - F.lit(timedelta(hours=policy.half_day_hours)),
+    }
+    return F.map_from_arrays(F.lit(list(starts)), F.array(*starts.values()))[placement]
 
 
 def _place_half_days(halves: DataFrame, policy: Policy) -> DataFrame:
-    return halves.withColumns(_half_day_slot(F.col("leave_date"), F.struct(*_WORK), policy)).drop(*_WORK)
+    work, length = F.struct(*_WORK), F.lit(timedelta(hours=policy.half_day_hours))
+    placed = halves.withColumn("placement", _placement(work, policy))
+    started = placed.withColumn("check_in", _slot_start(F.col("placement"), F.col("leave_date"), work, policy))
+    return started.withColumn("check_out", F.col("check_in") + length).drop(*_WORK)
 
 
 def _earlier_bookings(halves: DataFrame, bookings: DataFrame) -> DataFrame:

@@ -132,7 +132,8 @@ def load_file_punches(
         pair,
         lambda: tables.replace(ID_MAP, map_ids_from_punches(staging, tables.read(EMPLOYEES)), [source.name]),
     )
-    outcome = _judge_sessions(tables, source, sessions, isolate_sources, null_safe)
+    candidates = _with_employees(tables, source, sessions, isolate_sources)
+    outcome = append_sessions(rivals_of(tables, candidates), candidates, null_safe)
     side_by_side(
         tables.spark,
         lambda: add_to_ledger(tables, outcome.accepted),
@@ -157,13 +158,17 @@ def load_staged_punches(
     """
     source = DATABASE_SOURCE
     staging = tables.read(STAGING, [source.name] if isolate_sources else None)
-    sessions, *_ = side_by_side(
-        tables.spark,
-        lambda: staged_sessions(staging, policy),
-        lambda: tables.replace(ID_MAP, _directory_map(tables), [source.name]),
-        lambda: _purge_latest_month(tables, facility, year_aware),
-    )
-    outcome = _judge_sessions(tables, source, sessions, isolate_sources, null_safe)
+
+    def pair_and_map() -> DataFrame:
+        sessions, _ = side_by_side(
+            tables.spark,
+            lambda: staged_sessions(staging, policy),
+            lambda: tables.replace(ID_MAP, _directory_map(tables), [source.name]),
+        )
+        return _with_employees(tables, source, sessions, isolate_sources)
+
+    candidates, _ = side_by_side(tables.spark, pair_and_map, lambda: _purge_latest_month(tables, facility, year_aware))
+    outcome = append_sessions(rivals_of(tables, candidates), candidates, null_safe)
     side_by_side(
         tables.spark,
         lambda: add_to_ledger(tables, outcome.accepted),
@@ -206,12 +211,9 @@ def _purge_latest_month(tables: Transaction, facility: str, year_aware: bool) ->
     delete_purged(tables, purge_facility(ledger, facility, in_latest_month(months, year_aware)))
 
 
-def _judge_sessions(
-    tables: Snapshot, source: Source, sessions: DataFrame, isolate_sources: bool, null_safe: bool
-) -> Append:
-    """Give the sessions to their employees, and see which of them the ledger accepts."""
-    candidates = materialize(resolve_employees(sessions, _visible_to(source, tables.read(ID_MAP), isolate_sources)))
-    return append_sessions(rivals_of(tables, candidates), candidates, null_safe)
+def _with_employees(tables: Snapshot, source: Source, sessions: DataFrame, isolate_sources: bool) -> DataFrame:
+    """The sessions given to their employees, stored."""
+    return materialize(resolve_employees(sessions, _visible_to(source, tables.read(ID_MAP), isolate_sources)))
 
 
 def _renew_errors(tables: Transaction, source: Source, refused: DataFrame) -> None:

@@ -57,14 +57,19 @@ class Table:
 
     def label(self) -> Column:
         """What names the folder that a row goes to."""
-        outer = F.expr(self.partition)
-        return outer if self.subpartition is None else F.concat_ws("_", outer, F.expr(self.subpartition))
+        return F.expr(self._label_sql)
+
+    @property
+    def _label_sql(self) -> str:
+        return f"concat_ws('_', {self.partition}, {self.subpartition})" if self.subpartition else self.partition
 
     def in_partitions(self, labels: Sequence[str]) -> Column:
         """Whether a row lies in one of the named partitions."""
         parts = [label for label in labels if self.subpartition and "_" in label]
         whole = F.expr(self.partition).isin([label for label in labels if label not in parts])
-        return whole | self.label().isin(parts) if parts else whole
+        # There can be a part for every date. Written as SQL, they take one call into the JVM and not several each.
+        listed = ", ".join(f"'{part}'" for part in parts)
+        return whole | F.expr(f"{self._label_sql} IN ({listed})") if parts else whole
 
     def is_named(self, label: str, labels: Sequence[str]) -> bool:
         """Whether the rows with a label lie in one of the named partitions."""
