@@ -3,19 +3,24 @@
 A place is a section's number followed by 16 bits for the position in it. Sections are numbered in the
 order of the document ids, so the lowest of some places is the earliest. A long text is several sections
 that overlap, which bounds everything that is ever gathered for one of them.
+
+A section uses up numbers in proportion to its words. So the places that agree in their high 32 bits,
+a *block*, hold at most about a million words, however the stored table is later split into tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.llm.frames import DOCUMENT_KEY, keyed_texts, shuffle_partitions, store, without_repeated_rows
-from shiftledger.llm.tasks import sliced_map
+from shiftledger.llm.tasks import ship_library, slices
 from shiftledger.llm.words import Words, as_binaries, bounds_of, owners, ranges
 
 POSITION_BITS = 16
@@ -23,10 +28,13 @@ POSITION_BITS = 16
 SECTION_WORDS = 1 << (POSITION_BITS - 1)
 # So much of each word's hash is kept.
 WORD = np.dtype("<u4")
+BLOCK_WORDS = 1 << 20
 
-# A section's number is that of its partition followed by so many bits for its row.
-_ROW_BITS = 24
-_PARTITION_ROWS = 1 << 20
+_WORDS_PER_NUMBER = BLOCK_WORDS >> (32 - POSITION_BITS)
+# Each partition has a range of so many section numbers, and all places together fit a long.
+_PARTITION_NUMBERS = 1 << 30
+_MAX_PARTITIONS = (1 << (63 - POSITION_BITS)) // _PARTITION_NUMBERS
+_PARTITION_ROWS = 1 << 18
 
 
 def numbered_sections(docs: DataFrame, shortest: int, overlap: int) -> DataFrame:
@@ -35,13 +43,12 @@ def numbered_sections(docs: DataFrame, shortest: int, overlap: int) -> DataFrame
     A to Z hash as lower case. Rows without an id are left out, and repeated rows count once.
     """
     ids = docs.select("doc_id")
-    parts = max(shuffle_partitions(docs), ids.count() // _PARTITION_ROWS + 1)
+    parts = min(max(shuffle_partitions(docs), ids.count() // _PARTITION_ROWS), _MAX_PARTITIONS)
     texts = keyed_texts(without_repeated_rows(docs.select("doc_id", "text").dropna(), ids))
     in_order = texts.repartitionByRange(parts, *DOCUMENT_KEY).sortWithinPartitions(*DOCUMENT_KEY)
-    returns = "doc_id bigint, text_hash bigint, first_word int, n_words int, words binary"
-    sections = sliced_map(in_order, partial(_split, shortest, overlap), returns)
-    row = F.monotonically_increasing_id() % (1 << _ROW_BITS)
-    return store(sections.withColumn("section", F.shiftleft(F.spark_partition_id().cast("bigint"), _ROW_BITS) + row))
+    ship_library(docs.sparkSession)
+    returns = "section bigint, doc_id bigint, text_hash bigint, first_word bigint, n_words bigint, words binary"
+    return store(in_order.mapInArrow(partial(_split, shortest, overlap), returns))
 
 
 def section_of(place: Column | str) -> Column:
@@ -49,12 +56,22 @@ def section_of(place: Column | str) -> Column:
     return F.shiftright(place, POSITION_BITS)
 
 
-def _split(shortest: int, overlap: int, rows: pa.RecordBatch) -> list[pa.Array]:
-    words, stride = Words.of(rows["text"]), SECTION_WORDS - overlap
-    sections = np.where(words.counts >= shortest, np.maximum(-((overlap - words.counts) // stride), 1), 0)
-    text = owners(bounds_of(sections))
-    first_word = stride * ranges(np.zeros_like(sections), sections)
-    n_words = np.minimum(words.counts[text] - first_word, SECTION_WORDS)
-    hashes = words.hashes(fold_case=True).astype(WORD)[ranges(words.bounds[text] + first_word, n_words)]
-    keys = (rows[name].take(text) for name in DOCUMENT_KEY)
-    return [*keys, pa.array(first_word), pa.array(n_words), as_binaries(hashes, bounds_of(n_words))]
+def _split(shortest: int, overlap: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    lowest = free = TaskContext.get().partitionId() * _PARTITION_NUMBERS
+    stride = SECTION_WORDS - overlap
+    for rows in (some for batch in batches for some in slices(batch)):
+        words = Words.of(rows["text"])
+        sections = np.where(words.counts >= shortest, np.maximum(-((overlap - words.counts) // stride), 1), 0)
+        text = owners(bounds_of(sections))
+        first_word = stride * ranges(np.zeros_like(sections), sections)
+        n_words = np.minimum(words.counts[text] - first_word, SECTION_WORDS)
+        hashes = words.hashes(fold_case=True).astype(WORD)[ranges(words.bounds[text] + first_word, n_words)]
+
+        numbers = free + bounds_of(n_words // _WORDS_PER_NUMBER + 1)
+        free = numbers[-1]
+        if free > lowest + _PARTITION_NUMBERS:
+            raise OverflowError("a partition holds too many words; raise spark.sql.shuffle.partitions")
+        keys = {name: rows[name].take(text).cast(pa.int64()) for name in DOCUMENT_KEY}
+        packed = as_binaries(hashes, bounds_of(n_words)).cast(pa.binary())
+        contents = {"first_word": first_word, "n_words": n_words, "words": packed}
+        yield pa.record_batch({"section": numbers[:-1], **keys, **contents})

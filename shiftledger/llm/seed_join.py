@@ -19,16 +19,15 @@ from pyspark.sql import functions as F
 
 from shiftledger.llm.frames import shuffle_partitions, store, stores_result
 from shiftledger.llm.runs import RUNS_TYPE, Runs
-from shiftledger.llm.sections import POSITION_BITS, WORD
+from shiftledger.llm.sections import BLOCK_WORDS, POSITION_BITS, WORD
 from shiftledger.llm.tasks import grouped_map, sliced_map
 from shiftledger.llm.words import as_binaries, bounds_of, group_sums, ranges, stretch_bounds, unpacked, window_hashes
 
-BLOCK_WORDS = 1 << 20
 BUCKET_SEEDS = 1 << 20
 # The buckets are joined in so many waves, so that only a part of the seeds is on disk at any time.
 WAVES = 2
 
-# A record is half of a seed's hash and the low half of its place. A block's places agree in the high half.
+# A record is half of a seed's hash and the low half of its place. The high half names its block.
 _HALF = 32
 _LOW = (1 << _HALF) - 1
 _MATCH = np.dtype([("offset", "<u4"), ("source", "<i8")])
@@ -54,12 +53,12 @@ def repeated_runs(sections: DataFrame, seed_words: int) -> DataFrame:
     return grouped_map(matches, "block", _merge, f"section bigint, runs {RUNS_TYPE}")
 
 
-def _high_half(section: np.ndarray) -> np.ndarray:
-    return (section << POSITION_BITS) & ~_LOW
+def _block_of(section: np.ndarray) -> np.ndarray:
+    return section >> (_HALF - POSITION_BITS)
 
 
 def _deal(seed_words: int, buckets: int, wave: int, rows: pa.RecordBatch) -> list[pa.Array]:
-    blocks = (rows[start:end] for start, end in pairwise(stretch_bounds(_high_half(rows["section"].to_numpy()))))
+    blocks = (rows[start:end] for start, end in pairwise(stretch_bounds(_block_of(rows["section"].to_numpy()))))
     parts = [part for block in blocks for part in _deal_block(seed_words, buckets, wave, block)]
     return [pa.concat_arrays(column) for column in zip(*parts, strict=True)]
 
@@ -80,15 +79,15 @@ def _deal_block(seed_words: int, buckets: int, wave: int, block: pa.RecordBatch)
     seeds = stretch_bounds(bucket, records >> _HALF)
     first = np.repeat(records[seeds[:-1]], np.diff(seeds))
     repeats = records != first
-    matches = _packed_matches(records[repeats], _high_half(sections[0]) | (first[repeats] & _LOW))
+    number = _block_of(sections[:1])
+    matches = _packed_matches(records[repeats], (number << _HALF) | (first[repeats] & _LOW))
 
     bucket, records = bucket[seeds[:-1]].astype(np.int64), records[seeds[:-1]]
     bounds = stretch_bounds(bucket)
-    name, nothing = pa.repeat(sections[0], len(bounds) - 1), as_binaries(matches, np.zeros_like(bounds))
-    yield [pa.array(bucket[bounds[:-1]]), name, as_binaries(records, bounds), nothing]
-    whole = np.array([0, len(matches)])
-    name = pa.array(sections[:1])
-    yield [pa.array(-1 - sections[:1]), name, as_binaries(records, np.zeros_like(whole)), as_binaries(matches, whole)]
+    numbers, no_matches = pa.repeat(number[0], len(bounds) - 1), as_binaries(matches, np.zeros_like(bounds))
+    yield [pa.array(bucket[bounds[:-1]]), numbers, as_binaries(records, bounds), no_matches]
+    no_records = as_binaries(records, bounds_of([0]))
+    yield [pa.array(-1 - number), pa.array(number), no_records, as_binaries(matches, bounds_of([len(matches)]))]
 
 
 def _answer(rows: pa.RecordBatch) -> list[pa.Array]:
@@ -96,7 +95,7 @@ def _answer(rows: pa.RecordBatch) -> list[pa.Array]:
     if rows["bucket"][0].as_py() < 0:
         return [rows["block"], rows["matches"]]
     records, bounds = unpacked(rows["records"], np.dtype(np.int64))
-    places = np.repeat(_high_half(rows["block"].to_numpy()), np.diff(bounds)) | (records & _LOW)
+    places = np.repeat(rows["block"].to_numpy() << _HALF, np.diff(bounds)) | (records & _LOW)
     # With its index in place of its offset, a plain sort tells where each record goes.
     indexed = np.sort((records & ~_LOW) | np.arange(len(records)))
     order, seeds = indexed & _LOW, stretch_bounds(indexed >> _HALF)
@@ -110,7 +109,7 @@ def _answer(rows: pa.RecordBatch) -> list[pa.Array]:
 def _merge(rows: pa.RecordBatch) -> list[pa.Array]:
     matches, _ = unpacked(rows["matches"], _MATCH)
     order = np.argsort(matches["offset"])
-    places, sources = _high_half(rows["block"].to_numpy()[0]) | matches["offset"][order], matches["source"][order]
+    places, sources = (rows["block"].to_numpy()[0] << _HALF) | matches["offset"][order], matches["source"][order]
     # A source within the block may itself repeat an earlier block.
     onward = np.minimum(np.searchsorted(places, sources), len(places) - 1)
     return Runs.of_matches(places, np.where(places[onward] == sources, sources[onward], sources)).by_section()
