@@ -4,11 +4,11 @@
 2. Bands of the signatures deal the representatives into buckets. Each member of a bucket is compared,
    on the full sets, with one hub: the member that shares buckets with the most others. That takes one
    comparison for each member, however large the bucket, and links most of any family of copies.
-3. Pages made from one template fill large buckets whose hub is like few of them. While that leaves many
-   groups in a bucket and they keep merging, their members meet new hubs in narrower buckets.
-4. Members of a bucket that are still in different groups may yet be alike. Those are not paired off
+3. Members of a bucket that are still in different groups may yet be alike. Those are not paired off
    either. Two sets can reach the threshold only if they share one of their rarest shingles, so a join
    on those finds every remaining link, and looks only across groups.
+4. Pages made from one template have no rare shingles. While a count shows that join to be costly and
+   their groups keep merging, they first meet new hubs in narrower buckets.
 
 Before two sets are fetched, their `parity` sketches bound how much they can share, which loses no link.
 Buckets and shingles are only ever counted or joined, so no task has to hold one of them.
@@ -45,9 +45,11 @@ from shiftledger.llm.union_find import group_links, with_component
 from shiftledger.llm.words import as_lists, as_records
 from shiftledger.scaling.joins import counted, look_up
 
-# New hubs are tried while a bucket's member has more than so many from other groups beside it on average,
-# and the last hubs left at most this share of such pairs. The exact join then settles the rest.
-MAX_STRANGERS, SLOWEST_PROGRESS = 16, 0.75
+# These decide the cost, and never the result. A round of new hubs costs about as much as so many comparisons
+# for each entry of the exact join. It is repeated while it leaves at most this share of them.
+MAX_COMPARISONS, SLOWEST_PROGRESS = 512, 0.75
+# If the exact join gives a set more candidates than this, its closest is verified first, which may settle the rest.
+MAX_CANDIDATES = 2
 
 
 @dataclass(frozen=True)
@@ -136,12 +138,34 @@ def _linked_sets(members: DataFrame, banded: DataFrame, contents: DataFrame, lik
     groups = group_links(_verified(_screened(spokes, contents, likeness), contents, likeness))
     allowed = float("inf")
     for salt in count():
-        unsettled, crowd, strangers = _unsettled(spokes, groups)
-        if not MAX_STRANGERS * crowd < strangers <= allowed:
+        unsettled = store(contents.join(_unsettled(spokes, groups), "set_id"))
+        entries = _rarest_shingles(unsettled, likeness)
+        size, comparisons = _join_effort(entries)
+        if not comparisons:
+            return groups
+        if not MAX_COMPARISONS * size < comparisons <= allowed:
             break
         groups = merged(groups, _screened(_new_spokes(banded.join(unsettled, "set_id"), salt), contents, likeness))
-        allowed = SLOWEST_PROGRESS * strangers
-    return merged(groups, _sharing_rare_shingles(store(contents.join(unsettled, "set_id")), likeness))
+        allowed = SLOWEST_PROGRESS * comparisons
+
+    pairs = store(_sharing_rare_shingles(entries, likeness))
+    if pairs.count() > MAX_CANDIDATES * unsettled.count():
+        groups = merged(groups, _closest(pairs))
+        pairs = _across(pairs, groups)
+    return merged(groups, pairs)
+
+
+def _closest(pairs: DataFrame) -> DataFrame:
+    """The pairs that have the least `difference` for one of their two sets."""
+    ends = pairs.withColumn("end", F.explode(F.array("set_id", "other_id")))
+    best = ends.groupBy("end").agg(F.min(F.struct("difference", "set_id", "other_id")).alias("best"))
+    return best.select("best.*").distinct()
+
+
+def _across(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs whose sets are in different groups."""
+    placed = with_component(pairs, groups, "set_id").withColumnRenamed("component_id", "own_component")
+    return with_component(placed, groups, "other_id").where("component_id != own_component").select(*pairs.columns)
 
 
 def _bucket_members(representatives: DataFrame) -> DataFrame:
@@ -201,34 +225,34 @@ def _may_link(difference: Column, likeness: Likeness) -> Column:
     return likeness.is_reached(quotient(size + other_size - difference, 2), size, other_size)
 
 
-def _unsettled(spokes: DataFrame, groups: DataFrame) -> tuple[DataFrame, float, float]:
-    """`(set_id, component_id)` of those that share a bucket with a set of another group, its hub aside.
+def _unsettled(spokes: DataFrame, groups: DataFrame) -> DataFrame:
+    """`(set_id, component_id)` of those that share a bucket with a set of another group, its hub aside."""
+    placed = with_component(spokes, groups, "set_id")
+    mixed = placed.groupBy("bucket").agg(_spans_groups().alias("mixed")).where("mixed")
+    return look_up(placed, mixed, ["bucket"], "left_semi").select("set_id", "component_id").distinct()
 
-    With them come the number of members in those buckets, and of ordered pairs from different groups.
-    """
-    placed, size = with_component(spokes, groups, "set_id"), F.col("count").cast("double")
-    strangers = F.sum(size) * F.sum(size) - F.sum(size * size)
-    by_bucket = placed.groupBy("bucket", "component_id").count().groupBy("bucket")
-    tallies = F.sum(size).alias("crowd"), strangers.alias("strangers"), _spans_groups().alias("mixed")
-    mixed = store(by_bucket.agg(*tallies).where("mixed"))
-    totals = mixed.agg(F.sum("crowd"), F.sum("strangers")).first()
-    unsettled = look_up(placed, mixed, ["bucket"], "left_semi").select("set_id", "component_id").distinct()
-    return unsettled, totals[0] or 0, totals[1] or 0
+
+def _join_effort(entries: DataFrame) -> tuple[float, float]:
+    """The number of entries, and of their pairs that have the same shingle and different groups."""
+    size = F.col("count").cast("double")
+    across = (F.sum(size) * F.sum(size) - F.sum(size * size)) / 2
+    by_shingle = entries.groupBy("shingle", "component_id").count().groupBy("shingle")
+    totals = by_shingle.agg(F.sum(size).alias("size"), across.alias("pairs")).agg(F.sum("size"), F.sum("pairs")).first()
+    return totals[0] or 0, totals[1] or 0
 
 
 def _spans_groups() -> Column:
     return F.min("component_id") != F.max("component_id")
 
 
-def _sharing_rare_shingles(sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """Distinct pairs `(set_id, other_id)` from different groups, among them every pair that is linked.
+def _sharing_rare_shingles(entries: DataFrame, likeness: Likeness) -> DataFrame:
+    """Distinct pairs `(set_id, other_id, difference)` from different groups, among them every pair that is linked.
 
     With shingles ordered from rare to common, two sets share at most those that `remain` in each from
     their first shared one on. The members of a group that agree in a shingle, in that number and in
     size are tested as one, by the bits in which all their sketches agree. So a large group costs no more
     than a few of its members. Every bound is a condition of a join, which emits only what passes.
     """
-    entries = _rarest_shingles(sets, likeness)
     traits = ["shingle", "component_id", "size", "remain"]
     renamed = {name: f"other_{name}" for name in (*traits[1:], "parity", "anywhere")}
     classes = entries.groupBy(traits).agg(*shared_bits("parity")).toDF(*traits, "parity", "anywhere")
@@ -243,8 +267,8 @@ def _sharing_rare_shingles(sets: DataFrame, likeness: Likeness) -> DataFrame:
     other_traits = ["shingle", *(renamed[name] for name in traits[1:])]
     others = entries.withColumnsRenamed({**renamed, "set_id": "other_id"})
     pairs = matches.select(*traits, *other_traits[1:]).join(entries, traits).join(others, other_traits)
-    possible = pairs.where(_may_link(least_difference("parity", "other_parity"), likeness))
-    return possible.select("set_id", "other_id").distinct()
+    bounded = pairs.withColumn("difference", least_difference("parity", "other_parity"))
+    return bounded.where(_may_link(F.col("difference"), likeness)).select("set_id", "other_id", "difference").distinct()
 
 
 def _rarest_shingles(sets: DataFrame, likeness: Likeness) -> DataFrame:

@@ -27,8 +27,9 @@ def _components_of_all_pairs(texts, percent):
         sets.append(sum(1 << numbers.setdefault(shingle, len(numbers)) for shingle in shingles))
     component = list(range(len(texts)))
     for a, b in combinations(component[:], 2):
-        shared, united = (sets[a] & sets[b]).bit_count(), (sets[a] | sets[b]).bit_count()
-        if component[a] != component[b] and 100 * shared >= percent * united:
+        if component[a] == component[b]:
+            continue
+        if 100 * (sets[a] & sets[b]).bit_count() >= percent * (sets[a] | sets[b]).bit_count():
             low, high = sorted((component[a], component[b]))
             component = [low if own == high else own for own in component]
     return list(enumerate(component))
@@ -95,7 +96,7 @@ def test_links_that_pass_no_hub_are_found_without_pairing_off_the_bucket(spark,
     assert compared[-1] > 0 and sum(compared) < 5 * len(texts)
 
 
-@pytest.mark.parametrize("count", [400, 3200])
+@pytest.mark.parametrize("count", [1600, 6400])
 def test_filled_forms_are_grouped_exactly_from_a_few_comparisons_each(spark, compared, count):
     texts = _filled_forms(count)
     groups = group_near_duplicates(documents(spark, texts), queries.NEAR_COPY)
