@@ -36,14 +36,15 @@ class OverlapRules:
 
     Attributes:
         window_words: The consecutive words of an item that are a window. A shorter item is one window.
-        shingle_words: The words in a shingle. A shorter window is one shingle.
+        shingle_words: The words in a shingle. A shorter window is one shingle. Every occurrence in the
+            corpus is stored, and short phrases have a great many.
         percent: The share of a window's shingles that must be in place. Below 100, words may be replaced.
         filter_slots: The most 64-bit rows of the Bloom filter, which is broadcast. It stays selective up to
             about eight shingles of the benchmark for each, and never changes the result.
     """
 
     window_words: int = 10
-    shingle_words: int = 3
+    shingle_words: int = 5
     percent: int = 100
     filter_slots: int = 1 << 20
 
