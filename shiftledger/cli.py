@@ -123,7 +123,7 @@ _OPTIONS = {
     "--audit": {"action": "store_true", "help": "as --with-ids, and record the ledger's findings in run_findings"},
     "--at-insert": {"action": "store_true", "help": "have all later jobs number the rows that they add"},
     "--cutoff": {"required": True, "type": datetime.fromisoformat, "help": "spare badges used from this local time on"},
-    "--folder": {"required": True, "help": "new folder for the CSV files"},
+    "--folder": {"required": True, "help": "folder for the CSV files"},
     "--months": {"nargs": "+", "type": date.fromisoformat, "help": "a date in each month to export; default all"},
     "--file-site": {"required": True, "help": "site label of the system that uploads files"},
     "--database-site": {"required": True, "help": "site label of the system that is fetched"},

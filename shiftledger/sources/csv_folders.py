@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
+from shiftledger.sources import files
 from shiftledger.sources.tables import Table
 
 # Text must survive as it is, with its outer spaces, quotes and line breaks.
@@ -12,11 +15,36 @@ _WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": Fals
 _READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "lineSep": "\n", "nullValue": "\0"}
 
 
-def write_csv_folders(table: Table, rows: DataFrame, folder: str, split_name: str) -> DataFrame:
-    """Write each partition under `split_name=LABEL` in a new folder, and return the rows as the files hold them.
+def write_csv_folders(
+    table: Table, rows: DataFrame, folder: str, split_name: str, partitions: Sequence[str] | None = None
+) -> DataFrame:
+    """Deliver the rows of all or some partitions under `split_name=LABEL`, and return them as the files hold them.
+
+    A partition's folder appears whole or not at all. One that already holds its rows stays as it is,
+    so a delivery can be repeated or continued, and never holds a row twice.
 
-    An existing folder is an error, so a delivery is never mixed with an earlier one.
+    Raises:
+        FileExistsError: If a partition was delivered with other rows. Its files are not ours to remove.
     """
-    labelled = rows.withColumn(split_name, table.label()).hint("rebalance", split_name)
-    labelled.write.partitionBy(split_name).csv(folder, **_WRITE_OPTIONS)
-    return rows.sparkSession.read.csv(folder, table.ddl, recursiveFileLookup=True, **_READ_OPTIONS)
+    spark, prefix = rows.sparkSession, f"{split_name}="
+
+    def read(labels: Sequence[str]) -> DataFrame:
+        paths = [f"{folder}/{prefix}{label}" for label in labels]
+        return spark.read.csv(paths, table.ddl, **_READ_OPTIONS) if paths else table.empty(spark)
+
+    def labels_in(parent: str) -> list[str]:
+        names = files.list_names(spark, parent) if files.exists(spark, parent) else []
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
+    delivered = [label for label in labels_in(folder) if partitions is None or label in partitions]
+    if delivered:
+        old, new = read(delivered), rows.where(table.in_partitions(delivered))
+        if outdated := table.partitions_of(old.exceptAll(new).union(new.exceptAll(old))):
+            raise FileExistsError(f"{folder} holds other rows for {', '.join(outdated)}: clear those, or use a new one")
+
+    labelled = rows.where(~table.in_partitions(delivered)).withColumn(split_name, table.label())
+    writer = labelled.hint("rebalance", split_name).write.partitionBy(split_name).options(**files.UNMARKED)
+    with files.draft_in(spark, folder) as draft:
+        writer.csv(draft, **_WRITE_OPTIONS)
+        added = labels_in(draft)
+    return read([*delivered, *added])

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -56,3 +58,20 @@ def publish_text(spark: SparkSession, file: str, text: str) -> None:
         stream.close()
     if file_system.exists(path) or not file_system.rename(draft, path):
         raise FileExistsError(file)
+
+
+@contextmanager
+def draft_in(spark: SparkSession, parent: str) -> Iterator[str]:
+    """The location for a new folder, whose contents move up into `parent` one by one when the block ends.
+
+    Raises `FileExistsError` if a name is taken there.
+    """
+    # Readers pass over names that begin with an underscore.
+    draft = f"{parent}/_draft-{uuid.uuid4().hex}"
+    yield draft
+    file_system, draft_path = locate(spark, draft)
+    for name in list_names(spark, draft):
+        (_, finished), (_, path) = locate(spark, f"{draft}/{name}"), locate(spark, f"{parent}/{name}")
+        if file_system.exists(path) or not file_system.rename(finished, path):
+            raise FileExistsError(f"{parent}/{name}")
+    file_system.delete(draft_path, False)
