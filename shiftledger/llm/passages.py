@@ -90,6 +90,7 @@ def _aligned(chains: DataFrame, sections: DataFrame, rules: PassageRules) -> Dat
     words = F.substring("words", WORD.itemsize * position + 1, WORD.itemsize * F.col("size")).alias("words")
     excerpt = F.struct(*DOCUMENT_KEY, "begin", (F.col("first_word") + position).alias("start"), words, "anchors")
     fetched = sections.join(requests, F.col("section") == section_of("begin")).select("chain", excerpt.alias("excerpt"))
+    # Excerpts sort by their id first, and a source never has the higher one.
     pairs = fetched.groupBy("chain").agg(F.max("excerpt").alias("own"), F.min("excerpt").alias("source"))
 
     align = sliced_udf(chains.sparkSession, partial(_align_chains, rules), "array<struct<offset: int, n_words: int>>")

@@ -32,8 +32,8 @@ from shiftledger.scaling.joins import look_up, matching
 _FRAGMENT, _NEIGHBOUR, _WINDOW = range(3)
 # Runs are joined to the seeds inside them by pages of 2 to this power places.
 _PAGE_BITS = 6
-# A slice of sections is small, as its runs are unfolded into their seeds.
-_SLICE_BYTES = 1 << 16
+# A slice of sections is small, as its runs are unfolded into their seeds; at most so many at once.
+_SLICE_BYTES, _SLICE_SEEDS = 1 << 16, 1 << 20
 
 
 def shadowed_runs(runs: DataFrame, cuts: DataFrame, rules: PassageRules) -> DataFrame:
@@ -100,7 +100,11 @@ def _seed_pairs(heads: DataFrame, reach: int) -> DataFrame:
 
 def _loose(rules: PassageRules, rows: pa.RecordBatch) -> list[pa.Array]:
     """The uncut fragments, the runs near those, and the windows; a window's `seed` is its hash."""
-    places, sources = Runs.of_lists(rows["runs"]).matches()
+    given = Runs.of_lists(rows["runs"])
+    if given.length.sum() > _SLICE_SEEDS:
+        halves = _loose(rules, rows[: len(rows) // 2]), _loose(rules, rows[len(rows) // 2 :])
+        return [pa.concat_arrays(column) for column in zip(*halves, strict=True)]
+    places, sources = given.matches()
     cut, cut_words = (field.to_numpy() for field in rows["cuts"].flatten().flatten())
     is_uncut = ~covered_by(places, cut - rules.sure_run + 1, cut + cut_words)
     places, sources = places[is_uncut], sources[is_uncut]

@@ -98,6 +98,12 @@ def test_fragments_between_a_passage_and_its_changed_copy_do_not_hide_it(spark):
     assert [(doc_id, words, cuts[0].source_id) for doc_id, _, words, cuts in cut] == [(21, 52, 10), (32, 51, 31)]
 
 
+def test_many_copies_of_a_text_of_several_sections_are_cut_whole(spark):
+    text = " ".join(prose(random.Random(13), 70_000))
+    cleaned = remove_repeated_passages(documents(spark, [text] * 50))
+    assert rows(cleaned, "doc_id", "removed_words") == [(n, 70_000 if n else 0) for n in range(50)]
+
+
 def test_a_short_run_amid_common_words_stays(spark, corpus_words):
     rng = random.Random(7)
     run = rng.choices(corpus_words, k=42)
