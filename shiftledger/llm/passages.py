@@ -9,7 +9,7 @@
    to later sources (`shadows`), whose runs are chained and aligned in the same way.
 
 In the end no `min_words` words in a row are left untouched in two documents. A changed copy is missed
-only if earlier texts hold its seeds not just one by one but also pair by pair, without holding the passage.
+only if texts before its source hold nearly all its seeds, and all its longer keys too, but not the passage.
 """
 
 from __future__ import annotations

@@ -2,9 +2,11 @@
 
 Earlier fragments, such as a footer or a quoted sentence, can hold the first occurrence of every seed
 in a passage. Pairing off all holders of such a seed would be quadratic. Instead the text that is still
-uncut gives two kinds of longer keys, each of which again meets only its first occurrence:
+uncut gives three kinds of longer keys, each of which again meets only its first occurrence:
 
 - A whole window of a passage's length, where nearly all its seeds repeat. That finds every exact copy.
+- A phrase of two seeds' length, where all its seeds repeat but come from different places. In a very
+  large corpus most seeds have occurred before by chance, and such phrases have not.
 - A seed of a fragment together with any other repeated seed within reach. So of the million pages
   under one footer, only those meet that share something more.
 
@@ -99,7 +101,7 @@ def _seed_pairs(heads: DataFrame, reach: int) -> DataFrame:
 
 
 def _loose(rules: PassageRules, rows: pa.RecordBatch) -> list[pa.Array]:
-    """The uncut fragments, the runs near those, and the windows; a window's `seed` is its hash."""
+    """The uncut fragments, the runs near those, and the windows and phrases, whose `seed` is their hash."""
     given = Runs.of_lists(rows["runs"])
     if given.length.sum() > _SLICE_SEEDS:
         halves = _loose(rules, rows[: len(rows) // 2]), _loose(rules, rows[len(rows) // 2 :])
@@ -118,14 +120,20 @@ def _loose(rules: PassageRules, rows: pa.RecordBatch) -> list[pa.Array]:
     is_near = covered_by(runs.place, *around) | covered_by(ends, *around)
     near = runs.take(is_near)
 
-    width = rules.window_seeds
-    starts, hashes = _windows(places, sources, width, min(rules.evidence - rules.sure_run, width - 1))
-    columns = zip(
-        (kind[is_near], near.source, near.place, near.length),
-        (np.full(len(starts), _WINDOW), hashes, starts, np.full(len(starts), width)),
-        strict=True,
-    )
-    return [pa.array(np.concatenate(parts)) for parts in columns]
+    width, phrase = rules.window_seeds, rules.evidence - rules.sure_run + 1
+    whole = _windows(places, sources, width, phrase - 1)
+    parts = [(kind[is_near], near.source, near.place, near.length)]
+    for size, (starts, hashes) in ((width, whole), (phrase, _phrases(runs, phrase))):
+        parts.append((np.full(len(starts), _WINDOW), hashes, starts, np.full(len(starts), size)))
+    return [pa.array(np.concatenate(column)) for column in zip(*parts, strict=True)]
+
+
+def _phrases(runs: Runs, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the hash of each window of `width` seeds that all repeat, but not as one run."""
+    starts, hashes = _windows(*runs.matches(), width, 0)
+    long = runs.take(runs.length >= width)
+    is_mixed = ~covered_by(starts, long.place, long.place + long.length - width + 1)
+    return starts[is_mixed], hashes[is_mixed]
 
 
 def _windows(places: np.ndarray, sources: np.ndarray, width: int, max_new: int) -> tuple[np.ndarray, np.ndarray]:

@@ -98,6 +98,15 @@ def test_fragments_between_a_passage_and_its_changed_copy_do_not_hide_it(spark):
     assert [(doc_id, words, cuts[0].source_id) for doc_id, _, words, cuts in cut] == [(21, 52, 10), (32, 51, 31)]
 
 
+def test_a_changed_passage_is_cut_although_each_seed_first_occurs_in_another_text(spark):
+    rng = random.Random(14)
+    passage = prose(rng, 60)
+    scattered = [prose(rng, 25) + list(seed) + prose(rng, 25) for seed in windows(passage, 4)]
+    changed = [word if place % 10 != 5 else "x" for place, word in enumerate(passage)]
+    cleaned = remove_repeated_passages(documents(spark, map(" ".join, [*scattered, passage, changed])))
+    assert rows(cleaned.where("removed_words > 0"), "doc_id", "text") == [(len(scattered) + 1, "")]
+
+
 def test_many_copies_of_a_text_of_several_sections_are_cut_whole(spark):
     text = " ".join(prose(random.Random(13), 70_000))
     cleaned = remove_repeated_passages(documents(spark, [text] * 50))
