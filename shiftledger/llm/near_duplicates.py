@@ -30,6 +30,7 @@ from shiftledger.llm.arrays import let, quotient
 from shiftledger.llm.frames import (
     DOCUMENT_KEY,
     keyed_texts,
+    shuffle_partitions,
     spare_name,
     store,
     stores_result,
@@ -38,7 +39,7 @@ from shiftledger.llm.frames import (
     with_fields,
     without_repeated_rows,
 )
-from shiftledger.llm.parity import least_difference, parity_sketches, shared_bits
+from shiftledger.llm.parity import least_difference, least_group_difference, own_bits, parity_sketches, shared_bits
 from shiftledger.llm.superminhash import band_keys, shingle_sets, signatures, widest_band
 from shiftledger.llm.tasks import sliced_udf
 from shiftledger.llm.union_find import group_links, with_component
@@ -50,6 +51,8 @@ from shiftledger.scaling.joins import counted, look_up
 MAX_COMPARISONS, SLOWEST_PROGRESS = 512, 0.75
 # If the exact join gives a set more candidates than this, its closest is verified first, which may settle the rest.
 MAX_CANDIDATES = 2
+# In the exact join, one task compares about so many holders of a shingle with all the others.
+STRIPE_ROWS = 2048
 
 
 @dataclass(frozen=True)
@@ -201,8 +204,8 @@ def _new_spokes(sets: DataFrame, salt: int) -> DataFrame:
 def _screened(spokes: DataFrame, contents: DataFrame, likeness: Likeness) -> DataFrame:
     """The distinct pairs `(set_id, other_id)` of a set and its hub whose sketches allow a link."""
     pairs = spokes.select("set_id", F.col("hub").alias("other_id")).distinct()
-    sketched = _with_both(pairs, contents.select("set_id", "size", "parity"))
-    return sketched.where(_may_link(least_difference("parity", "other_parity"), likeness)).select(*pairs.columns)
+    sketched = _with_both(pairs, contents.select("set_id", "size", *own_bits("parity")))
+    return sketched.where(_may_link(least_difference(), likeness)).select(*pairs.columns)
 
 
 def _verified(pairs: DataFrame, contents: DataFrame, likeness: Likeness) -> DataFrame:
@@ -215,8 +218,13 @@ def _verified(pairs: DataFrame, contents: DataFrame, likeness: Likeness) -> Data
 
 def _with_both(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Add the columns of both sets. The other one is joined last, so a much-paired set's copies are never shuffled."""
-    others = sets.toDF("other_id", *(f"other_{name}" for name in sets.columns[1:]))
-    return pairs.join(sets, "set_id").join(others, "other_id")
+    return pairs.join(sets, "set_id").join(_as_other(sets), "other_id")
+
+
+def _as_other(rows: DataFrame) -> DataFrame:
+    """The rows under the names of a pair's second set. A `shingle` belongs to both."""
+    names = {name: f"other_{name.removeprefix('set_')}" for name in rows.columns if name != "shingle"}
+    return rows.withColumnsRenamed(names)
 
 
 def _may_link(difference: Column, likeness: Likeness) -> Column:
@@ -254,23 +262,41 @@ def _sharing_rare_shingles(entries: DataFrame, likeness: Likeness) -> DataFrame:
     than a few of its members. Every bound is a condition of a join, which emits only what passes.
     """
     traits = ["shingle", "component_id", "size", "remain"]
-    renamed = {name: f"other_{name}" for name in (*traits[1:], "parity", "anywhere")}
-    classes = entries.groupBy(traits).agg(*shared_bits("parity")).toDF(*traits, "parity", "anywhere")
+    other_traits = _as_other(entries.select(traits)).columns
+    classes = entries.groupBy(traits).agg(*shared_bits("parity"))
     size, other_size = F.col("size"), F.col("other_size")
     smaller = classes.where(likeness.is_reached(F.col("remain"), size, size))
-    matches = smaller.join(classes.withColumnsRenamed(renamed), "shingle").where(
+    matches = _joined_in_stripes(smaller, _as_other(classes)).where(
         (F.col("component_id") != F.col("other_component_id"))
         & ((size < other_size) | ((size == other_size) & (F.col("component_id") < F.col("other_component_id"))))
         & likeness.is_reached(F.least("remain", "other_remain"), size, other_size)
-        & _may_link(least_difference("parity", "other_parity", "anywhere", "other_anywhere"), likeness)
+        & _may_link(least_group_difference(), likeness)
     )
-    other_traits = ["shingle", *(renamed[name] for name in traits[1:])]
-    others = entries.withColumnsRenamed({**renamed, "set_id": "other_id"})
-    pairs = matches.select(*traits, *other_traits[1:]).join(entries, traits).join(others, other_traits)
-    bounded = pairs.withColumn("difference", least_difference("parity", "other_parity"))
+    # Stored, the matches are found by a loop of their own, which stays short enough to be compiled.
+    matches = store(matches.select(*traits, *other_traits[1:]))
+    members = entries.select(*traits, "set_id", *own_bits("parity"))
+    pairs = matches.join(members, traits).join(_as_other(members), other_traits)
+    bounded = pairs.withColumn("difference", least_difference())
     return bounded.where(_may_link(F.col("difference"), likeness)).select("set_id", "other_id", "difference").distinct()
 
 
+def _joined_in_stripes(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """Join on `shingle`. The rows of a crowded one are dealt into stripes, and each stripe meets all its others.
+
+    The work grows faster than the bytes by which Spark would size the tasks, so their number is fixed.
+    """
+    needed = rows.groupBy("shingle").agg(F.ceil(F.count("*") / STRIPE_ROWS).alias("stripes"))
+    crowded = counted(store(needed.where("stripes > 1")))
+    stripes, keys = F.coalesce("stripes", F.lit(1)), ["shingle", "stripe"]
+
+    def dealt(side: DataFrame, stripe: Column) -> DataFrame:
+        striped = side.join(crowded, "shingle", "left").withColumn("stripe", stripe).drop("stripes")
+        return striped.repartition(shuffle_partitions(side), *keys).hint("merge")
+
+    own = dealt(rows, F.pmod(F.xxhash64("component_id", "size", "remain"), stripes) + 1)
+    return own.join(dealt(others, F.explode(F.sequence(F.lit(1), stripes))), keys)
+
+
 def _rarest_shingles(sets: DataFrame, likeness: Likeness) -> DataFrame:
     """Each set's shingles that could be the first it shares with a linked set of another group."""
     elements = sets.select("set_id", "component_id", "size", F.explode("shingles").alias("shingle"))

@@ -3,10 +3,15 @@
 Each element flips one bit. What two sets share cancels out, so each bit in which their sketches differ
 stands for an element of its own that is in only one of them. The bound is close up to about a hundred such
 elements and stops rising near five hundred, however large the sets are.
+
+Sketches are compared as plain longs that cannot be null. With the checks of an array access for each of
+them, a join's generated code outgrows what the JVM will compile, and is interpreted.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -24,13 +29,28 @@ def parity_sketches(elements: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return as_lists(table, np.arange(len(bounds)) * _LONGS)
 
 
-def shared_bits(sketch: str) -> tuple[Column, Column]:
-    """Aggregates: the bits that are set in every sketch of a group, and those that are set in any."""
-    return tuple(F.array(*(merge(F.get(sketch, n)) for n in range(_LONGS))) for merge in (F.bit_and, F.bit_or))
+def own_bits(sketch: str) -> list[Column]:
+    """A set's sketch as the columns that `least_difference` compares."""
+    return [F.zeroifnull(F.get(sketch, n)).alias(f"bits_{n}") for n in range(_LONGS)]
+
+
+def shared_bits(sketch: str) -> Iterator[Column]:
+    """Aggregates for `least_group_difference`: the bits in which all sketches of a group agree, and their values."""
+    for n in range(_LONGS):
+        in_all, in_any = (F.zeroifnull(merge(F.get(sketch, n))) for merge in (F.bit_and, F.bit_or))
+        yield in_all.alias(f"bits_{n}")
+        yield F.bitwise_not(in_all.bitwiseXOR(in_any)).alias(f"agreed_{n}")
+
+
+def least_difference() -> Column:
+    """The fewest elements in which two sets differ, given their `own_bits`, the second's named `other_...`."""
+    return _bits_in(f"bits_{n} ^ other_bits_{n}" for n in range(_LONGS))
+
+
+def least_group_difference() -> Column:
+    """`least_difference` for any two sets from two groups, given their `shared_bits`."""
+    return _bits_in(f"(bits_{n} ^ other_bits_{n}) & agreed_{n} & other_agreed_{n}" for n in range(_LONGS))
 
 
-def least_difference(own: str, other: str, own_any: str | None = None, other_any: str | None = None) -> Column:
-    """The fewest elements in which two sets differ, or any two from two groups given by their `shared_bits`."""
-    own_any, other_any = own_any or own, other_any or other
-    differing = (f"({own}[{n}] & ~{other_any}[{n}]) | ({other}[{n}] & ~{own_any}[{n}])" for n in range(_LONGS))
-    return F.expr(" + ".join(f"bit_count({bits})" for bits in differing))
+def _bits_in(longs: Iterator[str]) -> Column:
+    return F.expr(" + ".join(f"bit_count({bits})" for bits in longs))

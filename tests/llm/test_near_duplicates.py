@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shiftledger.llm import near_duplicates, queries, queries_sql
 from shiftledger.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
@@ -104,6 +105,16 @@ def test_filled_forms_are_grouped_exactly_from_a_few_comparisons_each(spark, com
     assert sum(compared) < 6 * count
 
 
+def test_a_crowded_shingle_is_joined_whole_by_all_tasks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "STRIPE_ROWS", 4)
+    given = [(shingle, n, 9, 9) for shingle, holders in enumerate((120, 3, 1)) for n in range(holders)]
+    classes = frame(spark, "shingle bigint, component_id bigint, size bigint, remain bigint", given)
+    joined = near_duplicates._joined_in_stripes(classes, near_duplicates._as_other(classes))
+    expected = [(own[0], own[1], other[1]) for own in given for other in given if own[0] == other[0]]
+    assert rows(joined, "shingle", "component_id", "other_component_id") == expected
+    assert max(count for _, count in rows(joined.groupBy(F.spark_partition_id()).count())) < 0.6 * len(expected)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = " ".join(prose(random.Random(3), 60))
     given = [(5, text), (5, text), (9, f"{text} more"), *[(None, text)] * 2, (1, None), (2, ""), (3, "other")]
