@@ -67,9 +67,10 @@ def plan_repairs(turns: DataFrame, costs: EditCosts = EditCosts()) -> DataFrame:
     if an earlier one has its role and text, and `truncated` unless it ends with `.`, `!` or `?`. The first
     two are always deleted. Roles are told apart by their first letter.
 
-    Rows are taken by `turn`, nulls first; equal turns by role and then text. A null text is blank, a null
-    role fits nowhere, and the rows without a `conv_id` are one conversation. A repeated row is a duplicate.
-    Texts and conversations may be of any length, other columns are ignored, and no rows give no edits.
+    Rows are taken by `turn`, nulls first; equal turns by role and then text, where texts that agree in their
+    first 64 characters go by the digest of the whole. A null text is blank, a null role fits nowhere, and the
+    rows without a `conv_id` are one conversation. A repeated row is a duplicate. Texts and conversations may
+    be of any length, other columns are ignored, and no rows give no edits.
     """
     spark = turns.sparkSession
     checked = store(by_group_size(turns.select("conv_id", "turn", "role", "text"), _CONVERSATION, _checked))
